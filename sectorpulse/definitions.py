@@ -10,6 +10,7 @@ from importlib.resources import files
 
 # Subqueries in this package's own ``sql`` folder that definitions may use. Each may use those before it.
 _SHARED = (
+    "latest_rows",
     "sector_rows",
     "mention_totals",
     "counted_rows",

@@ -21,7 +21,7 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder of markers; empty if the folder is absent."""
+    """The sorted names in a folder; none if the folder is absent."""
     system, resolved = _resolve(spark, folder)
     if not system.exists(resolved):
         return []

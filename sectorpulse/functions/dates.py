@@ -1,7 +1,7 @@
 """Strict parsers for the feed's compact dates and times.
 
-A value is valid only if it has exactly the expected ASCII digits and names a real month, day or time. Results depend
-neither on the session's time zone nor on its parser policy.
+A value is valid only if it has exactly the expected ASCII digits and names a real month, day or time. No result
+depends on the session's time zone.
 """
 
 import datetime as dt
@@ -16,53 +16,44 @@ _DAY = r"\A(?!0000)[0-9]{8}\z"
 _TIME = r"\A(?!0000)[0-9]{8}(?:[01][0-9]|2[0-3])[0-5][0-9][0-5][0-9]\z"
 
 
-def _if_matches(column: str, pattern: str, value_sql: str) -> Column:
-    return F.expr(f"CASE WHEN {column} RLIKE r'{pattern}' THEN {value_sql} END")
-
-
-def _date_sql(column: str, day_sql: str) -> str:
-    return f"try_cast(concat(substr({column}, 1, 4), '-', substr({column}, 5, 2), '-', {day_sql}) AS date)"
-
-
-def _day_sql(column: str) -> str:
-    return _date_sql(column, f"substr({column}, 7, 2)")
-
-
-def parse_year(column: str) -> Column:
+def parse_year(text: Column | str) -> Column:
     """``yyyy`` as an integer."""
-    return _if_matches(column, _YEAR, f"try_cast({column} AS int)")
+    return F.when(F.rlike(text, F.lit(_YEAR)), F.substring(text, 1, 4).try_cast("int"))
 
 
-def parse_month(column: str) -> Column:
+def parse_month(text: Column | str) -> Column:
     """``yyyyMM`` as the month's first day."""
-    return _if_matches(column, _MONTH, _date_sql(column, "'01'"))
+    return F.when(F.rlike(text, F.lit(_MONTH)), _date(text, day=F.lit("01")))
 
 
-def parse_day(column: str) -> Column:
+def parse_day(text: Column | str) -> Column:
     """``yyyyMMdd`` as a date."""
-    return _if_matches(column, _DAY, _day_sql(column))
+    return F.when(F.rlike(text, F.lit(_DAY)), _date(text, day=F.substring(text, 7, 2)))
 
 
-def parse_time(column: str) -> Column:
+def parse_time(text: Column | str) -> Column:
     """``yyyyMMddHHmmss`` in UTC as a timestamp."""
-    hour, minute, second = (f"try_cast(substr({column}, {start}, 2) AS int)" for start in (9, 11, 13))
-    seconds = f"unix_date({_day_sql(column)}) * 86400L + {hour} * 3600 + {minute} * 60 + {second}"
-    return _if_matches(column, _TIME, f"timestamp_seconds({seconds})")
+    return F.when(F.rlike(text, F.lit(_TIME)), F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit("yyyyMMddHHmmssX")))
 
 
-def day_of_time(column: str) -> Column:
+def day_of_time(text: Column | str) -> Column:
     """The UTC day of a ``yyyyMMddHHmmss`` time."""
-    return _if_matches(column, _TIME, _day_sql(column))
+    return F.when(F.rlike(text, F.lit(_TIME)), _date(text, day=F.substring(text, 7, 2)))
 
 
-def month_of_time(column: str) -> Column:
+def month_of_time(text: Column | str) -> Column:
     """The first day of the UTC month of a ``yyyyMMddHHmmss`` time."""
-    return F.trunc(day_of_time(column), "month")
+    return F.trunc(day_of_time(text), "month")
+
+
+def arrived_before(column: str, cutoff: dt.date) -> Column:
+    """Whether a column's day or time, compared as text, is before ``cutoff``; false if it is null."""
+    return F.col(column).isNotNull() & (F.col(column) < f"{cutoff:%Y%m%d}")
 
 
 def month_number(column: str) -> Column:
     """Number the months of a date column consecutively, so that window frames can count calendar months."""
-    return F.expr(f"year({column}) * 12 + month({column})")
+    return F.year(column) * 12 + F.month(column)
 
 
 def months_since(column: str, origin: dt.date) -> Column:
@@ -73,3 +64,7 @@ def months_since(column: str, origin: dt.date) -> Column:
 def month_prefix(day: dt.date) -> str:
     """The zero-padded ``yyyyMM`` with which the names of a month's files start."""
     return f"{day.year:04d}{day.month:02d}"
+
+
+def _date(text: Column | str, day: Column) -> Column:
+    return F.concat_ws("-", F.substring(text, 1, 4), F.substring(text, 5, 2), day).try_cast("date")

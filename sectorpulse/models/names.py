@@ -4,7 +4,7 @@ Spellings that differ only in case, accents, punctuation, spacing or company for
 name is then taken for a misspelling of a much more common one that is a single keystroke away.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sectorpulse.functions.text import folded_name, non_empty
@@ -20,15 +20,13 @@ MIN_TYPO_LENGTH = 8
 # A misspelling occurs at most this often, or else is this many times rarer than the right spelling.
 RARE_EVENTS, TYPO_RARITY = 2, 5
 
-# Every way to leave one place of a name open: a character masked, a mask inserted, or two neighbours in either order.
-# Two names share a pattern exactly if one substitution, insertion, deletion or swap turns one into the other.
-_PATTERNS = """concat(
-    transform(sequence(0, length(folded) - 1), i -> concat(left(folded, i), '?', substr(folded, i + 2))),
-    transform(sequence(0, length(folded)), i -> concat(left(folded, i), '?', substr(folded, i + 1))),
-    transform(sequence(1, length(folded) - 1), i -> concat(
-        left(folded, i - 1), '~', least(substr(folded, i, 2), reverse(substr(folded, i, 2))), substr(folded, i + 2)
-    ))
-)"""
+# The ways to leave a name open at character i: that character masked, a mask inserted before it, or it and the next
+# in either order. Two names share a pattern exactly if one substitution, insertion, deletion or swap makes them equal.
+_PATTERNS = (
+    "concat(left(folded, i - 1), '?', substr(folded, i + 1))",
+    "concat(left(folded, i - 1), '?', substr(folded, i))",
+    "concat(left(folded, i - 1), '~', least(substr(folded, i, 2), reverse(substr(folded, i, 2))), substr(folded, i + 2))",
+)
 
 
 def resolve_names(events: DataFrame) -> DataFrame:
@@ -58,25 +56,22 @@ def resolve_names(events: DataFrame) -> DataFrame:
     )
 
 
-def with_canonical_names(events: DataFrame, resolved: DataFrame, column: str) -> DataFrame:
-    """Replace the spellings in one actor column by the canonical names of :func:`resolve_names`."""
-    lookup = resolved.select(F.col("name").alias(column), "canonical_name")
-    return salted_join(events, lookup, column, "left").withColumn(column, F.col("canonical_name")).select(events.columns)
-
-
 def _typo_links(spellings: DataFrame) -> DataFrame:
     """Link each misspelt name ``a`` to the most common name ``b`` one keystroke away.
 
     All names with a pattern in common are that close, so only the most common one per pattern is compared with the
     others. No pairs are formed and no match is missed. Names whose digits differ, like two districts, never match.
     """
-    names = spellings.groupBy("folded").agg(F.sum("events").alias("events"))
-    patterns = names.where(F.length("folded") >= MIN_TYPO_LENGTH).select(
-        "folded", "events", F.regexp_replace("folded", "[^0-9]", "").alias("digits"), F.explode(F.expr(_PATTERNS)).alias("pattern")
+    names = spellings.groupBy("folded").agg(F.sum("events").alias("events")).where(F.length("folded") >= MIN_TYPO_LENGTH)
+    # Each name is about to become dozens of rows, which Spark cannot foresee when it sizes the tasks.
+    spread = names.repartition(names.sparkSession.sparkContext.defaultParallelism, "folded")
+    places = spread.withColumn("digits", F.regexp_replace("folded", "[^0-9]", "")).withColumn(
+        "i", F.expr("explode(sequence(1, length(folded) + 1))")
     )
-    # A pattern fits one name per character of the alphabet at most, so its partition is small.
-    favourite = F.expr("max(struct(events, length(folded), folded)) OVER (PARTITION BY pattern, digits)")
-    offers = patterns.withColumn("favourite", favourite).where(F.col("favourite.folded") != F.col("folded"))
-    best = offers.groupBy("folded", "events").agg(F.max("favourite").alias("favourite"))
+    patterns = places.select("folded", "events", "digits", F.explode(F.array(*map(F.expr, _PATTERNS))).alias("pattern"))
+    # A pattern fits one name per character of the alphabet at most, so its window is small.
+    preference = F.struct("events", F.length("folded"), "folded")
+    offers = patterns.withColumn("favourite", F.max(preference).over(Window.partitionBy("pattern", "digits")))
+    best = offers.where("favourite.folded != folded").groupBy("folded", "events").agg(F.max("favourite").alias("favourite"))
     is_typo = (F.col("events") <= RARE_EVENTS) | (F.col("events") * TYPO_RARITY <= F.col("favourite.events"))
     return best.where(is_typo).selectExpr("folded AS a", "favourite.folded AS b")

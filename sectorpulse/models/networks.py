@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sectorpulse.functions.numbers import percent
 from sectorpulse.functions.text import actor_name
-from sectorpulse.operators.events import sector_events
+from sectorpulse.operators.events import monthly_facts, per_event, sector_events
 from sectorpulse.operators.graph import connected_components, page_rank
 from sectorpulse.operators.joins import HotKeys, salted_join
 from sectorpulse.operators.mentions import article_mentions
+from sectorpulse.operators.trends import CELL
 from sectorpulse.schemas import EVENT_ID
 from sectorpulse.scratch import materialize
 
@@ -38,6 +40,16 @@ def stories(mentions: DataFrame) -> DataFrame:
     )
 
 
+def stories_per_cell(events: DataFrame, mentions: DataFrame) -> DataFrame:
+    """Each state, month and sector's mentioned ``events``, the ``stories`` they form and the largest one's share."""
+    told = per_event(monthly_facts(events), CELL).join(stories(mentions), EVENT_ID)
+    return told.groupBy(*CELL, "story_id").count().groupBy(CELL).agg(
+        F.sum("count").alias("events"),
+        F.count("*").alias("stories"),
+        percent(F.max("count"), F.sum("count")).alias("largest_story_percent"),
+    )
+
+
 def _shared_article_links(mentions: DataFrame) -> DataFrame:
     """Link the events of each article to its smallest one, which connects them as well as all their pairs would."""
     sightings = article_mentions(mentions).selectExpr("mentionidentifier AS article", f"{EVENT_ID} AS a")

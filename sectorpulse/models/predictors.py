@@ -13,6 +13,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sectorpulse.functions.dates import arrived_before
 from sectorpulse.functions.numbers import parse_number
 from sectorpulse.functions.text import folded_name, source_name
 from sectorpulse.operators.joins import HotKeys, salted_join
@@ -38,24 +39,30 @@ def classify_sectors(events: DataFrame, cutoff: dt.date) -> DataFrame:
     named = events.withColumnRenamed("actor1type1code", "known_sector").where(
         F.col("actor1name").isNotNull() & (sector.isNull() | sector.isin(*SECTORS))
     )
-    in_training = sector.isNotNull() & _before("dateadded", cutoff)
+    in_training = sector.isNotNull() & arrived_before("dateadded", cutoff)
+    names = materialize(named.groupBy("actor1name", F.when(in_training, sector).alias("taught")).count(), "actor-names")
     wanted = named.where(~in_training).select(EVENT_ID, "actor1name", sector)
-    examples = materialize(named.where(in_training).groupBy("actor1name", sector).count(), "named-actors")
-    labels = sorted(row.known_sector for row in examples.select(sector).distinct().collect())
+    return salted_join(wanted, _sector_by_name(names), "actor1name").select(*wanted.columns, "predicted_sector", "probability")
+
+
+def _sector_by_name(names: DataFrame) -> DataFrame:
+    """Learn from the names that were ``taught`` a sector ``count`` times, and predict once for each distinct name."""
+    distinct_names = names.select("actor1name").distinct()
+    labels = sorted(row.taught for row in names.select("taught").dropna().distinct().collect())
     if not labels:
-        return wanted.withColumns({"predicted_sector": F.lit("BUS"), "probability": F.lit(1 / len(SECTORS))})
+        return distinct_names.withColumns({"predicted_sector": F.lit("BUS"), "probability": F.lit(1 / len(SECTORS))})
 
     hasher = HashingTF(inputCol="words", outputCol="features", numFeatures=_NAME_BUCKETS, binary=True)
 
     def with_features(rows: DataFrame) -> DataFrame:
         return hasher.transform(rows.withColumn("words", F.split(folded_name("actor1name"), " ")))
 
-    labelled = with_features(examples).withColumn("label", F.array_position(F.lit(labels), sector) - 1)
-    model = NaiveBayes(smoothing=_NAME_SMOOTHING, weightCol="count", probabilityCol="beliefs").fit(labelled)
-    beliefs = model.transform(with_features(wanted)).withColumn("beliefs", vector_to_array("beliefs"))
+    examples = with_features(names.dropna()).withColumn("label", F.array_position(F.lit(labels), F.col("taught")) - 1)
+    model = NaiveBayes(smoothing=_NAME_SMOOTHING, weightCol="count", probabilityCol="beliefs").fit(examples)
+    beliefs = model.transform(with_features(distinct_names)).withColumn("beliefs", vector_to_array("beliefs"))
     strongest = F.array_position("beliefs", F.array_max("beliefs")).cast("int")
     return beliefs.select(
-        *wanted.columns,
+        "actor1name",
         F.element_at(F.lit(labels), strongest).alias("predicted_sector"),
         F.array_max("beliefs").alias("probability"),
     )
@@ -72,7 +79,7 @@ def impute_confidence(mentions: DataFrame, cutoff: dt.date) -> DataFrame:
         "sentence": _clamped(F.zeroifnull(parse_number("sentenceid")), 0, _LAST_SENTENCE).cast("int"),
     }
     described = mentions.withColumns({**traits, "source": F.coalesce(source_name(), F.lit(""))})
-    in_training = F.col("confidence").isNotNull() & _before("mentiontimedate", cutoff)
+    in_training = F.col("confidence").isNotNull() & arrived_before("mentiontimedate", cutoff)
     copied = [EVENT_ID, "mentionidentifier", "mentiontimedate", "confidence"]
     wanted = described.where(~in_training).select(*copied, "source", *traits)
     groups = materialize(
@@ -112,7 +119,7 @@ def predict_breakouts(events: DataFrame, mentions: DataFrame, cutoff: dt.date, m
         **{f"is_class_{value}": F.col("quadclass") == value for value in "234"},
     }
     described = events.where(F.col(EVENT_ID).isNotNull()).groupBy(EVENT_ID).agg(
-        F.bool_or(_before("dateadded", cutoff)).alias("in_training"),
+        F.bool_or(arrived_before("dateadded", cutoff)).alias("in_training"),
         *(F.zeroifnull(F.max(signal.cast("double"))).alias(name) for name, signal in signals.items()),
     )
     outcome = F.zeroifnull("mention_count") >= min_mentions
@@ -132,11 +139,6 @@ def predict_breakouts(events: DataFrame, mentions: DataFrame, cutoff: dt.date, m
     return model.transform(wanted).select(EVENT_ID, "widely_reported", vector_to_array("probability")[1].alias("probability"))
 
 
-def _before(arrival: str, cutoff: dt.date) -> Column:
-    """Whether a row arrived before ``cutoff``; false if its arrival is unknown."""
-    return F.col(arrival).isNotNull() & (F.col(arrival) < f"{cutoff:%Y%m%d}")
-
-
 def _clamped(value: Column, low: float, high: float) -> Column:
     """``value`` within the bounds; ``low`` if it is null."""
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))

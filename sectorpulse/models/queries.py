@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sectorpulse.models import names, networks, outlook, peers, predictors
 from sectorpulse.operators.trends import monthly_totals
+from sectorpulse.reports.rankings import top_actors
 from sectorpulse.sources.tables import read_menus, read_news, read_table
 
 TRAINING_CUTOFF = dt.date(2020, 7, 1)
@@ -21,11 +22,22 @@ def story_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return networks.stories(read_table(spark, data_dir, "news_mentions"))
 
 
+def sector_story_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the stories behind each cell's events, to tell broad activity from one much-reported affair."""
+    return networks.stories_per_cell(*read_news(spark, data_dir))
+
+
 def actor_name_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the spelling variants of each organisation's name."""
     return names.resolve_names(read_table(spark, data_dir, "news_events"))
 
 
+def top_resolved_actors(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+    """Name the most active organisations of each state and sector, with all spellings of each counted together."""
+    events = read_table(spark, data_dir, "news_events")
+    return top_actors(events, count, canonical_names=names.resolve_names(events))
+
+
 def sector_volume_forecast(
     spark: SparkSession, data_dir: str, last_known: dt.date = dt.date(2020, 9, 1), horizon: int = 3
 ) -> DataFrame:

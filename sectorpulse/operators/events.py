@@ -83,6 +83,6 @@ def latest_versions(events: DataFrame, *tie_breakers: Column) -> DataFrame:
 
     The other fields settle ties, so the winner depends neither on the order of the rows nor on how they are batched.
     """
-    version = F.expr(f"struct(dateadded, {', '.join(name for name in EVENT if name != 'dateadded')})")
+    precedence = ["dateadded", *(name for name in EVENT if name not in (EVENT_ID, "dateadded"))]
     identified = events.where(F.col(EVENT_ID).isNotNull())
-    return top_per_group(identified, [EVENT_ID], [version.desc(), *tie_breakers], 1).drop("position")
+    return top_per_group(identified, [EVENT_ID], [*map(F.desc, precedence), *tie_breakers], 1).drop("position")

@@ -20,6 +20,14 @@ def empty(spark: SparkSession, schema: Schema) -> DataFrame:
     return conform(spark.range(1).limit(0), schema)
 
 
+def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column so that it is computed once per row.
+
+    Spark copies a plain column's expression into every filter that uses it. It cannot do so through a generator.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
     """The first ``count`` rows of each group, with their ``position`` from 1.
 

@@ -1,48 +1,54 @@
 """Load raw lines into the partitioned stores, and compact the mention store."""
 
 import datetime as dt
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Mapping
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sectorpulse.functions.dates import parse_time
 from sectorpulse.plans.warehouse import Warehouse
 from sectorpulse.schemas import EVENT_ID
-from sectorpulse.sinks.store import BY_DAY, Store, with_partitions
+from sectorpulse.session import defaults, side_by_side
+from sectorpulse.sinks.store import BY_DAY, WRITE_SETTINGS, Store, with_partitions
 from sectorpulse.sources.raw_feed import RawFeed
-from sectorpulse.sources.records import KINDS, FileKind, parse_lines, rejected_lines
+from sectorpulse.sources.records import KINDS, MENTIONS, FileKind, parse_lines, rejected_lines
 
 
 class CompactionMismatch(RuntimeError):
     """The compacted store doesn't hold as many rows as its source."""
 
 
-def load_lines(lines: DataFrame, kind: FileKind, warehouse: Warehouse) -> None:
+def load_lines(lines: Mapping[FileKind, DataFrame], warehouse: Warehouse) -> None:
     """Put each numbered line into the store of its kind or, if it is malformed or undated, into quarantine.
 
     Lines that were loaded before are skipped, so a load can be repeated or resumed at will.
     """
-    store = warehouse.store(kind)
-    store.append_missing(with_partitions(parse_lines(lines, kind), kind, store.partitions))
-    quarantine_lines(lines, kind, warehouse)
+    spark = next(iter(lines.values())).sparkSession
+    writes = [partial(write, lines[kind], kind, warehouse) for kind in lines for write in (_store, quarantine_lines)]
+    # Applied around all writes, so that the first to end doesn't take the settings from the others.
+    with defaults(spark, WRITE_SETTINGS):
+        side_by_side(spark, writes)
 
 
-def quarantine_lines(lines: DataFrame, kind: FileKind, warehouse: Warehouse) -> None:
-    """Set aside the lines that cannot be loaded, each once."""
-    warehouse.quarantine(kind).append_missing(rejected_lines(lines, kind))
+def load_month_files(feed: RawFeed, warehouse: Warehouse, month: dt.date) -> None:
+    """Load the event and mention files that were published in a month."""
+    load_lines({kind: feed.month(kind, month) for kind in KINDS}, warehouse)
 
 
-def load_month_files(feed: RawFeed, warehouse: Warehouse, month: dt.date) -> None:
-    """Load the event and mention files published in a month. The two loads are independent and run side by side."""
+def quarantine_lines(lines: DataFrame, kind: FileKind, warehouse: Warehouse) -> None:
+    """Set aside the lines that cannot be loaded, each once."""
+    rejected = rejected_lines(lines, kind).persist()
+    try:
+        warehouse.quarantine(kind).add(rejected)
+    finally:
+        rejected.unpersist()
 
-    @inheritable_thread_target(warehouse.spark)
-    def load(kind: FileKind) -> None:
-        load_lines(feed.month(kind, month), kind, warehouse)
 
-    with ThreadPoolExecutor(len(KINDS)) as pool:
-        list(pool.map(load, KINDS))
+def _store(lines: DataFrame, kind: FileKind, warehouse: Warehouse) -> None:
+    store = warehouse.store(kind)
+    store.add(with_partitions(parse_lines(lines, kind), kind, store.partitions))
 
 
 def partition_summary(store: Store, *extra: Column) -> DataFrame:
@@ -52,8 +58,8 @@ def partition_summary(store: Store, *extra: Column) -> DataFrame:
     )
 
 
-def compact_mentions(source: Store, target: Store, month: dt.date | None = None) -> DataFrame:
-    """Copy a minute-partitioned mention store, or one month of it, into day partitions with few files.
+def compact_mentions(warehouse: Warehouse, month: dt.date | None = None) -> DataFrame:
+    """Copy the minute-partitioned mention store, or one month of it, into day partitions with few files.
 
     The source is left as it is and a second run copies only what the target lacks, so a stop loses nothing. Returns a
     summary of each day, after checking that both stores hold the same number of rows for it.
@@ -62,12 +68,12 @@ def compact_mentions(source: Store, target: Store, month: dt.date | None = None)
     def rows_of(store: Store) -> DataFrame:
         return store.read_month(month.year, month.month) if month else store.read()
 
-    originals = rows_of(source)
-    target.append_missing(originals)
+    originals, target = rows_of(warehouse.store(MENTIONS)), warehouse.daily_mentions()
+    target.add(originals)
     copies = rows_of(target)
     _check_counts(originals, copies)
 
-    # A file holds whole seconds of one day, so this first step leaves little for the distinct counts to shuffle.
+    # Reducing to minutes and files first leaves little for the two distinct counts to shuffle.
     minutes = copies.groupBy(*BY_DAY, F.substring("mentiontimedate", 9, 4).alias("minute"), "data_file").agg(
         F.count("*").alias("row_count"),
         F.min(parse_time("mentiontimedate")).alias("first_mention"),

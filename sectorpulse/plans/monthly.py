@@ -1,7 +1,7 @@
 """The monthly load: raw files into the stores, and the month's trends from the stores into the serving table.
 
 A month counts only the mentions seen in that same month, so it can be published as soon as it ends. The backfill
-counts later mentions too; ``quality.reconciliation.same_month_loss`` shows the difference.
+and :func:`revise_month` count later mentions too; ``quality.reconciliation.same_month_loss`` shows the difference.
 """
 
 import datetime as dt
@@ -44,6 +44,15 @@ def load_month(feed: RawFeed, warehouse: Warehouse, table: TrendTable, run_date:
     return table.read()
 
 
+def revise_month(warehouse: Warehouse, table: TrendTable, run_date: dt.date) -> DataFrame:
+    """Publish a month again, now counting the stored mentions of all later months too, and return the table."""
+    month = run_date.replace(day=1)
+    events = warehouse.store(EVENTS).read_month(month.year, month.month)
+    mentions = warehouse.store(MENTIONS).read_since(month.year, month.month)
+    table.publish(month_trends(events, mentions, month), [month])
+    return table.read()
+
+
 def catch_up(feed: RawFeed, warehouse: Warehouse, table: TrendTable, before: dt.date | None = None) -> DataFrame:
     """Load every month that has files and isn't finished, oldest first, and return the table.
 

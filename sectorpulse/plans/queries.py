@@ -6,6 +6,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sectorpulse.functions.dates import arrived_before
 from sectorpulse.operators.events import SECTOR_EVENT_COLUMNS, monthly_facts, sector_events
 from sectorpulse.operators.mentions import event_confidence
 from sectorpulse.plans import maintenance, monthly
@@ -17,9 +18,9 @@ from sectorpulse.plans.warehouse import Warehouse
 from sectorpulse.scratch import new_folder
 from sectorpulse.sinks.store import BY_DAY, Store, record_store, with_partitions
 from sectorpulse.sinks.trend_table import CatalogTrendTable
-from sectorpulse.sources.raw_feed import LineTables, historical, published_in, recent_folder, under
+from sectorpulse.sources.raw_feed import RECENT, LineTables, historical, published_in, recent_folder, under
 from sectorpulse.sources.records import EVENTS, KINDS, MENTIONS, FileKind
-from sectorpulse.sources.tables import read_news, read_table
+from sectorpulse.sources.tables import read_news, read_table, with_origin
 
 RUN_DATE = dt.date(2020, 7, 1)
 
@@ -55,6 +56,13 @@ def monthly_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly.catch_up(LineTables.read(spark, data_dir), warehouse, _new_table(warehouse))
 
 
+def monthly_trend_revision(spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
+    """Load all recent files and publish one month with every event and mention of it, however late they came."""
+    feed, warehouse = LineTables.read(spark, data_dir), _new_warehouse(spark)
+    load_lines({kind: under(feed.lines(kind), RECENT) for kind in KINDS}, warehouse)
+    return monthly.revise_month(warehouse, _new_table(warehouse), run_date)
+
+
 def malformed_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside every raw line that cannot be loaded, with the reason."""
     feed, warehouse = LineTables.read(spark, data_dir), _new_warehouse(spark)
@@ -81,8 +89,8 @@ def mention_store_load(spark: SparkSession, data_dir: str, retried_month: dt.dat
 def mention_store_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all mention files by the minute, compact them into day partitions and summarise each day."""
     lines, warehouse = read_table(spark, data_dir, "mention_lines"), _new_warehouse(spark)
-    load_lines(historical(lines, MENTIONS).unionByName(under(lines, recent_folder(MENTIONS))), MENTIONS, warehouse)
-    return compact_mentions(warehouse.store(MENTIONS), warehouse.daily_mentions())
+    load_lines({MENTIONS: historical(lines, MENTIONS).unionByName(under(lines, recent_folder(MENTIONS)))}, warehouse)
+    return compact_mentions(warehouse)
 
 
 def month_sector_events(spark: SparkSession, data_dir: str, year: int = 2020, month: int = 7) -> DataFrame:
@@ -145,18 +153,18 @@ def _downloads(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
 
 def _load_and_retry(spark: SparkSession, data_dir: str, kind: FileKind, retried_month: dt.date) -> Store:
     lines, warehouse = under(LineTables.read(spark, data_dir).lines(kind), recent_folder(kind)), _new_warehouse(spark)
-    load_lines(lines, kind, warehouse)
-    load_lines(published_in(lines, retried_month), kind, warehouse)
+    load_lines({kind: lines}, warehouse)
+    load_lines({kind: published_in(lines, retried_month)}, warehouse)
     return warehouse.store(kind)
 
 
 def _store_typed(records: DataFrame, kind: FileKind) -> Store:
     store = record_store(records.sparkSession, new_folder(records.sparkSession, kind.folder), kind, BY_DAY)
-    store.append(with_partitions(records, kind, BY_DAY))
+    store.add(with_partitions(with_origin(records), kind, BY_DAY))
     return store
 
 
 def _split_at(rows: DataFrame, arrival: str, cutoff: dt.date) -> tuple[DataFrame, DataFrame]:
     """The rows that arrived before ``cutoff``, and all others, including those whose arrival is unknown."""
-    early = F.col(arrival) < f"{cutoff:%Y%m%d}"
-    return rows.where(early), rows.where(~early | F.col(arrival).isNull())
+    early = arrived_before(arrival, cutoff)
+    return rows.where(early), rows.where(~early)

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 from sectorpulse import filesystem
 from sectorpulse.sinks.landing import OUTCOME
 from sectorpulse.sinks.store import BY_DAY, BY_MINUTE, Store, quarantine_store, record_store
-from sectorpulse.sinks.trend_table import CatalogTrendTable
+from sectorpulse.sinks.trend_table import DEFAULT_TABLE, CatalogTrendTable
 from sectorpulse.sinks.versioned import VersionedTable
 from sectorpulse.sources.raw_feed import LandedFiles
 from sectorpulse.sources.records import MENTIONS, FileKind
@@ -43,9 +43,9 @@ class Warehouse:
         """The lines that could not be loaded."""
         return quarantine_store(self.spark, f"{self.root}/quarantine/{kind.folder}")
 
-    def trend_table(self, database: str) -> CatalogTrendTable:
-        """The serving table, as ``database.sector_trends`` in Spark's catalog."""
-        return CatalogTrendTable(self.spark, f"{self.root}/serving", database)
+    def trend_table(self, database: str, table: str = DEFAULT_TABLE) -> CatalogTrendTable:
+        """A serving table in Spark's catalog."""
+        return CatalogTrendTable(self.spark, f"{self.root}/serving", database, table)
 
     def finished(self, job: str) -> set[str]:
         """The steps of a job that have been recorded as done."""

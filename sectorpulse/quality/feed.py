@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sectorpulse.functions.dates import parse_time
+from sectorpulse.functions.dates import day_of_time, parse_time
 from sectorpulse.schemas import EVENT_ID
 from sectorpulse.sources.manifest import announcements, checksums
 from sectorpulse.sources.raw_feed import RawFeed
@@ -31,6 +31,25 @@ def audit_archives(manifest: DataFrame, archives: DataFrame) -> DataFrame:
     return compared.select("file_name", "listed_bytes", "actual_bytes", status.alias("status"))
 
 
+def fetch_delays(archives: DataFrame) -> DataFrame:
+    """How long after their publication each day's archives were fetched, which is how long a monthly run must wait.
+
+    An archive is ``overdue`` if the next day had begun by then. Archives without a valid stamp form the null day.
+    """
+    stamp = F.substring_index("file_name", ".", 1)
+    timed = archives.select(
+        day_of_time(stamp).alias("day"),
+        F.unix_seconds("fetched_at").alias("fetched"),
+        F.unix_seconds(parse_time(stamp)).alias("published"),
+    )
+    return timed.groupBy("day").agg(
+        F.count("*").alias("archives"),
+        F.expr("count_if(fetched >= (unix_date(day) + 1) * 86400L) AS overdue"),
+        F.expr("avg(fetched - published) / 60 AS mean_delay_minutes"),
+        F.expr("max(fetched - published) / 60 AS max_delay_minutes"),
+    )
+
+
 def publication_gaps(manifest: DataFrame) -> DataFrame:
     """The runs of quarter hours in which no file of a kind was announced, between its first and its last file."""
     slot = F.floor(F.unix_seconds(parse_time("file_id")) / SLOT_SECONDS)

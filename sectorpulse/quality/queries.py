@@ -12,6 +12,11 @@ def archive_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.audit_archives(read_table(spark, data_dir, "feed_manifest"), read_table(spark, data_dir, "feed_archives"))
 
 
+def archive_fetch_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per day how long after publication the archives were fetched."""
+    return feed.fetch_delays(read_table(spark, data_dir, "feed_archives"))
+
+
 def feed_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the stretches in which the feed published no event file or no mention file."""
     return feed.publication_gaps(read_table(spark, data_dir, "feed_manifest"))

@@ -13,7 +13,7 @@ from sectorpulse.functions.dates import month_of_time, parse_time
 from sectorpulse.functions.numbers import denoise, parse_number, percent
 from sectorpulse.functions.text import source_name
 from sectorpulse.operators.events import monthly_facts, per_event, sector_facts
-from sectorpulse.operators.frames import top_per_group
+from sectorpulse.operators.frames import top_per_group, with_column_once
 from sectorpulse.operators.mentions import article_mentions
 from sectorpulse.operators.trends import CELL
 from sectorpulse.schemas import EVENT_ID
@@ -79,10 +79,8 @@ def lag_profile(events: DataFrame, mentions: DataFrame) -> DataFrame:
 
 def media_tone(events: DataFrame, mentions: DataFrame) -> DataFrame:
     """The tone of the articles about each state and sector, by the month in which they were seen."""
-    articles = mentions.select(
-        EVENT_ID, month_of_time("mentiontimedate").alias("month"), parse_number("mentiondoctone").alias("tone")
-    )
-    tallies = articles.where(F.col("month").isNotNull()).groupBy(EVENT_ID, "month").agg(
+    dated = with_column_once(mentions, "month", month_of_time("mentiontimedate")).where(F.col("month").isNotNull())
+    tallies = dated.withColumn("tone", parse_number("mentiondoctone")).groupBy(EVENT_ID, "month").agg(
         F.count("*").alias("mentions"),
         F.count("tone").alias("toned"),
         F.count_if(F.col("tone") < 0).alias("negative"),
@@ -112,7 +110,7 @@ def sector_reach(events: DataFrame, mentions: DataFrame) -> DataFrame:
 
 
 def _sourced(mentions: DataFrame) -> DataFrame:
-    return mentions.withColumn("source", source_name()).where(F.col("source").isNotNull())
+    return with_column_once(mentions, "source", source_name()).where(F.col("source").isNotNull())
 
 
 def _attributed(tallies: DataFrame, events: DataFrame, keys: Sequence[str]) -> DataFrame:

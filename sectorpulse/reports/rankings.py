@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from sectorpulse.functions.text import actor_name
 from sectorpulse.operators.events import monthly_facts, per_event, per_group, sector_facts
 from sectorpulse.operators.frames import top_per_group
+from sectorpulse.operators.joins import salted_join
 from sectorpulse.operators.mentions import mentioned
 from sectorpulse.operators.series import SERIES
 from sectorpulse.operators.trends import CELL, yearly_totals
@@ -37,9 +38,16 @@ def top_events(events: DataFrame, mentions: DataFrame, count: int = 3) -> DataFr
     return top.select(*CELL, "position", EVENT_ID, F.col("mention_count").alias("mentions"), "sourceurl")
 
 
-def top_actors(events: DataFrame, count: int = 10) -> DataFrame:
-    """The actors with the most events in each state and sector, whatever the case of their names."""
-    named = sector_facts(events).withColumn("actor", actor_name("actor1name")).where(F.col("actor").isNotNull())
+def top_actors(events: DataFrame, count: int = 10, canonical_names: DataFrame | None = None) -> DataFrame:
+    """The actors with the most events in each state and sector, whatever the case of their names.
+
+    With ``canonical_names``, the result of ``models.names.resolve_names``, their other spellings count too.
+    """
+    facts = sector_facts(events).select(EVENT_ID, *SERIES, "score", F.col("actor1name").alias("name")).dropna(subset="name")
+    if canonical_names is not None:
+        spellings = canonical_names.select("name", "canonical_name")
+        facts = salted_join(facts, spellings, "name").withColumn("name", F.col("canonical_name"))
+    named = facts.withColumn("actor", actor_name("name")).where(F.col("actor").isNotNull())
     keys = [*SERIES, "actor"]
     top = top_per_group(per_group(per_event(named, keys), keys), SERIES, [F.desc("events"), "actor"], count)
     return top.select(*SERIES, "position", "actor", "events", "mean_score")

@@ -1,22 +1,47 @@
-"""The Spark session that the command line runs with."""
+"""Session settings, and running independent Spark jobs at the same time."""
 
-from pyspark import SparkConf
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Applied only where spark-submit or spark-defaults.conf say nothing.
-DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.parquet.compression.codec": "zstd",
-}
+# Whole-stage code for a row of 61 fields is one method, too long for the JVM to compile. Beyond this limit Spark
+# generates short methods instead, which parse event lines more than twice as fast.
+WIDE_ROWS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
+DEFAULTS = {"spark.sql.session.timeZone": "UTC", "spark.sql.parquet.compression.codec": "zstd", **WIDE_ROWS}
 
 
 def build_session(app_name: str) -> SparkSession:
     """Start or join a session. The master, resources and ``spark.checkpoint.dir`` come from the deployment."""
     spark = SparkSession.builder.appName(app_name).getOrCreate()
-    deployed: SparkConf = spark.sparkContext.getConf()
-    for key, value in DEFAULTS.items():
-        if not deployed.contains(key):
-            spark.conf.set(key, value)
+    _fill_in(spark, DEFAULTS)
     return spark
+
+
+@contextmanager
+def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of a block, those of ``settings`` on which the session has no opinion."""
+    added = _fill_in(spark, settings)
+    try:
+        yield
+    finally:
+        for key in added:
+            spark.conf.unset(key)
+
+
+def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], object]]) -> None:
+    """Run actions at once, so that none waits for another's last tasks. All have ended before an error is raised."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    for action in running:
+        action.result()
+
+
+def _fill_in(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    return unset

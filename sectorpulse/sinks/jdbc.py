@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from sectorpulse.operators.frames import conform, empty
 from sectorpulse.schemas import TREND
+from sectorpulse.sinks.trend_table import DEFAULT_TABLE
 
 _MAX_CONNECTIONS = 4
 _CODE_TYPES = "state VARCHAR(4), actor1type1code VARCHAR(3)"
@@ -26,7 +27,7 @@ class JdbcTrendTable:
 
     spark: SparkSession
     url: str
-    table: str = "sector_trends"
+    table: str = DEFAULT_TABLE
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def read(self) -> DataFrame:

@@ -5,21 +5,29 @@ half-finished load and a late record for an old partition are all plain appends
 A store has one writer at a time.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from sectorpulse import filesystem
 from sectorpulse.operators.frames import conform, empty
+from sectorpulse.operators.joins import ROWS_PER_SALT
 from sectorpulse.schemas import LINE_ID, Schema, ddl
+from sectorpulse.session import WIDE_ROWS, defaults
 from sectorpulse.sinks.parquet import parquet_writer
 from sectorpulse.sources.records import REJECTED_LINE, FileKind
 
 BY_DAY = ("year", "month", "day")
 BY_MINUTE = (*BY_DAY, "hour", "minute")
 
+# Opening a file costs the same however few rows go into it, so even a small load that touches many partitions should
+# keep all cores busy.
+WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k", **WIDE_ROWS}
+_MIN_WRITE_TASKS = 32
+
 # Start and length of each time part within yyyyMMddHHmmss.
 _TIME_PARTS = {"year": (1, 4), "month": (5, 2), "day": (7, 2), "hour": (9, 2), "minute": (11, 2)}
 
@@ -44,30 +52,46 @@ class Store:
         """One month's rows. The folders of other months are not even listed."""
         return self._read([(year, month)]).where((F.col("year") == year) & (F.col("month") == month))
 
-    def append(self, rows: DataFrame) -> None:
-        """Add all ``rows``. Rebalancing gives a quiet partition one file and splits a busy one over many tasks."""
-        balanced = conform(rows, self.schema).hint("rebalance", *self.partitions)
-        parquet_writer(balanced).mode("append").partitionBy(*self.partitions).save(self.path)
-
-    def append_missing(self, rows: DataFrame) -> None:
-        """Add those of ``rows`` whose file and line the store doesn't hold yet."""
-        if filesystem.exists(self.spark, self.path):
-            stored = self._stored_lines_like(rows)
-            if not stored.isEmpty():
-                rows = rows.join(stored, list(LINE_ID), "left_anti")
-        self.append(rows)
-
-    def _stored_lines_like(self, rows: DataFrame) -> DataFrame:
-        """The stored lines that could repeat ``rows``: those in the same months and the same range of file names."""
-        leading = self.partitions[:2]
-        extents = rows.groupBy(*leading).agg(F.min("file_path").alias("low"), F.max("file_path").alias("high"))
-        touched = extents.collect()
-        if not touched:
-            return empty(self.spark, LINE_ID)
-        in_range = F.col("file_path").between(min(row.low for row in touched), max(row.high for row in touched))
-        return self._read([row[: len(leading)] for row in touched]).where(in_range).select(*LINE_ID)
-
-    def _read(self, prefixes: Sequence[tuple]) -> DataFrame:
+    def read_since(self, year: int, month: int) -> DataFrame:
+        """The rows of a month and of all later ones. The folders of earlier years are not even listed."""
+        names = filesystem.list_names(self.spark, self.path)
+        years = [int(name.removeprefix("year=")) for name in names if name.startswith("year=")]
+        later = self._read([(stored,) for stored in years if stored >= year])
+        return later.where((F.col("year") > year) | (F.col("month") >= month))
+
+    def add(self, rows: DataFrame) -> None:
+        """Append those of ``rows`` whose file and line the store doesn't hold yet."""
+        per_file = rows.groupBy(*self.partitions, "file_path").count()
+        # One row per folder that is about to be written, however many records go there.
+        census = per_file.groupBy(F.array(*self.partitions).alias("partition")).agg(
+            F.sum("count").alias("records"), F.min("file_path").alias("low"), F.max("file_path").alias("high")
+        ).collect()
+        if not census:
+            return
+        stored = self._lines_like(census)
+        missing = rows if stored.isEmpty() else rows.join(stored, list(LINE_ID), "left_anti")
+        # Rebalancing gives a quiet partition one file, and cuts any that is large in bytes into even pieces.
+        salted = conform(missing, self.schema).withColumn("salt", self._salt(census))
+        balanced = salted.hint("rebalance", *self.partitions, "salt").drop("salt")
+        with defaults(rows.sparkSession, WRITE_SETTINGS):
+            parquet_writer(balanced).mode("append").partitionBy(*self.partitions).save(self.path)
+
+    def _lines_like(self, census: list[Row]) -> DataFrame:
+        """The stored lines that a load could repeat: those in its months and in its range of file names."""
+        in_range = F.col("file_path").between(min(row.low for row in census), max(row.high for row in census))
+        return self._read({tuple(row.partition[:2]) for row in census}).where(in_range).select(*LINE_ID)
+
+    def _salt(self, census: list[Row]) -> Column:
+        """Split the partitions that dominate a load. Repeated records compress too well for their bytes to show it."""
+        fair_share = max(sum(row.records for row in census) // _MIN_WRITE_TASKS, ROWS_PER_SALT)
+        parts = F.lit(1)
+        for row in census:
+            if row.records > fair_share:
+                is_this = F.array(*self.partitions) == F.lit(row.partition)
+                parts = F.when(is_this, math.ceil(row.records / fair_share)).otherwise(parts)
+        return F.pmod(F.hash(*LINE_ID), parts)
+
+    def _read(self, prefixes: Iterable[tuple]) -> DataFrame:
         """Scan the folders that the given leading partition values name."""
         folders = ["/".join([self.path, *map("{}={}".format, self.partitions, prefix)]) for prefix in prefixes]
         present = [folder for folder in folders if filesystem.exists(self.spark, folder)]

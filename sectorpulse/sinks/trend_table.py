@@ -13,6 +13,8 @@ from sectorpulse.operators.frames import conform
 from sectorpulse.schemas import TREND, ddl
 from sectorpulse.sinks.versioned import VersionedTable
 
+DEFAULT_TABLE = "sector_trends"
+
 
 class TrendTable(Protocol):
     """What the jobs need from a serving table."""
@@ -38,7 +40,7 @@ class CatalogTrendTable:
     spark: SparkSession
     path: str
     database: str
-    table: str = "sector_trends"
+    table: str = DEFAULT_TABLE
 
     @property
     def name(self) -> str:

@@ -99,12 +99,19 @@ class VersionedTable:
     def _current(self, versions: list[_Version], keys_of: DataFrame | None = None) -> DataFrame:
         if not versions:
             return empty(self.spark, self.schema)
-        rows = self.spark.read.schema(ddl({**self.schema, _NUMBER: "int"})).parquet(*map(self._folder, versions))
-        if keys_of is not None:
-            rows = rows.join(broadcast_if_small(keys_of.select(*self.key).distinct()), list(self.key), "left_semi")
-        if self.key and len(versions) > 1:
-            newest_first = Window.partitionBy(*self.key).orderBy(F.desc(_NUMBER))
-            rows = rows.withColumn("_age", F.rank().over(newest_first)).where(F.col("_age") == 1)
+        key = list(self.key)
+        wanted = None if keys_of is None else broadcast_if_small(keys_of.select(key).distinct())
+
+        def scan(some: list[_Version]) -> DataFrame:
+            rows = self.spark.read.schema(ddl({**self.schema, _NUMBER: "int"})).parquet(*map(self._folder, some))
+            return rows if wanted is None else rows.join(wanted, key, "left_semi")
+
+        rows = scan(versions)
+        if key and len(versions) > 1:
+            # Only the keys of the changes are aggregated. While they are few, the full copy is not shuffled.
+            changed = scan(versions[1:]).groupBy(F.struct(*key).alias("_key")).agg(F.max(_NUMBER).alias("_newest"))
+            outdated = (F.struct(*key) == F.col("_key")) & (F.col(_NUMBER) < F.col("_newest"))
+            rows = rows.join(changed, outdated, "left_anti")
         return rows.selectExpr(*(f"`{name}`" for name in self.schema))
 
     def _write(self, rows: DataFrame, scope: str, label: str) -> DataFrame:

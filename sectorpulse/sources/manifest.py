@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sectorpulse.functions.dates import month_prefix
+from sectorpulse.operators.frames import with_column_once
 from sectorpulse.schemas import MANIFEST
 from sectorpulse.scratch import materialize
 from sectorpulse.sources.records import KINDS
@@ -30,7 +31,7 @@ def announcements(manifest: DataFrame) -> DataFrame:
     """
     markers = F.array(*(F.lit(kind.marker) for kind in KINDS))
     return (
-        manifest.withColumn("file_id", F.regexp_extract("line_text", _FINAL_STAMP, 1))
+        with_column_once(manifest, "file_id", F.regexp_extract("line_text", _FINAL_STAMP, 1))
         .where(F.col("file_id") != "")
         .withColumn("kind", F.explode(markers))
         .where(F.col("line_text").contains(F.col("kind")))

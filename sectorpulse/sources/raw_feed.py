@@ -40,7 +40,9 @@ def historical(lines: DataFrame, kind: FileKind) -> DataFrame:
 
 def published_in(lines: DataFrame, month: dt.date) -> DataFrame:
     """The lines of the files whose name starts with the month."""
-    return lines.where(_file_name().startswith(month_prefix(month)))
+    prefix = month_prefix(month)
+    # The first test is implied by the second, but reaches the scan and lets it skip other months' row groups.
+    return lines.where(F.col("file_path").contains(prefix) & _file_name().startswith(prefix))
 
 
 def _file_name() -> Column:
@@ -104,8 +106,9 @@ class LandedFiles(RawFeed):
 
     def stream(self, kind: FileKind) -> DataFrame:
         """Follow the recent files of a kind as they land. The lines are still to be numbered, batch by batch."""
-        folder = recent_folder(kind)
-        return scan_text(self.spark.readStream.options(**file_stream_options()), f"{self.root}/{folder}", folder)
+        # As a glob, the folder need not exist before the first file lands.
+        folder_glob = f"{self.root}/{RECENT}{{{kind.folder}}}"
+        return scan_text(self.spark.readStream.options(**file_stream_options()), folder_glob, recent_folder(kind))
 
     def _scan(self, folder: str, name_glob: str) -> DataFrame:
         path = f"{self.root}/{folder}"

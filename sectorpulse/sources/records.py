@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from sectorpulse import schemas
 from sectorpulse.functions.dates import day_of_time, parse_day
 from sectorpulse.functions.numbers import DECIMAL_TEXT, INTEGER_TEXT
+from sectorpulse.operators.frames import with_column_once
 from sectorpulse.schemas import LINE_ID, Schema
 
 REJECTED_LINE: Schema = {"kind": "string", **LINE_ID, "reason": "string", "field_count": "int", "line_text": "string"}
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class FileKind:
     """One of the feed's two kinds of file."""
 
@@ -28,7 +29,7 @@ class FileKind:
     number_field: str
     number_format: str
     date_field: str
-    date_parser: Callable[[str], Column]
+    date_parser: Callable[[Column | str], Column]
 
     @property
     def schema(self) -> Schema:
@@ -77,7 +78,7 @@ def rejected_lines(lines: DataFrame, kind: FileKind) -> DataFrame:
     The reasons are ``blank``, ``field_count``, ``bad_number`` and, for a well-formed line without a partition to go
     to, ``bad_date``.
     """
-    undated = kind.date_parser(_field_sql(kind, kind.date_field)).isNull()
+    undated = kind.date_parser(F.expr(_field_sql(kind, kind.date_field))).isNull()
     judged = _split(lines).withColumns({
         "kind": F.lit(kind.folder),
         "reason": _malformation(kind).when(undated, "bad_date"),
@@ -87,8 +88,7 @@ def rejected_lines(lines: DataFrame, kind: FileKind) -> DataFrame:
 
 
 def _split(lines: DataFrame) -> DataFrame:
-    # Filters can't be pushed through a generator. Behind a plain projection each condition would split the line again.
-    return lines.withColumn("fields", F.explode(F.array(F.split("line_text", "\t"))))
+    return with_column_once(lines, "fields", F.split("line_text", "\t"))
 
 
 def _field_sql(kind: FileKind, name: str) -> str:

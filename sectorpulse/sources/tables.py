@@ -25,6 +25,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.ddl(TABLES[name])).parquet(f"{data_dir}/{name}.parquet")
 
 
+def with_origin(table: DataFrame) -> DataFrame:
+    """Identify the rows of a scanned table by file and position, as lines are, so that a store can take them."""
+    return table.selectExpr("_metadata.file_path", "_metadata.row_index + 1 AS line_no", "*")
+
+
 def read_news(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The typed events and their mentions."""
     return read_table(spark, data_dir, "news_events"), read_table(spark, data_dir, "news_mentions")

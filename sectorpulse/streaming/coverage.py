@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from sectorpulse.functions.dates import parse_time
 from sectorpulse.functions.text import source_name
 from sectorpulse.operators.events import sector_facts
-from sectorpulse.operators.frames import top_per_group
+from sectorpulse.operators.frames import top_per_group, with_column_once
 from sectorpulse.operators.joins import broadcast_if_small, many_to_many_join
 from sectorpulse.schemas import EVENT_ID, Schema
 from sectorpulse.streaming.runner import RunningStream, StreamRunner
@@ -93,7 +93,7 @@ def early_mentions(
 
 
 def _timed(mentions: DataFrame) -> DataFrame:
-    return mentions.withColumn("seen_at", parse_time("mentiontimedate")).dropna(subset=[EVENT_ID, "seen_at"])
+    return with_column_once(mentions, "seen_at", parse_time("mentiontimedate")).dropna(subset=[EVENT_ID, "seen_at"])
 
 
 def _join_pieces(pieces: DataFrame, pause: int) -> DataFrame:

@@ -1,5 +1,9 @@
 """Land, load and deduplicate the feed as it arrives."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,8 +15,6 @@ from sectorpulse.sources.records import FileKind
 from sectorpulse.sources.text_files import number_lines, with_read_order
 from sectorpulse.streaming.runner import RunningStream, StreamRunner
 
-_DEDUPLICATION_SALTS = 256
-
 
 def land(archives: DataFrame, warehouse: Warehouse, runner: StreamRunner) -> RunningStream:
     """Unzip each arriving archive into its landing folder, and append its outcome to a report."""
@@ -26,16 +28,18 @@ def load(lines: DataFrame, kind: FileKind, warehouse: Warehouse, runner: StreamR
     """
 
     def load_batch(batch: DataFrame, _label: str) -> None:
-        load_lines(batch if "line_no" in batch.columns else number_lines(with_read_order(batch)), kind, warehouse)
+        load_lines({kind: batch if "line_no" in batch.columns else number_lines(with_read_order(batch))}, warehouse)
 
     return runner.each_batch(lines, load_batch, warehouse.store(kind).read)
 
 
 def first_deliveries(events: DataFrame, runner: StreamRunner) -> RunningStream:
-    """Append each event to a table once, however often and however much later the feed repeats or reissues it.
+    """Append each event to a table once, however often and however much later the feed repeats or reissues it."""
 
-    Deduplication has no map-side step. Doing it first within salted parts keeps a flood of one id from reaching a
-    single task.
-    """
-    salted = events.where(F.col(EVENT_ID).isNotNull()).withColumn("salt", F.spark_partition_id() % _DEDUPLICATION_SALTS)
-    return runner.append(salted.dropDuplicates([EVENT_ID, "salt"]).dropDuplicates([EVENT_ID]).drop("salt"))
+    # Streaming deduplication has no map-side step. Without this one, a flood of one id would all reach one task.
+    def drop_nearby_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch[EVENT_ID]), batch[EVENT_ID]))
+
+    thinned = events.where(F.col(EVENT_ID).isNotNull()).mapInArrow(drop_nearby_repeats, events.schema)
+    return runner.append(thinned.dropDuplicates([EVENT_ID]))

@@ -12,7 +12,7 @@ from sectorpulse.sources.raw_feed import RECENT, under
 from sectorpulse.sources.records import EVENTS, MENTIONS
 from sectorpulse.sources.tables import stream_table
 from sectorpulse.streaming import coverage, feed, trends
-from sectorpulse.streaming.runner import StreamRunner
+from sectorpulse.streaming.runner import StreamRunner, await_all
 
 
 def stream_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,8 +30,7 @@ def stream_store_load(spark: SparkSession, data_dir: str) -> DataFrame:
         feed.load(under(stream_table(spark, data_dir, table), RECENT), kind, warehouse, _new_runner(spark))
         for kind, table in tables
     ]
-    for load in loads:
-        load.query.awaitTermination()
+    await_all(loads)
     event_days, mention_days = (
         partition_summary(warehouse.store(kind)).withColumn("kind", F.lit(kind.folder)) for kind, _ in tables
     )

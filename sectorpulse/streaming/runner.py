@@ -1,13 +1,13 @@
 """Start streams with a checkpoint and hand back a handle on their result."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from sectorpulse.schemas import Schema
+from sectorpulse.session import defaults
 from sectorpulse.sinks.versioned import VersionedTable
 
 # State is kept for as long as the stream lives, so it belongs on disk and not on the executors' heap.
@@ -16,6 +16,7 @@ _STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -28,10 +29,21 @@ class RunningStream:
 
     def result(self) -> DataFrame:
         """Wait until the stream ends, raising its error if it failed, and read its table."""
-        self.query.awaitTermination()
+        await_all([self])
         return self.read()
 
 
+def await_all(streams: Sequence[RunningStream]) -> None:
+    """Wait until all streams have ended. If one fails, the others are stopped and its error is raised."""
+    running = [stream.query for stream in streams]
+    try:
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
+    finally:
+        for query in running:
+            query.stop()
+
+
 @dataclass(frozen=True)
 class StreamRunner:
     """Where a stream keeps its checkpoint and tables, and how often it looks for input.
@@ -69,18 +81,5 @@ class StreamRunner:
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        with _state_defaults(self.spark):
+        with defaults(self.spark, _STATE_DEFAULTS):
             return writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
-
-
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the session lacks while a query copies them at its start."""
-    unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_DEFAULTS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

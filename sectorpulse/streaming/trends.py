@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sectorpulse.functions.dates import parse_time
+from sectorpulse.operators.frames import with_column_once
 from sectorpulse.operators.mentions import event_confidence
 from sectorpulse.operators.trends import as_trend_rows, trend_facts
 from sectorpulse.plans.incremental import IncrementalTrends
@@ -41,7 +42,7 @@ def running_confidence(mentions: DataFrame, runner: StreamRunner) -> RunningStre
 
 def running_volume(mentions: DataFrame, runner: StreamRunner) -> RunningStream:
     """Maintain the number and confidence of mentions in windows of an hour that start every quarter hour."""
-    timed = mentions.withColumn("seen_at", parse_time("mentiontimedate"))
+    timed = with_column_once(mentions, "seen_at", parse_time("mentiontimedate"))
     windows = timed.groupBy(F.window("seen_at", "1 hour", "15 minutes")).agg(
         F.count("*").alias("mentions"),
         F.count("mentiondoctranslationinfo").alias("translated"),
