@@ -67,7 +67,8 @@ def _catch_up(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _run_month(spark: SparkSession, args: Namespace) -> DataFrame:
     """Take one month from its archives to the trend table, retrying failed stages."""
-    return monthly.run_scheduled_month(*_downloads(spark, args), _warehouse(spark, args), _table(spark, args), args.date)
+    manifest, archives = _downloads(spark, args)
+    return monthly.run_scheduled_month(manifest, archives, _warehouse(spark, args), _table(spark, args), args.date)
 
 
 def _revise_month(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -102,6 +103,13 @@ def _menus(spark: SparkSession, _args: Namespace) -> DataFrame:
     return dashboard.menu_entries(default_sector_menu(spark), default_state_menu(spark))
 
 
+def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run Spark SQL over the views events, sector_events, mentions, rejected_lines, landing_report and trends."""
+    _warehouse(spark, args).create_views()
+    _table(spark, args).read().createOrReplaceTempView("trends")
+    return spark.sql(args.statement)
+
+
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a named query on a dataset of Parquet tables."""
     query = QUERIES[args.name]
@@ -140,7 +148,8 @@ def _settings(lines: Iterable[str]) -> dict[str, str]:
 
 
 def _parser() -> argparse.ArgumentParser:
-    result, warehouse, table, feed, manifest, archives, date = (argparse.ArgumentParser(add_help=False) for _ in range(7))
+    shared_options = (argparse.ArgumentParser(add_help=False) for _ in range(7))
+    result, warehouse, table, feed, manifest, archives, date = shared_options
     result.add_argument("--output", help="write the whole result to this new Parquet folder")
     result.add_argument("--show", type=int, default=60, metavar="ROWS", help="rows to print otherwise")
     warehouse.add_argument("--warehouse", required=True, help="shared folder for landed files, stores and tables")
@@ -159,7 +168,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
     def command(name: str, run: Callable, *options: argparse.ArgumentParser, **layout) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=[*options, result], **layout)
+        purpose = run.__doc__
+        added = commands.add_parser(name, help=purpose, description=purpose, parents=[*options, result], **layout)
         added.set_defaults(run=run)
         return added
 
@@ -182,9 +192,10 @@ def _parser() -> argparse.ArgumentParser:
     panel.add_argument("--start", required=True, **_DATE)
     panel.add_argument("--end", required=True, **_DATE)
     command("menus", _menus)
+    command("sql", _sql, warehouse, table).add_argument("statement")
 
-    listing = "\n".join(f"  {name}: {query.__doc__}" for name, query in QUERIES.items())
-    query = command("query", _query, epilog=f"queries:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter)
+    listing = "queries:\n" + "\n".join(f"  {name}: {query.__doc__}" for name, query in QUERIES.items())
+    query = command("query", _query, epilog=listing, formatter_class=argparse.RawDescriptionHelpFormatter)
     query.add_argument("name", choices=QUERIES, metavar="NAME")
     query.add_argument("--data", required=True, help="folder that holds the tables")
     query.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the query")

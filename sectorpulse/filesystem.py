@@ -1,9 +1,12 @@
 """Folder listings and marker files on whichever Hadoop file system a path names."""
 
+from collections.abc import Callable
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
@@ -34,10 +37,19 @@ def mark(spark: SparkSession, path: str) -> None:
     system.createNewFile(resolved)
 
 
-def create_until_exit(spark: SparkSession, folder: str) -> None:
-    """Create a new folder that is removed when the application ends. An existing one is refused."""
-    system, resolved = _resolve(spark, folder)
-    if system.exists(resolved):
+def create_temporary(spark: SparkSession, folder: str) -> Callable[[], None]:
+    """Create a new folder that goes when the application ends, or earlier if the returned function is called.
+
+    An existing folder is refused, so nothing can be removed that was there before.
+    """
+    system, created = _resolve(spark, folder)
+    if system.exists(created):
         raise FileExistsError(folder)
-    system.mkdirs(resolved)
-    system.deleteOnExit(resolved)
+    system.mkdirs(created)
+    system.deleteOnExit(created)
+
+    def remove() -> None:
+        system.delete(created, True)
+        system.cancelDeleteOnExit(created)
+
+    return remove

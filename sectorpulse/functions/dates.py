@@ -33,7 +33,9 @@ def parse_day(text: Column | str) -> Column:
 
 def parse_time(text: Column | str) -> Column:
     """``yyyyMMddHHmmss`` in UTC as a timestamp."""
-    return F.when(F.rlike(text, F.lit(_TIME)), F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit("yyyyMMddHHmmssX")))
+    # Arithmetic on the digits takes half the time of a format pattern.
+    hour, minute, second = (F.substring(text, start, 2).try_cast("bigint") for start in (9, 11, 13))
+    return F.timestamp_seconds(((F.unix_date(day_of_time(text)) * 24 + hour) * 60 + minute) * 60 + second)
 
 
 def day_of_time(text: Column | str) -> Column:

@@ -15,6 +15,11 @@ def parse_number(column: str) -> Column:
     return F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
 
 
+def sums(*columns: str) -> list[Column]:
+    """Aggregates that add up columns under their own names."""
+    return [F.sum(name).alias(name) for name in columns]
+
+
 def percent(part: Column, whole: Column) -> Column:
     """``part`` as a percentage of ``whole``; null where ``whole`` is zero."""
     return F.try_divide(part * 100.0, whole)

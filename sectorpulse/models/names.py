@@ -7,6 +7,7 @@ name is then taken for a misspelling of a much more common one that is a single
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sectorpulse.functions.numbers import sums
 from sectorpulse.functions.text import folded_name, non_empty
 from sectorpulse.operators.graph import connected_components
 from sectorpulse.operators.joins import salted_join
@@ -22,10 +23,11 @@ RARE_EVENTS, TYPO_RARITY = 2, 5
 
 # The ways to leave a name open at character i: that character masked, a mask inserted before it, or it and the next
 # in either order. Two names share a pattern exactly if one substitution, insertion, deletion or swap makes them equal.
+_NEIGHBOURS = "substr(folded, i, 2)"
 _PATTERNS = (
     "concat(left(folded, i - 1), '?', substr(folded, i + 1))",
     "concat(left(folded, i - 1), '?', substr(folded, i))",
-    "concat(left(folded, i - 1), '~', least(substr(folded, i, 2), reverse(substr(folded, i, 2))), substr(folded, i + 2))",
+    f"concat(left(folded, i - 1), '~', least({_NEIGHBOURS}, reverse({_NEIGHBOURS})), substr(folded, i + 2))",
 )
 
 
@@ -62,7 +64,7 @@ def _typo_links(spellings: DataFrame) -> DataFrame:
     All names with a pattern in common are that close, so only the most common one per pattern is compared with the
     others. No pairs are formed and no match is missed. Names whose digits differ, like two districts, never match.
     """
-    names = spellings.groupBy("folded").agg(F.sum("events").alias("events")).where(F.length("folded") >= MIN_TYPO_LENGTH)
+    names = spellings.groupBy("folded").agg(*sums("events")).where(F.length("folded") >= MIN_TYPO_LENGTH)
     # Each name is about to become dozens of rows, which Spark cannot foresee when it sizes the tasks.
     spread = names.repartition(names.sparkSession.sparkContext.defaultParallelism, "folded")
     places = spread.withColumn("digits", F.regexp_replace("folded", "[^0-9]", "")).withColumn(
@@ -72,6 +74,7 @@ def _typo_links(spellings: DataFrame) -> DataFrame:
     # A pattern fits one name per character of the alphabet at most, so its window is small.
     preference = F.struct("events", F.length("folded"), "folded")
     offers = patterns.withColumn("favourite", F.max(preference).over(Window.partitionBy("pattern", "digits")))
-    best = offers.where("favourite.folded != folded").groupBy("folded", "events").agg(F.max("favourite").alias("favourite"))
+    outranked = offers.where("favourite.folded != folded")
+    best = outranked.groupBy("folded", "events").agg(F.max("favourite").alias("favourite"))
     is_typo = (F.col("events") <= RARE_EVENTS) | (F.col("events") * TYPO_RARITY <= F.col("favourite.events"))
     return best.where(is_typo).selectExpr("folded AS a", "favourite.folded AS b")

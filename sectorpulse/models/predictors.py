@@ -29,6 +29,9 @@ _SOURCE_PRIOR_MENTIONS = 20
 # Later sentences are rare and alike, so they are treated as this one.
 _LAST_SENTENCE = 20
 
+# What the feed had counted when it first issued an event.
+_FIRST_SIGHT_COUNTS = ("nummentions", "numsources", "numarticles")
+
 
 def classify_sectors(events: DataFrame, cutoff: dt.date) -> DataFrame:
     """Predict the sector of named actors from the words of their name, with naive Bayes.
@@ -42,7 +45,9 @@ def classify_sectors(events: DataFrame, cutoff: dt.date) -> DataFrame:
     in_training = sector.isNotNull() & arrived_before("dateadded", cutoff)
     names = materialize(named.groupBy("actor1name", F.when(in_training, sector).alias("taught")).count(), "actor-names")
     wanted = named.where(~in_training).select(EVENT_ID, "actor1name", sector)
-    return salted_join(wanted, _sector_by_name(names), "actor1name").select(*wanted.columns, "predicted_sector", "probability")
+    hot = HotKeys.of_counts(names.where("taught IS NULL"), "actor1name", "count")
+    predicted = salted_join(wanted, _sector_by_name(names), "actor1name", hot=hot)
+    return predicted.select(*wanted.columns, "predicted_sector", "probability")
 
 
 def _sector_by_name(names: DataFrame) -> DataFrame:
@@ -112,7 +117,7 @@ def impute_confidence(mentions: DataFrame, cutoff: dt.date) -> DataFrame:
 def predict_breakouts(events: DataFrame, mentions: DataFrame, cutoff: dt.date, min_mentions: int = 5) -> DataFrame:
     """The probability that an event gets ``min_mentions`` mentions, by logistic regression on its own fields."""
     signals = {
-        **{name: F.log1p(_clamped(parse_number(name), 0, 1e6)) for name in ("nummentions", "numsources", "numarticles")},
+        **{name: F.log1p(_clamped(parse_number(name), 0, 1e6)) for name in _FIRST_SIGHT_COUNTS},
         "tone_strength": _clamped(F.abs(parse_number("avgtone")), 0, 100),
         "impact_strength": F.abs("goldsteinscale"),
         "is_root": F.col("isrootevent") == "1",
@@ -136,7 +141,8 @@ def predict_breakouts(events: DataFrame, mentions: DataFrame, cutoff: dt.date, m
     if breakouts in (0, examples):
         return wanted.select(EVENT_ID, "widely_reported", F.lit((breakouts + 1) / (examples + 2)).alias("probability"))
     model = LogisticRegression(regParam=0.001, maxIter=25, tol=1e-4).fit(training)
-    return model.transform(wanted).select(EVENT_ID, "widely_reported", vector_to_array("probability")[1].alias("probability"))
+    of_breakout = vector_to_array("probability")[1]
+    return model.transform(wanted).select(EVENT_ID, "widely_reported", of_breakout.alias("probability"))
 
 
 def _clamped(value: Column, low: float, high: float) -> Column:

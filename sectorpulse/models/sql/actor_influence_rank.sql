@@ -6,7 +6,9 @@ WITH RECURSIVE links AS (
     GROUP BY ALL
 ), actors AS (
     SELECT actor, sum(received)::BIGINT AS in_weight, sum(sent)::BIGINT AS out_weight, count(*) OVER () AS n
-    FROM (SELECT source AS actor, 0 AS received, weight AS sent FROM links UNION ALL SELECT target, weight, 0 FROM links)
+    FROM (
+        SELECT source AS actor, 0 AS received, weight AS sent FROM links UNION ALL SELECT target, weight, 0 FROM links
+    )
     GROUP BY actor
 ), routes AS (
     -- The empty route from each actor to itself keeps those who receive nothing in the result.

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sectorpulse.functions.dates import parse_month
+from sectorpulse.functions.numbers import sums
 from sectorpulse.operators.frames import top_per_group
 from sectorpulse.schemas import EVENT, EVENT_ID, SECTORS
 
@@ -69,7 +70,7 @@ def per_event(facts: DataFrame, keys: Sequence[str], *extra: Column) -> DataFram
 
 def row_totals() -> list[Column]:
     """Aggregates that add up the figures of :func:`per_event`."""
-    return [F.sum(name).alias(name) for name in ("event_rows", "scored_rows", "score_sum")]
+    return sums("event_rows", "scored_rows", "score_sum")
 
 
 def per_group(collapsed: DataFrame, keys: Sequence[str], *extra: Column) -> DataFrame:

@@ -9,6 +9,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sectorpulse.functions.numbers import sums
 from sectorpulse.operators.joins import HotKeys, fits_broadcast, salted_join
 from sectorpulse.scratch import materialize
 
@@ -21,7 +22,7 @@ def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     """
     links = materialize(links, "links")
     ends = links.selectExpr("stack(2, source, 0L, weight, target, weight, 0L) AS (node, in_weight, out_weight)")
-    weights = [F.sum(name).alias(name) for name in ("in_weight", "out_weight")]
+    weights = sums("in_weight", "out_weight")
     nodes = materialize(ends.groupBy("node").agg(*weights), "nodes")
     node_count = max(nodes.count(), 1)
     hubs = HotKeys.of_rows(links, "source")

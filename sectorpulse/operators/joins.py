@@ -1,10 +1,10 @@
 """Joins that stay safe when a side is larger than expected or a few keys hold most of the rows."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 64 * 2**20
@@ -32,10 +32,9 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int | None = None) -> DataFra
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The join keys that have too many rows for one task, and the number of parts to split each into."""
+    """The join keys that have too many rows for one task, each with the number of ``parts`` to split it into."""
 
-    values: tuple = ()
-    salts: int = 1
+    parts: Mapping[object, int]
 
     @classmethod
     def of_rows(cls, rows: DataFrame, key: str) -> "HotKeys":
@@ -47,22 +46,23 @@ class HotKeys:
         """Find the hot keys where each key's number of rows is known already."""
         heavy = counts.where(F.col(key).isNotNull() & (F.col(count) > ROWS_PER_SALT)).select(key, count)
         largest = heavy.orderBy(F.desc(count), key).take(_MAX_HOT_KEYS)
-        if not largest:
-            return cls()
-        return cls(tuple(row[key] for row in largest), min(math.ceil(largest[0][count] / ROWS_PER_SALT), _MAX_SALTS))
+        return cls({value: min(math.ceil(rows / ROWS_PER_SALT), _MAX_SALTS) for value, rows in largest})
 
     def split(self, rows: DataFrame, key: str, salt: str) -> DataFrame:
         """Assign each row of a hot key to one of its parts.
 
         The salt is not random, so a repeated task assigns the same parts. The partition id spreads exact copies.
         """
-        part = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(self.salts))
-        return rows.withColumn(salt, F.when(F.col(key).isin(*self.values), part).otherwise(0))
+        return rows.withColumn(salt, F.pmod(F.hash(F.spark_partition_id(), *rows.columns), self._parts_of(key)))
 
     def repeat(self, rows: DataFrame, key: str, salt: str) -> DataFrame:
         """Copy each row of a hot key to all of its parts."""
-        last_part = F.when(F.col(key).isin(*self.values), self.salts - 1).otherwise(0)
-        return rows.withColumn(salt, F.explode(F.sequence(F.lit(0), last_part)))
+        return rows.withColumn(salt, F.explode(F.sequence(F.lit(0), self._parts_of(key) - 1)))
+
+    def _parts_of(self, key: str) -> Column:
+        by_value = F.map_from_arrays(F.lit(list(self.parts)), F.lit(list(self.parts.values())))
+        # A map is searched from end to end, so only the rows that a hashed test finds to be hot look into it.
+        return F.when(F.col(key).isin(*self.parts), by_value[F.col(key)]).otherwise(1)
 
 
 def salted_join(
@@ -74,7 +74,7 @@ def salted_join(
     are. The result equals that of a plain join.
     """
     hot = hot or HotKeys.of_rows(rows, key)
-    if not hot.values:
+    if not hot.parts:
         return rows.join(lookup, key, how)
     return hot.split(rows, key, "_salt").join(hot.repeat(lookup, key, "_salt"), [key, "_salt"], how).drop("_salt")
 
@@ -83,10 +83,10 @@ def many_to_many_join(left: DataFrame, right: DataFrame, key: str, also_on: Sequ
     """An inner join in which either side may have hot values of ``key``. Each side's are split over tasks."""
     hot_left, hot_right = HotKeys.of_rows(left, key), HotKeys.of_rows(right, key)
     salts = []
-    if hot_left.values:
+    if hot_left.parts:
         salts.append("_left_salt")
         left, right = hot_left.split(left, key, salts[-1]), hot_left.repeat(right, key, salts[-1])
-    if hot_right.values:
+    if hot_right.parts:
         salts.append("_right_salt")
         left, right = hot_right.repeat(left, key, salts[-1]), hot_right.split(right, key, salts[-1])
     return left.join(right, [key, *also_on, *salts]).drop(*salts)

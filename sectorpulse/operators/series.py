@@ -41,7 +41,8 @@ class MonthRange:
 
     def months(self) -> Column:
         """An array of the range's months."""
-        return F.transform(F.sequence(F.lit(0), F.lit(len(self) - 1)), lambda step: F.add_months(F.lit(self.first), step))
+        steps = F.sequence(F.lit(0), F.lit(len(self) - 1))
+        return F.transform(steps, lambda step: F.add_months(F.lit(self.first), step))
 
 
 def dense_series(totals: DataFrame, months: MonthRange) -> DataFrame:

@@ -5,8 +5,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sectorpulse.functions.numbers import sums
 from sectorpulse.operators.events import latest_versions
 from sectorpulse.schemas import EVENT, EVENT_ID, Schema
+from sectorpulse.scratch import scratch_scope
 from sectorpulse.sinks.versioned import VersionedTable
 
 FIGURES: Schema = {"events": "bigint", "score_sum": "double", "confidence_sum": "double"}
@@ -49,17 +51,16 @@ class IncrementalTrends:
         attempt left undone and otherwise changes nothing.
         """
         ledger, cells = self._ledger(), self._cells()
-        updated = ledger.merge(self._updated_events(arrivals, ledger.lookup(arrivals)), label)
+        arrived = arrivals.groupBy(EVENT_ID, *self.cell).agg(*sums(*_TOTALS))
+        with scratch_scope():
+            updated = ledger.merge(self._updated_events(ledger.with_stored(arrived, costly=True)), label)
         changes = updated.where(F.col("events").isNotNull()).select(*self.cell, *FIGURES)
-        sums = [F.sum(name).alias(name) for name in FIGURES]
-        return cells.merge(changes.unionByName(cells.lookup(changes)).groupBy(*self.cell).agg(*sums), label)
+        return cells.merge(cells.with_stored(changes).groupBy(*self.cell).agg(*sums(*FIGURES)), label)
 
-    def _updated_events(self, arrivals: DataFrame, known: DataFrame) -> DataFrame:
+    def _updated_events(self, rows: DataFrame) -> DataFrame:
         """New ledger rows for the touched events, with the change in each figure that they bring to their cell."""
-        rows = arrivals.unionByName(known.select(*arrivals.columns, F.lit(True).alias("known")), True)
         totals = rows.groupBy(EVENT_ID, *self.cell).agg(
-            *(F.expr(f"sum({name}) AS {name}") for name in _TOTALS),
-            *(F.expr(f"sum({name}) FILTER (WHERE known) AS old_{name}") for name in _TOTALS),
+            *sums(*_TOTALS), *(F.expr(f"sum({name}) FILTER (WHERE stored) AS old_{name}") for name in _TOTALS)
         )
         now, before = _contribution(""), _contribution("old_")
         return totals.withColumns({name: now[name] - F.coalesce(before[name], F.lit(0)) for name in FIGURES})
@@ -102,8 +103,7 @@ class LatestEvents:
         A replayed row or an older version beats nothing, so batches may come in any order and any number of times.
         """
         table = self._table()
-        rivals = batch.withColumn("stored", F.lit(False)).unionByName(table.lookup(batch).withColumn("stored", F.lit(True)))
-        return table.merge(latest_versions(rivals, F.desc("stored")).where(~F.col("stored")))
+        return table.merge(latest_versions(table.with_stored(batch), F.desc("stored")).where(~F.col("stored")))
 
     def _table(self) -> VersionedTable:
         return VersionedTable(self.spark, self.path, EVENT, key=[EVENT_ID])

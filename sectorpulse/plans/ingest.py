@@ -21,11 +21,11 @@ def ingest(manifest: DataFrame, archives: DataFrame, warehouse: Warehouse, start
     Returns one row per file, under its unzipped name. A ``missing`` or ``unreadable`` archive is reported and doesn't
     stop the others.
     """
-    wanted = select_files(manifest, start).select(F.concat_ws(".", "file_id", "kind", F.lit("CSV.zip")).alias("file_name"))
+    archive_name = F.concat_ws(".", "file_id", "kind", F.lit("CSV.zip"))
+    wanted = select_files(manifest, start).select(archive_name.alias("file_name"))
     report = _land(wanted, archives.where(F.col("file_name") >= month_prefix(start)), warehouse)
-    return report.select(
-        F.regexp_replace("file_name", r"\.zip\z", "").alias("file_name"), "folder", "status", "byte_count", "content_md5"
-    )
+    member_name = F.regexp_replace("file_name", r"\.zip\z", "")
+    return report.select(member_name.alias("file_name"), "folder", "status", "byte_count", "content_md5")
 
 
 def land_month(manifest: DataFrame, archives: DataFrame, warehouse: Warehouse, month: dt.date) -> DataFrame:

@@ -1,54 +1,68 @@
 """Load raw lines into the partitioned stores, and compact the mention store."""
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sectorpulse.functions.dates import parse_time
 from sectorpulse.plans.warehouse import Warehouse
 from sectorpulse.schemas import EVENT_ID
+from sectorpulse.scratch import scratch_scope
 from sectorpulse.session import defaults, side_by_side
 from sectorpulse.sinks.store import BY_DAY, WRITE_SETTINGS, Store, with_partitions
-from sectorpulse.sources.raw_feed import RawFeed
-from sectorpulse.sources.records import KINDS, MENTIONS, FileKind, parse_lines, rejected_lines
+from sectorpulse.sources.raw_feed import RawFeed, publication_month
+from sectorpulse.sources.records import KINDS, MENTIONS, FileKind, date_fields, parse_lines, rejected_lines
 
 
 class CompactionMismatch(RuntimeError):
     """The compacted store doesn't hold as many rows as its source."""
 
 
-def load_lines(lines: Mapping[FileKind, DataFrame], warehouse: Warehouse) -> None:
+def load_lines(lines: DataFrame, kind: FileKind, warehouse: Warehouse) -> None:
     """Put each numbered line into the store of its kind or, if it is malformed or undated, into quarantine.
 
     Lines that were loaded before are skipped, so a load can be repeated or resumed at will.
     """
-    spark = next(iter(lines.values())).sparkSession
-    writes = [partial(write, lines[kind], kind, warehouse) for kind in lines for write in (_store, quarantine_lines)]
-    # Applied around all writes, so that the first to end doesn't take the settings from the others.
-    with defaults(spark, WRITE_SETTINGS):
-        side_by_side(spark, writes)
+    writes = [partial(write, lines, kind, warehouse) for write in (_store, quarantine_lines)]
+    _write_together(lines.sparkSession, writes)
+
+
+def load_both_kinds(lines_of: Callable[[FileKind], DataFrame], warehouse: Warehouse) -> None:
+    """Load event lines and mention lines at the same time."""
+
+    def load(kind: FileKind) -> None:
+        with scratch_scope():
+            load_lines(lines_of(kind), kind, warehouse)
+
+    _write_together(warehouse.spark, [partial(load, kind) for kind in KINDS])
 
 
 def load_month_files(feed: RawFeed, warehouse: Warehouse, month: dt.date) -> None:
     """Load the event and mention files that were published in a month."""
-    load_lines({kind: feed.month(kind, month) for kind in KINDS}, warehouse)
+    load_both_kinds(lambda kind: feed.month(kind, month), warehouse)
 
 
 def quarantine_lines(lines: DataFrame, kind: FileKind, warehouse: Warehouse) -> None:
-    """Set aside the lines that cannot be loaded, each once."""
-    rejected = rejected_lines(lines, kind).persist()
-    try:
-        warehouse.quarantine(kind).add(rejected)
-    finally:
-        rejected.unpersist()
+    """Set aside the lines that cannot be loaded, each once. A file whose name has no month goes to month 0."""
+    published = publication_month()
+    partitions = {"year": F.zeroifnull(F.year(published)), "month": F.zeroifnull(F.month(published))}
+    files = lines.select("file_path").distinct()
+    warehouse.quarantine(kind).add(rejected_lines(lines, kind).withColumns(partitions), files.withColumns(partitions))
 
 
 def _store(lines: DataFrame, kind: FileKind, warehouse: Warehouse) -> None:
     store = warehouse.store(kind)
-    store.add(with_partitions(parse_lines(lines, kind), kind, store.partitions))
+    records, outline = parse_lines(lines, kind), date_fields(lines, kind)
+    store.add(with_partitions(records, kind, store.partitions), with_partitions(outline, kind, store.partitions))
+
+
+def _write_together(spark: SparkSession, writes: Sequence[Callable[[], None]]) -> None:
+    # Applied around all writes, so that the first to end doesn't take the settings from the others.
+    with defaults(spark, WRITE_SETTINGS):
+        side_by_side(spark, writes)
 
 
 def partition_summary(store: Store, *extra: Column) -> DataFrame:
@@ -93,4 +107,4 @@ def _check_counts(originals: DataFrame, copies: DataFrame) -> None:
     mismatch = signed.groupBy(*BY_DAY).agg(F.sum("sign").alias("surplus")).where("surplus != 0").first()
     if mismatch:
         year, month, day, surplus = mismatch
-        raise CompactionMismatch(f"The copy of {dt.date(year, month, day)} differs from its source by {surplus:+d} rows")
+        raise CompactionMismatch(f"The copy of {dt.date(year, month, day)} is off by {surplus:+d} rows")

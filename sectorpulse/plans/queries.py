@@ -13,21 +13,21 @@ from sectorpulse.plans import maintenance, monthly
 from sectorpulse.plans.backfill import backfill
 from sectorpulse.plans.incremental import FIGURES, IncrementalTrends, LatestEvents
 from sectorpulse.plans.ingest import ingest
-from sectorpulse.plans.loading import compact_mentions, load_lines, partition_summary, quarantine_lines
+from sectorpulse.plans.loading import compact_mentions, load_both_kinds, load_lines, partition_summary, quarantine_lines
 from sectorpulse.plans.warehouse import Warehouse
 from sectorpulse.scratch import new_folder
 from sectorpulse.sinks.store import BY_DAY, Store, record_store, with_partitions
 from sectorpulse.sinks.trend_table import CatalogTrendTable
 from sectorpulse.sources.raw_feed import RECENT, LineTables, historical, published_in, recent_folder, under
 from sectorpulse.sources.records import EVENTS, KINDS, MENTIONS, FileKind
-from sectorpulse.sources.tables import read_news, read_table, with_origin
+from sectorpulse.sources.tables import read_downloads, read_news, read_table, with_origin
 
 RUN_DATE = dt.date(2020, 7, 1)
 
 
 def feed_ingest(spark: SparkSession, data_dir: str, start: dt.date = RUN_DATE) -> DataFrame:
     """Unzip the announced event and mention files from a month on into their landing folders."""
-    return ingest(*_downloads(spark, data_dir), _new_warehouse(spark), start)
+    return ingest(*read_downloads(spark, data_dir), _new_warehouse(spark), start)
 
 
 def history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,9 +45,9 @@ def scheduled_month_run(
     spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE, retry_seconds: int = 5
 ) -> DataFrame:
     """Take one month from the manifest and the archives to the trend table, retrying failed stages."""
-    warehouse = _new_warehouse(spark)
-    delay = dt.timedelta(seconds=retry_seconds)
-    return monthly.run_scheduled_month(*_downloads(spark, data_dir), warehouse, _new_table(warehouse), run_date, delay)
+    manifest, archives = read_downloads(spark, data_dir)
+    warehouse, delay = _new_warehouse(spark), dt.timedelta(seconds=retry_seconds)
+    return monthly.run_scheduled_month(manifest, archives, warehouse, _new_table(warehouse), run_date, delay)
 
 
 def monthly_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +59,7 @@ def monthly_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_trend_revision(spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
     """Load all recent files and publish one month with every event and mention of it, however late they came."""
     feed, warehouse = LineTables.read(spark, data_dir), _new_warehouse(spark)
-    load_lines({kind: under(feed.lines(kind), RECENT) for kind in KINDS}, warehouse)
+    load_both_kinds(lambda kind: under(feed.lines(kind), RECENT), warehouse)
     return monthly.revise_month(warehouse, _new_table(warehouse), run_date)
 
 
@@ -68,7 +68,7 @@ def malformed_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     feed, warehouse = LineTables.read(spark, data_dir), _new_warehouse(spark)
     for kind in KINDS:
         quarantine_lines(feed.lines(kind), kind, warehouse)
-    return warehouse.quarantine(EVENTS).read().unionByName(warehouse.quarantine(MENTIONS).read()).drop("data_file")
+    return warehouse.rejected_lines()
 
 
 def event_store_load(spark: SparkSession, data_dir: str, retried_month: dt.date = RUN_DATE) -> DataFrame:
@@ -89,7 +89,7 @@ def mention_store_load(spark: SparkSession, data_dir: str, retried_month: dt.dat
 def mention_store_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all mention files by the minute, compact them into day partitions and summarise each day."""
     lines, warehouse = read_table(spark, data_dir, "mention_lines"), _new_warehouse(spark)
-    load_lines({MENTIONS: historical(lines, MENTIONS).unionByName(under(lines, recent_folder(MENTIONS)))}, warehouse)
+    load_lines(historical(lines, MENTIONS).unionByName(under(lines, recent_folder(MENTIONS))), MENTIONS, warehouse)
     return compact_mentions(warehouse)
 
 
@@ -101,7 +101,8 @@ def month_sector_events(spark: SparkSession, data_dir: str, year: int = 2020, mo
 
 def month_event_confidence(spark: SparkSession, data_dir: str, year: int = 2020, month: int = 7) -> DataFrame:
     """Store the typed mentions by day and average each event's confidence over one month of them."""
-    return event_confidence(_store_typed(read_table(spark, data_dir, "news_mentions"), MENTIONS).read_month(year, month))
+    store = _store_typed(read_table(spark, data_dir, "news_mentions"), MENTIONS)
+    return event_confidence(store.read_month(year, month))
 
 
 def trend_table_upsert(spark: SparkSession, data_dir: str, since: dt.date = dt.date(2019, 1, 1)) -> DataFrame:
@@ -147,14 +148,10 @@ def _new_table(warehouse: Warehouse) -> CatalogTrendTable:
     return warehouse.trend_table(f"trends_{uuid.uuid4().hex}")
 
 
-def _downloads(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "feed_manifest"), read_table(spark, data_dir, "feed_archives")
-
-
 def _load_and_retry(spark: SparkSession, data_dir: str, kind: FileKind, retried_month: dt.date) -> Store:
     lines, warehouse = under(LineTables.read(spark, data_dir).lines(kind), recent_folder(kind)), _new_warehouse(spark)
-    load_lines({kind: lines}, warehouse)
-    load_lines({kind: published_in(lines, retried_month)}, warehouse)
+    load_lines(lines, kind, warehouse)
+    load_lines(published_in(lines, retried_month), kind, warehouse)
     return warehouse.store(kind)
 
 

@@ -3,15 +3,16 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from sectorpulse import filesystem
+from sectorpulse.operators.events import sector_events
 from sectorpulse.sinks.landing import OUTCOME
 from sectorpulse.sinks.store import BY_DAY, BY_MINUTE, Store, quarantine_store, record_store
 from sectorpulse.sinks.trend_table import DEFAULT_TABLE, CatalogTrendTable
 from sectorpulse.sinks.versioned import VersionedTable
 from sectorpulse.sources.raw_feed import LandedFiles
-from sectorpulse.sources.records import MENTIONS, FileKind
+from sectorpulse.sources.records import EVENTS, MENTIONS, REJECTED_LINE, FileKind
 
 
 @dataclass(frozen=True)
@@ -43,6 +44,23 @@ class Warehouse:
         """The lines that could not be loaded."""
         return quarantine_store(self.spark, f"{self.root}/quarantine/{kind.folder}")
 
+    def rejected_lines(self) -> DataFrame:
+        """The quarantined lines of both kinds."""
+        return self.quarantine(EVENTS).read().unionByName(self.quarantine(MENTIONS).read()).select(*REJECTED_LINE)
+
+    def create_views(self) -> None:
+        """Name what the warehouse holds now for this session's SQL."""
+        events = self.store(EVENTS).read()
+        views = {
+            "events": events,
+            "sector_events": sector_events(events),
+            "mentions": self.store(MENTIONS).read(),
+            "rejected_lines": self.rejected_lines(),
+            "landing_report": self.landing_report().read(),
+        }
+        for name, rows in views.items():
+            rows.createOrReplaceTempView(name)
+
     def trend_table(self, database: str, table: str = DEFAULT_TABLE) -> CatalogTrendTable:
         """A serving table in Spark's catalog."""
         return CatalogTrendTable(self.spark, f"{self.root}/serving", database, table)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sectorpulse.functions.dates import day_of_time, parse_time
+from sectorpulse.functions.numbers import sums
 from sectorpulse.schemas import EVENT_ID
 from sectorpulse.sources.manifest import announcements, checksums
 from sectorpulse.sources.raw_feed import RawFeed
@@ -78,7 +79,10 @@ def history_overlap(feed: RawFeed) -> DataFrame:
 
     def tagged(lines: DataFrame, kind: FileKind, old: bool) -> DataFrame:
         return parse_lines(lines, kind).select(
-            F.lit(kind.folder).alias("kind"), F.trunc(kind.day(), "month").alias("month"), EVENT_ID, F.lit(old).alias("old")
+            F.lit(kind.folder).alias("kind"),
+            F.trunc(kind.day(), "month").alias("month"),
+            EVENT_ID,
+            F.lit(old).alias("old"),
         )
 
     parts = [tagged(feed.history(kind), kind, True).union(tagged(feed.recent(kind), kind, False)) for kind in KINDS]
@@ -86,8 +90,7 @@ def history_overlap(feed: RawFeed) -> DataFrame:
         F.count_if("old").alias("old_rows"), F.count_if(~F.col("old")).alias("recent_rows")
     )
     return per_id.groupBy("kind", "month").agg(
-        F.sum("old_rows").alias("old_rows"),
-        F.sum("recent_rows").alias("recent_rows"),
+        *sums("old_rows", "recent_rows"),
         F.sum(F.col("old_rows") + F.col("recent_rows")).alias("combined_rows"),
         F.count(EVENT_ID).alias("distinct_ids"),
         F.count(F.when(F.least("old_rows", "recent_rows") > 0, F.col(EVENT_ID))).alias("shared_ids"),

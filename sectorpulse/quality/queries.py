@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sectorpulse.quality import feed, fields, reconciliation
 from sectorpulse.sources.raw_feed import LineTables
-from sectorpulse.sources.tables import read_news, read_table
+from sectorpulse.sources.tables import read_downloads, read_news, read_table
 
 
 def archive_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the downloads with the manifest's sizes and checksums, to find what must be fetched again."""
-    return feed.audit_archives(read_table(spark, data_dir, "feed_manifest"), read_table(spark, data_dir, "feed_archives"))
+    return feed.audit_archives(*read_downloads(spark, data_dir))
 
 
 def archive_fetch_delays(spark: SparkSession, data_dir: str) -> DataFrame:

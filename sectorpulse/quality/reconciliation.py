@@ -31,9 +31,11 @@ def filter_funnel(events: DataFrame, mentions: DataFrame) -> DataFrame:
     )
 
     outcomes = [*rules, "no_mention", "bad_period", "kept"]
-    totals = judged.agg(*(F.expr(f"nvl(sum(event_rows) FILTER (WHERE outcome = '{name}'), 0) AS {name}") for name in outcomes))
+    counts = (f"nvl(sum(event_rows) FILTER (WHERE outcome = '{name}'), 0) AS {name}" for name in outcomes)
     stages = (f"{index + 1}, '{name}', {name}, {' + '.join(outcomes[index:])}" for index, name in enumerate(outcomes))
-    return totals.selectExpr(f"stack({len(outcomes)}, {', '.join(stages)}) AS (stage, outcome, event_rows, rows_reaching)")
+    return judged.selectExpr(*counts).selectExpr(
+        f"stack({len(outcomes)}, {', '.join(stages)}) AS (stage, outcome, event_rows, rows_reaching)"
+    )
 
 
 def unmatched_ids(events: DataFrame, mentions: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sectorpulse.functions.dates import month_of_time, parse_time
-from sectorpulse.functions.numbers import denoise, parse_number, percent
+from sectorpulse.functions.numbers import denoise, parse_number, percent, sums
 from sectorpulse.functions.text import source_name
 from sectorpulse.operators.events import monthly_facts, per_event, sector_facts
 from sectorpulse.operators.frames import top_per_group, with_column_once
@@ -64,7 +64,8 @@ def dominant_sources(mentions: DataFrame, min_percent: float = 1.0) -> DataFrame
     tallies = materialize(dated.groupBy("month", "source").agg(F.count("*").alias("mentions")), "month-sources")
     # At most one row per calendar month. The join also leaves out the mentions without a valid time.
     totals = tallies.groupBy("month").agg(F.sum("mentions").alias("month_mentions"))
-    return tallies.join(F.broadcast(totals), "month").where(F.col("mentions") * 100 >= F.col("month_mentions") * min_percent)
+    compared = tallies.join(F.broadcast(totals), "month")
+    return compared.where(F.col("mentions") * 100 >= F.col("month_mentions") * min_percent)
 
 
 def lag_profile(events: DataFrame, mentions: DataFrame) -> DataFrame:
@@ -72,7 +73,7 @@ def lag_profile(events: DataFrame, mentions: DataFrame) -> DataFrame:
     lag = F.unix_seconds(parse_time("mentiontimedate")) - F.unix_seconds(parse_time("eventtimedate"))
     banded = mentions.withColumn("lag", lag).withColumn("lag_band", _lag_band(F.col("lag")))
     tallies = banded.groupBy(EVENT_ID, "lag_band").agg(F.count("*").alias("mentions"))
-    bands = _attributed(tallies, events, ["sector"]).groupBy("sector", "lag_band").agg(F.sum("mentions").alias("mentions"))
+    bands = _attributed(tallies, events, ["sector"]).groupBy("sector", "lag_band").agg(*sums("mentions"))
     total = F.sum("mentions").over(Window.partitionBy("sector"))
     return bands.withColumn("share_percent", percent(F.col("mentions"), total))
 
@@ -87,7 +88,7 @@ def media_tone(events: DataFrame, mentions: DataFrame) -> DataFrame:
         F.sum("tone").alias("tone_sum"),
     )
     return _attributed(tallies, events, ["state", "sector"]).groupBy("state", "sector", "month").agg(
-        *(F.sum(name).alias(name) for name in ("mentions", "toned", "negative")),
+        *sums("mentions", "toned", "negative"),
         denoise(F.try_divide(F.sum("tone_sum"), F.sum("toned"))).alias("mean_tone"),
     )
 

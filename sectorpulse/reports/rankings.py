@@ -43,7 +43,7 @@ def top_actors(events: DataFrame, count: int = 10, canonical_names: DataFrame |
 
     With ``canonical_names``, the result of ``models.names.resolve_names``, their other spellings count too.
     """
-    facts = sector_facts(events).select(EVENT_ID, *SERIES, "score", F.col("actor1name").alias("name")).dropna(subset="name")
+    facts = sector_facts(events).selectExpr(EVENT_ID, *SERIES, "score", "actor1name AS name").dropna(subset="name")
     if canonical_names is not None:
         spellings = canonical_names.select("name", "canonical_name")
         facts = salted_join(facts, spellings, "name").withColumn("name", F.col("canonical_name"))

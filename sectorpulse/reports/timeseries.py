@@ -133,8 +133,8 @@ def smooth(totals: DataFrame, months: MonthRange, level_weight: float = 0.5, tre
 
     first = F.get("counts", 0)
     path = F.aggregate(F.slice("counts", 2, len(months)), F.array(point(first, first, F.lit(0.0))), advance)
-    steps = dense_series(totals.where(months.covers()), months).select(*SERIES, F.posexplode(path).alias("step", "point"))
-    return steps.select(
+    active = dense_series(totals.where(months.covers()), months)
+    return active.select(*SERIES, F.posexplode(path).alias("step", "point")).select(
         *SERIES,
         F.add_months(F.lit(months.first), "step").alias("month"),
         "point.events",

@@ -2,21 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sectorpulse import filesystem
+from sectorpulse.sinks.parquet import write_parquet
 
-
-def _shared_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured.rstrip("/")
-    if not context.master.startswith("local"):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="sectorpulse-"))
-    return context.getCheckpointDir()
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -25,13 +20,35 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` once into a table that lasts as long as the application, and return its scan.
+    """Compute ``rows`` once into a table and return its scan.
 
     The table survives the loss of any executor, cuts the lineage of iterative jobs, and tells the optimizer its
-    true size, which is what Spark checks before it broadcasts a join side.
+    true size, which is what Spark checks before it broadcasts a join side. It lasts as long as the application, or
+    as the innermost :func:`scratch_scope`.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, purpose)
-    filesystem.create_until_exit(spark, folder)
-    rows.write.parquet(f"{folder}/rows")
+    remove = filesystem.create_temporary(spark, folder)
+    if cleanup := _cleanup.get():
+        cleanup.callback(remove)
+    write_parquet(rows, f"{folder}/rows")
     return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the tables that a block has materialized when it ends, so that a long job doesn't pile them up."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
+
+
+def _shared_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured.rstrip("/")
+    if not context.master.startswith("local"):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="sectorpulse-"))
+    return context.getCheckpointDir()

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -11,7 +12,13 @@ from pyspark.sql import SparkSession
 # generates short methods instead, which parse event lines more than twice as fast.
 WIDE_ROWS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
-DEFAULTS = {"spark.sql.session.timeZone": "UTC", "spark.sql.parquet.compression.codec": "zstd", **WIDE_ROWS}
+DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.parquet.compression.codec": "zstd",
+    # Join by hashing instead of sorting wherever every partition of one side has been measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    **WIDE_ROWS,
+}
 
 
 def build_session(app_name: str) -> SparkSession:
@@ -35,7 +42,7 @@ def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]
 def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], object]]) -> None:
     """Run actions at once, so that none waits for another's last tasks. All have ended before an error is raised."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     for action in running:
         action.result()
 

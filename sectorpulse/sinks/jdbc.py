@@ -14,7 +14,11 @@ from sectorpulse.schemas import TREND
 from sectorpulse.sinks.trend_table import DEFAULT_TABLE
 
 _MAX_CONNECTIONS = 4
-_CODE_TYPES = "state VARCHAR(4), actor1type1code VARCHAR(3)"
+
+_CODES = ("state", "actor1type1code")
+# Spark cannot send every database a null VARCHAR, so a missing code is staged as this, which is too long to be one.
+_NO_CODE = "(none)"
+_CODE_TYPES = ", ".join(f"{name} VARCHAR({len(_NO_CODE)})" for name in _CODES)
 
 
 @dataclass(frozen=True)
@@ -31,40 +35,44 @@ class JdbcTrendTable:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def read(self) -> DataFrame:
-        self._create_if_absent()
-        rows = self.spark.read.jdbc(self.url, self.table, properties=dict(self.properties))
+        rows = self._open()
         # An existing table may pad its codes or spell its columns in another case.
-        return conform(rows.toDF(*(name.lower() for name in rows.columns)), TREND).withColumn("state", F.rtrim("state"))
+        return conform(rows.toDF(*map(str.lower, rows.columns)), TREND).withColumn("state", F.rtrim("state"))
 
     def publish(self, cells: DataFrame, months: Collection[dt.date] | None = None) -> None:
-        self._create_if_absent()
+        spelling = {name.lower(): name for name in self._open().columns}
         staging = f"{self.table}_{uuid.uuid4().hex[:12]}"
         # A task that is lost after its commit inserts its rows again. Numbering equal rows lets DISTINCT tell those
         # repeats from the ones that are meant.
         copy_no = F.row_number().over(Window.partitionBy(*TREND).orderBy("state"))
-        numbered = conform(cells, TREND).withColumn("copy_no", copy_no)
+        numbered = conform(cells, TREND).fillna(_NO_CODE, _CODES).withColumn("copy_no", copy_no)
         self._writer(numbered.limit(0), staging).save()
         try:
             self._writer(numbered, staging).save(mode="append")
-            self._move_into_place(staging, months)
+            self._move_into_place(staging, spelling, months)
         finally:
             with self._transaction() as statement:
                 statement.executeUpdate(f"DROP TABLE {staging}")
 
-    def _move_into_place(self, staging: str, months: Collection[dt.date] | None) -> None:
+    def _move_into_place(self, staging: str, spelling: Mapping[str, str], months: Collection[dt.date] | None) -> None:
         with self._transaction() as statement:
             quote = statement.getConnection().getMetaData().getIdentifierQuoteString()
-            columns = ", ".join(f"{quote}{name}{quote}" for name in TREND)
+            target = {name: f"{quote}{spelling[name]}{quote}" for name in TREND}
+            source = {name: f"{quote}{name}{quote}" for name in TREND}
+            source |= {name: f"NULLIF({source[name]}, '{_NO_CODE}')" for name in _CODES}
             if months is None:
                 statement.executeUpdate(f"DELETE FROM {self.table}")
             for month in months or ():
-                statement.executeUpdate(f"DELETE FROM {self.table} WHERE {quote}monthyear{quote} = {{d '{month}'}}")
+                statement.executeUpdate(f"DELETE FROM {self.table} WHERE {target['monthyear']} = {{d '{month}'}}")
             statement.executeUpdate(
-                f"INSERT INTO {self.table} ({columns}) SELECT {columns} FROM (SELECT DISTINCT * FROM {staging}) staged"
+                f"INSERT INTO {self.table} ({', '.join(target.values())}) "
+                f"SELECT {', '.join(source.values())} FROM (SELECT DISTINCT * FROM {staging}) staged"
             )
 
-    def _create_if_absent(self) -> None:
+    def _open(self) -> DataFrame:
+        """The table as the database has it, created first if it is absent."""
         self._writer(empty(self.spark, TREND), self.table).save(mode="ignore")
+        return self.spark.read.jdbc(self.url, self.table, properties=dict(self.properties))
 
     def _writer(self, rows: DataFrame, table: str) -> DataFrameWriter:
         settings = {"url": self.url, "dbtable": table, "numPartitions": _MAX_CONNECTIONS}

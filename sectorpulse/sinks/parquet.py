@@ -1,13 +1,25 @@
-"""Settings shared by all Parquet writes."""
+"""The one way in which the library writes Parquet."""
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from collections.abc import Sequence
 
+from pyspark.sql import DataFrame
 
-def parquet_writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer whose tasks move their own files into place.
+from sectorpulse.session import WIDE_ROWS, defaults
 
-    The default commit renames every file once more, one after the other, at the end of the job; on an object store,
-    where a rename is a copy, that takes longer than the job itself. The price is that a failed job leaves some of its
-    files behind, so every caller either ignores unfinished output or completes it.
+_OPTIONS = {
+    # The default commit renames every file once more, one after the other, at the end of the job. On an object store,
+    # where a rename is a copy, that takes longer than the job itself.
+    "mapreduce.fileoutputcommitter.algorithm.version": "2",
+    # On a mounted folder Hadoop would put a checksum file beside every file. Parquet pages carry their own.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
+
+def write_parquet(rows: DataFrame, path: str, partitions: Sequence[str] = (), mode: str = "error") -> None:
+    """Write ``rows`` with every task moving its own files into place.
+
+    A failed job leaves some of its files behind, so every caller either ignores unfinished output or completes it.
     """
-    return rows.write.format("parquet").option("mapreduce.fileoutputcommitter.algorithm.version", "2")
+    with defaults(rows.sparkSession, WIDE_ROWS):
+        rows.write.options(**_OPTIONS).partitionBy(*partitions).parquet(path, mode)

@@ -13,14 +13,15 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from sectorpulse import filesystem
+from sectorpulse.operators import joins
 from sectorpulse.operators.frames import conform, empty
-from sectorpulse.operators.joins import ROWS_PER_SALT
 from sectorpulse.schemas import LINE_ID, Schema, ddl
 from sectorpulse.session import WIDE_ROWS, defaults
-from sectorpulse.sinks.parquet import parquet_writer
+from sectorpulse.sinks.parquet import write_parquet
 from sectorpulse.sources.records import REJECTED_LINE, FileKind
 
-BY_DAY = ("year", "month", "day")
+BY_MONTH = ("year", "month")
+BY_DAY = (*BY_MONTH, "day")
 BY_MINUTE = (*BY_DAY, "hour", "minute")
 
 # Opening a file costs the same however few rows go into it, so even a small load that touches many partitions should
@@ -37,7 +38,7 @@ _STORED_NAMES = {"year": "reported_year"}
 
 @dataclass(frozen=True)
 class Store:
-    """A Parquet folder with a fixed schema, partitioned by ``partitions``."""
+    """A Parquet folder with a fixed schema, partitioned :data:`BY_MONTH`, :data:`BY_DAY` or :data:`BY_MINUTE`."""
 
     spark: SparkSession
     path: str
@@ -59,36 +60,51 @@ class Store:
         later = self._read([(stored,) for stored in years if stored >= year])
         return later.where((F.col("year") > year) | (F.col("month") >= month))
 
-    def add(self, rows: DataFrame) -> None:
-        """Append those of ``rows`` whose file and line the store doesn't hold yet."""
-        per_file = rows.groupBy(*self.partitions, "file_path").count()
-        # One row per folder that is about to be written, however many records go there.
-        census = per_file.groupBy(F.array(*self.partitions).alias("partition")).agg(
-            F.sum("count").alias("records"), F.min("file_path").alias("low"), F.max("file_path").alias("high")
-        ).collect()
-        if not census:
+    def add(self, rows: DataFrame, outline: DataFrame | None = None) -> None:
+        """Append those of ``rows`` whose file and line the store doesn't hold yet.
+
+        The write is planned from the rows' ``file_path`` and partitions. Where the rows are costly to compute, pass
+        these columns for a cheaper superset of them as ``outline``.
+        """
+        months = self._census(rows if outline is None else outline)
+        if not months:
             return
-        stored = self._lines_like(census)
+        stored = self._lines_like(months)
         missing = rows if stored.isEmpty() else rows.join(stored, list(LINE_ID), "left_anti")
         # Rebalancing gives a quiet partition one file, and cuts any that is large in bytes into even pieces.
-        salted = conform(missing, self.schema).withColumn("salt", self._salt(census))
+        salted = conform(missing, self.schema).withColumn("salt", self._salt(months))
         balanced = salted.hint("rebalance", *self.partitions, "salt").drop("salt")
         with defaults(rows.sparkSession, WRITE_SETTINGS):
-            parquet_writer(balanced).mode("append").partitionBy(*self.partitions).save(self.path)
+            write_parquet(balanced, self.path, self.partitions, mode="append")
 
-    def _lines_like(self, census: list[Row]) -> DataFrame:
+    def _census(self, rows: DataFrame) -> list[Row]:
+        """One row per calendar month of a load: its ``records``, its range of files and its ``busiest`` partitions."""
+        per_file = rows.groupBy(*self.partitions, "file_path").count()
+        per_partition = per_file.groupBy(*self.partitions).agg(
+            F.sum("count").alias("records"), F.min("file_path").alias("low"), F.max("file_path").alias("high")
+        )
+        sizes = F.collect_list(F.struct("records", F.array(*self.partitions).alias("partition")))
+        months = per_partition.groupBy(*BY_MONTH).agg(
+            F.sum("records").alias("records"),
+            F.min("low").alias("low"),
+            F.max("high").alias("high"),
+            F.slice(F.sort_array(sizes, asc=False), 1, _MIN_WRITE_TASKS).alias("busiest"),
+        )
+        return months.collect()
+
+    def _lines_like(self, months: list[Row]) -> DataFrame:
         """The stored lines that a load could repeat: those in its months and in its range of file names."""
-        in_range = F.col("file_path").between(min(row.low for row in census), max(row.high for row in census))
-        return self._read({tuple(row.partition[:2]) for row in census}).where(in_range).select(*LINE_ID)
+        in_range = F.col("file_path").between(min(row.low for row in months), max(row.high for row in months))
+        return self._read((row.year, row.month) for row in months).where(in_range).select(*LINE_ID)
 
-    def _salt(self, census: list[Row]) -> Column:
+    def _salt(self, months: list[Row]) -> Column:
         """Split the partitions that dominate a load. Repeated records compress too well for their bytes to show it."""
-        fair_share = max(sum(row.records for row in census) // _MIN_WRITE_TASKS, ROWS_PER_SALT)
+        fair_share = max(math.ceil(sum(row.records for row in months) / _MIN_WRITE_TASKS), joins.ROWS_PER_SALT)
         parts = F.lit(1)
-        for row in census:
-            if row.records > fair_share:
-                is_this = F.array(*self.partitions) == F.lit(row.partition)
-                parts = F.when(is_this, math.ceil(row.records / fair_share)).otherwise(parts)
+        for records, partition in (size for row in months for size in row.busiest):
+            if records > fair_share:
+                is_this = F.array(*self.partitions) == F.lit(partition)
+                parts = F.when(is_this, math.ceil(records / fair_share)).otherwise(parts)
         return F.pmod(F.hash(*LINE_ID), parts)
 
     def _read(self, prefixes: Iterable[tuple]) -> DataFrame:
@@ -102,14 +118,14 @@ class Store:
 
 
 def record_store(spark: SparkSession, path: str, kind: FileKind, partitions: Sequence[str]) -> Store:
-    """A store for all fields of ``kind``, partitioned by :data:`BY_DAY` or :data:`BY_MINUTE`."""
+    """A store for all fields of ``kind``, partitioned by the records' own date."""
     fields = {_STORED_NAMES.get(name, name): sql_type for name, sql_type in kind.schema.items()}
     return Store(spark, path, {**LINE_ID, **fields, **dict.fromkeys(partitions, "int")}, partitions)
 
 
 def quarantine_store(spark: SparkSession, path: str) -> Store:
-    """A store for rejected lines, partitioned by the reason."""
-    return Store(spark, path, REJECTED_LINE, ("reason",))
+    """A store for rejected lines. Having no date to trust, they are partitioned by the month of their file."""
+    return Store(spark, path, {**REJECTED_LINE, **dict.fromkeys(BY_MONTH, "int")}, BY_MONTH)
 
 
 def with_partitions(records: DataFrame, kind: FileKind, partitions: Sequence[str]) -> DataFrame:

@@ -57,8 +57,8 @@ class CatalogTrendTable:
             rows = rows.unionByName(self.read().where(month.isNull() | ~month.isin(list(months))))
         self._copies().replace(rows.hint("rebalance"))
         (folder,) = self._copies().folders()
-        location = self._location(folder)
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(self.database)} LOCATION {self._location(self.path)}")
+        home, location = self._location(self.path), self._location(folder)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(self.database)} LOCATION {home}")
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({ddl(TREND)}) USING parquet LOCATION {location}")
         self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {location}")
 

@@ -41,7 +41,8 @@ def land_batches(batches: Iterator[pa.RecordBatch], root_uri: str) -> Iterator[p
     system, root = _open(root_uri)
     for batch in batches:
         outcomes = []
-        for name, folder, content in zip(batch["file_name"].to_pylist(), batch["folder"].to_pylist(), batch["zip_bytes"]):
+        names, folders = batch["file_name"].to_pylist(), batch["folder"].to_pylist()
+        for name, folder, content in zip(names, folders, batch["zip_bytes"], strict=True):
             try:
                 outcome = _land(system, f"{root}/{folder}", name.removesuffix(".zip"), content.as_py())
             except UnreadableArchive:

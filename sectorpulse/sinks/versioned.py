@@ -11,14 +11,15 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sectorpulse import filesystem
 from sectorpulse.operators.frames import conform, empty
 from sectorpulse.operators.joins import broadcast_if_small
 from sectorpulse.schemas import Schema, ddl
-from sectorpulse.sinks.parquet import parquet_writer
+from sectorpulse.scratch import materialize
+from sectorpulse.sinks.parquet import write_parquet
 
 # A day of 15-minute drops. Beyond that many, changes are folded into a new full copy to keep reads short.
 MAX_PENDING_CHANGES = 96
@@ -51,9 +52,17 @@ class VersionedTable:
         """The current rows. The result keeps showing this state while later writes go on."""
         return self._current(self._live())
 
-    def lookup(self, rows: DataFrame) -> DataFrame:
-        """The current rows of the keys in ``rows``. The table is not shuffled if the keys are few."""
-        return self._current(self._live(), keys_of=rows)
+    def with_stored(self, rows: DataFrame, costly: bool = False) -> DataFrame:
+        """``rows`` and the table's current rows of their keys, told apart by the column ``stored``.
+
+        The table is not shuffled if the keys are few. Finding them reads ``rows`` again, so ``costly`` ones are
+        computed into a scratch table first.
+        """
+        versions = self._live()
+        if costly and versions:
+            rows = materialize(rows, "arrivals")
+        stored = self._current(versions, keys_of=rows).select(*rows.columns, F.lit(True).alias("stored"))
+        return rows.withColumn("stored", F.lit(False)).unionByName(stored)
 
     def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Make ``rows`` the whole table and return them as stored.
@@ -122,6 +131,6 @@ class VersionedTable:
         if version is None:
             number = int(versions[-1].number) + 1 if versions else 1
             version = _Version(f"{number:09d}", scope, label, uuid.uuid4().hex[:8])
-            parquet_writer(conform(rows, self.schema).withColumn(_NUMBER, F.lit(number))).save(self._folder(version))
+            write_parquet(conform(rows, self.schema).withColumn(_NUMBER, F.lit(number)), self._folder(version))
             filesystem.mark(self.spark, f"{self.path}/_commits/{version.name}")
         return self._current([version])

@@ -45,6 +45,11 @@ def published_in(lines: DataFrame, month: dt.date) -> DataFrame:
     return lines.where(F.col("file_path").contains(prefix) & _file_name().startswith(prefix))
 
 
+def publication_month() -> Column:
+    """The first day of the month with which the name of a line's file starts; null if it starts with none."""
+    return parse_month(F.substring(_file_name(), 1, 6))
+
+
 def _file_name() -> Column:
     return F.substring_index("file_path", "/", -1)
 
@@ -65,8 +70,8 @@ class RawFeed(ABC):
         """The numbered lines of the recent files that were published in a month."""
 
     @abstractmethod
-    def recent_file_names(self, kind: FileKind) -> DataFrame:
-        """``file_name`` of each recent file, at least once."""
+    def recent_files(self, kind: FileKind) -> DataFrame:
+        """``file_path`` of each recent file."""
 
     def everything(self, kind: FileKind) -> DataFrame:
         """``line_text`` of historical and recent files. A line that both hold is there twice."""
@@ -74,9 +79,8 @@ class RawFeed(ABC):
 
     def published_months(self) -> list[dt.date]:
         """The months in which recent files were published, oldest first."""
-        names = self.recent_file_names(EVENTS).union(self.recent_file_names(MENTIONS))
-        prefixes = names.select(F.substring("file_name", 1, 6).alias("prefix"))
-        months = prefixes.select(parse_month("prefix").alias("month")).dropna().distinct()
+        files = self.recent_files(EVENTS).union(self.recent_files(MENTIONS))
+        months = files.select(publication_month().alias("month")).dropna().distinct()
         return sorted(row.month for row in months.collect())
 
 
@@ -97,12 +101,13 @@ class LandedFiles(RawFeed):
         scanned = self._scan(recent_folder(kind), f"{month_prefix(month)}*")
         return number_lines(materialize(with_read_order(scanned), "raw-lines"))
 
-    def recent_file_names(self, kind: FileKind) -> DataFrame:
+    def recent_files(self, kind: FileKind) -> DataFrame:
         path = f"{self.root}/{recent_folder(kind)}"
         if not filesystem.exists(self.spark, path):
-            return empty(self.spark, {"file_name": "string"})
+            return empty(self.spark, {"file_path": "string"})
         # Without its content column, a binary scan is a distributed listing and opens no file.
-        return self.spark.read.format("binaryFile").load(path).select("_metadata.file_name")
+        files = self.spark.read.format("binaryFile").load(path)
+        return files.select(F.concat(F.lit(recent_folder(kind)), "_metadata.file_name").alias("file_path"))
 
     def stream(self, kind: FileKind) -> DataFrame:
         """Follow the recent files of a kind as they land. The lines are still to be numbered, batch by batch."""
@@ -142,5 +147,5 @@ class LineTables(RawFeed):
     def month(self, kind: FileKind, month: dt.date) -> DataFrame:
         return published_in(under(self.lines(kind), RECENT), month)
 
-    def recent_file_names(self, kind: FileKind) -> DataFrame:
-        return under(self.lines(kind), RECENT).select("file_path").distinct().select(_file_name().alias("file_name"))
+    def recent_files(self, kind: FileKind) -> DataFrame:
+        return under(self.lines(kind), RECENT).select("file_path").distinct()

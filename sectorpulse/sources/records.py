@@ -87,6 +87,14 @@ def rejected_lines(lines: DataFrame, kind: FileKind) -> DataFrame:
     return judged.where(F.col("reason").isNotNull()).select(*REJECTED_LINE)
 
 
+def date_fields(lines: DataFrame, kind: FileKind) -> DataFrame:
+    """Each line's ``file_path`` and raw date field, cut out without splitting or judging the rest of the line."""
+    leading_fields = F.substring_index("line_text", "\t", list(kind.schema).index(kind.date_field) + 1)
+    return with_column_once(lines, kind.date_field, F.substring_index(leading_fields, "\t", -1)).select(
+        "file_path", kind.date_field
+    )
+
+
 def _split(lines: DataFrame) -> DataFrame:
     return with_column_once(lines, "fields", F.split("line_text", "\t"))
 

@@ -35,6 +35,11 @@ def read_news(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]
     return read_table(spark, data_dir, "news_events"), read_table(spark, data_dir, "news_mentions")
 
 
+def read_downloads(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The manifest and the archives that were fetched."""
+    return read_table(spark, data_dir, "feed_manifest"), read_table(spark, data_dir, "feed_archives")
+
+
 def read_menus(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The sectors and the states that the dashboard offers."""
     return read_table(spark, data_dir, "sector_menu"), read_table(spark, data_dir, "state_menu")

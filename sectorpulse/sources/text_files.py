@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, DataFrameReader, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from sectorpulse.operators.joins import broadcast_if_small
+from sectorpulse.scratch import materialize
 
 _SPLIT = ["file_path", "split_start"]
 
@@ -29,8 +29,9 @@ def with_read_order(scanned: DataFrame) -> DataFrame:
 def number_lines(ordered: DataFrame) -> DataFrame:
     """Give each line its position in its file, from 1: its place in its split plus the sizes of the earlier splits.
 
-    Only one row per split is shuffled. ``ordered`` is evaluated twice and must be split alike both times, as a
-    written table and a micro-batch are; a file scan is not, since it follows the number of live executors.
+    The lines stay where they are as long as Spark finds the table of splits small enough to broadcast. ``ordered``
+    is evaluated twice and must be split alike both times, as a written table and a micro-batch are; a file scan is
+    not, since it follows the number of live executors.
     """
     earlier = Window.partitionBy("file_path").orderBy("split_start")
     shifts = (
@@ -38,6 +39,6 @@ def number_lines(ordered: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("lines"), F.max("read_order").alias("last_read"))
         .select(*_SPLIT, (F.sum("lines").over(earlier) - F.col("last_read")).alias("shift"))
     )
-    return ordered.join(broadcast_if_small(shifts), _SPLIT).select(
+    return ordered.join(materialize(shifts, "splits"), _SPLIT).select(
         "file_path", (F.col("read_order") + F.col("shift")).alias("line_no"), "line_text"
     )

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sectorpulse.functions.dates import parse_time
+from sectorpulse.functions.numbers import sums
 from sectorpulse.functions.text import source_name
 from sectorpulse.operators.events import sector_facts
 from sectorpulse.operators.frames import top_per_group, with_column_once
@@ -41,7 +42,7 @@ def waves(mentions: DataFrame, runner: StreamRunner, quiet: dt.timedelta = dt.ti
         pieces = batch.groupBy(EVENT_ID, F.floor(F.unix_seconds("seen_at") / pause)).agg(
             F.min("seen_at").alias("wave_start"), F.max("seen_at").alias("wave_end"), F.count("*").alias("mentions")
         )
-        table.merge(_join_pieces(pieces.select(*WAVE).unionByName(table.lookup(batch)), pause), label)
+        table.merge(_join_pieces(table.with_stored(pieces.select(*WAVE), costly=True), pause), label)
 
     return runner.each_batch(_timed(mentions).select(EVENT_ID, "seen_at"), update, table.read)
 
@@ -56,12 +57,16 @@ def breakout_alerts(mentions: DataFrame, runner: StreamRunner, sources: int = 5)
     earliest = runner.table("earliest_sources", dict(sightings.dtypes), [EVENT_ID])
     alerts = runner.table("alerts", ALERT, [EVENT_ID])
 
+    def first_per_source(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(EVENT_ID, "source").agg(F.min("seen_at").alias("seen_at"))
+
     def update(batch: DataFrame, label: str) -> None:
-        known = batch.unionByName(earliest.lookup(batch))
-        per_source = known.groupBy(EVENT_ID, "source").agg(F.min("seen_at").alias("seen_at"))
+        per_source = first_per_source(earliest.with_stored(first_per_source(batch), costly=True))
         leaders = earliest.merge(top_per_group(per_source, [EVENT_ID], ["seen_at", "source"], sources), label)
         spans = leaders.groupBy(EVENT_ID).agg(
-            F.min("seen_at").alias("first_mention"), F.max("seen_at").alias("breakout_at"), F.count("*").alias("sources")
+            F.min("seen_at").alias("first_mention"),
+            F.max("seen_at").alias("breakout_at"),
+            F.count("*").alias("sources"),
         )
         alerts.merge(spans.where(F.col("sources") == sources), label)
 
@@ -101,7 +106,7 @@ def _join_pieces(pieces: DataFrame, pause: int) -> DataFrame:
     reached = F.max("wave_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     marked = pieces.withColumn("opens_wave", F.unix_seconds("wave_start") - F.unix_seconds(reached) > pause)
     return marked.withColumn("wave", F.count_if("opens_wave").over(in_order)).groupBy(EVENT_ID, "wave").agg(
-        F.min("wave_start").alias("wave_start"), F.max("wave_end").alias("wave_end"), F.sum("mentions").alias("mentions")
+        F.min("wave_start").alias("wave_start"), F.max("wave_end").alias("wave_end"), *sums("mentions")
     )
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from sectorpulse.schemas import Schema
+from sectorpulse.scratch import scratch_scope
 from sectorpulse.session import defaults
 from sectorpulse.sinks.versioned import VersionedTable
 
@@ -76,8 +77,12 @@ class StreamRunner:
         self, rows: DataFrame, handle: Callable[[DataFrame, str], object], read: Callable[[], DataFrame]
     ) -> RunningStream:
         """Call ``handle`` with every batch and its label. A batch that is replayed has the same rows and label."""
-        writer = rows.writeStream.foreachBatch(lambda batch, number: handle(batch, f"batch-{number}"))
-        return RunningStream(self._start(writer), read)
+
+        def run(batch: DataFrame, number: int) -> None:
+            with scratch_scope():
+                handle(batch, f"batch-{number}")
+
+        return RunningStream(self._start(rows.writeStream.foreachBatch(run)), read)
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}

@@ -115,15 +115,14 @@ def listing(download: Mapping) -> str:
 
 
 def frame(spark: SparkSession, rows: Iterable[Mapping], schema: Schema) -> DataFrame:
-    return spark.createDataFrame([tuple(row.get(name) for name in schema) for row in rows], schemas.ddl(schema))
+    return spark.createDataFrame(_arrow_table(rows, schema))
 
 
 def add_rows(data_dir: Path | str, table: str, rows: Iterable[Mapping]) -> None:
     """Add one file to a table of a dataset."""
     folder = Path(data_dir) / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    schema = pa.schema((name, _ARROW_TYPES[kind]) for name, kind in TABLES[table].items())
-    pq.write_table(pa.Table.from_pylist(list(rows), schema), folder / f"{uuid.uuid4().hex}.parquet")
+    pq.write_table(_arrow_table(rows, TABLES[table]), folder / f"{uuid.uuid4().hex}.parquet")
 
 
 def write_dataset(data_dir: Path, **tables: Iterable[Mapping]) -> str:
@@ -131,3 +130,7 @@ def write_dataset(data_dir: Path, **tables: Iterable[Mapping]) -> str:
     for table in TABLES:
         add_rows(data_dir, table, tables.get(table, ()))
     return str(data_dir)
+
+
+def _arrow_table(rows: Iterable[Mapping], schema: Schema) -> pa.Table:
+    return pa.Table.from_pylist(list(rows), pa.schema((name, _ARROW_TYPES[kind]) for name, kind in schema.items()))

@@ -1,8 +1,9 @@
 """Compare Spark's results with expected rows, and get such rows from DuckDB."""
 
-import datetime as dt
+import io
 import math
 from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -15,7 +16,8 @@ from sectorpulse.sources.tables import TABLES
 def rows_of(result: DataFrame) -> list[dict]:
     """All rows, with times in UTC and without a zone."""
     table = result.toArrow()
-    fields = (field.with_type(pa.timestamp("us")) if pa.types.is_timestamp(field.type) else field for field in table.schema)
+    zoneless = pa.timestamp("us")
+    fields = (field.with_type(zoneless) if pa.types.is_timestamp(field.type) else field for field in table.schema)
     return table.cast(pa.schema(fields)).to_pylist()
 
 
@@ -43,9 +45,11 @@ def assert_rows(result: DataFrame, expected: Iterable[Mapping]) -> None:
     assert len(actual) == len(expected)
 
 
-def utc(stamp: str) -> dt.datetime:
-    """A ``yyyyMMddHHmmss`` time as :func:`rows_of` returns it."""
-    return dt.datetime.strptime(stamp, "%Y%m%d%H%M%S")
+def plan_of(result: DataFrame) -> str:
+    """The formatted physical plan."""
+    with redirect_stdout(io.StringIO()) as plan:
+        result.explain("formatted")
+    return plan.getvalue()
 
 
 def _order(row: Mapping) -> tuple:

@@ -1,16 +1,24 @@
 """The session and the datasets that all tests share."""
 
 import os
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from sectorpulse.operators import joins
 from sectorpulse.plans.warehouse import Warehouse
+from sectorpulse.session import defaults
+from sectorpulse.sinks.trend_table import CatalogTrendTable
 from tests.builders import write_dataset
 from tests.messy_feed import messy_tables
 
+# The tests run many tiny jobs, for which the JVM's optimizing compiler costs more than it saves.
+_QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -19,7 +27,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", f"-Dderby.system.home={scratch}")
+        .config("spark.driver.extraJavaOptions", f"-Dderby.system.home={scratch} {_QUICK_COMPILER}")
         .config("spark.checkpoint.dir", str(scratch / "checkpoints"))
         .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
         # The feed's times are UTC. A zone with daylight saving time exposes any code that leans on the session's.
@@ -63,3 +71,23 @@ def data(request) -> str:
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def table(warehouse) -> CatalogTrendTable:
+    return warehouse.trend_table(f"test_{uuid.uuid4().hex}")
+
+
+@pytest.fixture
+def settings(spark) -> Iterator[Callable[[Mapping[str, str]], None]]:
+    """A function that applies session settings until the test ends."""
+    with ExitStack() as applied:
+        yield lambda values: applied.enter_context(defaults(spark, values))
+
+
+@pytest.fixture
+def as_if_large(monkeypatch, settings) -> None:
+    """Take the paths meant for big data: nothing is small enough to broadcast, and eleven rows make a key hot."""
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 10)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
