@@ -30,9 +30,12 @@ def sql_definition(query: Callable) -> str | None:
     """One self-contained statement over the dataset's tables; ``None`` if SQL cannot state the query's result."""
     package = query.__module__.rpartition(".")[0]
     source = files(package) / "sql" / f"{query.__name__}.sql"
-    if not source.is_file():
-        return None
-    parts = [f"result AS (\n{source.read_text()})"]
+    return with_shared_subqueries(source.read_text()) if source.is_file() else None
+
+
+def with_shared_subqueries(statement: str) -> str:
+    """Put the shared subqueries that a statement uses in front of it."""
+    parts = [f"result AS (\n{statement})"]
     for name in reversed(_SHARED):
         if any(re.search(rf"\b{name}\b", part) for part in parts):
             parts.insert(0, f"{name} AS (\n{(files(__package__) / 'sql' / f'{name}.sql').read_text()})")

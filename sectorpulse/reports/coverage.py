@@ -14,7 +14,6 @@ from sectorpulse.functions.numbers import denoise, parse_number, percent, sums
 from sectorpulse.functions.text import source_name
 from sectorpulse.operators.events import monthly_facts, per_event, sector_facts
 from sectorpulse.operators.frames import top_per_group, with_column_once
-from sectorpulse.operators.mentions import article_mentions
 from sectorpulse.operators.trends import CELL
 from sectorpulse.schemas import EVENT_ID
 from sectorpulse.scratch import materialize
@@ -100,9 +99,8 @@ def sector_reach(events: DataFrame, mentions: DataFrame) -> DataFrame:
     no article name is shuffled and the subtotals need no further pass. The standard error is about 1.6%.
     """
     keys = ["sector", "state", "year"]
-    sketches = article_mentions(mentions).groupBy(EVENT_ID).agg(
-        F.hll_sketch_agg(F.xxhash64("mentionidentifier")).alias("sketch")
-    )
+    article = F.when(F.col("mentionidentifier") != "", F.xxhash64("mentionidentifier"))
+    sketches = mentions.groupBy(EVENT_ID).agg(F.hll_sketch_agg(article).alias("sketch"))
     finest = per_event(monthly_facts(events), keys).join(sketches, EVENT_ID).groupBy(keys).agg(
         F.hll_union_agg("sketch").alias("sketch")
     )
