@@ -14,7 +14,7 @@ from sectorpulse.catalog import QUERIES
 from sectorpulse.plans import monthly
 from sectorpulse.plans.backfill import backfill
 from sectorpulse.plans.ingest import ingest
-from sectorpulse.plans.loading import compact_mentions
+from sectorpulse.plans.loading import compact_mentions, reconcile_month
 from sectorpulse.plans.maintenance import repair_trends
 from sectorpulse.plans.warehouse import Warehouse
 from sectorpulse.reports import dashboard
@@ -76,6 +76,11 @@ def _revise_month(spark: SparkSession, args: Namespace) -> DataFrame:
     return monthly.revise_month(_warehouse(spark, args), _table(spark, args), args.date)
 
 
+def _audit_month(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show for each of a month's files how many lines were stored, quarantined, lost or doubled."""
+    return reconcile_month(_feed(spark, args), _warehouse(spark, args), args.date)
+
+
 def _follow(spark: SparkSession, args: Namespace) -> DataFrame:
     """Land and load archives as they arrive, and keep the trend table current."""
     table = _table(spark, args, default_name="live_trends")
@@ -179,6 +184,7 @@ def _parser() -> argparse.ArgumentParser:
     command("catch-up", _catch_up, feed, warehouse, table)
     command("run-month", _run_month, date, manifest, archives, warehouse, table)
     command("revise-month", _revise_month, date, warehouse, table)
+    command("audit-month", _audit_month, date, feed, warehouse)
     follow = command("follow", _follow, archives, warehouse, table)
     follow.add_argument("--every", help="interval such as '15 minutes' (default: catch up and end)")
     compact = command("compact-mentions", _compact_mentions, warehouse)

@@ -63,6 +63,11 @@ def months_since(column: str, origin: dt.date) -> Column:
     return month_number(column) - (origin.year * 12 + origin.month)
 
 
+def date_literal(day: dt.date) -> Column:
+    """A constant date of any year. ``lit`` fails before the year 1000, and the feed's typos reach that far."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def month_prefix(day: dt.date) -> str:
     """The zero-padded ``yyyyMM`` with which the names of a month's files start."""
     return f"{day.year:04d}{day.month:02d}"

@@ -21,9 +21,9 @@ SECTOR_EVENT_COLUMNS = (
 )
 
 
-def _state() -> Column:
-    """A region code is two letters of country followed by two of state."""
-    return F.substring("actor1geo_adm1code", 3, 2)
+def state_of(actor: str) -> Column:
+    """Where ``actor1`` or ``actor2`` is. A region code is two letters of country followed by two of state."""
+    return F.substring(f"{actor}geo_adm1code", 3, 2)
 
 
 def sector_rules() -> dict[str, Column]:
@@ -32,7 +32,7 @@ def sector_rules() -> dict[str, Column]:
         "not_us": F.col("actor1geo_countrycode") == "US",
         "no_actor": F.col("actor1code") != "null",
         "other_sector": F.col("actor1type1code").isin(*SECTORS),
-        "no_state": _state() != "",
+        "no_state": state_of("actor1") != "",
     }
 
 
@@ -40,7 +40,7 @@ def sector_events(events: DataFrame) -> DataFrame:
     """The events whose actor is a US sector, with their ``state`` and their impact on a scale from 0 to 100."""
     impact = (F.col("goldsteinscale") - MIN_IMPACT) * 100 / (MAX_IMPACT - MIN_IMPACT)
     selected = events.where(reduce(and_, sector_rules().values()))
-    return selected.withColumns({"state": _state(), "goldsteinscale_norm": impact})
+    return selected.withColumns({"state": state_of("actor1"), "goldsteinscale_norm": impact})
 
 
 def sector_facts(events: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ No step gathers a node's neighbours, the edges of hubs are split over tasks, and
 table, so a lost executor costs at most the iteration it was working on.
 """
 
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -19,31 +20,44 @@ def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) ->
 
     A node without outgoing links spreads its rank evenly over all nodes. Returns ``node``, ``rank``, ``in_weight``
     and ``out_weight``.
+
+    Whatever an iteration doesn't pass along a link starts again from all nodes equally. The ranks are therefore a mix
+    of the walks of each length from that start. Following those takes only a join and an aggregation per iteration,
+    over the nodes that are still reached, and no iteration has to wait for a total over the whole graph.
     """
     links = materialize(links, "links")
     ends = links.selectExpr("stack(2, source, 0L, weight, target, weight, 0L) AS (node, in_weight, out_weight)")
-    weights = sums("in_weight", "out_weight")
-    nodes = materialize(ends.groupBy("node").agg(*weights), "nodes")
-    node_count = max(nodes.count(), 1)
+    nodes = materialize(ends.groupBy("node").agg(*sums("in_weight", "out_weight")), "nodes")
+    walks = _walks(links, nodes, iterations, damping)
+
+    mass_by_length = dict(walks.groupBy("length").sum("mass").collect())
+    mix: list[float] = []
+    for _ in range(iterations + 1):
+        passed_on = sum(part * mass_by_length.get(length, 0) for length, part in enumerate(mix, 1))
+        mix.insert(0, (1 - passed_on) / mass_by_length.get(0, 1))
+    ranks = walks.groupBy("node").agg(F.sum(F.get(F.lit(mix), "length") * F.col("mass")).alias("rank"))
+    return ranks.join(nodes, "node")
+
+
+def _walks(links: DataFrame, nodes: DataFrame, max_length: int, damping: float) -> DataFrame:
+    """The ``mass`` that reaches each ``node`` over exactly ``length`` links if every node starts with 1."""
     hubs = HotKeys.of_rows(links, "source")
-    # The nodes never change, so one measurement holds for all iterations. If they fit, no link is ever shuffled.
-    broadcast_ranks = fits_broadcast(nodes)
-
-    ranks = nodes.withColumn("rank", F.lit(1 / node_count))
-    for _ in range(iterations):
-        passed = ranks.where("out_weight > 0").selectExpr("node AS source", "rank / out_weight AS per_weight")
-        joined = links.join(F.broadcast(passed), "source") if broadcast_ranks else salted_join(
-            links, passed, "source", hot=hubs
-        )
-        flows = joined.selectExpr("target AS node", "weight * per_weight AS inflow")
-        stranded = ranks.where("out_weight = 0").agg(F.sum("rank")).scalar()
-        received = F.zeroifnull("inflow") + F.zeroifnull(stranded) / node_count
-        totals = nodes.unionByName(flows, allowMissingColumns=True).groupBy("node").agg(
-            *weights, F.sum("inflow").alias("inflow")
-        )
-        updated = totals.withColumn("rank", (1 - damping) / node_count + damping * received).drop("inflow")
-        ranks = materialize(updated, "ranks")
-    return ranks.select("node", "rank", "in_weight", "out_weight")
+    # No walk has more rows than there are nodes, so one measurement holds for all. If they fit, no link is shuffled.
+    nodes_fit = fits_broadcast(nodes)
+
+    def at_source(edges: DataFrame, per_node: DataFrame) -> DataFrame:
+        lookup = per_node.withColumnRenamed("node", "source")
+        if nodes_fit:
+            return edges.join(F.broadcast(lookup), "source")
+        return salted_join(edges, lookup, "source", hot=hubs)
+
+    share = (damping * F.col("weight") / F.col("out_weight")).alias("share")
+    shares = materialize(at_source(links, nodes).select("source", "target", share), "shares")
+    walks = [nodes.select("node", F.lit(1.0).alias("mass"))]
+    for _ in range(max_length):
+        flows = at_source(shares, walks[-1]).selectExpr("target AS node", "share * mass AS mass")
+        walks.append(materialize(flows.groupBy("node").agg(*sums("mass")), "walks"))
+    return reduce(DataFrame.union, (walk.withColumn("length", F.lit(length)) for length, walk in enumerate(walks)))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sectorpulse.functions.dates import parse_month, parse_year
+from sectorpulse.functions.dates import date_literal, parse_month, parse_year
 from sectorpulse.operators.events import SECTOR_EVENT_COLUMNS, monthly_facts, per_event, per_group, sector_events
 from sectorpulse.operators.joins import salted_join
 from sectorpulse.operators.mentions import event_confidence, mentioned
@@ -64,7 +64,7 @@ def sector_trends(events: DataFrame, mentions: DataFrame) -> DataFrame:
 
 def month_trends(events: DataFrame, mentions: DataFrame, month: dt.date) -> DataFrame:
     """The trend rows of one month, from events and mentions that were already selected for it."""
-    return _trend_rows(_placed(events, year=F.lit(month.year), month=F.lit(month.replace(day=1))), mentions)
+    return _trend_rows(_placed(events, year=F.lit(month.year), month=date_literal(month.replace(day=1))), mentions)
 
 
 def estimated_trends(events: DataFrame, mentions: DataFrame, relative_error: float = 0.05) -> DataFrame:

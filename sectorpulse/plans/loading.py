@@ -1,19 +1,20 @@
-"""Load raw lines into the partitioned stores, and compact the mention store."""
+"""Load raw lines into the partitioned stores, account for them, and compact the mention store."""
 
 import datetime as dt
 from collections.abc import Callable, Sequence
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sectorpulse.functions.dates import parse_time
+from sectorpulse.functions.numbers import sums
 from sectorpulse.plans.warehouse import Warehouse
-from sectorpulse.schemas import EVENT_ID
+from sectorpulse.schemas import EVENT_ID, LINE_ID
 from sectorpulse.scratch import scratch_scope
 from sectorpulse.session import defaults, side_by_side
 from sectorpulse.sinks.store import BY_DAY, WRITE_SETTINGS, Store, with_partitions
-from sectorpulse.sources.raw_feed import RawFeed, publication_month
+from sectorpulse.sources.raw_feed import RawFeed, publication_month, published_in
 from sectorpulse.sources.records import KINDS, MENTIONS, FileKind, date_fields, parse_lines, rejected_lines
 
 
@@ -65,6 +66,32 @@ def _write_together(spark: SparkSession, writes: Sequence[Callable[[], None]]) -
         side_by_side(spark, writes)
 
 
+def reconcile_month(feed: RawFeed, warehouse: Warehouse, month: dt.date) -> DataFrame:
+    """Account for every line of a month's files: per file, how many ``landed``, were ``stored`` or ``quarantined``.
+
+    Lines are matched one by one, so a ``lost`` line and a ``surplus`` copy of another don't cancel out. Both are 0
+    after a complete load.
+    """
+    places = ("landed", "stored", "quarantined")
+
+    def of_kind(kind: FileKind) -> DataFrame:
+        holdings = (feed.month(kind, month), warehouse.store(kind).read(), warehouse.quarantine(kind).read())
+        tagged = (
+            published_in(rows, month).select(*LINE_ID, F.lit(place).alias("place"))
+            for place, rows in zip(places, holdings, strict=True)
+        )
+        lines = reduce(DataFrame.union, tagged).groupBy(*LINE_ID).agg(
+            *(F.count_if(F.col("place") == place).alias(place) for place in places)
+        )
+        return lines.groupBy(F.lit(kind.folder).alias("kind"), "file_path").agg(
+            *sums(*places),
+            F.expr("sum(greatest(landed - stored - quarantined, 0)) AS lost"),
+            F.expr("sum(greatest(stored + quarantined - landed, 0)) AS surplus"),
+        )
+
+    return reduce(DataFrame.union, map(of_kind, KINDS))
+
+
 def partition_summary(store: Store, *extra: Column) -> DataFrame:
     """The rows and distinct events that each partition of a store holds."""
     return store.read().groupBy(*store.partitions).agg(

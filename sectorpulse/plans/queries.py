@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 from sectorpulse.functions.dates import arrived_before
 from sectorpulse.operators.events import SECTOR_EVENT_COLUMNS, monthly_facts, sector_events
 from sectorpulse.operators.mentions import event_confidence
-from sectorpulse.plans import maintenance, monthly
+from sectorpulse.plans import loading, maintenance, monthly
 from sectorpulse.plans.backfill import backfill
 from sectorpulse.plans.incremental import FIGURES, IncrementalTrends, LatestEvents
 from sectorpulse.plans.ingest import ingest
-from sectorpulse.plans.loading import compact_mentions, load_both_kinds, load_lines, partition_summary, quarantine_lines
 from sectorpulse.plans.warehouse import Warehouse
 from sectorpulse.scratch import new_folder
 from sectorpulse.sinks.store import BY_DAY, Store, record_store, with_partitions
@@ -59,21 +58,28 @@ def monthly_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_trend_revision(spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
     """Load all recent files and publish one month with every event and mention of it, however late they came."""
     feed, warehouse = LineTables.read(spark, data_dir), _new_warehouse(spark)
-    load_both_kinds(lambda kind: under(feed.lines(kind), RECENT), warehouse)
+    loading.load_both_kinds(lambda kind: under(feed.lines(kind), RECENT), warehouse)
     return monthly.revise_month(warehouse, _new_table(warehouse), run_date)
 
 
+def load_reconciliation(spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
+    """Load one month's files and show for each that every line was stored or quarantined exactly once."""
+    feed, warehouse = LineTables.read(spark, data_dir), _new_warehouse(spark)
+    loading.load_month_files(feed, warehouse, run_date)
+    return loading.reconcile_month(feed, warehouse, run_date)
+
+
 def malformed_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside every raw line that cannot be loaded, with the reason."""
     feed, warehouse = LineTables.read(spark, data_dir), _new_warehouse(spark)
     for kind in KINDS:
-        quarantine_lines(feed.lines(kind), kind, warehouse)
+        loading.quarantine_lines(feed.lines(kind), kind, warehouse)
     return warehouse.rejected_lines()
 
 
 def event_store_load(spark: SparkSession, data_dir: str, retried_month: dt.date = RUN_DATE) -> DataFrame:
     """Load all recent event files, retry one month's, and summarise each day partition."""
-    return partition_summary(
+    return loading.partition_summary(
         _load_and_retry(spark, data_dir, EVENTS, retried_month),
         F.count_distinct("file_path").alias("source_files"),
         F.count("goldsteinscale").alias("scored_rows"),
@@ -83,14 +89,15 @@ def event_store_load(spark: SparkSession, data_dir: str, retried_month: dt.date
 def mention_store_load(spark: SparkSession, data_dir: str, retried_month: dt.date = RUN_DATE) -> DataFrame:
     """Load all recent mention files, retry one month's, and summarise each minute partition."""
     store = _load_and_retry(spark, data_dir, MENTIONS, retried_month)
-    return partition_summary(store, F.sum("confidence").alias("confidence_total"))
+    return loading.partition_summary(store, F.sum("confidence").alias("confidence_total"))
 
 
 def mention_store_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all mention files by the minute, compact them into day partitions and summarise each day."""
     lines, warehouse = read_table(spark, data_dir, "mention_lines"), _new_warehouse(spark)
-    load_lines(historical(lines, MENTIONS).unionByName(under(lines, recent_folder(MENTIONS))), MENTIONS, warehouse)
-    return compact_mentions(warehouse)
+    old_and_recent = historical(lines, MENTIONS).unionByName(under(lines, recent_folder(MENTIONS)))
+    loading.load_lines(old_and_recent, MENTIONS, warehouse)
+    return loading.compact_mentions(warehouse)
 
 
 def month_sector_events(spark: SparkSession, data_dir: str, year: int = 2020, month: int = 7) -> DataFrame:
@@ -150,8 +157,8 @@ def _new_table(warehouse: Warehouse) -> CatalogTrendTable:
 
 def _load_and_retry(spark: SparkSession, data_dir: str, kind: FileKind, retried_month: dt.date) -> Store:
     lines, warehouse = under(LineTables.read(spark, data_dir).lines(kind), recent_folder(kind)), _new_warehouse(spark)
-    load_lines(lines, kind, warehouse)
-    load_lines(published_in(lines, retried_month), kind, warehouse)
+    loading.load_lines(lines, kind, warehouse)
+    loading.load_lines(published_in(lines, retried_month), kind, warehouse)
     return warehouse.store(kind)
 
 

@@ -1,11 +1,16 @@
 """Can the fields be trusted? Checks of the typed events and mentions."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sectorpulse.functions.dates import day_of_time, parse_day, parse_month, parse_year
 from sectorpulse.schemas import EVENT_ID
 
+# The fields that decide where an event counts and for how much.
+_DECISIVE_FIELDS = {
+    "score": "goldsteinscale", "sector": "actor1type1code", "place": "actor1geo_adm1code", "month": "monthyear",
+}
+
 
 def date_problems(events: DataFrame) -> DataFrame:
     """One row per event row and ``problem`` of its date fields: invalid, contradicting, or added in a later month."""
@@ -30,6 +35,23 @@ def date_problems(events: DataFrame) -> DataFrame:
     return parsed.select(*copied, F.explode(found).alias("problem")).where(F.col("problem").isNotNull())
 
 
+def reissue_changes(events: DataFrame) -> DataFrame:
+    """The events that the feed delivered again with another score, sector, place or month, and which of these."""
+
+    def varies(field: str) -> Column:
+        sometimes_null = F.count(field).between(1, F.count("*") - 1)
+        return sometimes_null | ~F.min(field).eqNullSafe(F.max(field))
+
+    changes = {f"{aspect}_changed": varies(field) for aspect, field in _DECISIVE_FIELDS.items()}
+    histories = events.where(F.col(EVENT_ID).isNotNull()).groupBy(EVENT_ID).agg(
+        F.count("*").alias("deliveries"),
+        F.min("dateadded").alias("first_added"),
+        F.max("dateadded").alias("last_added"),
+        *(changed.alias(name) for name, changed in changes.items()),
+    )
+    return histories.where(" OR ".join(changes))
+
+
 def profile_columns(rows: DataFrame, table_name: str) -> DataFrame:
     """Each column's nulls and exact distinct values, and for text its empty values and greatest length.
 

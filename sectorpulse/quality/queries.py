@@ -32,6 +32,11 @@ def event_date_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return fields.date_problems(read_table(spark, data_dir, "news_events"))
 
 
+def event_reissue_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the events whose score, sector, place or month changed between deliveries."""
+    return fields.reissue_changes(read_table(spark, data_dir, "news_events"))
+
+
 def feed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every column of the events and the mentions."""
     events, mentions = read_news(spark, data_dir)

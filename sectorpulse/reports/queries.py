@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sectorpulse.operators.series import MonthRange
 from sectorpulse.operators.trends import monthly_totals
-from sectorpulse.reports import coverage, dashboard, rankings, summaries, timeseries
+from sectorpulse.reports import coverage, dashboard, markets, rankings, summaries, timeseries
 from sectorpulse.sources.tables import read_menus, read_news, read_table
 
 PANEL_START, PANEL_END = dt.date(2018, 1, 1), dt.date(2018, 12, 31)
@@ -111,6 +111,13 @@ def sector_trend_slope(
     return timeseries.trend_lines(_totals(spark, data_dir), MonthRange(first, last))
 
 
+def sector_level_shifts(
+    spark: SparkSession, data_dir: str, first: dt.date = FIRST_MONTH, last: dt.date = LAST_MONTH
+) -> DataFrame:
+    """Find the month from which a sector ran at a lastingly higher or lower level in a state."""
+    return timeseries.level_shifts(_totals(spark, data_dir), MonthRange(first, last))
+
+
 def sector_correlation(
     spark: SparkSession, data_dir: str, first: dt.date = FIRST_MONTH, last: dt.date = LAST_MONTH
 ) -> DataFrame:
@@ -150,6 +157,21 @@ def top_actors_per_sector(spark: SparkSession, data_dir: str, count: int = 10) -
     return rankings.top_actors(read_table(spark, data_dir, "news_events"), count)
 
 
+def sector_actor_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the new, continuing and returning organisations of each state, sector and month."""
+    return markets.actor_turnover(read_table(spark, data_dir, "news_events"))
+
+
+def sector_actor_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show whether a sector's news in a state comes from many organisations or from one incumbent."""
+    return markets.actor_concentration(read_table(spark, data_dir, "news_events"))
+
+
+def interstate_sector_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show with which other states each state's sectors deal."""
+    return markets.interstate_flows(read_table(spark, data_dir, "news_events"))
+
+
 def coverage_weighted_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each cell so that widely and confidently reported events weigh more."""
     return coverage.weighted_impact(*read_news(spark, data_dir))

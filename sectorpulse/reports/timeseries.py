@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from sectorpulse.functions.dates import month_number, parse_day
 from sectorpulse.functions.numbers import denoise, percent
 from sectorpulse.operators.events import per_event, per_group, sector_facts
+from sectorpulse.operators.frames import top_per_group
 from sectorpulse.operators.series import SERIES, MonthRange, dense_series
 from sectorpulse.schemas import SECTORS
 
@@ -95,6 +96,33 @@ def trend_lines(totals: DataFrame, months: MonthRange) -> DataFrame:
     )
 
 
+def level_shifts(totals: DataFrame, months: MonthRange, min_months: int = 3, min_explained: float = 0.5) -> DataFrame:
+    """The month from which a series ran at another level, with at least ``min_months`` on either side.
+
+    ``explained`` is the part of the series' variance that the step accounts for. Each series gets its best step, the
+    earliest of equals, and only if that reaches ``min_explained``.
+    """
+    n, step, events = len(months), F.col("step"), _exact("events")
+    active = dense_series(totals.where(months.covers()), months)
+    series = Window.partitionBy(SERIES)
+    total = F.sum(events).over(series)
+    running = active.select(*SERIES, F.posexplode("counts").alias("step", "events")).withColumns({
+        "before": F.sum("events").over(series.orderBy(step).rowsBetween(Window.unboundedPreceding, -1)),
+        "after": F.sum("events").over(series.orderBy(step).rowsBetween(0, Window.unboundedFollowing)),
+        "spread": _comoment(n, F.sum(events * events).over(series), total, total),
+    })
+    mean_before, mean_after = F.try_divide("before", step), F.col("after") / (n - step)
+    steps = running.where(step.between(min_months, n - min_months)).select(
+        *SERIES,
+        F.add_months(F.lit(months.first), step).alias("shift_month"),
+        mean_before.alias("mean_before"),
+        mean_after.alias("mean_after"),
+        F.try_divide(step * (n - step) * F.pow(mean_after - mean_before, 2), "spread").alias("explained"),
+    )
+    fit = F.round("explained", 6)
+    return top_per_group(steps.where(fit >= min_explained), SERIES, [fit.desc(), "shift_month"], 1).drop("position")
+
+
 def sector_correlations(totals: DataFrame, months: MonthRange) -> DataFrame:
     """The Pearson correlation between the monthly events of every two sectors that are active in a state.
 

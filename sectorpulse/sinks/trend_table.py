@@ -5,10 +5,11 @@ from collections.abc import Collection
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sectorpulse import filesystem
+from sectorpulse.functions.dates import date_literal
 from sectorpulse.operators.frames import conform
 from sectorpulse.schemas import TREND, ddl
 from sectorpulse.sinks.versioned import VersionedTable
@@ -53,8 +54,7 @@ class CatalogTrendTable:
     def publish(self, cells: DataFrame, months: Collection[dt.date] | None = None) -> None:
         rows = conform(cells, TREND)
         if months is not None:
-            month = F.col("monthyear")
-            rows = rows.unionByName(self.read().where(month.isNull() | ~month.isin(list(months))))
+            rows = rows.unionByName(self.read().where(~in_months(months)))
         self._copies().replace(rows.hint("rebalance"))
         (folder,) = self._copies().folders()
         home, location = self._location(self.path), self._location(folder)
@@ -75,5 +75,10 @@ def months_of(cells: DataFrame) -> list[dt.date]:
     return [row.monthyear for row in cells.select("monthyear").distinct().collect()]
 
 
+def in_months(months: Collection[dt.date]) -> Column:
+    """Whether a trend row belongs to one of the months; false if it has no month."""
+    return F.col("monthyear").isin(*map(date_literal, months)).eqNullSafe(True)
+
+
 def _identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"

@@ -9,7 +9,7 @@ from sectorpulse.operators.mentions import event_confidence
 from sectorpulse.operators.trends import as_trend_rows, trend_facts
 from sectorpulse.plans.incremental import IncrementalTrends
 from sectorpulse.schemas import EVENT_ID, TREND_CELL
-from sectorpulse.sinks.trend_table import TrendTable, months_of
+from sectorpulse.sinks.trend_table import TrendTable, in_months, months_of
 from sectorpulse.streaming.runner import RunningStream, StreamRunner
 
 
@@ -27,9 +27,8 @@ def running_trends(
 
     def apply(batch: DataFrame, label: str) -> None:
         changed = trends.apply(batch, label)
-        if serving is not None:
-            months = months_of(changed)
-            serving.publish(read().where(F.col("monthyear").isin(months)), months)
+        if serving is not None and (months := months_of(changed)):
+            serving.publish(read().where(in_months(months)), months)
 
     return runner.each_batch(trends.arrivals(trend_facts(events), mentions), apply, read)
 

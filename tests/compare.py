@@ -37,12 +37,17 @@ def run_sql(data_dir: str, statement: str) -> list[dict]:
 
 
 def assert_rows(result: DataFrame, expected: Iterable[Mapping]) -> None:
-    """The result holds exactly the expected rows, in any order. Doubles may differ by rounding error."""
-    actual, expected = sorted(rows_of(result), key=_order), sorted(expected, key=_order)
+    """The result holds exactly the expected rows."""
+    assert_same_rows(rows_of(result), expected)
+
+
+def assert_same_rows(actual: Iterable[Mapping], expected: Iterable[Mapping]) -> None:
+    """Both hold the same rows, in any order. Doubles may differ by rounding error."""
+    actual, expected = sorted(actual, key=_order), sorted(expected, key=_order)
     for got, wanted in zip(actual, expected):
         assert got.keys() == wanted.keys()
         assert all(_same(got[name], wanted[name]) for name in got), f"got {got}\nwanted {wanted}"
-    assert len(actual) == len(expected)
+    assert len(actual) == len(expected), f"got {len(actual)} rows, wanted {len(expected)}"
 
 
 def plan_of(result: DataFrame) -> str:

@@ -30,9 +30,11 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
     events, mentions = [draw.event() for _ in range(700)], [draw.mention() for _ in range(1500)]
     archives = [draw.archive(stamp, marker) for stamp in draw.stamps(20) for marker in ("export", "mentions")]
     listed = [draw.listing(download) for download in archives[3:] + archives[-8:]]
+    # One series sets in for good in September.
+    steady = [event(f"s{month}", f"2020{month:02d}01", actor1type1code="AGR") for month in range(9, 13)]
     return {
-        "news_events": events + events[:40] + [{}],
-        "news_mentions": mentions + mentions[:80] + [{}],
+        "news_events": events + events[:40] + steady + [{}],
+        "news_mentions": mentions + mentions[:80] + [mention(row["globaleventid"]) for row in steady] + [{}],
         "event_lines": draw.landed("events", "export"),
         "mention_lines": draw.landed("mentions", "mentions"),
         "feed_manifest": numbered(listed),
@@ -79,6 +81,8 @@ class _Draw(random.Random):
             actor1geo_adm2code="CA001",
             actor1geo_lat=self.number(2),
             actor1geo_long=self.number(2),
+            actor2geo_countrycode=self.spoil("US", [None, "us", "CA"]),
+            actor2geo_adm1code=self.choice(["USCA", "USNY", "USNYXX", "US", "USC", None]),
             dateadded=self.spoil(added, [*_ODD_TIMES, self.time()]),
             sourceurl=self.choice([None, "", 'https://a.example/"quote', "https://a.example/é", "x" * 9000]),
         )

@@ -1,12 +1,14 @@
 """Every named query against its definition in SQL, and against a dataset without rows."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib.resources import files
 
 import pytest
 
 from sectorpulse.catalog import QUERIES
 from sectorpulse.definitions import sql_definition
-from tests.compare import assert_rows, run_sql
+from tests.compare import assert_same_rows, rows_of, run_sql
 
 DEFINED = [name for name, query in QUERIES.items() if sql_definition(query)]
 
@@ -14,18 +16,36 @@ DEFINED = [name for name, query in QUERIES.items() if sql_definition(query)]
 ROWS_WITHOUT_INPUT = {"event_filter_funnel": 7, "feed_column_profile": 74}
 
 
+@pytest.fixture(scope="module")
+def runs(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
+    """The rows of each selected query on each dataset. One small query leaves most cores idle, so they run together."""
+
+    def run(name: str, data_dir: str) -> list[dict]:
+        return rows_of(QUERIES[name](spark.newSession(), data_dir))
+
+    selected = [test.callspec.params for test in request.session.items if "runs" in test.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        yield {
+            (case["name"], case["dataset"]): pool.submit(run, case["name"], request.getfixturevalue(case["dataset"]))
+            for case in selected
+        }
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_definition(spark, data, name):
-    expected = run_sql(data, sql_definition(QUERIES[name]))
+@pytest.mark.parametrize("dataset", ["sample_data", "messy_data"])
+def test_query_matches_its_definition(request, runs, dataset, name):
+    expected = run_sql(request.getfixturevalue(dataset), sql_definition(QUERIES[name]))
     assert expected, "the dataset doesn't exercise this query"
-    result = QUERIES[name](spark, data)
-    assert result.columns == list(expected[0])
-    assert_rows(result, expected)
+    actual = runs[name, dataset].result()
+    assert_same_rows(actual, expected)
+    assert list(actual[0]) == list(expected[0])
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_accepts_empty_tables(spark, empty_data, name):
-    assert len(QUERIES[name](spark, empty_data).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+@pytest.mark.parametrize("dataset", ["empty_data"])
+def test_query_accepts_empty_tables(runs, dataset, name):
+    assert len(runs[name, dataset].result()) == ROWS_WITHOUT_INPUT.get(name, 0)
 
 
 def test_every_definition_belongs_to_a_query():

@@ -1,16 +1,18 @@
 """The backfill and the monthly jobs on real text files, with stops and retries."""
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 
 from sectorpulse import schemas
 from sectorpulse.plans import monthly
 from sectorpulse.plans.backfill import backfill
+from sectorpulse.plans.loading import load_month_files, reconcile_month
 from sectorpulse.sources.raw_feed import LandedFiles
 from sectorpulse.sources.records import EVENTS
 from tests.builders import AUGUST, JULY, JUNE, frame, listing, numbered, trend
-from tests.compare import assert_rows, column_of
+from tests.compare import assert_rows, column_of, rows_of
 from tests.faults import Stop, fail_on_call
 from tests.small_feed import AS_LOADED, IN_HINDSIGHT, archives, write_landed_files
 
@@ -47,6 +49,14 @@ def test_a_repeated_month_keeps_other_months_and_doubles_nothing(spark, feed, wa
     assert column_of(warehouse.rejected_lines(), "reason") == ["blank"]
 
 
+def test_the_audit_finds_a_lost_line_behind_a_doubled_one(feed, warehouse):
+    load_month_files(feed, warehouse, JULY)
+    of_june, of_july = sorted(Path(warehouse.store(EVENTS).path).rglob("*.parquet"))
+    of_june.write_bytes(of_july.read_bytes())
+    audit = reconcile_month(feed, warehouse, JULY).drop("file_path").orderBy("kind")
+    assert [tuple(row.values()) for row in rows_of(audit)] == [("events", 3, 2, 1, 1, 1), ("mentions", 4, 4, 0, 0, 0)]
+
+
 def test_catch_up_resumes_at_the_unfinished_month(feed, warehouse, table, monkeypatch):
     publications = fail_on_call(monkeypatch, monthly, "publish_month", 2)
     with pytest.raises(Stop):

@@ -1,5 +1,6 @@
 """The serving table, in Spark's catalog and behind JDBC. The database is Derby, embedded in the test's own process."""
 
+import datetime as dt
 import uuid
 
 import pytest
@@ -38,6 +39,13 @@ def test_publishing_replaces_the_named_months_only(any_table, cells):
     assert any_table.read().count() == 4
 
 
+def test_a_mistyped_year_can_be_published(any_table, cells):
+    ancient = dt.date(202, 7, 1)
+    for _ in range(2):
+        any_table.publish(cells(trend(ancient)), [ancient])
+    assert_rows(any_table.read(), [trend(ancient)])
+
+
 def test_a_table_can_be_repaired_in_place(any_table, cells):
     any_table.publish(cells(trend(events=1), trend(events=3, score=10.0), trend(JUNE), trend(JUNE)))
     report = repair_trends(any_table.read(), any_table)
