@@ -28,7 +28,7 @@ from sectorpulse.sources.raw_feed import LandedFiles, LineTables, RawFeed
 from sectorpulse.streaming.live import follow_feed
 
 _PANELS = {"share": dashboard.share_panel, "per-event": dashboard.per_event_panel}
-_PARAMETER_PARSERS = {dt.date: dt.date.fromisoformat, int: int, float: float, str: str}
+_PARAMETER_PARSERS = {dt.date: dt.date.fromisoformat, int: int, float: float, str: str, str | None: str}
 _DATE = {"type": dt.date.fromisoformat, "metavar": "YYYY-MM-DD"}
 
 

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from sectorpulse.functions.dates import parse_month
 from sectorpulse.functions.numbers import sums
-from sectorpulse.operators.frames import top_per_group
-from sectorpulse.schemas import EVENT, EVENT_ID, SECTORS
+from sectorpulse.schemas import EVENT_ID, SECTORS
 
 # The feed rates an action's impact on this scale.
 MIN_IMPACT, MAX_IMPACT = -10, 10
@@ -79,11 +78,12 @@ def per_group(collapsed: DataFrame, keys: Sequence[str], *extra: Column) -> Data
     return totals.withColumn("mean_score", F.try_divide("score_sum", "scored_rows"))
 
 
-def latest_versions(events: DataFrame, *tie_breakers: Column) -> DataFrame:
+def latest_versions(events: DataFrame) -> DataFrame:
     """The most recently issued row of each event.
 
-    The other fields settle ties, so the winner depends neither on the order of the rows nor on how they are batched.
+    Ties go to the greater value in the first column that differs, so the winner depends neither on the order of the
+    rows nor on how they are batched.
     """
-    precedence = ["dateadded", *(name for name in EVENT if name not in (EVENT_ID, "dateadded"))]
-    identified = events.where(F.col(EVENT_ID).isNotNull())
-    return top_per_group(identified, [EVENT_ID], [*map(F.desc, precedence), *tie_breakers], 1).drop("position")
+    version = F.struct("dateadded", *(name for name in events.columns if name not in (EVENT_ID, "dateadded")))
+    latest = events.where(F.col(EVENT_ID).isNotNull()).groupBy(EVENT_ID).agg(F.max(version).alias("version"))
+    return latest.select(EVENT_ID, "version.*").select(events.columns)

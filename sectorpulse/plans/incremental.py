@@ -36,6 +36,10 @@ class IncrementalTrends:
         """The cells with their ``events``, ``score_sum`` and ``confidence_sum``."""
         return self._cells().read()
 
+    def read_before(self, label: str) -> DataFrame:
+        """The cells as they were before the labelled batch."""
+        return self._cells().read_before(label)
+
     def arrivals(self, facts: DataFrame, mentions: DataFrame) -> DataFrame:
         """Bring scored events and mentions, batches or streams alike, into the one shape that :meth:`apply` takes."""
         events = facts.selectExpr(EVENT_ID, *self.cell, "1L AS event_rows", "score AS score_total")
@@ -103,7 +107,9 @@ class LatestEvents:
         A replayed row or an older version beats nothing, so batches may come in any order and any number of times.
         """
         table = self._table()
-        return table.merge(latest_versions(table.with_stored(batch), F.desc("stored")).where(~F.col("stored")))
+        # As the last column, `stored` settles the tie between a stored row and its replay.
+        winners = latest_versions(table.with_stored(batch.select(*EVENT)))
+        return table.merge(winners.where(~F.col("stored")))
 
     def _table(self) -> VersionedTable:
         return VersionedTable(self.spark, self.path, EVENT, key=[EVENT_ID])

@@ -35,7 +35,6 @@ def land_month(manifest: DataFrame, archives: DataFrame, warehouse: Warehouse, m
 
 
 def _land(wanted: DataFrame, archives: DataFrame, warehouse: Warehouse) -> DataFrame:
-    # The names go to the archives, so that the zipped bytes are unpacked where they are read.
     selected = archives.join(broadcast_if_small(wanted), "file_name", "left_semi")
     outcomes = wanted.join(land_archives(selected, warehouse.landing().root), "file_name", "left")
     report = warehouse.landing_report().merge(

@@ -50,8 +50,7 @@ def quarantine_lines(lines: DataFrame, kind: FileKind, warehouse: Warehouse) ->
     """Set aside the lines that cannot be loaded, each once. A file whose name has no month goes to month 0."""
     published = publication_month()
     partitions = {"year": F.zeroifnull(F.year(published)), "month": F.zeroifnull(F.month(published))}
-    files = lines.select("file_path").distinct()
-    warehouse.quarantine(kind).add(rejected_lines(lines, kind).withColumns(partitions), files.withColumns(partitions))
+    warehouse.quarantine(kind).add(rejected_lines(lines, kind).withColumns(partitions), lines.withColumns(partitions))
 
 
 def _store(lines: DataFrame, kind: FileKind, warehouse: Warehouse) -> None:

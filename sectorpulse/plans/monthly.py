@@ -17,7 +17,7 @@ from sectorpulse.plans.ingest import land_month
 from sectorpulse.plans.loading import load_month_files
 from sectorpulse.plans.warehouse import Warehouse
 from sectorpulse.sinks.trend_table import TrendTable
-from sectorpulse.sources.raw_feed import RawFeed
+from sectorpulse.sources.raw_feed import RawFeed, published_by
 from sectorpulse.sources.records import EVENTS, MENTIONS
 
 log = logging.getLogger(__name__)
@@ -29,10 +29,13 @@ _PUBLISHED = "published_months"
 
 
 def publish_month(warehouse: Warehouse, table: TrendTable, run_date: dt.date) -> None:
-    """Compute the month of ``run_date`` from the stores, replace it in the table and record it as finished."""
+    """Compute the month of ``run_date`` from the stores, replace it in the table and record it as finished.
+
+    Records from the files of later months are left out, so a rerun publishes the same figures whenever it happens.
+    """
     month = run_date.replace(day=1)
-    events = warehouse.store(EVENTS).read_month(month.year, month.month)
-    mentions = warehouse.store(MENTIONS).read_month(month.year, month.month)
+    stored = (warehouse.store(kind).read_month(month.year, month.month) for kind in (EVENTS, MENTIONS))
+    events, mentions = (published_by(records, month) for records in stored)
     table.publish(month_trends(events, mentions, month), [month])
     warehouse.finish(_PUBLISHED, month_prefix(month))
 

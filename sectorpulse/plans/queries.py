@@ -1,4 +1,8 @@
-"""The batch jobs, each run on a dataset from an empty warehouse under ``spark.checkpoint.dir``."""
+"""The batch jobs, each run on a dataset.
+
+A job writes below ``folder``, and given the same one again it resumes or repeats its work without doubling anything.
+By default it takes a new folder under ``spark.checkpoint.dir``.
+"""
 
 import datetime as dt
 import uuid
@@ -14,8 +18,8 @@ from sectorpulse.plans.backfill import backfill
 from sectorpulse.plans.incremental import FIGURES, IncrementalTrends, LatestEvents
 from sectorpulse.plans.ingest import ingest
 from sectorpulse.plans.warehouse import Warehouse
-from sectorpulse.scratch import new_folder
-from sectorpulse.sinks.store import BY_DAY, Store, record_store, with_partitions
+from sectorpulse.scratch import work_folder
+from sectorpulse.sinks.store import Store, with_partitions
 from sectorpulse.sinks.trend_table import CatalogTrendTable
 from sectorpulse.sources.raw_feed import RECENT, LineTables, historical, published_in, recent_folder, under
 from sectorpulse.sources.records import EVENTS, KINDS, MENTIONS, FileKind
@@ -24,147 +28,172 @@ from sectorpulse.sources.tables import read_downloads, read_news, read_table, wi
 RUN_DATE = dt.date(2020, 7, 1)
 
 
-def feed_ingest(spark: SparkSession, data_dir: str, start: dt.date = RUN_DATE) -> DataFrame:
+def feed_ingest(spark: SparkSession, data_dir: str, start: dt.date = RUN_DATE, folder: str | None = None) -> DataFrame:
     """Unzip the announced event and mention files from a month on into their landing folders."""
-    return ingest(*read_downloads(spark, data_dir), _new_warehouse(spark), start)
+    return ingest(*read_downloads(spark, data_dir), _warehouse(spark, folder), start)
 
 
-def history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_backfill(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Build the trend table from all historical and recent raw lines."""
-    return backfill(LineTables.read(spark, data_dir), _new_table(_new_warehouse(spark)))
+    return backfill(LineTables.read(spark, data_dir), _table(_warehouse(spark, folder)))
 
 
-def monthly_trend_load(spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
+def monthly_trend_load(
+    spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE, folder: str | None = None
+) -> DataFrame:
     """Load one month's raw lines into the stores and publish its trends."""
-    warehouse = _new_warehouse(spark)
-    return monthly.load_month(LineTables.read(spark, data_dir), warehouse, _new_table(warehouse), run_date)
+    warehouse = _warehouse(spark, folder)
+    return monthly.load_month(LineTables.read(spark, data_dir), warehouse, _table(warehouse), run_date)
 
 
 def scheduled_month_run(
-    spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE, retry_seconds: int = 5
+    spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE, retry_seconds: int = 5, folder: str | None = None
 ) -> DataFrame:
     """Take one month from the manifest and the archives to the trend table, retrying failed stages."""
     manifest, archives = read_downloads(spark, data_dir)
-    warehouse, delay = _new_warehouse(spark), dt.timedelta(seconds=retry_seconds)
-    return monthly.run_scheduled_month(manifest, archives, warehouse, _new_table(warehouse), run_date, delay)
+    warehouse, delay = _warehouse(spark, folder), dt.timedelta(seconds=retry_seconds)
+    return monthly.run_scheduled_month(manifest, archives, warehouse, _table(warehouse), run_date, delay)
 
 
-def monthly_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the monthly load for every month that has recent files, oldest first."""
-    warehouse = _new_warehouse(spark)
-    return monthly.catch_up(LineTables.read(spark, data_dir), warehouse, _new_table(warehouse))
+def monthly_catch_up(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Run the monthly load for every unfinished month that has recent files, oldest first."""
+    warehouse = _warehouse(spark, folder)
+    return monthly.catch_up(LineTables.read(spark, data_dir), warehouse, _table(warehouse))
 
 
-def monthly_trend_revision(spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
+def monthly_trend_revision(
+    spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE, folder: str | None = None
+) -> DataFrame:
     """Load all recent files and publish one month with every event and mention of it, however late they came."""
-    feed, warehouse = LineTables.read(spark, data_dir), _new_warehouse(spark)
+    feed, warehouse = LineTables.read(spark, data_dir), _daily_warehouse(spark, folder)
     loading.load_both_kinds(lambda kind: under(feed.lines(kind), RECENT), warehouse)
-    return monthly.revise_month(warehouse, _new_table(warehouse), run_date)
+    return monthly.revise_month(warehouse, _table(warehouse), run_date)
 
 
-def load_reconciliation(spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
+def load_reconciliation(
+    spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE, folder: str | None = None
+) -> DataFrame:
     """Load one month's files and show for each that every line was stored or quarantined exactly once."""
-    feed, warehouse = LineTables.read(spark, data_dir), _new_warehouse(spark)
+    feed, warehouse = LineTables.read(spark, data_dir), _daily_warehouse(spark, folder)
     loading.load_month_files(feed, warehouse, run_date)
     return loading.reconcile_month(feed, warehouse, run_date)
 
 
-def malformed_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def malformed_line_quarantine(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Set aside every raw line that cannot be loaded, with the reason."""
-    feed, warehouse = LineTables.read(spark, data_dir), _new_warehouse(spark)
+    feed, warehouse = LineTables.read(spark, data_dir), _warehouse(spark, folder)
     for kind in KINDS:
         loading.quarantine_lines(feed.lines(kind), kind, warehouse)
     return warehouse.rejected_lines()
 
 
-def event_store_load(spark: SparkSession, data_dir: str, retried_month: dt.date = RUN_DATE) -> DataFrame:
+def event_store_load(
+    spark: SparkSession, data_dir: str, retried_month: dt.date = RUN_DATE, folder: str | None = None
+) -> DataFrame:
     """Load all recent event files, retry one month's, and summarise each day partition."""
     return loading.partition_summary(
-        _load_and_retry(spark, data_dir, EVENTS, retried_month),
+        _load_and_retry(LineTables.read(spark, data_dir), EVENTS, _warehouse(spark, folder), retried_month),
         F.count_distinct("file_path").alias("source_files"),
         F.count("goldsteinscale").alias("scored_rows"),
     )
 
 
-def mention_store_load(spark: SparkSession, data_dir: str, retried_month: dt.date = RUN_DATE) -> DataFrame:
+def mention_store_load(
+    spark: SparkSession, data_dir: str, retried_month: dt.date = RUN_DATE, folder: str | None = None
+) -> DataFrame:
     """Load all recent mention files, retry one month's, and summarise each minute partition."""
-    store = _load_and_retry(spark, data_dir, MENTIONS, retried_month)
+    store = _load_and_retry(LineTables.read(spark, data_dir), MENTIONS, _warehouse(spark, folder), retried_month)
     return loading.partition_summary(store, F.sum("confidence").alias("confidence_total"))
 
 
-def mention_store_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+def mention_store_compaction(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Load all mention files by the minute, compact them into day partitions and summarise each day."""
-    lines, warehouse = read_table(spark, data_dir, "mention_lines"), _new_warehouse(spark)
+    lines, warehouse = read_table(spark, data_dir, "mention_lines"), _warehouse(spark, folder)
     old_and_recent = historical(lines, MENTIONS).unionByName(under(lines, recent_folder(MENTIONS)))
     loading.load_lines(old_and_recent, MENTIONS, warehouse)
     return loading.compact_mentions(warehouse)
 
 
-def month_sector_events(spark: SparkSession, data_dir: str, year: int = 2020, month: int = 7) -> DataFrame:
+def month_sector_events(
+    spark: SparkSession, data_dir: str, year: int = 2020, month: int = 7, folder: str | None = None
+) -> DataFrame:
     """Store the typed events by day and read one month's sector events back."""
-    store = _store_typed(read_table(spark, data_dir, "news_events"), EVENTS)
+    store = _store_typed(read_table(spark, data_dir, "news_events"), EVENTS, _daily_warehouse(spark, folder))
     return sector_events(store.read_month(year, month)).select(*SECTOR_EVENT_COLUMNS)
 
 
-def month_event_confidence(spark: SparkSession, data_dir: str, year: int = 2020, month: int = 7) -> DataFrame:
+def month_event_confidence(
+    spark: SparkSession, data_dir: str, year: int = 2020, month: int = 7, folder: str | None = None
+) -> DataFrame:
     """Store the typed mentions by day and average each event's confidence over one month of them."""
-    store = _store_typed(read_table(spark, data_dir, "news_mentions"), MENTIONS)
+    store = _store_typed(read_table(spark, data_dir, "news_mentions"), MENTIONS, _daily_warehouse(spark, folder))
     return event_confidence(store.read_month(year, month))
 
 
-def trend_table_upsert(spark: SparkSession, data_dir: str, since: dt.date = dt.date(2019, 1, 1)) -> DataFrame:
+def trend_table_upsert(
+    spark: SparkSession, data_dir: str, since: dt.date = dt.date(2019, 1, 1), folder: str | None = None
+) -> DataFrame:
     """Merge freshly computed months into the published trend table."""
     fresh = maintenance.fresh_cells(*read_news(spark, data_dir), since)
     published = read_table(spark, data_dir, "published_trends")
-    return maintenance.upsert_trends(published, fresh, _new_table(_new_warehouse(spark)))
+    return maintenance.upsert_trends(published, fresh, _table(_warehouse(spark, folder)))
 
 
-def trend_table_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+def trend_table_repair(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Reduce the published trend table to one row per cell."""
     published = read_table(spark, data_dir, "published_trends")
-    return maintenance.repair_trends(published, _new_table(_new_warehouse(spark)))
+    return maintenance.repair_trends(published, _table(_warehouse(spark, folder)))
 
 
-def trend_late_arrival_refresh(spark: SparkSession, data_dir: str, cutoff: dt.date = RUN_DATE) -> DataFrame:
+def trend_late_arrival_refresh(
+    spark: SparkSession, data_dir: str, cutoff: dt.date = RUN_DATE, folder: str | None = None
+) -> DataFrame:
     """Build the trends from what had arrived by a day, merge in the rest, and show each cell after and before."""
     events, mentions = read_news(spark, data_dir)
     early_events, later_events = _split_at(monthly_facts(events), "dateadded", cutoff)
     early_mentions, later_mentions = _split_at(mentions, "mentiontimedate", cutoff)
     cell = {"state": "string", "month": "date", "sector": "string"}
-    trends = IncrementalTrends(spark, new_folder(spark, "trends"), cell)
+    trends = IncrementalTrends(spark, work_folder(spark, folder), cell)
 
     trends.apply(trends.arrivals(early_events, early_mentions), "early")
-    before = trends.read().withColumnsRenamed({name: f"{name}_before" for name in FIGURES})
     trends.apply(trends.arrivals(later_events, later_mentions), "later")
+    before = trends.read_before("later").withColumnsRenamed({name: f"{name}_before" for name in FIGURES})
     return trends.read().join(before, list(cell), "left").fillna(0, ["events_before"])
 
 
-def event_latest_upsert(spark: SparkSession, data_dir: str, cutoff: dt.date = RUN_DATE) -> DataFrame:
+def event_latest_upsert(
+    spark: SparkSession, data_dir: str, cutoff: dt.date = RUN_DATE, folder: str | None = None
+) -> DataFrame:
     """Keep the latest version of each event, merging first what had arrived by a day and then the rest."""
-    latest = LatestEvents(spark, new_folder(spark, "latest-events"))
+    latest = LatestEvents(spark, work_folder(spark, folder))
     for batch in _split_at(read_table(spark, data_dir, "news_events"), "dateadded", cutoff):
         latest.upsert(batch)
     return latest.read()
 
 
-def _new_warehouse(spark: SparkSession) -> Warehouse:
-    return Warehouse(spark, new_folder(spark, "warehouse"))
+def _warehouse(spark: SparkSession, folder: str | None) -> Warehouse:
+    return Warehouse(spark, work_folder(spark, folder))
+
+
+def _daily_warehouse(spark: SparkSession, folder: str | None) -> Warehouse:
+    return Warehouse(spark, work_folder(spark, folder), mentions_by_minute=False)
 
 
-def _new_table(warehouse: Warehouse) -> CatalogTrendTable:
-    return warehouse.trend_table(f"trends_{uuid.uuid4().hex}")
+def _table(warehouse: Warehouse) -> CatalogTrendTable:
+    """Each warehouse gets a database of its own, so that a trial run never replaces a table in use."""
+    return warehouse.trend_table(f"trends_{uuid.uuid5(uuid.NAMESPACE_URL, warehouse.root).hex}")
 
 
-def _load_and_retry(spark: SparkSession, data_dir: str, kind: FileKind, retried_month: dt.date) -> Store:
-    lines, warehouse = under(LineTables.read(spark, data_dir).lines(kind), recent_folder(kind)), _new_warehouse(spark)
+def _load_and_retry(feed: LineTables, kind: FileKind, warehouse: Warehouse, retried_month: dt.date) -> Store:
+    lines = under(feed.lines(kind), recent_folder(kind))
     loading.load_lines(lines, kind, warehouse)
     loading.load_lines(published_in(lines, retried_month), kind, warehouse)
     return warehouse.store(kind)
 
 
-def _store_typed(records: DataFrame, kind: FileKind) -> Store:
-    store = record_store(records.sparkSession, new_folder(records.sparkSession, kind.folder), kind, BY_DAY)
-    store.add(with_partitions(with_origin(records), kind, BY_DAY))
+def _store_typed(records: DataFrame, kind: FileKind, warehouse: Warehouse) -> Store:
+    store = warehouse.store(kind)
+    store.add(with_partitions(with_origin(records), kind, store.partitions))
     return store
 
 

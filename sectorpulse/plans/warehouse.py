@@ -1,6 +1,5 @@
 """Where the jobs keep what they write."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,11 +16,14 @@ from sectorpulse.sources.records import EVENTS, MENTIONS, REJECTED_LINE, FileKin
 
 @dataclass(frozen=True)
 class Warehouse:
-    """A folder on storage that the whole cluster shares."""
+    """A folder on storage that the whole cluster shares.
+
+    Without ``mentions_by_minute``, mentions go straight into day partitions and never need compacting.
+    """
 
     spark: SparkSession
     root: str
-    mention_partitions: Sequence[str] = BY_MINUTE
+    mentions_by_minute: bool = True
 
     def landing(self) -> LandedFiles:
         """The unzipped files."""
@@ -32,12 +34,15 @@ class Warehouse:
         return VersionedTable(self.spark, f"{self.root}/landing_report", OUTCOME, key=["file_name"])
 
     def store(self, kind: FileKind) -> Store:
-        """All loaded events by day, or all loaded mentions by ``mention_partitions``."""
-        partitions = self.mention_partitions if kind is MENTIONS else BY_DAY
-        return record_store(self.spark, f"{self.root}/stores/{kind.folder}", kind, partitions)
+        """Where the loads put the records of a kind."""
+        if kind is EVENTS:
+            return record_store(self.spark, f"{self.root}/stores/events", EVENTS, BY_DAY)
+        if self.mentions_by_minute:
+            return record_store(self.spark, f"{self.root}/stores/mentions", MENTIONS, BY_MINUTE)
+        return self.daily_mentions()
 
     def daily_mentions(self) -> Store:
-        """The compacted copy of the mention store."""
+        """The mentions in day partitions."""
         return record_store(self.spark, f"{self.root}/stores/daily_mentions", MENTIONS, BY_DAY)
 
     def quarantine(self, kind: FileKind) -> Store:

@@ -14,9 +14,9 @@ from sectorpulse.sinks.parquet import write_parquet
 _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path under ``spark.checkpoint.dir``."""
-    return f"{_shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+def work_folder(spark: SparkSession, chosen: str | None) -> str:
+    """The folder that the caller chose for a job's output, or else a new one under ``spark.checkpoint.dir``."""
+    return chosen or _new_folder(spark, "job")
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -27,7 +27,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     as the innermost :func:`scratch_scope`.
     """
     spark = rows.sparkSession
-    folder = new_folder(spark, purpose)
+    folder = _new_folder(spark, purpose)
     remove = filesystem.create_temporary(spark, folder)
     if cleanup := _cleanup.get():
         cleanup.callback(remove)
@@ -43,6 +43,10 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
+def _new_folder(spark: SparkSession, purpose: str) -> str:
+    return f"{_shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

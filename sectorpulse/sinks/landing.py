@@ -1,4 +1,4 @@
-"""Unzip archives into the landing folders, in the tasks that scan them."""
+"""Unzip archives into the landing folders."""
 
 from functools import partial
 
@@ -33,4 +33,5 @@ def land_archives(archives: DataFrame, landing_root: str) -> DataFrame:
     """
     routed = archives.select("file_name", landing_folder().alias("folder"), "zip_bytes").dropna(subset="folder")
     root_uri = filesystem.qualified(archives.sparkSession, f"{landing_root}/{RECENT}")
-    return routed.mapInArrow(partial(unzip.land_batches, root_uri=root_uri), _OUTCOME_TYPE)
+    # A scan is split by zipped bytes, which understate the work many times over. Moving them is the cheap part.
+    return routed.repartition("file_name").mapInArrow(partial(unzip.land_batches, root_uri=root_uri), _OUTCOME_TYPE)

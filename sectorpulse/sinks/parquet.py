@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 
 from sectorpulse.session import WIDE_ROWS, defaults
 
-_OPTIONS = {
+# A deployment overrides any of these with a setting of the same name under `spark.hadoop`.
+_HADOOP_DEFAULTS = {
     # The default commit renames every file once more, one after the other, at the end of the job. On an object store,
     # where a rename is a copy, that takes longer than the job itself.
     "mapreduce.fileoutputcommitter.algorithm.version": "2",
@@ -21,5 +22,7 @@ def write_parquet(rows: DataFrame, path: str, partitions: Sequence[str] = (), mo
 
     A failed job leaves some of its files behind, so every caller either ignores unfinished output or completes it.
     """
-    with defaults(rows.sparkSession, WIDE_ROWS):
-        rows.write.options(**_OPTIONS).partitionBy(*partitions).parquet(path, mode)
+    spark = rows.sparkSession
+    options = {name: spark.conf.get(f"spark.hadoop.{name}", value) for name, value in _HADOOP_DEFAULTS.items()}
+    with defaults(spark, WIDE_ROWS):
+        rows.write.options(**options).partitionBy(*partitions).parquet(path, mode)

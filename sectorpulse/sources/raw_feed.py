@@ -45,6 +45,11 @@ def published_in(lines: DataFrame, month: dt.date) -> DataFrame:
     return lines.where(F.col("file_path").contains(prefix) & _file_name().startswith(prefix))
 
 
+def published_by(lines: DataFrame, month: dt.date) -> DataFrame:
+    """The lines of the files of that month and of earlier ones."""
+    return lines.where(F.substring(_file_name(), 1, 6) <= month_prefix(month))
+
+
 def publication_month() -> Column:
     """The first day of the month with which the name of a line's file starts; null if it starts with none."""
     return parse_month(F.substring(_file_name(), 1, 6))

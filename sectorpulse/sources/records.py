@@ -65,10 +65,8 @@ KINDS = (EVENTS, MENTIONS)
 def parse_lines(lines: DataFrame, kind: FileKind) -> DataFrame:
     """Replace ``line_text`` by the typed fields of ``kind``, dropping malformed lines. Empty fields become null."""
     carried = [name for name in lines.columns if name != "line_text"]
-    typed = [
-        f"try_cast(nullif({_field_sql(kind, name)}, '') AS {sql_type}) AS {name}"
-        for name, sql_type in kind.schema.items()
-    ]
+    raw = {name: _field_sql(kind, name) for name in kind.schema}
+    typed = [f"try_cast(if({text} = '', NULL, {text}) AS {kind.schema[name]}) AS {name}" for name, text in raw.items()]
     return _split(lines).where(_malformation(kind).isNull()).selectExpr(*carried, *typed)
 
 
@@ -104,8 +102,8 @@ def _field_sql(kind: FileKind, name: str) -> str:
     positions = {len(layout): list(layout).index(name) for layout in kind.layouts if name in layout}
     if len(positions) == len(kind.layouts) and len(set(positions.values())) == 1:
         return f"get(fields, {positions[len(kind.schema)]})"
-    branches = " ".join(f"WHEN {width} THEN get(fields, {position})" for width, position in positions.items())
-    return f"(CASE size(fields) {branches} END)"
+    branches = " ".join(f"WHEN {width} THEN {position}" for width, position in positions.items())
+    return f"get(fields, CASE size(fields) {branches} END)"
 
 
 def _malformation(kind: FileKind) -> Column:

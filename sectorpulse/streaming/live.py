@@ -1,5 +1,7 @@
 """The whole way from archives to the trend table, as streams."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from sectorpulse.plans.warehouse import Warehouse
@@ -16,10 +18,7 @@ def follow_feed(archives: DataFrame, warehouse: Warehouse, table: TrendTable, ev
     The trends cover the landed files only. A late event replaces its whole month in ``table``, so that should not be
     a table which a backfill filled from other files. Without ``every``, the streams catch up and end.
     """
-
-    def runner(name: str) -> StreamRunner:
-        return StreamRunner(warehouse.spark, f"{warehouse.root}/streams/{name}", every)
-
+    runner = partial(StreamRunner.within, warehouse, every=every)
     landing = feed.land(archives, warehouse, runner("landing"))
     if every is None:
         await_all([landing])

@@ -1,4 +1,8 @@
-"""The streams, each run over a dataset until it has caught up, from a new folder under ``spark.checkpoint.dir``."""
+"""The streams, each run over a dataset until it has caught up.
+
+A stream keeps its checkpoint and tables below ``folder``, and given the same one again it takes in only the files that
+the dataset has gained since. By default it takes a new folder under ``spark.checkpoint.dir``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,77 +10,83 @@ from pyspark.sql import functions as F
 from sectorpulse.plans.loading import partition_summary
 from sectorpulse.plans.warehouse import Warehouse
 from sectorpulse.schemas import EVENT_ID
-from sectorpulse.scratch import new_folder
+from sectorpulse.scratch import work_folder
 from sectorpulse.sinks.store import BY_DAY
 from sectorpulse.sources.raw_feed import RECENT, under
-from sectorpulse.sources.records import EVENTS, MENTIONS
+from sectorpulse.sources.records import EVENTS, MENTIONS, FileKind
 from sectorpulse.sources.tables import stream_table
 from sectorpulse.streaming import coverage, feed, trends
-from sectorpulse.streaming.runner import StreamRunner, await_all
+from sectorpulse.streaming.runner import RunningStream, StreamRunner, await_all
 
 
-def stream_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_archive_ingest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Unzip and land each archive as it arrives."""
-    warehouse = Warehouse(spark, new_folder(spark, "warehouse"))
-    report = feed.land(stream_table(spark, data_dir, "feed_archives"), warehouse, _new_runner(spark)).result()
-    return report.drop("content_md5")
+    warehouse = Warehouse(spark, work_folder(spark, folder))
+    archives = stream_table(spark, data_dir, "feed_archives")
+    return feed.land(archives, warehouse, StreamRunner.within(warehouse, "landing")).result().drop("content_md5")
 
 
-def stream_store_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_store_load(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Add landed event and mention files to the stores continuously, and summarise each stored day."""
-    warehouse = Warehouse(spark, new_folder(spark, "warehouse"), mention_partitions=BY_DAY)
-    tables = [(EVENTS, "event_lines"), (MENTIONS, "mention_lines")]
-    loads = [
-        feed.load(under(stream_table(spark, data_dir, table), RECENT), kind, warehouse, _new_runner(spark))
-        for kind, table in tables
-    ]
-    await_all(loads)
-    event_days, mention_days = (
-        partition_summary(warehouse.store(kind)).withColumn("kind", F.lit(kind.folder)) for kind, _ in tables
-    )
-    return event_days.unionByName(mention_days).select("kind", F.make_date(*BY_DAY).alias("day"), "row_count", "events")
+    warehouse = Warehouse(spark, work_folder(spark, folder), mentions_by_minute=False)
+
+    def load(kind: FileKind, table: str) -> RunningStream:
+        lines = under(stream_table(spark, data_dir, table), RECENT)
+        return feed.load(lines, kind, warehouse, StreamRunner.within(warehouse, kind.folder))
+
+    def days(kind: FileKind) -> DataFrame:
+        return partition_summary(warehouse.store(kind)).select(
+            F.lit(kind.folder).alias("kind"), F.make_date(*BY_DAY).alias("day"), "row_count", "events"
+        )
+
+    await_all([load(EVENTS, "event_lines"), load(MENTIONS, "mention_lines")])
+    return days(EVENTS).unionByName(days(MENTIONS))
 
 
-def stream_event_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_event_dedup(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Pass each event on once, although the feed repeats and reissues rows."""
     events = _events(spark, data_dir).select(
         EVENT_ID, "sqldate", "actor1type1code", "actor1geo_adm1code", "goldsteinscale", "dateadded"
     )
-    return feed.first_deliveries(events, _new_runner(spark)).result()
+    return feed.first_deliveries(events, _runner(spark, folder)).result()
 
 
-def stream_event_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_event_confidence(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Keep each event's mention count and mean confidence current."""
-    return trends.running_confidence(_mentions(spark, data_dir), _new_runner(spark)).result()
+    return trends.running_confidence(_mentions(spark, data_dir), _runner(spark, folder)).result()
 
 
-def stream_sector_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sector_trends(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Keep the trend table current with every drop of events and mentions."""
-    return trends.running_trends(_events(spark, data_dir), _mentions(spark, data_dir), _new_runner(spark)).result()
+    events, mentions = _events(spark, data_dir), _mentions(spark, data_dir)
+    return trends.running_trends(events, mentions, _runner(spark, folder)).result()
 
 
-def stream_mention_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_mention_volume(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Monitor the feed's volume and confidence over the last hour, every 15 minutes."""
-    return trends.running_volume(_mentions(spark, data_dir), _new_runner(spark)).result()
+    return trends.running_volume(_mentions(spark, data_dir), _runner(spark, folder)).result()
 
 
-def stream_first_day_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_first_day_mentions(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Attach state and sector to the mentions that a sector event gets in its first 24 hours."""
-    return coverage.early_mentions(_events(spark, data_dir), _mentions(spark, data_dir), _new_runner(spark)).result()
+    events, mentions = _events(spark, data_dir), _mentions(spark, data_dir)
+    return coverage.early_mentions(events, mentions, _runner(spark, folder)).result()
 
 
-def stream_coverage_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_coverage_sessions(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Split each event's coverage into waves separated by quiet periods."""
-    return coverage.waves(_mentions(spark, data_dir), _new_runner(spark)).result()
+    return coverage.waves(_mentions(spark, data_dir), _runner(spark, folder)).result()
 
 
-def stream_breakout_alerts(spark: SparkSession, data_dir: str, sources: int = 5) -> DataFrame:
+def stream_breakout_alerts(
+    spark: SparkSession, data_dir: str, sources: int = 5, folder: str | None = None
+) -> DataFrame:
     """Raise an alert for each event that several different sources have reported."""
-    return coverage.breakout_alerts(_mentions(spark, data_dir), _new_runner(spark), sources).result()
+    return coverage.breakout_alerts(_mentions(spark, data_dir), _runner(spark, folder), sources).result()
 
 
-def _new_runner(spark: SparkSession) -> StreamRunner:
-    return StreamRunner(spark, new_folder(spark, "stream"))
+def _runner(spark: SparkSession, folder: str | None) -> StreamRunner:
+    return StreamRunner(spark, work_folder(spark, folder))
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from sectorpulse.plans.warehouse import Warehouse
 from sectorpulse.schemas import Schema
 from sectorpulse.scratch import scratch_scope
 from sectorpulse.session import defaults
@@ -57,6 +58,11 @@ class StreamRunner:
     folder: str
     every: str | None = None
 
+    @classmethod
+    def within(cls, warehouse: Warehouse, name: str, every: str | None = None) -> "StreamRunner":
+        """The runner of a stream that belongs to a warehouse."""
+        return cls(warehouse.spark, f"{warehouse.root}/streams/{name}", every)
+
     def table(self, name: str, schema: Schema, key: Sequence[str] = ()) -> VersionedTable:
         """A table of this stream."""
         return VersionedTable(self.spark, f"{self.folder}/{name}", schema, key)

@@ -1,6 +1,7 @@
 """Make a job stop at a chosen point."""
 
 from itertools import count
+from pathlib import Path
 
 import pytest
 
@@ -21,3 +22,13 @@ def fail_on_call(monkeypatch: pytest.MonkeyPatch, owner: object, name: str, *fai
 
     monkeypatch.setattr(owner, name, unreliable)
     return calls
+
+
+def forget_last_commits(folder: str) -> None:
+    """Leave the stream checkpoints below a folder as a crash would between a batch's writes and its commit."""
+    logs = list(Path(folder).rglob("checkpoint/commits"))
+    assert logs
+    for commits in logs:
+        last = max(int(path.name) for path in commits.glob("[0-9]*"))
+        (commits / str(last)).unlink()
+        (commits / f".{last}.crc").unlink(missing_ok=True)

@@ -11,7 +11,7 @@ from sectorpulse.plans.backfill import backfill
 from sectorpulse.plans.loading import load_month_files, reconcile_month
 from sectorpulse.sources.raw_feed import LandedFiles
 from sectorpulse.sources.records import EVENTS
-from tests.builders import AUGUST, JULY, JUNE, frame, listing, numbered, trend
+from tests.builders import AUGUST, JULY, JUNE, frame, listing, mention_line, numbered, trend, write_file
 from tests.compare import assert_rows, column_of, rows_of
 from tests.faults import Stop, fail_on_call
 from tests.small_feed import AS_LOADED, IN_HINDSIGHT, archives, write_landed_files
@@ -49,6 +49,14 @@ def test_a_repeated_month_keeps_other_months_and_doubles_nothing(spark, feed, wa
     assert column_of(warehouse.rejected_lines(), "reason") == ["blank"]
 
 
+def test_a_rerun_ignores_the_files_of_later_months(feed, warehouse, table):
+    straggler = mention_line("july", confidence=10)
+    write_file(Path(feed.root, "recent/mentions/20200801000000.mentions.CSV"), [straggler])
+    load_month_files(feed, warehouse, AUGUST)
+    assert_rows(monthly.load_month(feed, warehouse, table, JULY), [AS_LOADED[JULY]])
+    assert_rows(monthly.revise_month(warehouse, table, JULY), [trend(JULY, confidence=40.0)])
+
+
 def test_the_audit_finds_a_lost_line_behind_a_doubled_one(feed, warehouse):
     load_month_files(feed, warehouse, JULY)
     of_june, of_july = sorted(Path(warehouse.store(EVENTS).path).rglob("*.parquet"))
