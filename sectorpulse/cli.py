@@ -126,7 +126,7 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
-    return Warehouse(spark, args.warehouse)
+    return Warehouse(spark, args.warehouse, mentions_by_minute=not args.daily_mentions)
 
 
 def _downloads(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame]:
@@ -158,6 +158,7 @@ def _parser() -> argparse.ArgumentParser:
     result.add_argument("--output", help="write the whole result to this new Parquet folder")
     result.add_argument("--show", type=int, default=60, metavar="ROWS", help="rows to print otherwise")
     warehouse.add_argument("--warehouse", required=True, help="shared folder for landed files, stores and tables")
+    warehouse.add_argument("--daily-mentions", action="store_true", help="load and read mentions by day, not by minute")
     table.add_argument("--database", default="trends", help="database of the trend table in Spark's catalog")
     table.add_argument("--table", help="name of the trend table (default: sector_trends; live_trends for follow)")
     table.add_argument("--jdbc-url", help="keep the trend table in this database instead")

@@ -7,27 +7,27 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_BYTES = 64 * 2**20
+from sectorpulse.session import HOT_KEY_ROWS, MAX_BROADCAST_BYTES, limit
+
 # What a hash table spends on a row and on each of its fields beyond their text.
 _ROW_OVERHEAD_BYTES, _FIELD_OVERHEAD_BYTES = 48, 16
 
-ROWS_PER_SALT = 50_000
 # A key that is not among this many largest ones holds under a thousandth of the rows and is joined unsalted.
 _MAX_HOT_KEYS = 1000
 _MAX_SALTS = 4096
 
 
-def fits_broadcast(rows: DataFrame, max_bytes: int | None = None) -> bool:
+def fits_broadcast(rows: DataFrame) -> bool:
     """Measure ``rows``, which takes a Spark job, and say whether every executor can hold a copy."""
     text = F.concat_ws("", *(F.col(name).cast("string") for name in rows.columns))
     row_bytes = F.octet_length(text) + _ROW_OVERHEAD_BYTES + _FIELD_OVERHEAD_BYTES * len(rows.columns)
     measured = rows.agg(F.sum(row_bytes)).first()[0] or 0
-    return measured <= (MAX_BROADCAST_BYTES if max_bytes is None else max_bytes)
+    return measured <= limit(rows.sparkSession, MAX_BROADCAST_BYTES)
 
 
-def broadcast_if_small(rows: DataFrame, max_bytes: int | None = None) -> DataFrame:
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark ``rows`` for broadcast if their measured size allows it; otherwise their join is shuffled as usual."""
-    return F.broadcast(rows) if fits_broadcast(rows, max_bytes) else rows
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
 @dataclass(frozen=True)
@@ -44,9 +44,10 @@ class HotKeys:
     @classmethod
     def of_counts(cls, counts: DataFrame, key: str, count: str) -> "HotKeys":
         """Find the hot keys where each key's number of rows is known already."""
-        heavy = counts.where(F.col(key).isNotNull() & (F.col(count) > ROWS_PER_SALT)).select(key, count)
+        rows_per_part = limit(counts.sparkSession, HOT_KEY_ROWS)
+        heavy = counts.where(F.col(key).isNotNull() & (F.col(count) > rows_per_part)).select(key, count)
         largest = heavy.orderBy(F.desc(count), key).take(_MAX_HOT_KEYS)
-        return cls({value: min(math.ceil(rows / ROWS_PER_SALT), _MAX_SALTS) for value, rows in largest})
+        return cls({value: min(math.ceil(rows / rows_per_part), _MAX_SALTS) for value, rows in largest})
 
     def split(self, rows: DataFrame, key: str, salt: str) -> DataFrame:
         """Assign each row of a hot key to one of its parts.

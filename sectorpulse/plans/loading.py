@@ -104,13 +104,9 @@ def compact_mentions(warehouse: Warehouse, month: dt.date | None = None) -> Data
     The source is left as it is and a second run copies only what the target lacks, so a stop loses nothing. Returns a
     summary of each day, after checking that both stores hold the same number of rows for it.
     """
-
-    def rows_of(store: Store) -> DataFrame:
-        return store.read_month(month.year, month.month) if month else store.read()
-
-    originals, target = rows_of(warehouse.store(MENTIONS)), warehouse.daily_mentions()
+    originals, target = warehouse.store(MENTIONS).read(month), warehouse.daily_mentions()
     target.add(originals)
-    copies = rows_of(target)
+    copies = target.read(month)
     _check_counts(originals, copies)
 
     # Reducing to minutes and files first leaves little for the two distinct counts to shuffle.

@@ -34,8 +34,7 @@ def publish_month(warehouse: Warehouse, table: TrendTable, run_date: dt.date) ->
     Records from the files of later months are left out, so a rerun publishes the same figures whenever it happens.
     """
     month = run_date.replace(day=1)
-    stored = (warehouse.store(kind).read_month(month.year, month.month) for kind in (EVENTS, MENTIONS))
-    events, mentions = (published_by(records, month) for records in stored)
+    events, mentions = (published_by(warehouse.store(kind).read(month), month) for kind in (EVENTS, MENTIONS))
     table.publish(month_trends(events, mentions, month), [month])
     warehouse.finish(_PUBLISHED, month_prefix(month))
 
@@ -50,8 +49,7 @@ def load_month(feed: RawFeed, warehouse: Warehouse, table: TrendTable, run_date:
 def revise_month(warehouse: Warehouse, table: TrendTable, run_date: dt.date) -> DataFrame:
     """Publish a month again, now counting the stored mentions of all later months too, and return the table."""
     month = run_date.replace(day=1)
-    events = warehouse.store(EVENTS).read_month(month.year, month.month)
-    mentions = warehouse.store(MENTIONS).read_since(month.year, month.month)
+    events, mentions = warehouse.store(EVENTS).read(month), warehouse.store(MENTIONS).read_since(month)
     table.publish(month_trends(events, mentions, month), [month])
     return table.read()
 
@@ -82,9 +80,14 @@ def run_scheduled_month(
     Each stage starts when the one before it has finished and is retried three times. After a stop, the next call
     resumes at the unfinished stage. After a complete run, it starts over and so picks up archives that came late.
     """
+
+    def load() -> None:
+        load_month_files(warehouse.landing(), warehouse, run_date)
+        _report_rejections(warehouse, run_date)
+
     stages = {
         "land": lambda: land_month(manifest, archives, warehouse, run_date),
-        "load": lambda: load_month_files(warehouse.landing(), warehouse, run_date),
+        "load": load,
         "publish": lambda: publish_month(warehouse, table, run_date),
     }
     job = f"scheduled_{month_prefix(run_date)}"
@@ -97,6 +100,11 @@ def run_scheduled_month(
     return table.read()
 
 
+def _report_rejections(warehouse: Warehouse, month: dt.date) -> None:
+    for kind, reason, line_count in warehouse.rejected_lines(month).groupBy("kind", "reason").count().collect():
+        log.warning("%d lines of %s are in quarantine as %s", line_count, kind, reason)
+
+
 def _with_retries(name: str, stage: Callable[[], object], delay: dt.timedelta) -> None:
     for retries_left in range(RETRIES, -1, -1):
         try:

@@ -119,7 +119,7 @@ def month_sector_events(
 ) -> DataFrame:
     """Store the typed events by day and read one month's sector events back."""
     store = _store_typed(read_table(spark, data_dir, "news_events"), EVENTS, _daily_warehouse(spark, folder))
-    return sector_events(store.read_month(year, month)).select(*SECTOR_EVENT_COLUMNS)
+    return sector_events(store.read(dt.date(year, month, 1))).select(*SECTOR_EVENT_COLUMNS)
 
 
 def month_event_confidence(
@@ -127,7 +127,7 @@ def month_event_confidence(
 ) -> DataFrame:
     """Store the typed mentions by day and average each event's confidence over one month of them."""
     store = _store_typed(read_table(spark, data_dir, "news_mentions"), MENTIONS, _daily_warehouse(spark, folder))
-    return event_confidence(store.read_month(year, month))
+    return event_confidence(store.read(dt.date(year, month, 1)))
 
 
 def trend_table_upsert(

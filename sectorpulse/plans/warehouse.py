@@ -1,5 +1,6 @@
 """Where the jobs keep what they write."""
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,9 +50,10 @@ class Warehouse:
         """The lines that could not be loaded."""
         return quarantine_store(self.spark, f"{self.root}/quarantine/{kind.folder}")
 
-    def rejected_lines(self) -> DataFrame:
-        """The quarantined lines of both kinds."""
-        return self.quarantine(EVENTS).read().unionByName(self.quarantine(MENTIONS).read()).select(*REJECTED_LINE)
+    def rejected_lines(self, month: dt.date | None = None) -> DataFrame:
+        """The quarantined lines of both kinds, from all files or from one month's."""
+        events, mentions = (self.quarantine(kind).read(month) for kind in (EVENTS, MENTIONS))
+        return events.unionByName(mentions).select(*REJECTED_LINE)
 
     def create_views(self) -> None:
         """Name what the warehouse holds now for this session's SQL."""

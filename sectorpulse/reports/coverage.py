@@ -1,7 +1,6 @@
 """How the press covers each sector.
 
-Mentions are always reduced to a few rows per event before they meet the events, so no join multiplies them and a
-much-mentioned event is no heavier than any other.
+Mentions are always tallied per event before they meet the events, so no join multiplies them.
 """
 
 from collections.abc import Sequence
@@ -14,6 +13,8 @@ from sectorpulse.functions.numbers import denoise, parse_number, percent, sums
 from sectorpulse.functions.text import source_name
 from sectorpulse.operators.events import monthly_facts, per_event, sector_facts
 from sectorpulse.operators.frames import top_per_group, with_column_once
+from sectorpulse.operators.joins import HotKeys, salted_join
+from sectorpulse.operators.series import SERIES
 from sectorpulse.operators.trends import CELL
 from sectorpulse.schemas import EVENT_ID
 from sectorpulse.scratch import materialize
@@ -41,11 +42,10 @@ def weighted_impact(events: DataFrame, mentions: DataFrame) -> DataFrame:
 def top_sources(events: DataFrame, mentions: DataFrame, count: int = 20) -> DataFrame:
     """The sources with the most mentions of each sector's events, and their share of all its mentions."""
     tallies = _sourced(mentions).groupBy(EVENT_ID, "source").agg(F.count("*").alias("mentions"))
+    # Nothing bounds the sources of one event, so this join can still have hot keys.
+    attributed = salted_join(tallies, _groups_of(events, ["sector"]), EVENT_ID, hot=HotKeys.of_rows(mentions, EVENT_ID))
     sources = materialize(
-        _attributed(tallies, events, ["sector"])
-        .groupBy("sector", "source")
-        .agg(F.sum("mentions").alias("mentions"), F.count("*").alias("events")),
-        "sector-sources",
+        attributed.groupBy("sector", "source").agg(*sums("mentions"), F.count("*").alias("events")), "sector-sources"
     )
     # At most one row per sector. A window would instead move all of a sector's sources into one task.
     totals = sources.groupBy("sector").agg(F.sum("mentions").alias("total"))
@@ -72,7 +72,7 @@ def lag_profile(events: DataFrame, mentions: DataFrame) -> DataFrame:
     lag = F.unix_seconds(parse_time("mentiontimedate")) - F.unix_seconds(parse_time("eventtimedate"))
     banded = mentions.withColumn("lag", lag).withColumn("lag_band", _lag_band(F.col("lag")))
     tallies = banded.groupBy(EVENT_ID, "lag_band").agg(F.count("*").alias("mentions"))
-    bands = _attributed(tallies, events, ["sector"]).groupBy("sector", "lag_band").agg(*sums("mentions"))
+    bands = tallies.join(_groups_of(events, ["sector"]), EVENT_ID).groupBy("sector", "lag_band").agg(*sums("mentions"))
     total = F.sum("mentions").over(Window.partitionBy("sector"))
     return bands.withColumn("share_percent", percent(F.col("mentions"), total))
 
@@ -86,7 +86,7 @@ def media_tone(events: DataFrame, mentions: DataFrame) -> DataFrame:
         F.count_if(F.col("tone") < 0).alias("negative"),
         F.sum("tone").alias("tone_sum"),
     )
-    return _attributed(tallies, events, ["state", "sector"]).groupBy("state", "sector", "month").agg(
+    return tallies.join(_groups_of(events, SERIES), EVENT_ID).groupBy(*SERIES, "month").agg(
         *sums("mentions", "toned", "negative"),
         denoise(F.try_divide(F.sum("tone_sum"), F.sum("toned"))).alias("mean_tone"),
     )
@@ -112,9 +112,9 @@ def _sourced(mentions: DataFrame) -> DataFrame:
     return with_column_once(mentions, "source", source_name()).where(F.col("source").isNotNull())
 
 
-def _attributed(tallies: DataFrame, events: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Repeat each event's tallies once for every distinct value of ``keys`` that the event has."""
-    return tallies.join(sector_facts(events).select(EVENT_ID, *keys).distinct(), EVENT_ID)
+def _groups_of(events: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each sector event's id, once for every distinct value of ``keys`` among its deliveries."""
+    return sector_facts(events).select(EVENT_ID, *keys).distinct()
 
 
 def _lag_band(lag: Column) -> Column:

@@ -20,6 +20,11 @@ DEFAULTS = {
     **WIDE_ROWS,
 }
 
+# The library's own limits. A deployment sets them like any other Spark setting.
+HOT_KEY_ROWS = "spark.sectorpulse.hotKeyRows"
+MAX_BROADCAST_BYTES = "spark.sectorpulse.maxBroadcastBytes"
+_LIMITS = {HOT_KEY_ROWS: 50_000, MAX_BROADCAST_BYTES: 64 * 2**20}
+
 
 def build_session(app_name: str) -> SparkSession:
     """Start or join a session. The master, resources and ``spark.checkpoint.dir`` come from the deployment."""
@@ -28,6 +33,11 @@ def build_session(app_name: str) -> SparkSession:
     return spark
 
 
+def limit(spark: SparkSession, name: str) -> int:
+    """The session's value for one of the library's limits."""
+    return int(spark.conf.get(name, str(_LIMITS[name])))
+
+
 @contextmanager
 def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of a block, those of ``settings`` on which the session has no opinion."""

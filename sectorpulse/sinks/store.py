@@ -5,6 +5,7 @@ half-finished load and a late record for an old partition are all plain appends
 A store has one writer at a time.
 """
 
+import datetime as dt
 import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
@@ -13,10 +14,9 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from sectorpulse import filesystem
-from sectorpulse.operators import joins
 from sectorpulse.operators.frames import conform, empty
 from sectorpulse.schemas import LINE_ID, Schema, ddl
-from sectorpulse.session import WIDE_ROWS, defaults
+from sectorpulse.session import HOT_KEY_ROWS, WIDE_ROWS, defaults, limit
 from sectorpulse.sinks.parquet import write_parquet
 from sectorpulse.sources.records import REJECTED_LINE, FileKind
 
@@ -45,20 +45,19 @@ class Store:
     schema: Schema
     partitions: Sequence[str]
 
-    def read(self) -> DataFrame:
-        """All rows, each with the ``data_file`` that holds it."""
-        return self._read([()])
+    def read(self, month: dt.date | None = None) -> DataFrame:
+        """All rows or one month's, each with the ``data_file`` that holds it. Other months are not even listed."""
+        if month is None:
+            return self._read([()])
+        rows = self._read([(month.year, month.month)])
+        return rows.where((F.col("year") == month.year) & (F.col("month") == month.month))
 
-    def read_month(self, year: int, month: int) -> DataFrame:
-        """One month's rows. The folders of other months are not even listed."""
-        return self._read([(year, month)]).where((F.col("year") == year) & (F.col("month") == month))
-
-    def read_since(self, year: int, month: int) -> DataFrame:
-        """The rows of a month and of all later ones. The folders of earlier years are not even listed."""
+    def read_since(self, month: dt.date) -> DataFrame:
+        """The rows of a month and of all later ones. Earlier years are not even listed."""
         names = filesystem.list_names(self.spark, self.path)
         years = [int(name.removeprefix("year=")) for name in names if name.startswith("year=")]
-        later = self._read([(stored,) for stored in years if stored >= year])
-        return later.where((F.col("year") > year) | (F.col("month") >= month))
+        later = self._read([(year,) for year in years if year >= month.year])
+        return later.where((F.col("year") > month.year) | (F.col("month") >= month.month))
 
     def add(self, rows: DataFrame, outline: DataFrame | None = None) -> None:
         """Append those of ``rows`` whose file and line the store doesn't hold yet.
@@ -99,7 +98,8 @@ class Store:
 
     def _salt(self, months: list[Row]) -> Column:
         """Split the partitions that dominate a load. Repeated records compress too well for their bytes to show it."""
-        fair_share = max(math.ceil(sum(row.records for row in months) / _MIN_WRITE_TASKS), joins.ROWS_PER_SALT)
+        total = sum(row.records for row in months)
+        fair_share = max(math.ceil(total / _MIN_WRITE_TASKS), limit(self.spark, HOT_KEY_ROWS))
         parts = F.lit(1)
         for records, partition in (size for row in months for size in row.busiest):
             if records > fair_share:

@@ -14,10 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sectorpulse import schemas
 from sectorpulse.schemas import Schema
+from sectorpulse.session import HOT_KEY_ROWS, MAX_BROADCAST_BYTES
 from sectorpulse.sources.tables import TABLES
 
 JUNE, JULY, AUGUST = (dt.date(2020, month, 1) for month in (6, 7, 8))
 
+# Settings that send small inputs down the paths meant for big ones: nothing is broadcast, and eleven rows are hot.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", MAX_BROADCAST_BYTES: "-1", HOT_KEY_ROWS: "10"}
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),

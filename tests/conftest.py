@@ -9,11 +9,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from sectorpulse.operators import joins
 from sectorpulse.plans.warehouse import Warehouse
 from sectorpulse.session import defaults
 from sectorpulse.sinks.trend_table import CatalogTrendTable
-from tests.builders import write_dataset
+from tests.builders import AS_IF_LARGE, write_dataset
 from tests.messy_feed import messy_tables
 
 # The tests run many tiny jobs, for which the JVM's optimizing compiler costs more than it saves.
@@ -90,8 +89,5 @@ def settings(spark) -> Iterator[Callable[[Mapping[str, str]], None]]:
 
 
 @pytest.fixture
-def as_if_large(monkeypatch, settings) -> None:
-    """Take the paths meant for big data: nothing is small enough to broadcast, and eleven rows make a key hot."""
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
-    monkeypatch.setattr(joins, "ROWS_PER_SALT", 10)
-    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+def as_if_large(settings) -> None:
+    settings(AS_IF_LARGE)

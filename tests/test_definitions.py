@@ -8,6 +8,8 @@ import pytest
 
 from sectorpulse.catalog import QUERIES
 from sectorpulse.definitions import sql_definition
+from sectorpulse.session import defaults
+from tests.builders import AS_IF_LARGE
 from tests.compare import assert_same_rows, rows_of, run_sql
 
 DEFINED = [name for name, query in QUERIES.items() if sql_definition(query)]
@@ -17,11 +19,16 @@ ROWS_WITHOUT_INPUT = {"event_filter_funnel": 7, "feed_column_profile": 74}
 
 
 @pytest.fixture(scope="module")
-def runs(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
-    """The rows of each selected query on each dataset. One small query leaves most cores idle, so they run together."""
+def runs(request, spark, messy_data) -> Iterator[dict[tuple[str, str], Future]]:
+    """The rows of each selected query on each dataset. One small query leaves most cores idle, so they run together.
+
+    The damaged dataset goes through the salted and shuffled joins, the others through the broadcast ones.
+    """
 
     def run(name: str, data_dir: str) -> list[dict]:
-        return rows_of(QUERIES[name](spark.newSession(), data_dir))
+        session = spark.newSession()
+        with defaults(session, AS_IF_LARGE if data_dir == messy_data else {}):
+            return rows_of(QUERIES[name](session, data_dir))
 
     selected = [test.callspec.params for test in request.session.items if "runs" in test.fixturenames]
     with ThreadPoolExecutor(6) as pool:

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sectorpulse.operators.joins import HotKeys, broadcast_if_small, many_to_many_join, salted_join
+from sectorpulse.session import MAX_BROADCAST_BYTES
 from tests.compare import assert_rows, plan_of, rows_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -41,5 +42,6 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_all_tasks(spark, settings
 
 @pytest.mark.parametrize(("max_bytes", "broadcast"), [(10**6, True), (10**4, False)])
 def test_a_side_is_broadcast_only_if_its_measured_size_allows(spark, skewed, max_bytes, broadcast):
+    spark.conf.set(MAX_BROADCAST_BYTES, max_bytes)
     lookup = spark.range(10).selectExpr("string(id) AS id", "repeat('x', 5000) AS text")
-    assert ("BroadcastHashJoin" in plan_of(skewed.join(broadcast_if_small(lookup, max_bytes), "id"))) == broadcast
+    assert ("BroadcastHashJoin" in plan_of(skewed.join(broadcast_if_small(lookup), "id"))) == broadcast

@@ -7,7 +7,7 @@ import pytest
 from sectorpulse import schemas
 from sectorpulse.plans.loading import CompactionMismatch, compact_mentions, load_lines
 from sectorpulse.sources.records import EVENTS, MENTIONS, parse_lines
-from tests.builders import JULY, event_line, frame, mention_line, numbered
+from tests.builders import JULY, JUNE, event_line, frame, mention_line, numbered
 from tests.compare import assert_rows, column_of, plan_of, rows_of
 
 
@@ -50,7 +50,7 @@ def test_a_late_event_joins_the_partition_of_its_date(load, warehouse):
     load(EVENTS, "20200801000000", [event_line("late", "20200605", year="2017")])
     store = warehouse.store(EVENTS)
     assert folders(store) == {"year=2020/month=6/day=5"}
-    assert column_of(store.read_month(2020, 6), "reported_year") == ["2017", "2020"]
+    assert column_of(store.read(JUNE), "reported_year") == ["2017", "2020"]
 
 
 def test_a_half_finished_load_is_completed(load, warehouse):
@@ -67,11 +67,11 @@ def test_reading_a_month_touches_no_other(load, warehouse):
     days = ["20191231", "20200115", "20200715", "20201015", "20210115"]
     load(EVENTS, "20210115000000", [event_line(day=day) for day in days])
     store = warehouse.store(EVENTS)
-    january = store.read_month(2020, 1)
+    january = store.read(JULY.replace(month=1))
     assert ["/year=2020/month=1/" in path for path in january.inputFiles()] == [True]
     assert "PartitionFilters: [isnotnull(year" in plan_of(january)
-    assert column_of(store.read_since(2020, 7), "sqldate") == days[2:]
-    assert store.read_month(2020, 2).isEmpty()
+    assert column_of(store.read_since(JULY), "sqldate") == days[2:]
+    assert store.read(JUNE).isEmpty()
 
 
 @pytest.mark.usefixtures("as_if_large")
