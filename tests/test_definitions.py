@@ -1,8 +1,10 @@
 """Every named query against its definition in SQL, and against a dataset without rows."""
 
+import re
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from importlib.resources import files
+from pathlib import Path
 
 import pytest
 
@@ -57,3 +59,8 @@ def test_query_accepts_empty_tables(runs, dataset, name):
 
 def test_every_definition_belongs_to_a_query():
     assert sorted(path.stem for path in files("sectorpulse").glob("*/sql/*.sql")) == sorted(DEFINED)
+
+
+def test_every_query_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert re.findall(r"\*\*`(\w+)`\*\*", listing) == list(QUERIES)
