@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sectorpulse.functions.dates import month_prefix
-from sectorpulse.operators.joins import broadcast_if_small
 from sectorpulse.plans.warehouse import Warehouse
-from sectorpulse.sinks.landing import land_archives, landing_folder
+from sectorpulse.sinks.landing import land_archives
 from sectorpulse.sources.manifest import listed_archives, select_files
 
 log = logging.getLogger(__name__)
@@ -35,11 +34,8 @@ def land_month(manifest: DataFrame, archives: DataFrame, warehouse: Warehouse, m
 
 
 def _land(wanted: DataFrame, archives: DataFrame, warehouse: Warehouse) -> DataFrame:
-    selected = archives.join(broadcast_if_small(wanted), "file_name", "left_semi")
-    outcomes = wanted.join(land_archives(selected, warehouse.landing().root), "file_name", "left")
-    report = warehouse.landing_report().merge(
-        outcomes.withColumn("folder", landing_folder()).fillna("missing", ["status"])
-    )
+    outcomes = land_archives(wanted.join(archives, "file_name", "left"), warehouse.landing().root)
+    report = warehouse.landing_report().merge(outcomes)
     for status, archive_count in report.where(F.col("status") != "landed").groupBy("status").count().collect():
         log.warning("%d archives are %s; see %s", archive_count, status, warehouse.landing_report().path)
     return report

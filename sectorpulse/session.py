@@ -17,6 +17,8 @@ DEFAULTS = {
     "spark.sql.parquet.compression.codec": "zstd",
     # Join by hashing instead of sorting wherever every partition of one side has been measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # List the days of a month in tasks. By default their thousands of minute folders would be listed one by one.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "24",
     **WIDE_ROWS,
 }
 

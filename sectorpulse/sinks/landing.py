@@ -19,19 +19,20 @@ _OUTCOME_TYPE = from_arrow_schema(unzip.OUTCOME)
 OUTCOME: Schema = {field.name: field.dataType.simpleString() for field in _OUTCOME_TYPE}
 
 
-def landing_folder() -> Column:
-    """The folder for the archive named ``file_name``; null if it holds neither events nor mentions."""
-    name = F.col("file_name")
-    return F.coalesce(*(F.when(name.endswith(f".{kind.marker}.CSV.zip"), kind.folder) for kind in KINDS))
-
-
 def land_archives(archives: DataFrame, landing_root: str) -> DataFrame:
     """Write the member of each event or mention archive to ``landing_root/recent/KIND/``, byte for byte.
 
     The files are written when the returned report is evaluated, in a batch or in a stream. It has one row per
-    archive, ``landed`` or ``unreadable``. Evaluating it again writes the same files under the same names.
+    archive: ``landed``, ``unreadable``, or ``missing`` if its bytes are null. Evaluating it again writes the same files
+    under the same names.
     """
-    routed = archives.select("file_name", landing_folder().alias("folder"), "zip_bytes").dropna(subset="folder")
+    routed = archives.select("file_name", _folder().alias("folder"), "zip_bytes").dropna(subset="folder")
     root_uri = filesystem.qualified(archives.sparkSession, f"{landing_root}/{RECENT}")
     # A scan is split by zipped bytes, which understate the work many times over. Moving them is the cheap part.
     return routed.repartition("file_name").mapInArrow(partial(unzip.land_batches, root_uri=root_uri), _OUTCOME_TYPE)
+
+
+def _folder() -> Column:
+    """The folder for the archive named ``file_name``; null if it holds neither events nor mentions."""
+    name = F.col("file_name")
+    return F.coalesce(*(F.when(name.endswith(f".{kind.marker}.CSV.zip"), kind.folder) for kind in KINDS))

@@ -43,10 +43,7 @@ def land_batches(batches: Iterator[pa.RecordBatch], root_uri: str) -> Iterator[p
         outcomes = []
         names, folders = batch["file_name"].to_pylist(), batch["folder"].to_pylist()
         for name, folder, content in zip(names, folders, batch["zip_bytes"], strict=True):
-            try:
-                outcome = _land(system, f"{root}/{folder}", name.removesuffix(".zip"), content.as_py())
-            except UnreadableArchive:
-                outcome = {"status": "unreadable"}
+            outcome = _land(system, f"{root}/{folder}", name.removesuffix(".zip"), content.as_py())
             outcomes.append({"file_name": name, "folder": folder, **outcome})
         yield pa.RecordBatch.from_pylist(outcomes, OUTCOME)
 
@@ -70,8 +67,10 @@ def _member_chunks(content: bytes, member: str) -> Iterator[bytes]:
         raise UnreadableArchive(member) from error
 
 
-def _land(system: fs.FileSystem, folder: str, member: str, content: bytes) -> dict:
+def _land(system: fs.FileSystem, folder: str, member: str, content: bytes | None) -> dict:
     """Write the member under a hidden name and rename it once its checksum has held, so readers never see a part."""
+    if content is None:
+        return {"status": "missing"}
     system.create_dir(folder)
     partial = f"{folder}/.{uuid.uuid4().hex}.part"
     digest, byte_count, line_feeds, open_line = hashlib.md5(usedforsecurity=False), 0, 0, False
@@ -85,7 +84,7 @@ def _land(system: fs.FileSystem, folder: str, member: str, content: bytes) -> di
                 open_line = not chunk.endswith(b"\n")
     except UnreadableArchive:
         system.delete_file(partial)
-        raise
+        return {"status": "unreadable"}
     # The name comes from the feed. Escaping its slashes keeps the file inside the folder.
     system.move(partial, f"{folder}/{quote(member, safe='')}")
     return {
