@@ -117,9 +117,9 @@ def impute_confidence(mentions: DataFrame, cutoff: dt.date) -> DataFrame:
 def predict_breakouts(events: DataFrame, mentions: DataFrame, cutoff: dt.date, min_mentions: int = 5) -> DataFrame:
     """The probability that an event gets ``min_mentions`` mentions, by logistic regression on its own fields."""
     signals = {
-        **{name: F.log1p(_clamped(parse_number(name), 0, 1e6)) for name in _FIRST_SIGHT_COUNTS},
-        "tone_strength": _clamped(F.abs(parse_number("avgtone")), 0, 100),
-        "impact_strength": F.abs("goldsteinscale"),
+        **{name: F.round(F.log1p(_clamped(parse_number(name), 0, 1e6)), 1) for name in _FIRST_SIGHT_COUNTS},
+        "tone_strength": F.rint(_clamped(F.abs(parse_number("avgtone")), 0, 100)),
+        "impact_strength": F.rint(F.abs("goldsteinscale")),
         "is_root": F.col("isrootevent") == "1",
         **{f"is_class_{value}": F.col("quadclass") == value for value in "234"},
     }
@@ -127,22 +127,27 @@ def predict_breakouts(events: DataFrame, mentions: DataFrame, cutoff: dt.date, m
         F.bool_or(arrived_before("dateadded", cutoff)).alias("in_training"),
         *(F.zeroifnull(F.max(signal.cast("double"))).alias(name) for name, signal in signals.items()),
     )
-    outcome = F.zeroifnull("mention_count") >= min_mentions
+    outcome = (F.zeroifnull("mention_count") >= min_mentions).alias("widely_reported")
     labelled = materialize(
-        described.join(event_confidence(mentions), EVENT_ID, "left").select(
-            *described.columns, outcome.alias("widely_reported"), outcome.cast("double").alias("label")
-        ),
-        "event-signals",
+        described.join(event_confidence(mentions), EVENT_ID, "left").select(*described.columns, outcome), "signals"
     )
-    rows = VectorAssembler(inputCols=list(signals), outputCol="features").transform(labelled)
-    training, wanted = rows.where("in_training"), rows.where("NOT in_training")
-
-    examples, breakouts = training.agg(F.count("*"), F.count_if("widely_reported")).first()
-    if breakouts in (0, examples):
-        return wanted.select(EVENT_ID, "widely_reported", F.lit((breakouts + 1) / (examples + 2)).alias("probability"))
-    model = LogisticRegression(regParam=0.001, maxIter=25, tol=1e-4).fit(training)
-    of_breakout = vector_to_array("probability")[1]
-    return model.transform(wanted).select(EVENT_ID, "widely_reported", of_breakout.alias("probability"))
+    probability = _fit_logistic(labelled.where("in_training"), list(signals), "widely_reported")
+    return labelled.where("NOT in_training").select(EVENT_ID, "widely_reported", probability.alias("probability"))
+
+
+def _fit_logistic(training: DataFrame, signals: list[str], outcome: str) -> Column:
+    """Learn an expression for the probability of ``outcome``.
+
+    The signals are coarse, so most rows equal others. The solver passes over one weighted row for each kind.
+    """
+    kinds = materialize(training.groupBy(*signals, F.col(outcome).cast("double").alias("label")).count(), "examples")
+    examples, positives = kinds.selectExpr("nvl(sum(count), 0)", "nvl(sum(count * label), 0)").first()
+    if positives in (0, examples):
+        return F.lit((positives + 1) / (examples + 2))
+    features = VectorAssembler(inputCols=signals, outputCol="features").transform(kinds)
+    model = LogisticRegression(weightCol="count", regParam=0.001, maxIter=25, tol=1e-4).fit(features)
+    terms = (weight * F.col(name) for name, weight in zip(signals, model.coefficients.tolist(), strict=True))
+    return 1 / (1 + F.exp(-sum(terms, model.intercept)))
 
 
 def _clamped(value: Column, low: float, high: float) -> Column:

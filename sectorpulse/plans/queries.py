@@ -153,7 +153,7 @@ def trend_late_arrival_refresh(
     early_events, later_events = _split_at(monthly_facts(events), "dateadded", cutoff)
     early_mentions, later_mentions = _split_at(mentions, "mentiontimedate", cutoff)
     cell = {"state": "string", "month": "date", "sector": "string"}
-    trends = IncrementalTrends(spark, work_folder(spark, folder), cell)
+    trends = IncrementalTrends(spark, f"{work_folder(spark, folder)}/trends_from_{cutoff}", cell)
 
     trends.apply(trends.arrivals(early_events, early_mentions), "early")
     trends.apply(trends.arrivals(later_events, later_mentions), "later")
@@ -165,7 +165,7 @@ def event_latest_upsert(
     spark: SparkSession, data_dir: str, cutoff: dt.date = RUN_DATE, folder: str | None = None
 ) -> DataFrame:
     """Keep the latest version of each event, merging first what had arrived by a day and then the rest."""
-    latest = LatestEvents(spark, work_folder(spark, folder))
+    latest = LatestEvents(spark, f"{work_folder(spark, folder)}/latest_events")
     for batch in _split_at(read_table(spark, data_dir, "news_events"), "dateadded", cutoff):
         latest.upsert(batch)
     return latest.read()

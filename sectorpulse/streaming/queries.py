@@ -48,45 +48,46 @@ def stream_event_dedup(spark: SparkSession, data_dir: str, folder: str | None =
     events = _events(spark, data_dir).select(
         EVENT_ID, "sqldate", "actor1type1code", "actor1geo_adm1code", "goldsteinscale", "dateadded"
     )
-    return feed.first_deliveries(events, _runner(spark, folder)).result()
+    return feed.first_deliveries(events, _runner(spark, folder, "first_deliveries")).result()
 
 
 def stream_event_confidence(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Keep each event's mention count and mean confidence current."""
-    return trends.running_confidence(_mentions(spark, data_dir), _runner(spark, folder)).result()
+    return trends.running_confidence(_mentions(spark, data_dir), _runner(spark, folder, "confidence")).result()
 
 
 def stream_sector_trends(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Keep the trend table current with every drop of events and mentions."""
     events, mentions = _events(spark, data_dir), _mentions(spark, data_dir)
-    return trends.running_trends(events, mentions, _runner(spark, folder)).result()
+    return trends.running_trends(events, mentions, _runner(spark, folder, "trends")).result()
 
 
 def stream_mention_volume(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Monitor the feed's volume and confidence over the last hour, every 15 minutes."""
-    return trends.running_volume(_mentions(spark, data_dir), _runner(spark, folder)).result()
+    return trends.running_volume(_mentions(spark, data_dir), _runner(spark, folder, "volume")).result()
 
 
 def stream_first_day_mentions(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Attach state and sector to the mentions that a sector event gets in its first 24 hours."""
     events, mentions = _events(spark, data_dir), _mentions(spark, data_dir)
-    return coverage.early_mentions(events, mentions, _runner(spark, folder)).result()
+    return coverage.early_mentions(events, mentions, _runner(spark, folder, "early_mentions")).result()
 
 
 def stream_coverage_sessions(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Split each event's coverage into waves separated by quiet periods."""
-    return coverage.waves(_mentions(spark, data_dir), _runner(spark, folder)).result()
+    return coverage.waves(_mentions(spark, data_dir), _runner(spark, folder, "waves")).result()
 
 
 def stream_breakout_alerts(
     spark: SparkSession, data_dir: str, sources: int = 5, folder: str | None = None
 ) -> DataFrame:
     """Raise an alert for each event that several different sources have reported."""
-    return coverage.breakout_alerts(_mentions(spark, data_dir), _runner(spark, folder), sources).result()
+    runner = _runner(spark, folder, f"alerts_at_{sources}")
+    return coverage.breakout_alerts(_mentions(spark, data_dir), runner, sources).result()
 
 
-def _runner(spark: SparkSession, folder: str | None) -> StreamRunner:
-    return StreamRunner(spark, work_folder(spark, folder))
+def _runner(spark: SparkSession, folder: str | None, name: str) -> StreamRunner:
+    return StreamRunner.within(Warehouse(spark, work_folder(spark, folder)), name)
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
