@@ -5,7 +5,6 @@ table, so a lost executor costs at most the iteration it was working on.
 """
 
 from functools import reduce
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -63,26 +62,21 @@ def _walks(links: DataFrame, nodes: DataFrame, max_length: int, damping: float)
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` of the undirected edges ``a``, ``b`` with its ``component``, which is one of its nodes.
 
-    The graph is contracted until no edge is left: every node merges into its best-connected neighbour, or stays if it
-    is better connected itself. Stars vanish in one step, and ties are broken by a hash so that chains shrink by a
-    constant factor whatever the order of their ids. Nodes that only link to themselves are not returned.
+    The graph is contracted until no edge is left. Every node picks the best-connected of itself and its neighbours,
+    and merges into whichever node that one picked. Stars vanish in one step, and ties are broken by a hash so that
+    chains shrink by a constant factor whatever the order of their ids. Nodes that only link to themselves are not
+    returned.
     """
     edges = _simplified(edges)
-    labels = edges.limit(0).toDF("node", "component")
-    steps = []
-    for seed in count():
-        if edges.isEmpty():
-            break
-        merges, hubs = _merges(edges, seed)
-        steps.append((merges, hubs))
-        for end in ("a", "b"):
-            merged = salted_join(edges, merges.withColumnRenamed("node", end), end, hot=hubs)
-            edges = merged.drop(end).withColumnRenamed("leader", end)
-        edges = _simplified(edges)
-    for merges, hubs in reversed(steps):
-        followed = salted_join(merges, labels.withColumnRenamed("node", "leader"), "leader", "left", hubs)
-        labels = followed.select("node", F.coalesce("component", "leader").alias("component"))
-    return labels
+    steps: list[DataFrame] = []
+    while not edges.isEmpty():
+        merges, hubs = _merges(edges, seed=len(steps))
+        steps.append(merges)
+        edges = _simplified(_relabelled(_relabelled(edges, "a", merges, hubs), "b", merges, hubs))
+    if not steps:
+        return edges.toDF("node", "component")
+    labels = reduce(lambda later, earlier: _relabelled(earlier, "leader", later), reversed(steps))
+    return labels.selectExpr("node", "leader AS component")
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
@@ -97,4 +91,12 @@ def _merges(edges: DataFrame, seed: int) -> tuple[DataFrame, HotKeys]:
     hubs = HotKeys.of_counts(degrees, "leader", "degree")
     choices = salted_join(arcs, degrees, "leader", hot=hubs).unionByName(degrees.withColumn("node", F.col("leader")))
     appeal = F.struct("degree", F.xxhash64("leader", F.lit(seed)), "leader")
-    return materialize(choices.groupBy("node").agg(F.max(appeal)["leader"].alias("leader")), "merges"), hubs
+    picks = materialize(choices.groupBy("node").agg(F.max(appeal)["leader"].alias("leader")), "picks")
+    return materialize(_relabelled(picks, "leader", picks, hubs), "merges"), hubs
+
+
+def _relabelled(rows: DataFrame, column: str, merges: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+    """Replace each node in a column by its leader, if it has one."""
+    leaders = merges.selectExpr(f"node AS {column}", "leader AS merged")
+    joined = salted_join(rows, leaders, column, "left", hot)
+    return joined.withColumn(column, F.coalesce("merged", column)).drop("merged")

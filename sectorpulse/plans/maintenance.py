@@ -27,12 +27,12 @@ def upsert_trends(stored: DataFrame, fresh: DataFrame, table: TrendTable) -> Dat
     A fresh cell takes the place of all stored rows of that cell (``updated``) or is new (``inserted``). Other rows
     are ``kept``.
     """
-    stored = _unpadded(stored)
-    known = stored.select(*_CELL, F.lit("updated").alias("action")).distinct()
-    written = fresh.join(known, _CELL, "left").fillna("inserted", ["action"])
-    fresh_written = materialize(written, "fresh-cells")
-    kept = stored.join(fresh_written, _CELL, "left_anti").withColumn("action", F.lit("kept"))
-    return _publish(fresh_written.unionByName(kept).select(*TREND, "action"), table)
+    # A damaged region code can give a state that really ends in a space, so stored cells also match as they stand.
+    known = stored.select(_CELL).union(_unpadded(stored).select(_CELL)).distinct()
+    judged = fresh.join(known.withColumn("action", F.lit("updated")), _CELL, "left").fillna("inserted", ["action"])
+    written = materialize(judged, "fresh-cells")
+    kept = _unpadded(stored.join(written, _CELL, "left_anti")).join(written, _CELL, "left_anti")
+    return _publish(written.unionByName(kept.withColumn("action", F.lit("kept"))).select(*TREND, "action"), table)
 
 
 def repair_trends(stored: DataFrame, table: TrendTable) -> DataFrame:

@@ -7,9 +7,9 @@ import pytest
 
 from sectorpulse.cli import main
 from sectorpulse.session import DEFAULTS
-from tests.builders import JULY
+from tests.builders import AUGUST, JULY
 from tests.compare import assert_rows, column_of
-from tests.small_feed import AS_LOADED, IN_HINDSIGHT, archives, write_downloads
+from tests.small_feed import AS_LOADED, IN_HINDSIGHT, archives, write_downloads, write_landed_files
 
 
 @pytest.fixture
@@ -42,6 +42,15 @@ def test_a_month_goes_from_downloads_to_the_panel(run, tmp_path):
     assert column_of(run(f"sql '{behind}' {{table}}"), "globaleventid") == ["july"]
 
 
+def test_months_are_caught_up_audited_and_revised(run, tmp_path):
+    files = f"--files {write_landed_files(tmp_path / 'feed')} --daily-mentions"
+    assert_rows(run("load-month 2020-08-01 {table} " + files), [AS_LOADED[AUGUST]])
+    assert column_of(run("audit-month 2020-07-01 {warehouse} " + files), "lost") == [3, 4]
+    assert_rows(run("catch-up {table} " + files), AS_LOADED.values())
+    assert_rows(run("revise-month 2020-06-01 {table} --daily-mentions"), IN_HINDSIGHT.values())
+    assert column_of(run("repair-trends {table}"), "copies") == [1, 1, 1]
+
+
 def test_landed_files_are_backfilled_into_a_database(run, tmp_path):
     write_downloads(tmp_path / "downloads", archives())
     assert column_of(run("ingest 2020-06-01 {manifest} {archives} {warehouse}"), "status") == ["landed"] * 6

@@ -62,6 +62,13 @@ def test_merging_again_changes_no_stored_value(table, cells):
     assert_rows(table.read(), expected)
 
 
+def test_a_state_that_the_feed_ends_with_a_space_is_merged_once(table, cells):
+    fresh = cells(trend(state="C "))
+    for _ in range(2):
+        upsert_trends(table.read(), fresh, table)
+    assert_rows(table.read(), [trend(state="C ")])
+
+
 def test_sql_sees_each_publication(spark, table, cells):
     for events in (1, 2):
         table.publish(cells(trend(events=events)), [JULY])
