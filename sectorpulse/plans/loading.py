@@ -15,7 +15,7 @@ from sectorpulse.scratch import scratch_scope
 from sectorpulse.session import defaults, side_by_side
 from sectorpulse.sinks.store import BY_DAY, WRITE_SETTINGS, Store, with_partitions
 from sectorpulse.sources.raw_feed import RawFeed, publication_month, published_in
-from sectorpulse.sources.records import KINDS, MENTIONS, FileKind, date_fields, parse_lines, rejected_lines
+from sectorpulse.sources.records import KINDS, MENTIONS, FileKind, lines_per_date, parse_lines, rejected_lines
 
 
 class CompactionMismatch(RuntimeError):
@@ -50,13 +50,14 @@ def quarantine_lines(lines: DataFrame, kind: FileKind, warehouse: Warehouse) ->
     """Set aside the lines that cannot be loaded, each once. A file whose name has no month goes to month 0."""
     published = publication_month()
     partitions = {"year": F.zeroifnull(F.year(published)), "month": F.zeroifnull(F.month(published))}
-    warehouse.quarantine(kind).add(rejected_lines(lines, kind).withColumns(partitions), lines.withColumns(partitions))
+    rejected, counts = rejected_lines(lines, kind), lines.groupBy("file_path").count()
+    warehouse.quarantine(kind).add(rejected.withColumns(partitions), counts.withColumns(partitions))
 
 
 def _store(lines: DataFrame, kind: FileKind, warehouse: Warehouse) -> None:
     store = warehouse.store(kind)
-    records, outline = parse_lines(lines, kind), date_fields(lines, kind)
-    store.add(with_partitions(records, kind, store.partitions), with_partitions(outline, kind, store.partitions))
+    records, counts = parse_lines(lines, kind), lines_per_date(lines, kind)
+    store.add(with_partitions(records, kind, store.partitions), with_partitions(counts, kind, store.partitions))
 
 
 def _write_together(spark: SparkSession, writes: Sequence[Callable[[], None]]) -> None:

@@ -59,13 +59,13 @@ class Store:
         later = self._read([(year,) for year in years if year >= month.year])
         return later.where((F.col("year") > month.year) | (F.col("month") >= month.month))
 
-    def add(self, rows: DataFrame, outline: DataFrame | None = None) -> None:
+    def add(self, rows: DataFrame, counts: DataFrame | None = None) -> None:
         """Append those of ``rows`` whose file and line the store doesn't hold yet.
 
-        The write is planned from the rows' ``file_path`` and partitions. Where the rows are costly to compute, pass
-        these columns for a cheaper superset of them as ``outline``.
+        The write is planned from the rows' ``count`` by ``file_path`` and partition. Where the rows are costly to
+        compute, pass the ``counts`` of a cheaper superset of them.
         """
-        months = self._census(rows if outline is None else outline)
+        months = self._census(rows.groupBy("file_path", *self.partitions).count() if counts is None else counts)
         if not months:
             return
         stored = self._lines_like(months)
@@ -76,10 +76,9 @@ class Store:
         with defaults(rows.sparkSession, WRITE_SETTINGS):
             write_parquet(balanced, self.path, self.partitions, mode="append")
 
-    def _census(self, rows: DataFrame) -> list[Row]:
+    def _census(self, counts: DataFrame) -> list[Row]:
         """One row per calendar month of a load: its ``records``, its range of files and its ``busiest`` partitions."""
-        per_file = rows.groupBy(*self.partitions, "file_path").count()
-        per_partition = per_file.groupBy(*self.partitions).agg(
+        per_partition = counts.groupBy(*self.partitions).agg(
             F.sum("count").alias("records"), F.min("file_path").alias("low"), F.max("file_path").alias("high")
         )
         sizes = F.collect_list(F.struct("records", F.array(*self.partitions).alias("partition")))

@@ -85,12 +85,12 @@ def rejected_lines(lines: DataFrame, kind: FileKind) -> DataFrame:
     return judged.where(F.col("reason").isNotNull()).select(*REJECTED_LINE)
 
 
-def date_fields(lines: DataFrame, kind: FileKind) -> DataFrame:
-    """Each line's ``file_path`` and raw date field, cut out without splitting or judging the rest of the line."""
+def lines_per_date(lines: DataFrame, kind: FileKind) -> DataFrame:
+    """The ``count`` of lines by ``file_path`` and raw date field, without splitting or checking the rest of a line."""
     leading_fields = F.substring_index("line_text", "\t", list(kind.schema).index(kind.date_field) + 1)
-    return with_column_once(lines, kind.date_field, F.substring_index(leading_fields, "\t", -1)).select(
-        "file_path", kind.date_field
-    )
+    counts = lines.groupBy("file_path", F.substring_index(leading_fields, "\t", -1).alias("date")).count()
+    # Spark would otherwise move a later test of the date below the count, and so repeat it for every line.
+    return with_column_once(counts, kind.date_field, F.col("date")).drop("date")
 
 
 def _split(lines: DataFrame) -> DataFrame:
