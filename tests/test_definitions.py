@@ -19,10 +19,13 @@ DEFINED = [name for name, query in QUERIES.items() if sql_definition(query)]
 # These list every rule or column, whether or not there are rows.
 ROWS_WITHOUT_INPUT = {"event_filter_funnel": 7, "feed_column_profile": 74}
 
+# One small query leaves most cores idle.
+CONCURRENT_QUERIES = 6
+
 
 @pytest.fixture(scope="module")
 def runs(request, spark, messy_data) -> Iterator[dict[tuple[str, str], Future]]:
-    """The rows of each selected query on each dataset. One small query leaves most cores idle, so they run together.
+    """The rows of each selected query on each dataset, computed ahead of the tests that wait for them.
 
     The damaged dataset goes through the salted and shuffled joins, the others through the broadcast ones.
     """
@@ -33,7 +36,7 @@ def runs(request, spark, messy_data) -> Iterator[dict[tuple[str, str], Future]]:
             return rows_of(QUERIES[name](session, data_dir))
 
     selected = [test.callspec.params for test in request.session.items if "runs" in test.fixturenames]
-    with ThreadPoolExecutor(6) as pool:
+    with ThreadPoolExecutor(CONCURRENT_QUERIES) as pool:
         yield {
             (case["name"], case["dataset"]): pool.submit(run, case["name"], request.getfixturevalue(case["dataset"]))
             for case in selected
@@ -57,6 +60,18 @@ def test_query_accepts_empty_tables(runs, dataset, name):
     assert len(runs[name, dataset].result()) == ROWS_WITHOUT_INPUT.get(name, 0)
 
 
+def test_every_job_can_be_repeated_in_its_folder(spark, messy_data, tmp_path):
+    def run_twice(name: str) -> None:
+        session, folder = spark.newSession(), str(tmp_path / name)
+        first, second = (rows_of(QUERIES[name](session, messy_data, folder=folder)) for _ in range(2))
+        assert first, name
+        assert_same_rows(second, first)
+
+    jobs = [name for name, query in QUERIES.items() if query.__module__ == "sectorpulse.plans.queries"]
+    with ThreadPoolExecutor(CONCURRENT_QUERIES) as pool:
+        assert list(pool.map(run_twice, jobs))
+
+
 def test_every_definition_belongs_to_a_query():
     assert sorted(path.stem for path in files("sectorpulse").glob("*/sql/*.sql")) == sorted(DEFINED)
 
