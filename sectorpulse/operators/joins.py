@@ -1,21 +1,17 @@
 """Joins that stay safe when a side is larger than expected or a few keys hold most of the rows."""
 
-import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sectorpulse.scratch import materialize
 from sectorpulse.session import HOT_KEY_ROWS, MAX_BROADCAST_BYTES, limit
 
 # What a hash table spends on a row and on each of its fields beyond their text.
 _ROW_OVERHEAD_BYTES, _FIELD_OVERHEAD_BYTES = 48, 16
 
-# A key that is not among this many largest ones holds under a thousandth of the rows and is joined unsalted.
-_MAX_HOT_KEYS = 1000
-_MAX_SALTS = 4096
-
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure ``rows``, which takes a Spark job, and say whether every executor can hold a copy."""
@@ -32,38 +28,41 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The join keys that have too many rows for one task, each with the number of ``parts`` to split it into."""
+    """All join keys that have too many rows for one task, as a table of the ``parts`` to split each into, if any."""
 
-    parts: Mapping[object, int]
+    parts: DataFrame | None
 
     @classmethod
-    def of_rows(cls, rows: DataFrame, key: str) -> "HotKeys":
+    def of_rows(cls, rows: DataFrame, key: str, rows_per_part: int | None = None) -> "HotKeys":
         """Find the hot keys by counting ``rows``."""
-        return cls.of_counts(rows.groupBy(key).count(), key, "count")
+        return cls.of_counts(rows.groupBy(key).count(), key, "count", rows_per_part)
 
     @classmethod
-    def of_counts(cls, counts: DataFrame, key: str, count: str) -> "HotKeys":
+    def of_counts(cls, counts: DataFrame, key: str, count: str, rows_per_part: int | None = None) -> "HotKeys":
         """Find the hot keys where each key's number of rows is known already."""
-        rows_per_part = limit(counts.sparkSession, HOT_KEY_ROWS)
-        heavy = counts.where(F.col(key).isNotNull() & (F.col(count) > rows_per_part)).select(key, count)
-        largest = heavy.orderBy(F.desc(count), key).take(_MAX_HOT_KEYS)
-        return cls({value: min(math.ceil(rows / rows_per_part), _MAX_SALTS) for value, rows in largest})
+        rows_per_part = rows_per_part or limit(counts.sparkSession, HOT_KEY_ROWS)
+        heavy = counts.where(F.col(key).isNotNull() & (F.col(count) > rows_per_part))
+        needed = F.ceil(F.col(count) / rows_per_part).cast("int")
+        parts = materialize(heavy.select(F.col(key).alias("key"), needed.alias("parts")), "hot-keys")
+        return cls(None if parts.isEmpty() else broadcast_if_small(parts))
 
-    def split(self, rows: DataFrame, key: str, salt: str) -> DataFrame:
-        """Assign each row of a hot key to one of its parts.
+    def split(self, rows: DataFrame, key: str, salt: str, by: str | None = None) -> DataFrame:
+        """Assign each row of a hot key to one of its parts, the same one for equal values of ``by`` if that is given.
 
         The salt is not random, so a repeated task assigns the same parts. The partition id spreads exact copies.
         """
-        return rows.withColumn(salt, F.pmod(F.hash(F.spark_partition_id(), *rows.columns), self._parts_of(key)))
+        spread = F.xxhash64(by, key) if by else F.hash(F.spark_partition_id(), *rows.columns)
+        return self._salted(rows.withColumn(salt, spread), key, salt, F.pmod(salt, "_parts").cast("int"))
 
     def repeat(self, rows: DataFrame, key: str, salt: str) -> DataFrame:
         """Copy each row of a hot key to all of its parts."""
-        return rows.withColumn(salt, F.explode(F.sequence(F.lit(0), self._parts_of(key) - 1)))
+        return self._salted(rows, key, salt, F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
 
-    def _parts_of(self, key: str) -> Column:
-        by_value = F.map_from_arrays(F.lit(list(self.parts)), F.lit(list(self.parts.values())))
-        # A map is searched from end to end, so only the rows that a hashed test finds to be hot look into it.
-        return F.when(F.col(key).isin(*self.parts), by_value[F.col(key)]).otherwise(1)
+    def _salted(self, rows: DataFrame, key: str, salt: str, part: Column) -> DataFrame:
+        if self.parts is None:
+            return rows.withColumn(salt, F.lit(0))
+        sized = rows.join(self.parts.toDF(key, "_parts"), key, "left").fillna(1, ["_parts"])
+        return sized.withColumn(salt, part).drop("_parts")
 
 
 def salted_join(
@@ -75,7 +74,7 @@ def salted_join(
     are. The result equals that of a plain join.
     """
     hot = hot or HotKeys.of_rows(rows, key)
-    if not hot.parts:
+    if hot.parts is None:
         return rows.join(lookup, key, how)
     return hot.split(rows, key, "_salt").join(hot.repeat(lookup, key, "_salt"), [key, "_salt"], how).drop("_salt")
 
@@ -84,10 +83,12 @@ def many_to_many_join(left: DataFrame, right: DataFrame, key: str, also_on: Sequ
     """An inner join in which either side may have hot values of ``key``. Each side's are split over tasks."""
     hot_left, hot_right = HotKeys.of_rows(left, key), HotKeys.of_rows(right, key)
     salts = []
-    if hot_left.parts:
+    if hot_left.parts is not None:
         salts.append("_left_salt")
-        left, right = hot_left.split(left, key, salts[-1]), hot_left.repeat(right, key, salts[-1])
-    if hot_right.parts:
+        left = hot_left.split(left, key, "_left_salt")
+    if hot_right.parts is not None:
         salts.append("_right_salt")
-        left, right = hot_right.repeat(left, key, salts[-1]), hot_right.split(right, key, salts[-1])
+        left, right = hot_right.repeat(left, key, "_right_salt"), hot_right.split(right, key, "_right_salt")
+    if hot_left.parts is not None:
+        right = hot_left.repeat(right, key, "_left_salt")
     return left.join(right, [key, *also_on, *salts]).drop(*salts)

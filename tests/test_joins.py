@@ -28,7 +28,14 @@ def test_many_to_many_join_equals_the_plain_one(spark, skewed):
 
 
 def test_each_hot_key_is_split_by_its_own_size(skewed):
-    assert HotKeys.of_rows(skewed, "id").parts == {"hot": 30, "warm": 3}
+    assert dict(HotKeys.of_rows(skewed, "id").parts.collect()) == {"hot": 30, "warm": 3}
+
+
+def test_there_is_no_limit_to_the_number_of_hot_keys_or_their_parts(spark):
+    rows = spark.range(110_000).selectExpr("if(id < 60000, id % 1500, -1) AS key", "id")
+    parts = dict(HotKeys.of_rows(rows, "key").split(rows, "key", "part").groupBy("key").max("part").collect())
+    assert len(parts) == 1501 and min(parts.values()) > 0
+    assert parts[-1] > 4900
 
 
 def test_a_key_with_a_third_of_the_rows_is_spread_over_all_tasks(spark, settings):
