@@ -5,6 +5,17 @@ from collections.abc import Callable
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+from sectorpulse.sinks.task_folder import MARKER, S3_SCHEMES, TaskFolder
+
+# Hadoop's S3 settings, after `fs.s3a.`, and Arrow's names for them.
+_S3_OPTIONS = {
+    "endpoint": "endpoint_override",
+    "endpoint.region": "region",
+    "access.key": "access_key",
+    "secret.key": "secret_key",
+    "session.token": "session_token",
+}
+
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -37,6 +48,26 @@ def mark(spark: SparkSession, path: str) -> None:
     system.createNewFile(resolved)
 
 
+def task_folder(spark: SparkSession, path: str) -> TaskFolder:
+    """A folder as Python tasks reach it: through the endpoint and with the credentials that Spark itself uses."""
+    uri = qualified(spark, path)
+    scheme, location = uri.split(":", 1)
+    if scheme == "file":
+        mark(spark, f"{uri}/{MARKER}")
+    return TaskFolder(uri, s3_options(spark, location.split("/")[2]) if scheme in S3_SCHEMES else {})
+
+
+def s3_options(spark: SparkSession, bucket: str) -> dict[str, str]:
+    """The session's settings for a bucket, as arguments of Arrow's S3 client."""
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+
+    def setting(name: str) -> str | None:
+        return settings.get(f"fs.s3a.bucket.{bucket}.{name}") or settings.get(f"fs.s3a.{name}")
+
+    options = {argument: value for name, argument in _S3_OPTIONS.items() if (value := setting(name))}
+    return {**options, "scheme": "http" if setting("connection.ssl.enabled") == "false" else "https"}
+
+
 def create_temporary(spark: SparkSession, folder: str) -> Callable[[], None]:
     """Create a new folder that goes when the application ends, or earlier if the returned function is called.
 

@@ -27,9 +27,9 @@ def land_archives(archives: DataFrame, landing_root: str) -> DataFrame:
     under the same names.
     """
     routed = archives.select("file_name", _folder().alias("folder"), "zip_bytes").dropna(subset="folder")
-    root_uri = filesystem.qualified(archives.sparkSession, f"{landing_root}/{RECENT}")
+    landing = filesystem.task_folder(archives.sparkSession, f"{landing_root}/{RECENT}")
     # A scan is split by zipped bytes, which understate the work many times over. Moving them is the cheap part.
-    return routed.repartition("file_name").mapInArrow(partial(unzip.land_batches, root_uri=root_uri), _OUTCOME_TYPE)
+    return routed.repartition("file_name").mapInArrow(partial(unzip.land_batches, landing=landing), _OUTCOME_TYPE)
 
 
 def _folder() -> Column:

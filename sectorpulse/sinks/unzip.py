@@ -1,7 +1,7 @@
 """The part of landing that runs in Python tasks: copy one zip member to one file.
 
-Spark can neither open a zip nor write a file under a given name. This module imports nothing from the rest of the
-package and travels with its tasks, so executors need no installed copy of it.
+Spark can neither open a zip nor write a file under a given name. This module travels with its tasks, so executors need
+no installed copy of it.
 """
 
 import hashlib
@@ -14,10 +14,9 @@ from urllib.parse import quote
 import pyarrow as pa
 from pyarrow import fs
 
-_CHUNK_BYTES = 2**20
+from sectorpulse.sinks.task_folder import TaskFolder
 
-# Hadoop's names for file systems that Arrow knows under another scheme.
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_CHUNK_BYTES = 2**20
 
 OUTCOME = pa.schema([
     ("file_name", pa.string()),
@@ -33,12 +32,12 @@ class UnreadableArchive(Exception):
     """The bytes are no complete zip, or it has no intact member of the expected name."""
 
 
-def land_batches(batches: Iterator[pa.RecordBatch], root_uri: str) -> Iterator[pa.RecordBatch]:
-    """Land each archive below ``root_uri`` and report the outcomes.
+def land_batches(batches: Iterator[pa.RecordBatch], landing: TaskFolder) -> Iterator[pa.RecordBatch]:
+    """Land each archive below ``landing`` and report the outcomes.
 
     A bad archive is an outcome. A failure of the storage is raised, so that Spark runs the task again.
     """
-    system, root = _open(root_uri)
+    system, root = landing.open()
     for batch in batches:
         outcomes = []
         names, folders = batch["file_name"].to_pylist(), batch["folder"].to_pylist()
@@ -48,13 +47,6 @@ def land_batches(batches: Iterator[pa.RecordBatch], root_uri: str) -> Iterator[p
         yield pa.RecordBatch.from_pylist(outcomes, OUTCOME)
 
 
-def _open(uri: str) -> tuple[fs.FileSystem, str]:
-    scheme, location = uri.split(":", 1)
-    if scheme == "file":
-        return fs.LocalFileSystem(), location
-    return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(location, safe='/:@')}")
-
-
 def _member_chunks(content: bytes, member: str) -> Iterator[bytes]:
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive, archive.open(member) as source:
