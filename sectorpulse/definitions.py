@@ -29,6 +29,8 @@ _SHARED = (
 def sql_definition(query: Callable) -> str | None:
     """One self-contained statement over the dataset's tables; ``None`` if SQL cannot state the query's result."""
     package = query.__module__.rpartition(".")[0]
+    if not package:
+        return None
     source = files(package) / "sql" / f"{query.__name__}.sql"
     return with_shared_subqueries(source.read_text()) if source.is_file() else None
 
