@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from sectorpulse.llm.batches import as_lists, bounds_of, document_texts, map_batches, map_texts, stretches
 from sectorpulse.llm.piece_lattice import Lattice, Vocabulary
 
-_STRETCH_BYTES = 2**21
+_STRETCH_BYTES = 2**20
 _HORIZON = 192
 # No Gumbel variable that is made from a double reaches this.
 _MAX_NOISE = 45.0
