@@ -1,5 +1,6 @@
 """Turn batches of texts into token ids with a tokenizer file of the ``tokenizers`` library."""
 
+import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 from pathlib import Path
@@ -40,6 +41,8 @@ class Encoder:
     """
 
     def __init__(self, spec: TokenizerSpec) -> None:
+        # A task has one core. The library's own threads would compete with other tasks, each with a heap of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._end_id = spec.end_id
         self._tokenizer = tokenizer = Tokenizer.from_str(spec.definition)
         tokenizer.no_truncation()
@@ -74,14 +77,16 @@ class Encoder:
         return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32()))
 
     def _word_by_word(self, parts: list[pa.Array]) -> Iterator[pa.ListArray]:
-        split = [pc.ascii_split_whitespace(texts) for texts in parts]
-        word_bounds = [list_bounds(lists) for lists in split]
-        words = pa.chunked_array([lists.flatten() for lists in split]).dictionary_encode().combine_chunks()
-        del split
-        spellings, start = self._spell(words.dictionary), 0
-        for bounds in word_bounds:
-            ids = spellings.take(words.indices[start : start + bounds[-1]])
-            start += bounds[-1]
+        word_bounds, numbered = [], []
+        for split in map(pc.ascii_split_whitespace, parts):
+            word_bounds.append(list_bounds(split))
+            numbered.append(split.flatten().dictionary_encode())
+        numbered = pa.chunked_array(numbered).unify_dictionaries().chunks
+        pa.default_memory_pool().release_unused()
+        spellings = self._spell(numbered[0].dictionary)
+        pa.default_memory_pool().release_unused()
+        for bounds, words in zip(word_bounds, numbered, strict=True):
+            ids = spellings.take(words.indices)
             yield as_lists(ids.values, ids.offsets.to_numpy()[bounds])
 
     def _spell(self, words: pa.Array) -> pa.ListArray:
