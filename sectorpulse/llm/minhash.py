@@ -1,13 +1,14 @@
 """Group near-duplicate texts by MinHash with tensored banding, confirming every link on the full sets.
 
-Equal sets become one node. Only the half keys that two nodes share are combined into table keys, so most documents
-never get any. No bucket is capped, and none is expanded into its pairs:
+Equal sets become one node. Two nodes share a table key if they share a half key of each collection, so they are
+shuffled by their first halves, and tasks combine these with the second ones. No bucket is capped, and none is expanded
+into its pairs:
 
-1. Each node is verified against the first members of its best buckets. That joins even a huge group in linear time.
-2. In buckets that still hold several groups, the nodes outside the largest one are compared with all other members by
-   bitmaps, in bounded tiles. Their closest partners are verified, more in each pass, until none is left untried.
+1. Each node is verified against the leaders of most of its tables. That joins even a huge group in linear time.
+2. In buckets that still hold several groups, the nodes outside the largest one are compared by bitmaps, in bounded
+   tiles, with all that share a key. Their closest partners are verified, more in each pass, until none is left untried.
 
-The groups are therefore those that verifying all pairs of all buckets would give. Wherever a key can be hot, both
+The groups are therefore those that verifying all pairs with a common key would give. Wherever a key can be hot, both
 sides of its join are scans, which Spark splits by their measured sizes.
 """
 
@@ -18,6 +19,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
@@ -73,12 +75,14 @@ def near_duplicates(
     equal = sketches.dropna().groupBy("fingerprint").agg(
         F.min("doc_id").alias("node"), *(F.first(name).alias(name) for name in ("n_shingles", "halves", "parity"))
     )
-    nodes = materialize(equal, "sets")
+    collections = {"firsts": F.slice("halves", 1, bands.size), "seconds": F.slice("halves", -bands.size, bands.size)}
+    nodes = materialize(equal.withColumns(collections).drop("halves"), "sets")
 
-    members = _bucket_members(nodes, bands.size)
-    involved = broadcast_if_small(materialize(members.select("node").distinct(), "involved"))
+    halves = _shared_halves(nodes)
+    in_both = halves.groupBy("node").agg((F.min("is_first") != F.max("is_first")).alias("both")).where("both")
+    involved = broadcast_if_small(materialize(in_both.select("node"), "involved"))
     wanted = materialize(texts.toDF("node", "text").join(involved, "node", "left_semi"), "candidate-texts")
-    labels = _connect(members, nodes, wanted, similarity)
+    labels = _connect(halves.join(involved, "node", "left_semi"), nodes, wanted, similarity)
 
     grouped = nodes.join(labels, "node", "left").selectExpr("fingerprint", "nvl(component, node) AS component")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
@@ -113,60 +117,62 @@ def _sketch(similarity: Similarity, bands: TensoredBands, batches: Iterator[pa.R
             yield [batch["doc_id"][rows], *zip(*map(of_text, batch["text"][rows].to_pylist()), strict=True)]
 
 
-def _bucket_members(nodes: DataFrame, size: int) -> DataFrame:
-    """Each ``node`` of each ``bucket`` that has several, with its smallest (``pivot``) and the ``tables`` it is in."""
-    halves = nodes.select("node", F.posexplode("halves").alias("position", "half"))
-    shared = materialize(halves.groupBy("half").count().where("count > 1").select("half"), "shared-halves")
-    collections = halves.join(shared, "half", "left_semi").groupBy("node").agg(
-        F.collect_list(F.when(F.col("position") < size, F.col("half"))).alias("firsts"),
-        F.collect_list(F.when(F.col("position") >= size, F.col("half"))).alias("seconds"),
+def _shared_halves(nodes: DataFrame) -> DataFrame:
+    """Each ``half`` that several nodes have, for each such ``node``, with the smallest of them as ``pivot``."""
+    halves = nodes.selectExpr("node", "stack(2, true, firsts, false, seconds) AS (is_first, halves)").select(
+        "node", "is_first", F.explode("halves").alias("half")
     )
-    keys = (
-        materialize(collections.where("size(firsts) > 0 AND size(seconds) > 0"), "collections")
-        .select("node", "seconds", F.explode("firsts").alias("first"))
-        .select("node", "first", F.explode("seconds").alias("second"))
-        .select("node", F.xxhash64("first", "second").alias("bucket"))
-    )
-    buckets = keys.groupBy("bucket").agg(
-        F.min("node").alias("pivot"), F.max("node").alias("last"), F.bit_xor(F.xxhash64("node")).alias("membership")
-    )
-    # The same nodes meet in many tables, and one of these buckets is enough.
-    distinct = buckets.where("pivot != last").groupBy("pivot", "last", "membership").agg(
-        F.min("bucket").alias("bucket"), F.count("*").alias("tables")
-    )
-    chosen = materialize(distinct.select("bucket", "pivot", "tables"), "buckets")
-    return materialize(keys.join(chosen, "bucket"), "members")
+    holders = halves.groupBy("half").agg(F.min("node").alias("pivot"), F.max("node").alias("last"))
+    shared = materialize(holders.where("pivot != last").drop("last"), "shared-halves")
+    return materialize(halves.join(shared, "half"), "holders")
 
 
-def _connect(members: DataFrame, nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each ``node`` that is similar to another in one of its buckets, with its ``component``."""
+def _connect(halves: DataFrame, nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``node`` that is similar to another with which it shares a table key, with its ``component``."""
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         both = pairs.select("a", "b").join(texts.toDF("b", "other"), "b").join(texts.toDF("a", "text"), "a")
         return map_batches(both, partial(_verify, similarity), _LINK)
 
-    stars = members.where("node != pivot").groupBy(F.col("node").alias("a"), F.col("pivot").alias("b"))
-    best = top_per_group(stars.agg(*sums("tables")), ["a"], [F.desc("tables"), "b"], _PIVOTS)
+    stars = halves.where("node != pivot").groupBy(F.col("node").alias("a"), F.col("pivot").alias("b")).agg(
+        F.expr("count_if(is_first) * count_if(NOT is_first) AS tables")
+    )
+    best = top_per_group(stars.where("tables > 0"), ["a"], [F.desc("tables"), "b"], _PIVOTS)
     labels, partners = smallest_reachable(confirmed(best)), _FIRST_PARTNERS
+    members = _unsettled(halves.where("is_first").withColumnRenamed("half", "bucket"), labels)
+
+    # A passage that many texts share gives them one first half. Such a bucket is shuffled by whole table keys.
+    crowded = F.col("outsiders") > _TILE_ROWS
+    if not members.where(crowded).isEmpty():
+        keys = members.where(crowded).join(nodes, "node").select("bucket", "node", F.explode("seconds").alias("second"))
+        refined = keys.select(F.xxhash64("bucket", "second"), "node")
+        members = _unsettled(members.where(~crowded).select("bucket", "node").union(refined), labels)
+
     while True:
-        members = _unsettled(members, labels)
         pairs = materialize(_closest_partners(members, nodes, similarity, partners), "candidates")
         (most,) = pairs.agg(F.max("position")).first()
         if most:
             labels = smallest_reachable(labels.toDF("a", "b").union(confirmed(pairs)))
         if (most or 0) < partners:
             return labels
-        partners *= _PARTNER_GROWTH
+        members, partners = _unsettled(members, labels), partners * _PARTNER_GROWTH
 
 
 def _unsettled(members: DataFrame, labels: DataFrame) -> DataFrame:
-    """The members of buckets with several components, each with its own and the bucket's ``largest``."""
+    """The members of buckets with several components: each one's own, and the bucket's largest and its outsiders."""
     joined = members.select("bucket", "node").join(labels, "node", "left")
     labelled = materialize(joined.withColumn("component", F.coalesce("component", "node")), "labelled")
-    sizes = labelled.groupBy("bucket", "component").count().groupBy("bucket").agg(
-        F.max(F.struct("count", "component"))["component"].alias("largest"), F.count("*").alias("components")
+    groups = labelled.groupBy("bucket", "component").agg(
+        F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("membership")
+    )
+    buckets = groups.groupBy("bucket").agg(
+        F.max(F.struct("size", "component"))["component"].alias("largest"),
+        (F.sum("size") - F.max("size")).alias("outsiders"),
+        F.bit_xor("membership").alias("membership"),
     )
-    mixed = materialize(sizes.where("components > 1").drop("components"), "mixed-buckets")
+    # The same nodes meet in many buckets, and one of these is enough.
+    alike = buckets.where("outsiders > 0").groupBy("largest", "outsiders", "membership")
+    mixed = materialize(alike.agg(F.min("bucket").alias("bucket")).drop("membership"), "mixed-buckets")
     return materialize(labelled.join(mixed, "bucket"), "unsettled")
 
 
@@ -174,8 +180,8 @@ def _closest_partners(members: DataFrame, nodes: DataFrame, similarity: Similari
     """For each outsider ``a``, up to ``count`` nodes ``b`` of other components that the bitmaps don't rule out."""
 
     def side(rows: DataFrame) -> Side:
-        sketched = rows.join(nodes.select("node", "n_shingles", "parity"), "node")
-        return Side.of(rows, "bucket", "node", _TILE_ROWS)._replace(rows=sketched)
+        sketched = rows.join(nodes.select("node", "n_shingles", "seconds", "parity"), "node")
+        return Side.of(rows, "bucket", "node", _TILE_ROWS)._replace(rows=sketched.drop("largest", "outsiders"))
 
     screen = partial(_screen, similarity.threshold, count)
     found = search_tiles(side(members.where("component != largest")), side(members), "bucket", screen, _CANDIDATE)
@@ -184,19 +190,23 @@ def _closest_partners(members: DataFrame, nodes: DataFrame, similarity: Similari
 
 def _screen(threshold: Fraction, count: int, outsiders: pa.Table, members: pa.Table) -> Iterator[list]:
     nodes, components, sizes = (members[name].to_numpy() for name in ("node", "component", "n_shingles"))
+    seconds = pc.list_flatten(members["seconds"]).to_numpy().reshape(len(members), -1)
     spare = float((1 - threshold) / (1 + threshold)) + 1e-12
     by_width, found = {}, []
-    for outsider in outsiders.select(["node", "component", "n_shingles", "parity"]).to_pylist():
+    for outsider in outsiders.to_pylist():
+        met = np.flatnonzero((seconds == outsider["seconds"]).any(axis=1) & (components != outsider["component"]))
+        if not len(met):
+            continue
         size = outsider["n_shingles"]
         # A set that is large enough to be similar has a bitmap of at least this width.
         width = parity_words(math.ceil(threshold * size))
         if width not in by_width:
             by_width[width] = np.array([folded(bitmap, width) for bitmap in members["parity"].to_pylist()])
-        flipped = np.bitwise_count(by_width[width] ^ folded(outsider["parity"], width)).sum(axis=1, dtype=np.int64)
-        distance = np.maximum(flipped, np.abs(sizes - size))
-        possible = np.flatnonzero((distance <= spare * (sizes + size)) & (components != outsider["component"]))
+        flipped = np.bitwise_count(by_width[width][met] ^ folded(outsider["parity"], width)).sum(axis=1, dtype=np.int64)
+        distance = np.maximum(flipped, np.abs(sizes[met] - size))
+        possible = np.flatnonzero(distance <= spare * (sizes[met] + size))
         closest = possible[np.argsort(distance[possible], kind="stable")[:count]]
-        found += [(outsider["node"], nodes[member], distance[member]) for member in closest]
+        found += [(outsider["node"], nodes[met[place]], distance[place]) for place in closest]
     if found:
         yield list(np.array(found, np.int64).T)
 
