@@ -11,15 +11,14 @@ from sectorpulse.functions.numbers import sums
 from sectorpulse.functions.text import folded_name, non_empty
 from sectorpulse.operators.graph import connected_components
 from sectorpulse.operators.joins import salted_join
-from sectorpulse.schemas import EVENT_ID
+from sectorpulse.schemas import EVENT_ID, SECTORS
 from sectorpulse.scratch import materialize
 
-ACTOR_COLUMNS = ("actor1name", "actor2name")
-
-# Short names that are one letter apart, such as two acronyms, are usually different organisations.
-MIN_TYPO_LENGTH = 8
-# A misspelling occurs at most this often, or else is this many times rarer than the right spelling.
-RARE_EVENTS, TYPO_RARITY = 2, 5
+# A misspelling is this many times rarer than the right spelling. Only ratios count, so more data changes no group.
+TYPO_RARITY = 5
+# Short names, such as acronyms, lie one keystroke apart by chance. Each character that the longer of two names lacks
+# of this length multiplies the rarity that is needed, and so does being active in another sector.
+DISTINCTIVE_LENGTH, PER_MISSING_CHARACTER, FOR_ANOTHER_SECTOR = 6, 4, 10
 
 # The ways to leave a name open at character i: that character masked, a mask inserted before it, or it and the next
 # in either order. Two names share a pattern exactly if one substitution, insertion, deletion or swap makes them equal.
@@ -37,8 +36,10 @@ def resolve_names(events: DataFrame) -> DataFrame:
     ``events`` counts the distinct events under the spelling. ``match`` says how it relates to the canonical name:
     ``canonical``, ``format`` or ``spelling``.
     """
-    used = events.select(EVENT_ID, F.explode(F.array(*ACTOR_COLUMNS)).alias("name")).where(F.trim("name") != "")
-    counted = used.groupBy("name").agg(F.count_distinct(EVENT_ID).alias("events"))
+    actors = "stack(2, actor1name, actor1type1code, actor2name, actor2type1code) AS (name, sector)"
+    used = events.selectExpr(EVENT_ID, actors).where(F.trim("name") != "")
+    usual_sector = F.mode(F.when(F.col("sector").isin(*SECTORS), F.col("sector")), deterministic=True)
+    counted = used.groupBy("name").agg(F.count_distinct(EVENT_ID).alias("events"), usual_sector.alias("sector"))
     folded = F.coalesce(non_empty(folded_name("name")), F.trim("name"))
     spellings = materialize(counted.withColumn("folded", folded), "spellings")
 
@@ -62,19 +63,28 @@ def _typo_links(spellings: DataFrame) -> DataFrame:
     """Link each misspelt name ``a`` to the most common name ``b`` one keystroke away.
 
     All names with a pattern in common are that close, so only the most common one per pattern is compared with the
-    others. No pairs are formed and no match is missed. Names whose digits differ, like two districts, never match.
+    others, and no pairs are formed. Names whose digits differ, like two districts, never match. Names and patterns
+    are shuffled as hashes, so the bytes grow with the length of a name and not with its square.
     """
-    names = spellings.groupBy("folded").agg(*sums("events")).where(F.length("folded") >= MIN_TYPO_LENGTH)
+    usual_sector = F.max(F.struct("events", "sector"))["sector"].alias("sector")
+    totals = spellings.groupBy("folded").agg(*sums("events"), usual_sector)
+    names = materialize(totals.withColumn("id", F.unhex(F.md5("folded"))), "folded-names")
     # Each name is about to become dozens of rows, which Spark cannot foresee when it sizes the tasks.
-    spread = names.repartition(names.sparkSession.sparkContext.defaultParallelism, "folded")
-    places = spread.withColumn("digits", F.regexp_replace("folded", "[^0-9]", "")).withColumn(
-        "i", F.expr("explode(sequence(1, length(folded) + 1))")
-    )
-    patterns = places.select("folded", "events", "digits", F.explode(F.array(*map(F.expr, _PATTERNS))).alias("pattern"))
+    places = names.repartition(names.sparkSession.sparkContext.defaultParallelism, "id").select(
+        "folded",
+        F.struct("events", F.length("folded").alias("length"), "id", "sector").alias("name"),
+        F.regexp_replace("folded", "[^0-9]", "").alias("digits"),
+    ).withColumn("i", F.expr("explode(sequence(1, length(folded) + 1))"))
+    hashes = F.array(*(F.xxhash64(F.expr(pattern), "digits") for pattern in _PATTERNS))
+    patterns = places.select("name", F.explode(hashes).alias("pattern"))
     # A pattern fits one name per character of the alphabet at most, so its window is small.
-    preference = F.struct("events", F.length("folded"), "folded")
-    offers = patterns.withColumn("favourite", F.max(preference).over(Window.partitionBy("pattern", "digits")))
-    outranked = offers.where("favourite.folded != folded")
-    best = outranked.groupBy("folded", "events").agg(F.max("favourite").alias("favourite"))
-    is_typo = (F.col("events") <= RARE_EVENTS) | (F.col("events") * TYPO_RARITY <= F.col("favourite.events"))
-    return best.where(is_typo).selectExpr("folded AS a", "favourite.folded AS b")
+    offers = patterns.withColumn("favourite", F.max("name").over(Window.partitionBy("pattern")))
+    best = offers.where("favourite.id != name.id").groupBy("name").agg(F.max("favourite").alias("favourite"))
+
+    missing = F.greatest(DISTINCTIVE_LENGTH - F.greatest("name.length", "favourite.length"), F.lit(0))
+    doubt = F.when(F.col("name.sector") != F.col("favourite.sector"), FOR_ANOTHER_SECTOR).otherwise(1)
+    rarity = TYPO_RARITY * F.pow(F.lit(PER_MISSING_CHARACTER), missing) * doubt
+    typos = best.where((F.col("favourite.events") > 0) & (F.col("name.events") * rarity <= F.col("favourite.events")))
+    links = typos.selectExpr("name.id AS id", "favourite.id AS favourite")
+    named = links.join(names.selectExpr("id", "folded AS a"), "id")
+    return named.join(names.selectExpr("id AS favourite", "folded AS b"), "favourite").select("a", "b")

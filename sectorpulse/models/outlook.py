@@ -1,23 +1,27 @@
 """Where the sectors are heading, and where that makes a new business promising."""
 
 import datetime as dt
+from collections import defaultdict
 from collections.abc import Mapping
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sectorpulse.functions.dates import months_since
 from sectorpulse.functions.numbers import parse_number
 from sectorpulse.operators.events import monthly_facts, per_event
-from sectorpulse.operators.series import SERIES, MonthRange, dense_series
+from sectorpulse.operators.series import SERIES, MonthRange
 from sectorpulse.operators.trends import CELL
 from sectorpulse.schemas import EVENT_ID
 from sectorpulse.scratch import materialize
 
-# Each month of a series' past weighs this fraction of the month after it.
-MEMORY = 0.9
-# One year shows a season only once. Adding events to every month flattens the pattern of a small sector, and only
-# this fraction of the remaining pattern is expected to recur.
-SEASON_PRIOR_EVENTS, SEASON_TRUST = 50, 0.5
+# Each month of the past weighs this fraction of the month after it: for a series' level, and for a sector's season.
+MEMORY, SEASON_MEMORY = 0.9, 0.98
+# Adding events to every calendar month flattens the seasonal pattern of a small sector.
+SEASON_PRIOR_EVENTS = 50
+# A month with less than this fraction of the feed's usual events is known only in part, such as from late reports.
+FULL_COVERAGE = 0.5
 
 OPPORTUNITY_WEIGHTS = {"level": 0.3, "growth": 0.3, "tone": 0.25, "stability": 0.15}
 # Growth and tone are estimated as if this many unremarkable events had been seen too, so that a series with a handful
@@ -28,31 +32,47 @@ PRIOR_EVENTS = 10
 def forecast_volume(totals: DataFrame, last_known: dt.date, horizon: int = 3) -> DataFrame:
     """Forecast each series' events for the months after ``last_known``, beside the count that ``totals`` has for them.
 
-    A forecast is the series' recent level times its sector's seasonal factor. Most series are too thin to show a
-    season of their own, so the factor is pooled over all states. Nothing after ``last_known`` enters a forecast.
+    A forecast is the series' level times its sector's seasonal factor, both learnt from all history with decaying
+    weights. Most series are too thin to show a season of their own, so the factor is pooled over all states and years.
+    Nothing after ``last_known`` enters a forecast.
     """
     if not 1 <= horizon <= 12:
         raise ValueError(f"The horizon must be from 1 to 12 months, got {horizon}")
-    year = MonthRange.ending(last_known, 12)
     counts = materialize(totals.select(*CELL, "events"), "monthly-events")
-    history = dense_series(counts.where(F.col("month") <= last_known), year).select(
-        *SERIES, F.posexplode("counts").alias("step", "events")
-    )
-
-    in_month, in_year = (F.sum("events").over(Window.partitionBy(*keys)) for keys in (["sector", "step"], ["sector"]))
-    pattern = (in_month + SEASON_PRIOR_EVENTS) / (in_year / len(year) + SEASON_PRIOR_EVENTS)
-    weighted = history.withColumns({"season": 1 + SEASON_TRUST * (pattern - 1), "weight": F.pow(1 / MEMORY, "step")})
-    series = Window.partitionBy(SERIES)
-    level = F.sum(F.expr("weight * events")).over(series) / F.sum(F.expr("weight * season")).over(series)
-
-    forecasts = weighted.withColumn("forecast", level * F.col("season")).where(F.col("step") < horizon).select(
-        *SERIES, F.add_months(F.lit(last_known), F.col("step") + 1).alias("month"), "forecast"
+    history = counts.withColumn("age", -months_since("month", last_known)).where("age >= 0")
+    factors = _sector_factors(history.groupBy("sector", "age").sum("events").collect(), horizon)
+    by_sector = F.create_map(*(F.lit(part) for entry in factors.items() for part in entry))
+    weighted = history.groupBy(SERIES).agg(F.sum(F.col("events") * F.pow(MEMORY, "age")).alias("weighted"))
+    own_factors = by_sector.cast("map<string, array<double>>")[F.col("sector")]
+    forecasts = weighted.select("*", F.posexplode(own_factors).alias("step", "factor")).select(
+        *SERIES,
+        F.add_months(F.lit(last_known), F.col("step") + 1).alias("month"),
+        F.expr("weighted * factor AS forecast"),
     )
     return forecasts.join(counts, CELL, "left").select(
         *SERIES, "month", F.zeroifnull("events").alias("actual_events"), "forecast"
     )
 
 
+def _sector_factors(totals: list[tuple[str, int, int]], horizon: int) -> dict[str, list[float]]:
+    """From each sector's events by age in months: what turns a series' weighted events into each of its forecasts."""
+    ages = np.arange(max((age + 1 for _, age, _ in totals), default=0))
+    by_sector = defaultdict(lambda: np.zeros(len(ages)))
+    for sector, age, events in totals:
+        by_sector[sector][age] = events
+    feed, factors = sum(by_sector.values()), {}
+    for sector, events in by_sector.items():
+        coverage = np.minimum(feed / (FULL_COVERAGE * np.average(feed, weights=feed)), 1)
+        seen, years = (np.bincount(ages % 12, figure * SEASON_MEMORY**ages, 12) for figure in (events, coverage))
+        usual = seen.sum() / max(years.sum(), 1)
+        pattern = (seen + SEASON_PRIOR_EVENTS) / (years * usual + SEASON_PRIOR_EVENTS)
+        # A pattern that one year has shown is trusted by half, and more with every further year.
+        season = 1 + years / (years + 1) * (pattern - 1)
+        exposure = max((coverage * season[ages % 12] * MEMORY**ages).sum(), 1)
+        factors[sector] = (season[::-1][:horizon] / exposure).tolist()
+    return factors
+
+
 def rank_opportunities(
     events: DataFrame,
     mentions: DataFrame,

@@ -21,22 +21,22 @@ from sectorpulse.operators.mentions import event_confidence
 from sectorpulse.schemas import EVENT_ID, SECTORS
 from sectorpulse.scratch import materialize
 
-_NAME_BUCKETS = 2**16
 _NAME_SMOOTHING = 0.01
 
 # A source's bias is estimated as if this many unbiased mentions had been seen too.
 _SOURCE_PRIOR_MENTIONS = 20
-# Later sentences are rare and alike, so they are treated as this one.
-_LAST_SENTENCE = 20
+# Later sentences are ever rarer, so each doubling of the position is cut into this many bands.
+_SENTENCE_BANDS = 4
 
 # What the feed had counted when it first issued an event.
 _FIRST_SIGHT_COUNTS = ("nummentions", "numsources", "numarticles")
 
 
-def classify_sectors(events: DataFrame, cutoff: dt.date) -> DataFrame:
+def classify_sectors(events: DataFrame, cutoff: dt.date, word_buckets: int = 2**16) -> DataFrame:
     """Predict the sector of named actors from the words of their name, with naive Bayes.
 
-    The trends lose every event whose actor has no type. Actors of a type that is no sector are left alone.
+    The trends lose every event whose actor has no type. Actors of a type that is no sector are left alone. Words are
+    hashed into ``word_buckets``, which should exceed the number of distinct words.
     """
     sector = F.col("known_sector")
     named = events.withColumnRenamed("actor1type1code", "known_sector").where(
@@ -46,18 +46,18 @@ def classify_sectors(events: DataFrame, cutoff: dt.date) -> DataFrame:
     names = materialize(named.groupBy("actor1name", F.when(in_training, sector).alias("taught")).count(), "actor-names")
     wanted = named.where(~in_training).select(EVENT_ID, "actor1name", sector)
     hot = HotKeys.of_counts(names.where("taught IS NULL"), "actor1name", "count")
-    predicted = salted_join(wanted, _sector_by_name(names), "actor1name", hot=hot)
+    predicted = salted_join(wanted, _sector_by_name(names, word_buckets), "actor1name", hot=hot)
     return predicted.select(*wanted.columns, "predicted_sector", "probability")
 
 
-def _sector_by_name(names: DataFrame) -> DataFrame:
+def _sector_by_name(names: DataFrame, word_buckets: int) -> DataFrame:
     """Learn from the names that were ``taught`` a sector ``count`` times, and predict once for each distinct name."""
     distinct_names = names.select("actor1name").distinct()
     labels = sorted(row.taught for row in names.select("taught").dropna().distinct().collect())
     if not labels:
         return distinct_names.withColumns({"predicted_sector": F.lit("BUS"), "probability": F.lit(1 / len(SECTORS))})
 
-    hasher = HashingTF(inputCol="words", outputCol="features", numFeatures=_NAME_BUCKETS, binary=True)
+    hasher = HashingTF(inputCol="words", outputCol="features", numFeatures=word_buckets, binary=True)
 
     def with_features(rows: DataFrame) -> DataFrame:
         return hasher.transform(rows.withColumn("words", F.split(folded_name("actor1name"), " ")))
@@ -78,10 +78,11 @@ def impute_confidence(mentions: DataFrame, cutoff: dt.date) -> DataFrame:
 
     Mentions with the same traits are averaged first, so the regression sees a few weighted rows per source.
     """
+    position = F.greatest(parse_number("sentenceid"), F.lit(0))
     traits = {
         "verbatim": F.when(F.col("inrawtext").isin("0", "1"), F.col("inrawtext")).otherwise("unknown"),
         "translated": F.col("mentiondoctranslationinfo").isNotNull(),
-        "sentence": _clamped(F.zeroifnull(parse_number("sentenceid")), 0, _LAST_SENTENCE).cast("int"),
+        "sentence": F.zeroifnull((_SENTENCE_BANDS * F.log2(1 + position)).try_cast("int")),
     }
     described = mentions.withColumns({**traits, "source": F.coalesce(source_name(), F.lit(""))})
     in_training = F.col("confidence").isNotNull() & arrived_before("mentiontimedate", cutoff)
@@ -103,7 +104,7 @@ def impute_confidence(mentions: DataFrame, cutoff: dt.date) -> DataFrame:
     ).transform(groups)
     model = LinearRegression(weightCol="examples", regParam=0.01, solver="normal").fit(encoded.where("examples > 0"))
     fitted = model.transform(encoded)
-    # At most one row per combination of the traits, of which there are 3 * 2 * 21.
+    # At most one row per combination of the traits, and the range of a double ends at 4,096 bands.
     by_traits = fitted.groupBy(*traits).agg(F.max("prediction").alias("expected"))
     sources = fitted.groupBy("source").agg(
         F.expr(f"nvl(sum(examples * (label - prediction)), 0) / (sum(examples) + {_SOURCE_PRIOR_MENTIONS}) AS bias"),

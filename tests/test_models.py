@@ -113,7 +113,17 @@ def test_a_forecast_ignores_the_future_and_lets_a_dead_series_rest(spark):
     steady = [("CA", dt.date(2019, month, 1), "BUS", 10) for month in range(1, 13)]
     others = [("CA", dt.date(2020, 1, 1), "BUS", 999), ("NY", dt.date(2010, 1, 1), "GOV", 5)]
     totals = spark.createDataFrame(steady + others, "state string, month date, sector string, events bigint")
-    assert column_of(forecast_volume(totals, dt.date(2019, 12, 1), horizon=1), "forecast") == pytest.approx([0, 10])
+    dead, alive = column_of(forecast_volume(totals, dt.date(2019, 12, 1), horizon=1), "forecast")
+    assert dead == pytest.approx(0, abs=1e-5)
+    assert alive == pytest.approx(10, rel=0.01)
+
+
+def test_a_season_seen_only_two_years_back_moves_the_forecast(spark):
+    months = [dt.date(year, month, 1) for year in (2018, 2019) for month in range(1, 13)]
+    rows = [("CA", month, "BUS", 400 if month == months[0] else 100) for month in months]
+    totals = spark.createDataFrame(rows, "state string, month date, sector string, events bigint")
+    january, february = forecast_volume(totals, months[-1], horizon=2).sort("month").collect()
+    assert january.forecast > 1.5 * february.forecast
 
 
 def test_every_state_is_nearest_to_its_own_cluster(spark, data):

@@ -25,7 +25,7 @@ def keystrokes_away(name: str) -> set[str]:
 @pytest.mark.usefixtures("as_if_large")
 def test_every_single_keystroke_error_is_found(spark, tmp_path):
     draw = random.Random(4)
-    names = ["".join(draw.choices(string.ascii_uppercase[:-1], k=length)) for length in (9, 12, 20, 70)]
+    names = ["".join(draw.choices(string.ascii_uppercase[:-1], k=length)) for length in (7, 9, 12, 20, 70)]
     truth = {variant: name for name in names for variant in (name, *keystrokes_away(name))}
     resolved = actor_name_resolution(spark, dataset(tmp_path, dict.fromkeys(truth, 1) | dict.fromkeys(names, 10)))
     assert {row["name"]: row["canonical_name"] for row in rows_of(resolved)} == truth
@@ -45,6 +45,22 @@ def test_different_organisations_with_similar_names_stay_apart(spark, tmp_path):
     assert (leader["actor"], leader["events"]) == ("HARBOUR BANK", 25)
 
 
+@pytest.mark.parametrize("scale", [1, 10])
+def test_short_names_resolve_and_more_data_changes_no_group(spark, tmp_path, scale):
+    apart = {"FACEBOOK": 50, "WALMART": 20, "NASA": 90, "FBI": 50, "FDI": 1, "DALTON BANK": 2, "WALTON BANK": 2}
+    typos = {"FACEBOK": "FACEBOOK", "WALMRAT": "WALMART", "NSAA": "NASA"}
+    counts = {name: scale * events for name, events in (apart | dict.fromkeys(typos, 1)).items()}
+    resolved = rows_of(actor_name_resolution(spark, dataset(tmp_path, counts)))
+    assert {row["name"]: row["canonical_name"] for row in resolved if row["match"] != "canonical"} == typos
+
+
+def test_another_sector_is_evidence_of_another_organisation(spark, tmp_path):
+    events = [event(str(number), actor1name="MARLOW") for number in range(20)]
+    events += [event("a", actor1name="MARLOE"), event("b", actor1name="HARLOW", actor1type1code="GOV")]
+    resolved = rows_of(actor_name_resolution(spark, write_dataset(tmp_path, news_events=events)))
+    assert [row["name"] for row in resolved if row["match"] != "canonical"] == ["MARLOE"]
+
+
 def test_every_spelling_is_mapped_once_to_a_canonical_one(spark, messy_data):
     rows = rows_of(actor_name_resolution(spark, messy_data))
     used = run_sql(messy_data, "SELECT DISTINCT unnest([actor1name, actor2name]) AS name FROM news_events")
