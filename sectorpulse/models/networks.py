@@ -30,7 +30,7 @@ def stories(mentions: DataFrame) -> DataFrame:
 
     A story is named after its smallest id. An event that shares no article is a story of its own.
     """
-    members = materialize(connected_components(_shared_article_links(mentions)), "story-members")
+    members = connected_components(_shared_article_links(mentions))
     named = members.groupBy("component").agg(F.min("node").alias("story_id"), F.count("*").alias("story_size"))
     linked = salted_join(members, named, "component").withColumnRenamed("node", EVENT_ID)
     return mentions.select(EVENT_ID).dropna().distinct().join(linked, EVENT_ID, "left").select(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sectorpulse.functions.numbers import sums
 from sectorpulse.operators.joins import HotKeys, fits_broadcast, salted_join
-from sectorpulse.scratch import materialize
+from sectorpulse.scratch import keep_only, materialize
 
 
 def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -24,6 +24,10 @@ def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     of the walks of each length from that start. Following those takes only a join and an aggregation per iteration,
     over the nodes that are still reached, and no iteration has to wait for a total over the whole graph.
     """
+    return keep_only(lambda: _page_rank(links, iterations, damping), "ranks")
+
+
+def _page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
     links = materialize(links, "links")
     ends = links.selectExpr("stack(2, source, 0L, weight, target, weight, 0L) AS (node, in_weight, out_weight)")
     nodes = materialize(ends.groupBy("node").agg(*sums("in_weight", "out_weight")), "nodes")
@@ -67,6 +71,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     chains shrink by a constant factor whatever the order of their ids. Nodes that only link to themselves are not
     returned.
     """
+    return keep_only(lambda: _contracted(edges), "components")
+
+
+def _contracted(edges: DataFrame) -> DataFrame:
     edges = _simplified(edges)
     steps: list[DataFrame] = []
     while not edges.isEmpty():

@@ -2,9 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,6 +43,13 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
+def keep_only(compute: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """Materialize the result of an iterative computation, and remove the tables that it wrote on the way."""
+    outer = copy_context()
+    with scratch_scope():
+        return outer.run(materialize, compute(), purpose)
+
+
 def _new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from sectorpulse import filesystem
-from sectorpulse.scratch import materialize, scratch_scope
+from sectorpulse.scratch import keep_only, materialize, scratch_scope
 from sectorpulse.session import defaults, side_by_side
 from tests.faults import Stop
 
@@ -20,6 +20,12 @@ def test_a_scope_removes_its_own_tables_and_no_others(spark):
     assert lasting.count() == 3
 
 
+def test_only_the_result_of_an_iteration_is_kept(spark):
+    result = keep_only(lambda: materialize(materialize(spark.range(3), "step"), "step"), "result")
+    assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("step-*"))
+    assert result.count() == 3
+
+
 def test_an_existing_folder_is_never_marked_for_removal(spark, tmp_path):
     with pytest.raises(FileExistsError):
         filesystem.create_temporary(spark, str(tmp_path))
