@@ -48,6 +48,22 @@ def mark(spark: SparkSession, path: str) -> None:
     system.createNewFile(resolved)
 
 
+def size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files below a folder."""
+    system, resolved = _resolve(spark, folder)
+    return system.getContentSummary(resolved).getLength()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder. An existing target is refused, so nothing is ever overwritten."""
+    system, resolved = _resolve(spark, target)
+    if system.exists(resolved):
+        raise FileExistsError(target)
+    system.mkdirs(resolved.getParent())
+    if not system.rename(_resolve(spark, source)[1], resolved):
+        raise OSError(f"Cannot rename {source} to {target}")
+
+
 def task_folder(spark: SparkSession, path: str) -> TaskFolder:
     """A folder as Python tasks reach it: through the endpoint and with the credentials that Spark itself uses."""
     uri = qualified(spark, path)

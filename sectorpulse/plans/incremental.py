@@ -9,7 +9,7 @@ from sectorpulse.functions.numbers import sums
 from sectorpulse.operators.events import latest_versions
 from sectorpulse.schemas import EVENT, EVENT_ID, Schema
 from sectorpulse.scratch import scratch_scope
-from sectorpulse.sinks.versioned import VersionedTable
+from sectorpulse.sinks.versioned import EVENT_ID_RANGES, VersionedTable
 
 FIGURES: Schema = {"events": "bigint", "score_sum": "double", "confidence_sum": "double"}
 
@@ -71,7 +71,7 @@ class IncrementalTrends:
 
     def _ledger(self) -> VersionedTable:
         schema = {EVENT_ID: "string", **self.cell, **_TOTALS, **FIGURES}
-        return VersionedTable(self.spark, f"{self.path}/ledger", schema, key=[EVENT_ID])
+        return VersionedTable(self.spark, f"{self.path}/ledger", schema, key=[EVENT_ID], ranges=EVENT_ID_RANGES)
 
     def _cells(self) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.path}/cells", {**self.cell, **FIGURES}, key=list(self.cell))
@@ -112,4 +112,4 @@ class LatestEvents:
         return table.merge(winners.where(~F.col("stored")))
 
     def _table(self) -> VersionedTable:
-        return VersionedTable(self.spark, self.path, EVENT, key=[EVENT_ID])
+        return VersionedTable(self.spark, self.path, EVENT, key=[EVENT_ID], ranges=EVENT_ID_RANGES)

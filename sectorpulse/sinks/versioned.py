@@ -3,29 +3,37 @@
 Each write goes to a new folder and becomes visible when an empty marker of the same name appears in ``_commits``.
 Nothing is changed in place, so a stop leaves the old or the new contents, and a write may read the table it changes.
 A table has one writer at a time.
+
+What a small write costs doesn't depend on the table's history. Markers lie in pages, of which only the newest are
+listed, and changes are folded into one folder per range of keys, of which only the touched ones are read or rewritten.
 """
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import islice
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sectorpulse import filesystem
 from sectorpulse.operators.frames import conform, empty
 from sectorpulse.operators.joins import broadcast_if_small
-from sectorpulse.schemas import Schema, ddl
+from sectorpulse.schemas import EVENT_ID, Schema, ddl
 from sectorpulse.scratch import materialize
 from sectorpulse.sinks.parquet import write_parquet
 
-# A day of 15-minute drops. Beyond that many, changes are folded into a new full copy to keep reads short.
-MAX_PENDING_CHANGES = 96
+# Changes are folded after a day of 15-minute drops, or at once after a large one.
+MAX_PENDING_CHANGES, MAX_CHANGE_BYTES = 96, 2**28
+PAGE_MARKERS = 100
+
+# The feed numbers its events as it issues them, so most of a drop falls into the latest of these ranges.
+EVENT_ID_RANGES = f"try_cast({EVENT_ID} AS bigint) DIV 1000000"
 
-_FULL, _CHANGE = "full", "change"
-_NUMBER = "_version"
+_FULL, _FOLD, _CHANGE = "full", "fold", "change"
+_NUMBER, _RANGE = "_version", "key_range"
 
 
 class _Version(NamedTuple):
@@ -41,12 +49,16 @@ class _Version(NamedTuple):
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """A full copy followed by changes. With a ``key``, a change replaces all earlier rows of the keys it holds."""
+    """A base followed by changes. With a ``key``, a change replaces all earlier rows of the keys it holds.
+
+    ``ranges`` is SQL for the whole number that names a row's range. It must follow from the key, if there is one.
+    """
 
     spark: SparkSession
     path: str
     schema: Schema
     key: Sequence[str] = ()
+    ranges: str | None = None
 
     def read(self) -> DataFrame:
         """The current rows. The result keeps showing this state while later writes go on."""
@@ -61,76 +73,131 @@ class VersionedTable:
         versions = self._live()
         if costly and versions:
             rows = materialize(rows, "arrivals")
-        stored = self._current(versions, keys_of=rows).select(*rows.columns, F.lit(True).alias("stored"))
+        stored = self._current(versions, near=rows, keys_of=rows).select(*rows.columns, F.lit(True).alias("stored"))
         return rows.withColumn("stored", F.lit(False)).unionByName(stored)
 
     def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Make ``rows`` the whole table and return them as stored.
 
-        A write with the ``label`` of an earlier one is a replay: it changes nothing and returns that write's rows.
+        A write with the ``label`` of one of the last hundred is a replay, and only returns that one's rows.
         """
-        return self._write(rows, _FULL, label)
+        return self._current([self._write(rows, _FULL, label)])
 
     def merge(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Add ``rows``, replacing the earlier rows of their keys, and return them as stored.
 
         Only ``rows`` are written, however large the table is. ``label`` works as in :meth:`replace`.
         """
-        stored = self._write(rows, _CHANGE, label)
-        if self.key and len(self._live()) > MAX_PENDING_CHANGES:
-            self.replace(self.read())
-        return stored
+        version = self._write(rows, _CHANGE, label)
+        if (self.key or self.ranges) and version in (live := self._live()):
+            if len(live) > MAX_PENDING_CHANGES or filesystem.size(self.spark, self._folder(version)) > MAX_CHANGE_BYTES:
+                self._fold(live)
+        return self._current([version])
 
-    def read_before(self, label: str) -> DataFrame:
-        """The rows as they were before the labelled write; the current rows if it hasn't happened."""
-        return self._current(self._live(before=label))
+    def read_before(self, label: str, near: DataFrame | None = None) -> DataFrame:
+        """The rows as they were before the labelled write; the current rows if it hasn't happened.
+
+        Ranges that hold no row of ``near``, if that is given, may be left out.
+        """
+        return self._current(self._live(before=self._labelled(label)), near)
 
     def folders(self) -> list[str]:
         """The folders that hold the current rows. A retention job may expire all others."""
-        return [self._folder(version) for version in self._live()]
+        live = self._live()
+        directories = [f"{self._folder(version)}/directory" for version in live if version.scope == _FOLD]
+        return [*directories, *self._row_folders(live)]
 
-    def _versions(self) -> list[_Version]:
-        return [_Version(*name.split(".")) for name in filesystem.list_names(self.spark, f"{self.path}/_commits")]
+    def _newest_first(self, page: str = "_commits") -> Iterator[_Version]:
+        for name in reversed(filesystem.list_names(self.spark, f"{self.path}/{page}")):
+            if "." in name:
+                yield _Version(*name.split("."))
+            else:
+                yield from self._newest_first(f"{page}/{name}")
 
-    def _live(self, before: str | None = None) -> list[_Version]:
+    def _labelled(self, label: str) -> _Version | None:
+        return next((version for version in islice(self._newest_first(), PAGE_MARKERS) if version.label == label), None)
+
+    def _live(self, before: _Version | None = None) -> list[_Version]:
         live: list[_Version] = []
-        for version in self._versions():
-            if version.label == before:
-                break
-            if version.scope == _FULL:
-                live.clear()
-            live.append(version)
+        for version in self._newest_first():
+            if before is None or version.number < before.number:
+                live.insert(0, version)
+                if version.scope != _CHANGE:
+                    break
         return live
 
     def _folder(self, version: _Version) -> str:
         return f"{self.path}/{version.name}"
 
-    def _current(self, versions: list[_Version], keys_of: DataFrame | None = None) -> DataFrame:
+    def _range(self) -> Column:
+        return F.expr(f"nvl(CAST({self.ranges or 0} AS bigint), -1)").alias(_RANGE)
+
+    def _directory(self, fold: _Version) -> DataFrame:
+        """Each range, and the name of the fold that last wrote it."""
+        return self.spark.read.schema(f"{_RANGE} bigint, fold string").parquet(f"{self._folder(fold)}/directory")
+
+    def _row_folders(self, versions: list[_Version], near: DataFrame | None = None) -> list[str]:
+        folders = [self._folder(version) for version in versions if version.scope != _FOLD]
+        if len(folders) == len(versions):
+            return folders
+        ranges = self._directory(versions[0])
+        if near is not None:
+            ranges = ranges.join(near.select(self._range()).distinct(), _RANGE, "left_semi")
+        return [f"{self.path}/{fold}/rows/{_RANGE}={number}" for number, fold in ranges.collect()] + folders
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        schema = {**self.schema, _NUMBER: "int"}
+        if not folders:
+            return empty(self.spark, schema)
+        return self.spark.read.schema(ddl(schema)).option("recursiveFileLookup", True).parquet(*folders)
+
+    def _current(
+        self, versions: list[_Version], near: DataFrame | None = None, keys_of: DataFrame | None = None
+    ) -> DataFrame:
         if not versions:
             return empty(self.spark, self.schema)
         key = list(self.key)
         wanted = None if keys_of is None else broadcast_if_small(keys_of.select(key).distinct())
 
         def scan(some: list[_Version]) -> DataFrame:
-            rows = self.spark.read.schema(ddl({**self.schema, _NUMBER: "int"})).parquet(*map(self._folder, some))
+            rows = self._scan(self._row_folders(some, near))
             return rows if wanted is None else rows.join(wanted, key, "left_semi")
 
         rows = scan(versions)
         if key and len(versions) > 1:
-            # Only the keys of the changes are aggregated. While they are few, the full copy is not shuffled.
+            # Only the keys of the changes are aggregated. While they are few, the base is not shuffled.
             changed = scan(versions[1:]).groupBy(F.struct(*key).alias("_key")).agg(F.max(_NUMBER).alias("_newest"))
             outdated = (F.struct(*key) == F.col("_key")) & (F.col(_NUMBER) < F.col("_newest"))
             rows = rows.join(changed, outdated, "left_anti")
         return rows.selectExpr(*(f"`{name}`" for name in self.schema))
 
-    def _write(self, rows: DataFrame, scope: str, label: str) -> DataFrame:
+    def _write(self, rows: DataFrame, scope: str, label: str) -> _Version:
         if not re.fullmatch(r"[\w-]*", label):
             raise ValueError(f"A label may hold only letters, digits, '_' and '-': {label!r}")
-        versions = self._versions()
-        version = next((earlier for earlier in versions if label and earlier.label == label), None)
+        version = self._labelled(label) if label else None
         if version is None:
-            number = int(versions[-1].number) + 1 if versions else 1
-            version = _Version(f"{number:09d}", scope, label, uuid.uuid4().hex[:8])
-            write_parquet(conform(rows, self.schema).withColumn(_NUMBER, F.lit(number)), self._folder(version))
-            filesystem.mark(self.spark, f"{self.path}/_commits/{version.name}")
-        return self._current([version])
+            version = self._next_version(scope, label)
+            numbered = conform(rows, self.schema).withColumn(_NUMBER, F.lit(int(version.number)))
+            write_parquet(numbered, self._folder(version))
+            self._commit(version)
+        return version
+
+    def _fold(self, live: list[_Version]) -> None:
+        """Rewrite the ranges that have changed since the last fold. The others stay where they are."""
+        fold = self._next_version(_FOLD, "")
+        pending = self._scan([self._folder(version) for version in live if version.scope != _FOLD])
+        rows = self._current(live, near=pending).select("*", F.lit(int(fold.number)).alias(_NUMBER), self._range())
+        write_parquet(rows.hint("rebalance", _RANGE), f"{self._folder(fold)}/rows", [_RANGE])
+        directory = pending.select(self._range(), F.lit(fold.name).alias("fold"))
+        if live[0].scope == _FOLD:
+            directory = directory.union(self._directory(live[0]))
+        write_parquet(directory.groupBy(_RANGE).agg(F.max("fold").alias("fold")), f"{self._folder(fold)}/directory")
+        self._commit(fold)
+
+    def _next_version(self, scope: str, label: str) -> _Version:
+        latest = next(self._newest_first(), None)
+        return _Version(f"{int(latest.number) + 1 if latest else 1:09d}", scope, label, uuid.uuid4().hex[:8])
+
+    def _commit(self, version: _Version) -> None:
+        book, page = divmod(int(version.number) // PAGE_MARKERS, PAGE_MARKERS)
+        filesystem.mark(self.spark, f"{self.path}/_commits/book-{book:05d}/page-{page:02d}/{version.name}")

@@ -17,6 +17,7 @@ from sectorpulse.operators.events import sector_facts
 from sectorpulse.operators.frames import top_per_group, with_column_once
 from sectorpulse.operators.joins import broadcast_if_small, many_to_many_join
 from sectorpulse.schemas import EVENT_ID, Schema
+from sectorpulse.sinks.versioned import VersionedTable
 from sectorpulse.streaming.runner import RunningStream, StreamRunner
 
 WAVE: Schema = {EVENT_ID: "string", "wave_start": "timestamp", "wave_end": "timestamp", "mentions": "bigint"}
@@ -78,20 +79,19 @@ def early_mentions(
 ) -> RunningStream:
     """Append every pair of a sector event and a mention of it seen less than ``within`` after the event was added.
 
-    Either may arrive first and any time before the other, so both are logged. A pair is written by the batch that
-    brings its second half.
+    Either may arrive first and any time before the other, so both are logged, by day if ``within`` is one. A pair is
+    written by the batch that brings its second half, which opens only the days in which the first half can lie.
     """
     span = int(within.total_seconds())
     added = sector_facts(events).select(EVENT_ID, "state", "sector", parse_time("dateadded").alias("seen_at"))
     seen = _timed(mentions).select(EVENT_ID, "mentionsourcename", "confidence", "seen_at")
-    # Parquet keeps no statistics on Spark's timestamps, but skips files by a range of seconds.
     arrivals = added.dropna().unionByName(seen, True).withColumn("second", F.unix_seconds("seen_at")).drop("seen_at")
-    log = runner.table("arrivals", dict(arrivals.dtypes))
-    pairs = runner.table("pairs", EARLY_MENTION)
+    log = runner.table("arrivals", dict(arrivals.dtypes), ranges=f"floor(second / {span})")
+    pairs = runner.table("pairs", EARLY_MENTION, ranges=f"floor(unix_seconds(added_at) / {span})")
 
     def update(batch: DataFrame, label: str) -> None:
         new = log.merge(batch, label).withColumn("is_new", F.lit(True))
-        old = _possible_partners(log.read_before(label), new, span).withColumn("is_new", F.lit(False))
+        old = _possible_partners(log, label, new, span).withColumn("is_new", F.lit(False))
         pairs.merge(_new_pairs(new.unionByName(old), span), label)
 
     return runner.each_batch(arrivals, update, pairs.read)
@@ -110,19 +110,20 @@ def _join_pieces(pieces: DataFrame, pause: int) -> DataFrame:
     )
 
 
-def _possible_partners(logged: DataFrame, new: DataFrame, span: int) -> DataFrame:
-    """The logged rows that share an id with ``new`` and are near enough in time."""
-    if logged.isEmpty() or new.isEmpty():
+def _possible_partners(log: VersionedTable, label: str, new: DataFrame, span: int) -> DataFrame:
+    """The rows of earlier batches that share an id with ``new``, from its stretches of time and the adjoining ones."""
+    times = new.selectExpr(f"explode(array(second - {span}, second, second + {span})) AS second")
+    logged = log.read_before(label, near=times)
+    if logged.isEmpty():
         return logged.limit(0)
-    first, last = new.agg(F.min("second"), F.max("second")).first()
-    ids = broadcast_if_small(new.select(EVENT_ID).distinct())
-    return logged.where(F.col("second").between(first - span, last + span)).join(ids, EVENT_ID, "left_semi")
+    return logged.join(broadcast_if_small(new.select(EVENT_ID).distinct()), EVENT_ID, "left_semi")
 
 
 def _new_pairs(rows: DataFrame, span: int) -> DataFrame:
     """The pairs among event and mention ``rows`` of which at least one half is new.
 
-    Time is cut into stretches of ``span``. An event meets only the mentions of its own stretch and of the next.
+    Time is cut into stretches of ``span``. An event meets only the mentions of its own stretch and of the next, and
+    an old event only the new ones.
     """
     stretch = F.floor(F.col("second") / span)
     events = rows.where(F.col("sector").isNotNull()).select(
@@ -130,13 +131,13 @@ def _new_pairs(rows: DataFrame, span: int) -> DataFrame:
         "state",
         "sector",
         F.col("second").alias("added"),
-        F.col("is_new").alias("new_event"),
         F.explode(F.array(stretch, stretch + 1)).alias("stretch"),
+        F.expr("explode(if(is_new, array(true, false), array(true))) AS is_new"),
     )
     mentions = rows.where(F.col("sector").isNull()).drop("state", "sector").withColumn("stretch", stretch)
     in_time = (F.col("second") - F.col("added")).between(0, span - 1)
     return (
-        many_to_many_join(events, mentions, EVENT_ID, also_on=["stretch"])
-        .where(in_time & (F.col("new_event") | F.col("is_new")))
+        many_to_many_join(events, mentions, EVENT_ID, also_on=["stretch", "is_new"])
+        .where(in_time)
         .withColumns({"added_at": F.timestamp_seconds("added"), "mentioned_at": F.timestamp_seconds("second")})
     )

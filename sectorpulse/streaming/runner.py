@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from sectorpulse.plans.warehouse import Warehouse
-from sectorpulse.schemas import Schema
+from sectorpulse.schemas import EVENT_ID, Schema
 from sectorpulse.scratch import scratch_scope
 from sectorpulse.session import defaults
-from sectorpulse.sinks.versioned import VersionedTable
+from sectorpulse.sinks.versioned import EVENT_ID_RANGES, VersionedTable
 
 # State is kept for as long as the stream lives, so it belongs on disk and not on the executors' heap.
 _STATE_DEFAULTS = {
@@ -63,9 +63,10 @@ class StreamRunner:
         """The runner of a stream that belongs to a warehouse."""
         return cls(warehouse.spark, f"{warehouse.root}/streams/{name}", every)
 
-    def table(self, name: str, schema: Schema, key: Sequence[str] = ()) -> VersionedTable:
-        """A table of this stream."""
-        return VersionedTable(self.spark, f"{self.folder}/{name}", schema, key)
+    def table(self, name: str, schema: Schema, key: Sequence[str] = (), ranges: str | None = None) -> VersionedTable:
+        """A table of this stream. One that is keyed by event is kept in ranges of ids."""
+        ranges = EVENT_ID_RANGES if EVENT_ID in key else ranges
+        return VersionedTable(self.spark, f"{self.folder}/{name}", schema, key, ranges)
 
     def append(self, rows: DataFrame) -> RunningStream:
         """Append a stream's rows to a Parquet table, exactly once."""

@@ -1,5 +1,7 @@
 """Tables whose writes are all-or-nothing."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
@@ -70,10 +72,38 @@ def test_many_changes_are_folded_into_one_copy(table, rows, monkeypatch):
     monkeypatch.setattr(versioned, "MAX_PENDING_CHANGES", 2)
     for value, key in enumerate("aba"):
         table.merge(rows((key, value)))
-    assert len(table.folders()) == 1
+    assert len(table.read().inputFiles()) == 1
     assert column_of(table.read(), "value") == [1, 2]
 
 
+def test_a_small_batch_reads_and_folds_only_its_own_range(spark, tmp_path, rows, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_CHANGE_BYTES", 0)
+    for ranges in (3, 30):
+        table = VersionedTable(spark, f"{tmp_path}/{ranges}", dict(rows().dtypes), ["id"], "int(id) DIV 10")
+        table.merge(rows(*((str(number), 0) for number in range(10 * ranges)), (None, 0)))
+        met = table.with_stored(rows(("15", 1)))
+        assert (len(met.inputFiles()), column_of(met, "value")) == (1, [0, 1])
+        before = set(table.read().inputFiles())
+        table.merge(rows(("15", 1)), "batch")
+        assert len(set(table.read().inputFiles()) - before) == 1
+        assert column_of(table.read(), "value") == [0] * 10 * ranges + [1]
+        assert set(table.read_before("batch").inputFiles()) == before
+
+
+def test_the_markers_listed_do_not_grow_with_the_history(table, rows, monkeypatch):
+    monkeypatch.setattr(versioned, "PAGE_MARKERS", 10)
+    listings, listed, written = fail_on_call(monkeypatch, filesystem, "list_names"), [], 0
+    for history in (25, 255):
+        for number in range(written + 1, history):
+            table._commit(versioned._Version(f"{number:09d}", "full", "", "made-up"))
+        table.replace(rows(("a", 1)))
+        listings.clear()
+        table.merge(rows(("a", 2)), f"after-{history}")
+        listed.append(sum(len(list(Path(folder).glob("[0-9]*"))) for _, folder in listings))
+        written = history + 1
+    assert listed[0] == listed[1]
+
+
 def test_a_label_cannot_leave_the_table(table, rows):
     with pytest.raises(ValueError, match="label"):
         table.merge(rows(), "../elsewhere")
