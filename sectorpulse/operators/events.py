@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from sectorpulse.functions.dates import parse_month
 from sectorpulse.functions.numbers import sums
+from sectorpulse.operators.joins import broadcast_if_small
 from sectorpulse.schemas import EVENT_ID, SECTORS
+from sectorpulse.scratch import materialize
 
 # The feed rates an action's impact on this scale.
 MIN_IMPACT, MAX_IMPACT = -10, 10
@@ -87,3 +89,19 @@ def latest_versions(events: DataFrame) -> DataFrame:
     version = F.struct("dateadded", *(name for name in events.columns if name not in (EVENT_ID, "dateadded")))
     latest = events.where(F.col(EVENT_ID).isNotNull()).groupBy(EVENT_ID).agg(F.max(version).alias("version"))
     return latest.select(EVENT_ID, "version.*").select(events.columns)
+
+
+def latest_values(events: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The id and some ``columns`` of :func:`latest_versions`, without moving the others.
+
+    Only the events whose latest rows disagree in these columns need the tie-break, and it ends at the last of them.
+    """
+    values = F.struct(*columns)
+    issues = events.where(F.col(EVENT_ID).isNotNull()).groupBy(EVENT_ID, "dateadded").agg(
+        F.max(values).alias("values"), (F.min(values) != F.max(values)).alias("tied")
+    )
+    newest = issues.groupBy(EVENT_ID).agg(F.max(F.struct("dateadded", "tied", "values")).alias("issue"))
+    latest = materialize(newest.select(EVENT_ID, "issue.tied", "issue.values.*"), "latest-values")
+    deciding = dict.fromkeys([EVENT_ID, *events.columns[: max(map(events.columns.index, columns)) + 1], "dateadded"])
+    tied = events.select(*deciding).join(broadcast_if_small(latest.where("tied").select(EVENT_ID)), EVENT_ID, "semi")
+    return latest.where("NOT tied").drop("tied").union(latest_versions(tied).select(EVENT_ID, *columns))

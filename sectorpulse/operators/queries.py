@@ -34,7 +34,8 @@ def sector_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_sector_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the trend table from the latest version of each event and one mention per event and article."""
     all_events, all_mentions = read_news(spark, data_dir)
-    return trends.sector_trends(events.latest_versions(all_events), mentions.deduplicate(all_mentions))
+    latest = events.latest_values(all_events, trends.TREND_INPUTS)
+    return trends.sector_trends(latest, mentions.deduplicate(all_mentions))
 
 
 def approx_sector_trends(spark: SparkSession, data_dir: str, relative_error: float = 0.05) -> DataFrame:

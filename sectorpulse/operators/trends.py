@@ -18,6 +18,12 @@ from sectorpulse.schemas import EVENT_ID, TREND, TREND_CELL
 
 CELL = ["state", "month", "sector"]
 
+# The fields of an event, besides its id, on which the trend table depends.
+TREND_INPUTS = (
+    "monthyear", "year", "actor1code", "actor1type1code",
+    "goldsteinscale", "actor1geo_countrycode", "actor1geo_adm1code",
+)
+
 
 def scored_events(events: DataFrame, mentions: DataFrame) -> DataFrame:
     """Every delivery of a mentioned sector event, with the mean confidence of its mentions."""

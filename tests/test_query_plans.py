@@ -41,6 +41,11 @@ def test_the_trends_read_little_and_aggregate_before_they_join(spark, sample_dat
     assert [before for before, step in zip(steps, steps[1:]) if step == "Exchange"] == ["HashAggregate"] * 4
 
 
+def test_deduplication_reads_no_column_that_cannot_change_its_result(spark, sample_data):
+    plan = plan_of(QUERIES["deduplicated_sector_trends"](spark, sample_data))
+    assert not re.search("sourceurl|actiongeo|actor2geo|actor1geo_lat", " ".join(re.findall("ReadSchema: .*", plan)))
+
+
 def test_the_share_panel_scans_once_and_filters_the_sector_last(spark, sample_data):
     plan = plan_of(dashboard_sector_share(spark, sample_data))
     (pushed,) = re.findall("PushedFilters: .*", plan)
