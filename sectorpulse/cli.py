@@ -11,11 +11,14 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from sectorpulse.catalog import QUERIES
+from sectorpulse.functions.dates import previous_month
 from sectorpulse.plans import monthly
 from sectorpulse.plans.backfill import backfill
+from sectorpulse.plans.closing import close_months
 from sectorpulse.plans.ingest import ingest
 from sectorpulse.plans.loading import compact_mentions, reconcile_month
-from sectorpulse.plans.maintenance import repair_trends
+from sectorpulse.plans.maintenance import fresh_cells, repair_trends, upsert_trends
+from sectorpulse.plans.repair import repair_warehouse
 from sectorpulse.plans.warehouse import Warehouse
 from sectorpulse.reports import dashboard
 from sectorpulse.session import build_session
@@ -25,6 +28,7 @@ from sectorpulse.sources.archives import read_archives, stream_archives
 from sectorpulse.sources.manifest import read_manifest
 from sectorpulse.sources.menus import default_sector_menu, default_state_menu
 from sectorpulse.sources.raw_feed import LandedFiles, LineTables, RawFeed
+from sectorpulse.sources.records import KINDS
 from sectorpulse.streaming.live import follow_feed
 
 _PANELS = {"share": dashboard.share_panel, "per-event": dashboard.per_event_panel}
@@ -61,14 +65,31 @@ def _load_month(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _catch_up(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load every past month that has files and isn't finished, oldest first."""
-    today = dt.datetime.now(dt.UTC).date()
-    return monthly.catch_up(_feed(spark, args), _warehouse(spark, args), _table(spark, args), before=today)
+    return monthly.catch_up(_feed(spark, args), _warehouse(spark, args), _table(spark, args), before=_today())
 
 
 def _run_month(spark: SparkSession, args: Namespace) -> DataFrame:
     """Take one month from its archives to the trend table, retrying failed stages."""
     manifest, archives = _downloads(spark, args)
-    return monthly.run_scheduled_month(manifest, archives, _warehouse(spark, args), _table(spark, args), args.date)
+    month = args.date or previous_month(_today())
+    return monthly.run_scheduled_month(manifest, archives, _warehouse(spark, args), _table(spark, args), month)
+
+
+def _close_months(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Publish the months that have ended, and reopen those of which more archives have arrived."""
+    return close_months(*_downloads(spark, args), _warehouse(spark, args), _table(spark, args), args.since, args.date)
+
+
+def _repair_stores(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Mend the days of the stores and the quarantine that differ from the raw files."""
+    return repair_warehouse(_feed(spark, args), _warehouse(spark, args))
+
+
+def _merge_trends(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Compute the cells from a month on from the stores and merge them into the trend table, keeping all others."""
+    warehouse, table = _warehouse(spark, args), _table(spark, args)
+    events, mentions = (warehouse.store(kind).read_since(args.since) for kind in KINDS)
+    return upsert_trends(table.read(), fresh_cells(events, mentions, args.since), table)
 
 
 def _revise_month(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -125,6 +146,10 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     return query(spark, args.data, **{name: _PARAMETER_PARSERS[optional[name]](text) for name, text in given.items()})
 
 
+def _today() -> dt.date:
+    return dt.datetime.now(dt.UTC).date()
+
+
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     return Warehouse(spark, args.warehouse, mentions_by_minute=not args.daily_mentions)
 
@@ -158,7 +183,7 @@ def _parser() -> argparse.ArgumentParser:
     result.add_argument("--output", help="write the whole result to this new Parquet folder")
     result.add_argument("--show", type=int, default=60, metavar="ROWS", help="rows to print otherwise")
     warehouse.add_argument("--warehouse", required=True, help="shared folder for landed files, stores and tables")
-    warehouse.add_argument("--daily-mentions", action="store_true", help="load and read mentions by day, not by minute")
+    warehouse.add_argument("--daily-mentions", action="store_true", help="from now on keep mentions by day")
     table.add_argument("--database", default="trends", help="database of the trend table in Spark's catalog")
     table.add_argument("--table", help="name of the trend table (default: sector_trends; live_trends for follow)")
     table.add_argument("--jdbc-url", help="keep the trend table in this database instead")
@@ -183,7 +208,13 @@ def _parser() -> argparse.ArgumentParser:
     command("backfill", _backfill, feed, warehouse, table)
     command("load-month", _load_month, date, feed, warehouse, table)
     command("catch-up", _catch_up, feed, warehouse, table)
-    command("run-month", _run_month, date, manifest, archives, warehouse, table)
+    run_month = command("run-month", _run_month, manifest, archives, warehouse, table)
+    run_month.add_argument("date", nargs="?", help="any day of the month (default: the one that ended last)", **_DATE)
+    close = command("close-months", _close_months, manifest, archives, warehouse, table)
+    close.add_argument("date", nargs="?", help="the day of the run (default: today)", **_DATE)
+    close.add_argument("--since", required=True, help="the first month to keep up", **_DATE)
+    command("merge-trends", _merge_trends, warehouse, table).add_argument("--since", required=True, **_DATE)
+    command("repair-stores", _repair_stores, feed, warehouse)
     command("revise-month", _revise_month, date, warehouse, table)
     command("audit-month", _audit_month, date, feed, warehouse)
     follow = command("follow", _follow, archives, warehouse, table)

@@ -73,5 +73,10 @@ def month_prefix(day: dt.date) -> str:
     return f"{day.year:04d}{day.month:02d}"
 
 
+def previous_month(day: dt.date) -> dt.date:
+    """The first day of the last month that had ended when ``day`` began."""
+    return (day.replace(day=1) - dt.timedelta(days=1)).replace(day=1)
+
+
 def _date(text: Column | str, day: Column) -> Column:
     return F.concat_ws("-", F.substring(text, 1, 4), F.substring(text, 5, 2), day).try_cast("date")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from sectorpulse.operators.trends import sector_trends
 from sectorpulse.scratch import materialize
-from sectorpulse.sinks.trend_table import TrendTable, months_of
+from sectorpulse.sinks.trend_table import TrendTable, in_months, months_of, overlay
 from sectorpulse.sources.raw_feed import RawFeed
 from sectorpulse.sources.records import EVENTS, MENTIONS, parse_lines
 
@@ -12,11 +12,14 @@ from sectorpulse.sources.records import EVENTS, MENTIONS, parse_lines
 def backfill(feed: RawFeed, table: TrendTable) -> DataFrame:
     """Compute the trends of all historical and recent files, publish them and return the table.
 
-    Every mention of an event counts, however long after it. The months that the files cover are replaced, so a rerun
-    doubles nothing; published months whose files are gone stay as they are.
+    Every mention of an event counts, however long after it. The months in which files were published are replaced, so
+    a rerun doubles nothing. A month without files is known only from late events, so all its published rows stay and
+    it only gains the cells that it lacks.
     """
     events = parse_lines(feed.everything(EVENTS), EVENTS)
     mentions = parse_lines(feed.everything(MENTIONS), MENTIONS)
     cells = materialize(sector_trends(events, mentions), "backfill")
-    table.publish(cells, months_of(cells))
+    months = months_of(cells)
+    without_files = set(months) - set(feed.months_with_files())
+    table.publish(overlay(table.read().where(in_months(without_files)), cells), months)
     return table.read()

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sectorpulse.functions.dates import month_prefix
+from sectorpulse.operators.joins import broadcast_if_small
 from sectorpulse.plans.warehouse import Warehouse
+from sectorpulse.scratch import materialize
 from sectorpulse.sinks.landing import land_archives
 from sectorpulse.sources.manifest import listed_archives, select_files
 
@@ -33,6 +35,20 @@ def land_month(manifest: DataFrame, archives: DataFrame, warehouse: Warehouse, m
     return _land(listed_archives(manifest, month), of_month, warehouse)
 
 
+def land_new(
+    manifest: DataFrame, archives: DataFrame, warehouse: Warehouse, first: dt.date, before: dt.date
+) -> DataFrame:
+    """Land the listed archives of a range of months that haven't landed yet, and name all of them that now have."""
+    in_range = (F.col("file_name") >= month_prefix(first)) & (F.col("file_name") < month_prefix(before))
+
+    def landed() -> DataFrame:
+        return warehouse.landing_report().read().where(in_range & (F.col("status") == "landed")).select("file_name")
+
+    wanted = materialize(listed_archives(manifest).where(in_range).join(landed(), "file_name", "left_anti"), "wanted")
+    _land(wanted, archives.where(in_range).join(broadcast_if_small(wanted), "file_name", "left_semi"), warehouse)
+    return landed()
+
+
 def _land(wanted: DataFrame, archives: DataFrame, warehouse: Warehouse) -> DataFrame:
     outcomes = land_archives(wanted.join(archives, "file_name", "left"), warehouse.landing().root)
     report = warehouse.landing_report().merge(outcomes)

@@ -1,21 +1,32 @@
 """Load raw lines into the partitioned stores, account for them, and compact the mention store."""
 
 import datetime as dt
+import logging
 from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from sectorpulse.functions.dates import parse_time
+from sectorpulse.functions.dates import month_prefix, parse_time
 from sectorpulse.functions.numbers import sums
 from sectorpulse.plans.warehouse import Warehouse
 from sectorpulse.schemas import EVENT_ID, LINE_ID
-from sectorpulse.scratch import scratch_scope
+from sectorpulse.scratch import materialize, scratch_scope
 from sectorpulse.session import defaults, side_by_side
 from sectorpulse.sinks.store import BY_DAY, WRITE_SETTINGS, Store, with_partitions
 from sectorpulse.sources.raw_feed import RawFeed, publication_month, published_in
-from sectorpulse.sources.records import KINDS, MENTIONS, FileKind, lines_per_date, parse_lines, rejected_lines
+from sectorpulse.sources.records import (
+    KINDS,
+    MENTIONS,
+    FileKind,
+    accepted_records,
+    judge_lines,
+    rejected_lines,
+    rejections,
+)
+
+log = logging.getLogger(__name__)
 
 
 class CompactionMismatch(RuntimeError):
@@ -27,37 +38,60 @@ def load_lines(lines: DataFrame, kind: FileKind, warehouse: Warehouse) -> None:
 
     Lines that were loaded before are skipped, so a load can be repeated or resumed at will.
     """
-    writes = [partial(write, lines, kind, warehouse) for write in (_store, quarantine_lines)]
-    _write_together(lines.sparkSession, writes)
+    _load_judged(materialize(judge_lines(lines, kind), "judged-lines"), kind, warehouse)
 
 
 def load_both_kinds(lines_of: Callable[[FileKind], DataFrame], warehouse: Warehouse) -> None:
     """Load event lines and mention lines at the same time."""
+    _for_both_kinds(warehouse, lambda kind: load_lines(lines_of(kind), kind, warehouse))
 
-    def load(kind: FileKind) -> None:
-        with scratch_scope():
-            load_lines(lines_of(kind), kind, warehouse)
-
-    _write_together(warehouse.spark, [partial(load, kind) for kind in KINDS])
 
+def load_month_files(feed: RawFeed, warehouse: Warehouse, *months: dt.date) -> set[dt.date]:
+    """Load, in one pass, the event and mention files that were published in some months.
 
-def load_month_files(feed: RawFeed, warehouse: Warehouse, month: dt.date) -> None:
-    """Load the event and mention files that were published in a month."""
-    load_both_kinds(lambda kind: feed.month(kind, month), warehouse)
+    Returns the months that got records from the files of an earlier month.
+    """
+    reached = []
+    _for_both_kinds(warehouse, lambda kind: reached.extend(_load_judged(feed.judged(kind, months), kind, warehouse)))
+    dated = ((dt.date(row.year, row.month, 1), row.low.rpartition("/")[2]) for row in reached)
+    return {month for month, first_file in dated if first_file < month_prefix(month)}
 
 
 def quarantine_lines(lines: DataFrame, kind: FileKind, warehouse: Warehouse) -> None:
-    """Set aside the lines that cannot be loaded, each once. A file whose name has no month goes to month 0."""
+    """Set aside the lines that cannot be loaded, each once, and load none."""
+    counts = lines.groupBy("file_path").count()
+    warehouse.quarantine(kind).add(with_file_month(rejected_lines(lines, kind)), with_file_month(counts))
+
+
+def with_file_month(rows: DataFrame) -> DataFrame:
+    """Add the partitions of the quarantine. A file whose name has no month goes to month 0."""
     published = publication_month()
-    partitions = {"year": F.zeroifnull(F.year(published)), "month": F.zeroifnull(F.month(published))}
-    rejected, counts = rejected_lines(lines, kind), lines.groupBy("file_path").count()
-    warehouse.quarantine(kind).add(rejected.withColumns(partitions), counts.withColumns(partitions))
+    return rows.withColumns({"year": F.zeroifnull(F.year(published)), "month": F.zeroifnull(F.month(published))})
 
 
-def _store(lines: DataFrame, kind: FileKind, warehouse: Warehouse) -> None:
-    store = warehouse.store(kind)
-    records, counts = parse_lines(lines, kind), lines_per_date(lines, kind)
-    store.add(with_partitions(records, kind, store.partitions), with_partitions(counts, kind, store.partitions))
+def report_rejections(warehouse: Warehouse, month: dt.date) -> None:
+    """Log how many lines of a month's files are in quarantine, and why."""
+    for kind, reason, line_count in warehouse.rejected_lines(month).groupBy("kind", "reason").count().collect():
+        log.warning("%d lines of %s are in quarantine as %s", line_count, kind, reason)
+
+
+def _load_judged(judged: DataFrame, kind: FileKind, warehouse: Warehouse) -> list[Row]:
+    if kind is MENTIONS:
+        warehouse.record_layout()
+    store, reached = warehouse.store(kind), []
+    records = with_partitions(accepted_records(judged, kind), kind, store.partitions)
+    counts = with_partitions(judged.groupBy("file_path", kind.date_field).count(), kind, store.partitions)
+    set_aside = partial(warehouse.quarantine(kind).add, with_file_month(rejections(judged, kind)))
+    _write_together(judged.sparkSession, [lambda: reached.extend(store.add(records, counts)), set_aside])
+    return reached
+
+
+def _for_both_kinds(warehouse: Warehouse, load: Callable[[FileKind], None]) -> None:
+    def tidily(kind: FileKind) -> None:
+        with scratch_scope():
+            load(kind)
+
+    _write_together(warehouse.spark, [partial(tidily, kind) for kind in KINDS])
 
 
 def _write_together(spark: SparkSession, writes: Sequence[Callable[[], None]]) -> None:
@@ -70,12 +104,14 @@ def reconcile_month(feed: RawFeed, warehouse: Warehouse, month: dt.date) -> Data
     """Account for every line of a month's files: per file, how many ``landed``, were ``stored`` or ``quarantined``.
 
     Lines are matched one by one, so a ``lost`` line and a ``surplus`` copy of another don't cancel out. Both are 0
-    after a complete load.
+    after a complete load. Only the days in which the lines belong are opened.
     """
     places = ("landed", "stored", "quarantined")
 
     def of_kind(kind: FileKind) -> DataFrame:
-        holdings = (feed.month(kind, month), warehouse.store(kind).read(), warehouse.quarantine(kind).read())
+        landed = feed.judged(kind, [month])
+        days = with_partitions(landed, kind, BY_DAY).select(*BY_DAY).distinct().collect()
+        holdings = (landed, warehouse.store(kind).read_partitions(days), warehouse.quarantine(kind).read(month))
         tagged = (
             published_in(rows, month).select(*LINE_ID, F.lit(place).alias("place"))
             for place, rows in zip(places, holdings, strict=True)

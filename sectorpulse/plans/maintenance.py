@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sectorpulse.functions.dates import date_literal
 from sectorpulse.operators.frames import conform
 from sectorpulse.operators.trends import as_trend_rows, monthly_totals
 from sectorpulse.schemas import TREND, TREND_FIGURES
@@ -16,7 +17,7 @@ _CELL = ["state", "monthyear", "actor1type1code"]
 
 def fresh_cells(events: DataFrame, mentions: DataFrame, since: dt.date) -> DataFrame:
     """Trend rows from the month of ``since`` on, one per state, month and sector. The year is that of the month."""
-    totals = monthly_totals(events, mentions).where(F.col("month") >= since.replace(day=1))
+    totals = monthly_totals(events, mentions).where(F.col("month") >= date_literal(since.replace(day=1)))
     dated = totals.withColumn("year", F.year("month"))
     return as_trend_rows(dated.withColumnsRenamed({"month": "monthyear", "sector": "actor1type1code"}))
 

@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame
 from sectorpulse.functions.dates import month_prefix
 from sectorpulse.operators.trends import month_trends
 from sectorpulse.plans.ingest import land_month
-from sectorpulse.plans.loading import load_month_files
+from sectorpulse.plans.loading import load_month_files, report_rejections
 from sectorpulse.plans.warehouse import Warehouse
+from sectorpulse.scratch import materialize, scratch_scope
 from sectorpulse.sinks.trend_table import TrendTable
-from sectorpulse.sources.raw_feed import RawFeed, published_by
+from sectorpulse.sources.raw_feed import Coverage, RawFeed, published_by, published_in
 from sectorpulse.sources.records import EVENTS, MENTIONS
 
 log = logging.getLogger(__name__)
@@ -28,21 +29,26 @@ RETRY_DELAY = dt.timedelta(minutes=5)
 _PUBLISHED = "published_months"
 
 
-def publish_month(warehouse: Warehouse, table: TrendTable, run_date: dt.date) -> None:
-    """Compute the month of ``run_date`` from the stores, replace it in the table and record it as finished.
+def publish_month(warehouse: Warehouse, table: TrendTable, run_date: dt.date, own_files_only: bool = False) -> None:
+    """Compute the month of ``run_date`` from the stores and replace it in the table.
 
     Records from the files of later months are left out, so a rerun publishes the same figures whenever it happens.
     """
-    month = run_date.replace(day=1)
-    events, mentions = (published_by(warehouse.store(kind).read(month), month) for kind in (EVENTS, MENTIONS))
-    table.publish(month_trends(events, mentions, month), [month])
-    warehouse.finish(_PUBLISHED, month_prefix(month))
+    month, from_files = run_date.replace(day=1), published_in if own_files_only else published_by
+    events, mentions = (from_files(warehouse.store(kind).read(month), month) for kind in (EVENTS, MENTIONS))
+    _replace_month(table, month_trends(events, mentions, month), month)
 
 
 def load_month(feed: RawFeed, warehouse: Warehouse, table: TrendTable, run_date: dt.date) -> DataFrame:
-    """Load the files of the month of ``run_date``, publish its trends and return the table. Safe to repeat."""
-    load_month_files(feed, warehouse, run_date)
-    publish_month(warehouse, table, run_date)
+    """Load the files of the month of ``run_date``, publish its trends and return the table. Safe to repeat.
+
+    A month without files keeps its published rows and stays unfinished.
+    """
+    month = run_date.replace(day=1)
+    coverage = feed.coverage(month).get(month)
+    if coverage:
+        load_month_files(feed, warehouse, month)
+    _finish_month(warehouse, table, month, coverage)
     return table.read()
 
 
@@ -50,20 +56,27 @@ def revise_month(warehouse: Warehouse, table: TrendTable, run_date: dt.date) ->
     """Publish a month again, now counting the stored mentions of all later months too, and return the table."""
     month = run_date.replace(day=1)
     events, mentions = warehouse.store(EVENTS).read(month), warehouse.store(MENTIONS).read_since(month)
-    table.publish(month_trends(events, mentions, month), [month])
+    _replace_month(table, month_trends(events, mentions, month), month)
     return table.read()
 
 
 def catch_up(feed: RawFeed, warehouse: Warehouse, table: TrendTable, before: dt.date | None = None) -> DataFrame:
-    """Load every month that has files and isn't finished, oldest first, and return the table.
+    """Load the files of all unfinished months in one pass, publish these oldest first, and return the table.
 
-    Pass today's date as ``before`` to leave out the month whose files are still arriving.
+    A month is finished for the files that it had then, so a file that lands late reopens it. Pass today's date as
+    ``before`` to leave out the month whose files are still arriving.
     """
-    finished = warehouse.finished(_PUBLISHED)
-    for month in feed.published_months():
-        if month_prefix(month) not in finished and (before is None or month < before.replace(day=1)):
-            log.info("Loading %s", month_prefix(month))
-            load_month(feed, warehouse, table, month)
+    finished, end = warehouse.finished(_PUBLISHED), (before or dt.date.max).replace(day=1)
+    coverage = {month: files for month, files in feed.coverage().items() if month < end}
+    outstanding = [month for month, files in coverage.items() if files.signature not in finished]
+    if outstanding:
+        log.info("Loading %s", ", ".join(map(month_prefix, outstanding)))
+        reached = load_month_files(feed, warehouse, *outstanding)
+        # These are finished, so they come first: after a stop, nothing else would bring them back.
+        for month in sorted(reached & coverage.keys() - set(outstanding)):
+            publish_month(warehouse, table, month)
+    for month in outstanding:
+        _finish_month(warehouse, table, month, coverage[month])
     return table.read()
 
 
@@ -80,15 +93,16 @@ def run_scheduled_month(
     Each stage starts when the one before it has finished and is retried three times. After a stop, the next call
     resumes at the unfinished stage. After a complete run, it starts over and so picks up archives that came late.
     """
+    month, landing = run_date.replace(day=1), warehouse.landing()
 
     def load() -> None:
-        load_month_files(warehouse.landing(), warehouse, run_date)
-        _report_rejections(warehouse, run_date)
+        load_month_files(landing, warehouse, month)
+        report_rejections(warehouse, month)
 
     stages = {
         "land": lambda: land_month(manifest, archives, warehouse, run_date),
         "load": load,
-        "publish": lambda: publish_month(warehouse, table, run_date),
+        "publish": lambda: _finish_month(warehouse, table, month, landing.coverage(month).get(month)),
     }
     job = f"scheduled_{month_prefix(run_date)}"
     finished = warehouse.finished(job)
@@ -100,9 +114,22 @@ def run_scheduled_month(
     return table.read()
 
 
-def _report_rejections(warehouse: Warehouse, month: dt.date) -> None:
-    for kind, reason, line_count in warehouse.rejected_lines(month).groupBy("kind", "reason").count().collect():
-        log.warning("%d lines of %s are in quarantine as %s", line_count, kind, reason)
+def _finish_month(warehouse: Warehouse, table: TrendTable, month: dt.date, coverage: Coverage | None) -> None:
+    if coverage is None:
+        log.warning("%s has no files; it keeps its published rows and stays unfinished", month_prefix(month))
+        return
+    publish_month(warehouse, table, month)
+    warehouse.finish(_PUBLISHED, coverage.signature)
+
+
+def _replace_month(table: TrendTable, cells: DataFrame, month: dt.date) -> None:
+    """A month in which not one event counts is missing its events or its mentions, and must not erase anything."""
+    with scratch_scope():
+        cells = materialize(cells, "month")
+        if cells.isEmpty():
+            log.warning("No stored event counts for %s; it keeps its published rows", month_prefix(month))
+        else:
+            table.publish(cells, [month])
 
 
 def _with_retries(name: str, stage: Callable[[], object], delay: dt.timedelta) -> None:

@@ -6,21 +6,29 @@ By default it takes a new folder under ``spark.checkpoint.dir``.
 
 import datetime as dt
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sectorpulse import filesystem
 from sectorpulse.functions.dates import arrived_before
 from sectorpulse.operators.events import SECTOR_EVENT_COLUMNS, monthly_facts, sector_events
 from sectorpulse.operators.mentions import event_confidence
 from sectorpulse.plans import loading, maintenance, monthly
 from sectorpulse.plans.backfill import backfill
+from sectorpulse.plans.closing import close_months
 from sectorpulse.plans.incremental import FIGURES, IncrementalTrends, LatestEvents
 from sectorpulse.plans.ingest import ingest
+from sectorpulse.plans.repair import repair_line_store
 from sectorpulse.plans.warehouse import Warehouse
-from sectorpulse.scratch import work_folder
+from sectorpulse.reports.dashboard import PANELS, serve_panel
+from sectorpulse.schemas import STORED_LINE
+from sectorpulse.scratch import materialize, work_folder
+from sectorpulse.sinks.parquet import write_parquet
 from sectorpulse.sinks.store import Store, with_partitions
-from sectorpulse.sinks.trend_table import CatalogTrendTable
+from sectorpulse.sinks.trend_table import overlay
+from sectorpulse.sinks.versioned import VersionedTable
 from sectorpulse.sources.raw_feed import RECENT, LineTables, historical, published_in, recent_folder, under
 from sectorpulse.sources.records import EVENTS, KINDS, MENTIONS, FileKind
 from sectorpulse.sources.tables import read_downloads, read_news, read_table, with_origin
@@ -35,7 +43,7 @@ def feed_ingest(spark: SparkSession, data_dir: str, start: dt.date = RUN_DATE, f
 
 def history_backfill(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Build the trend table from all historical and recent raw lines."""
-    return backfill(LineTables.read(spark, data_dir), _table(_warehouse(spark, folder)))
+    return backfill(LineTables.read(spark, data_dir), _warehouse(spark, folder).own_trend_table())
 
 
 def monthly_trend_load(
@@ -43,7 +51,7 @@ def monthly_trend_load(
 ) -> DataFrame:
     """Load one month's raw lines into the stores and publish its trends."""
     warehouse = _warehouse(spark, folder)
-    return monthly.load_month(LineTables.read(spark, data_dir), warehouse, _table(warehouse), run_date)
+    return monthly.load_month(LineTables.read(spark, data_dir), warehouse, warehouse.own_trend_table(), run_date)
 
 
 def scheduled_month_run(
@@ -52,13 +60,13 @@ def scheduled_month_run(
     """Take one month from the manifest and the archives to the trend table, retrying failed stages."""
     manifest, archives = read_downloads(spark, data_dir)
     warehouse, delay = _warehouse(spark, folder), dt.timedelta(seconds=retry_seconds)
-    return monthly.run_scheduled_month(manifest, archives, warehouse, _table(warehouse), run_date, delay)
+    return monthly.run_scheduled_month(manifest, archives, warehouse, warehouse.own_trend_table(), run_date, delay)
 
 
 def monthly_catch_up(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Run the monthly load for every unfinished month that has recent files, oldest first."""
     warehouse = _warehouse(spark, folder)
-    return monthly.catch_up(LineTables.read(spark, data_dir), warehouse, _table(warehouse))
+    return monthly.catch_up(LineTables.read(spark, data_dir), warehouse, warehouse.own_trend_table())
 
 
 def monthly_trend_revision(
@@ -67,7 +75,7 @@ def monthly_trend_revision(
     """Load all recent files and publish one month with every event and mention of it, however late they came."""
     feed, warehouse = LineTables.read(spark, data_dir), _daily_warehouse(spark, folder)
     loading.load_both_kinds(lambda kind: under(feed.lines(kind), RECENT), warehouse)
-    return monthly.revise_month(warehouse, _table(warehouse), run_date)
+    return monthly.revise_month(warehouse, warehouse.own_trend_table(), run_date)
 
 
 def load_reconciliation(
@@ -135,14 +143,15 @@ def trend_table_upsert(
 ) -> DataFrame:
     """Merge freshly computed months into the published trend table."""
     fresh = maintenance.fresh_cells(*read_news(spark, data_dir), since)
-    published = read_table(spark, data_dir, "published_trends")
-    return maintenance.upsert_trends(published, fresh, _table(_warehouse(spark, folder)))
+    table = _warehouse(spark, folder).own_trend_table()
+    stored = table.read() if table.exists() else read_table(spark, data_dir, "published_trends")
+    return maintenance.upsert_trends(stored, fresh, table)
 
 
 def trend_table_repair(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Reduce the published trend table to one row per cell."""
     published = read_table(spark, data_dir, "published_trends")
-    return maintenance.repair_trends(published, _table(_warehouse(spark, folder)))
+    return maintenance.repair_trends(published, _warehouse(spark, folder).own_trend_table())
 
 
 def trend_late_arrival_refresh(
@@ -171,6 +180,55 @@ def event_latest_upsert(
     return latest.read()
 
 
+def month_end_close(
+    spark: SparkSession,
+    data_dir: str,
+    run_dates: str = "2020-07-01,2020-08-01,2020-08-15,2020-10-01",
+    first_month: dt.date = dt.date(2020, 6, 1),
+    folder: str | None = None,
+) -> DataFrame:
+    """Close the ended months on each of some days, reopening those whose archives have changed, and log each run."""
+    warehouse, logged = _daily_warehouse(spark, folder), []
+    for run_date in map(dt.date.fromisoformat, run_dates.split(",")):
+        manifest, archives = read_downloads(spark, data_dir)
+        outcome = close_months(manifest, archives, warehouse, warehouse.own_trend_table(), first_month, run_date)
+        runs = VersionedTable(spark, f"{warehouse.root}/closing_log", dict(outcome.dtypes))
+        logged.append(runs.merge(outcome, label=str(run_date)))
+    return reduce(DataFrame.union, logged)
+
+
+def store_repair(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Mend the stores that earlier loads left doubled or incomplete from the raw lines, and report on each place."""
+    root = work_folder(spark, folder)
+
+    def repaired(kind: FileKind) -> DataFrame:
+        store = _imported_store(read_table(spark, data_dir, f"stored_{kind.folder}"), f"{root}/lines/{kind.folder}")
+        lines = under(LineTables.read(spark, data_dir).lines(kind), RECENT)
+        return repair_line_store(store, lines, kind).select(F.lit(kind.folder).alias("kind"), "*")
+
+    return repaired(EVENTS).union(repaired(MENTIONS))
+
+
+def trend_dashboard_serving(
+    spark: SparkSession,
+    data_dir: str,
+    state: str = "CA",
+    sector: str = "GOV",
+    start: dt.date = dt.date(2019, 1, 1),
+    end: dt.date = dt.date(2020, 12, 31),
+    folder: str | None = None,
+) -> DataFrame:
+    """Publish the trend table and answer both panels from it, through the statements that a dashboard runs."""
+    table = _warehouse(spark, folder).own_trend_table()
+    cells = materialize(maintenance.fresh_cells(*read_news(spark, data_dir), dt.date.min), "cells")
+    table.publish(overlay(cells, table.read()))
+
+    def answer(panel: str) -> DataFrame:
+        return serve_panel(table, panel, state, sector, start, end).select(F.lit(panel).alias("panel"), "*")
+
+    return reduce(DataFrame.union, map(answer, PANELS))
+
+
 def _warehouse(spark: SparkSession, folder: str | None) -> Warehouse:
     return Warehouse(spark, work_folder(spark, folder))
 
@@ -179,9 +237,14 @@ def _daily_warehouse(spark: SparkSession, folder: str | None) -> Warehouse:
     return Warehouse(spark, work_folder(spark, folder), mentions_by_minute=False)
 
 
-def _table(warehouse: Warehouse) -> CatalogTrendTable:
-    """Each warehouse gets a database of its own, so that a trial run never replaces a table in use."""
-    return warehouse.trend_table(f"trends_{uuid.uuid5(uuid.NAMESPACE_URL, warehouse.root).hex}")
+def _imported_store(rows: DataFrame, path: str) -> Store:
+    """A store of lines by place that starts out with ``rows``. If it exists already, it is left as it is."""
+    spark = rows.sparkSession
+    if not filesystem.exists(spark, path):
+        unfinished = f"{path}_import_{uuid.uuid4().hex}"
+        write_parquet(rows.hint("rebalance", "place"), unfinished, ["place"])
+        filesystem.move(spark, unfinished, path)
+    return Store(spark, path, STORED_LINE, ["place"])
 
 
 def _load_and_retry(feed: LineTables, kind: FileKind, warehouse: Warehouse, retried_month: dt.date) -> Store:

@@ -1,6 +1,7 @@
 """Where the jobs keep what they write."""
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,12 +15,15 @@ from sectorpulse.sinks.versioned import VersionedTable
 from sectorpulse.sources.raw_feed import LandedFiles
 from sectorpulse.sources.records import EVENTS, MENTIONS, REJECTED_LINE, FileKind
 
+_DAILY_MENTIONS = "daily_mentions"
+
 
 @dataclass(frozen=True)
 class Warehouse:
     """A folder on storage that the whole cluster shares.
 
-    Without ``mentions_by_minute``, mentions go straight into day partitions and never need compacting.
+    Without ``mentions_by_minute``, mentions go straight into day partitions and never need compacting. The first
+    such load records that in the warehouse, which from then on uses the day partitions however it is opened.
     """
 
     spark: SparkSession
@@ -38,10 +42,15 @@ class Warehouse:
         """Where the loads put the records of a kind."""
         if kind is EVENTS:
             return record_store(self.spark, f"{self.root}/stores/events", EVENTS, BY_DAY)
-        if self.mentions_by_minute:
+        if self.mentions_by_minute and not self.finished(_DAILY_MENTIONS):
             return record_store(self.spark, f"{self.root}/stores/mentions", MENTIONS, BY_MINUTE)
         return self.daily_mentions()
 
+    def record_layout(self) -> None:
+        """Remember that mentions are being loaded by day, if they are."""
+        if not self.mentions_by_minute:
+            self.finish(_DAILY_MENTIONS, "chosen")
+
     def daily_mentions(self) -> Store:
         """The mentions in day partitions."""
         return record_store(self.spark, f"{self.root}/stores/daily_mentions", MENTIONS, BY_DAY)
@@ -72,6 +81,10 @@ class Warehouse:
         """A serving table in Spark's catalog."""
         return CatalogTrendTable(self.spark, f"{self.root}/serving", database, table)
 
+    def own_trend_table(self) -> CatalogTrendTable:
+        """A serving table in a database named after this warehouse, so that a trial run never replaces one in use."""
+        return self.trend_table(f"trends_{uuid.uuid5(uuid.NAMESPACE_URL, self.root).hex}")
+
     def finished(self, job: str) -> set[str]:
         """The steps of a job that have been recorded as done."""
         return set(filesystem.list_names(self.spark, f"{self.root}/progress/{job}"))

@@ -1,6 +1,7 @@
 """The dashboard's two panels and two menus."""
 
 import datetime as dt
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,6 +11,22 @@ from sectorpulse.operators.events import monthly_facts, per_event
 from sectorpulse.operators.mentions import mentioned
 from sectorpulse.operators.trends import CELL, monthly_totals
 from sectorpulse.schemas import EVENT_ID
+from sectorpulse.sinks.trend_table import DEFAULT_TABLE, CatalogTrendTable
+
+PANELS = ("share", "per_event")
+
+
+def panel_statement(panel: str, table: str = DEFAULT_TABLE) -> str:
+    """A panel as standard SQL over the trend table, with the parameters state, sector, first_day and last_day."""
+    return (files(__package__) / "panels" / f"{panel}.sql").read_text().replace(DEFAULT_TABLE, table)
+
+
+def serve_panel(
+    table: CatalogTrendTable, panel: str, state: str, sector: str, start: dt.date, end: dt.date
+) -> DataFrame:
+    """Run a panel's statement on the published table, as a dashboard would."""
+    arguments = {"state": state, "sector": sector, "first_day": start, "last_day": end}
+    return table.spark.sql(panel_statement(panel, table.name), args=arguments)
 
 
 def share_panel(trends: DataFrame, state: str, sector: str, start: dt.date, end: dt.date) -> DataFrame:

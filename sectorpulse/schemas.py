@@ -50,6 +50,8 @@ MENTION: Schema = {
 # A line's file and position identify it wherever it is stored.
 LINE_ID: Schema = {"file_path": "string", "line_no": "bigint"}
 LINE: Schema = {**LINE_ID, "line_text": "string"}
+# A line's place is its day as yyyyMMdd, or `quarantine`.
+STORED_LINE: Schema = {**LINE, "place": "string"}
 
 MANIFEST: Schema = {"line_no": "bigint", "line_text": "string"}
 ARCHIVE: Schema = {"file_name": "string", "fetched_at": "timestamp", "zip_bytes": "binary"}

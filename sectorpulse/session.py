@@ -12,15 +12,15 @@ from pyspark.sql import SparkSession
 # generates short methods instead, which parse event lines more than twice as fast.
 WIDE_ROWS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
-DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.parquet.compression.codec": "zstd",
+# Settings that change how fast the feed's tables are processed, and no result.
+TUNING = {
     # Join by hashing instead of sorting wherever every partition of one side has been measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # List the days of a month in tasks. By default their thousands of minute folders would be listed one by one.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "24",
     **WIDE_ROWS,
 }
+DEFAULTS = {"spark.sql.session.timeZone": "UTC", "spark.sql.parquet.compression.codec": "zstd", **TUNING}
 
 # The library's own limits. A deployment sets them like any other Spark setting.
 HOT_KEY_ROWS = "spark.sectorpulse.hotKeyRows"
@@ -35,6 +35,11 @@ def build_session(app_name: str) -> SparkSession:
     return spark
 
 
+def tune(spark: SparkSession) -> None:
+    """Give a session that was started elsewhere the tuning on which it has no opinion of its own."""
+    _fill_in(spark, TUNING)
+
+
 def limit(spark: SparkSession, name: str) -> int:
     """The session's value for one of the library's limits."""
     return int(spark.conf.get(name, str(_LIMITS[name])))

@@ -6,6 +6,7 @@ from collections.abc import Collection, Iterator, Mapping
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +15,8 @@ from sectorpulse.schemas import TREND
 from sectorpulse.sinks.trend_table import DEFAULT_TABLE
 
 _MAX_CONNECTIONS = 4
+# The SQL states by which PostgreSQL, MySQL, SQL Server, Db2 and Derby report an absent table.
+_NO_SUCH_TABLE = ("42P01", "42S02", "S0002", "42704", "42X05")
 
 _CODES = ("state", "actor1type1code")
 # Spark cannot send every database a null VARCHAR, so a missing code is staged as this, which is too long to be one.
@@ -35,11 +38,14 @@ class JdbcTrendTable:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def read(self) -> DataFrame:
+        if not self._exists():
+            return empty(self.spark, TREND)
         rows = self._open()
         # An existing table may pad its codes or spell its columns in another case.
         return conform(rows.toDF(*map(str.lower, rows.columns)), TREND).withColumn("state", F.rtrim("state"))
 
     def publish(self, cells: DataFrame, months: Collection[dt.date] | None = None) -> None:
+        self._writer(empty(self.spark, TREND), self.table).save(mode="ignore")
         spelling = {name.lower(): name for name in self._open().columns}
         staging = f"{self.table}_{uuid.uuid4().hex[:12]}"
         # A task that is lost after its commit inserts its rows again. Numbering equal rows lets DISTINCT tell those
@@ -69,9 +75,17 @@ class JdbcTrendTable:
                 f"SELECT {', '.join(source.values())} FROM (SELECT DISTINCT * FROM {staging}) staged"
             )
 
+    def _exists(self) -> bool:
+        try:
+            with self._transaction() as statement:
+                statement.executeQuery(f"SELECT 1 FROM {self.table} WHERE 1 = 0").close()
+        except Py4JJavaError as error:
+            if error.java_exception.getSQLState() in _NO_SUCH_TABLE:
+                return False
+            raise
+        return True
+
     def _open(self) -> DataFrame:
-        """The table as the database has it, created first if it is absent."""
-        self._writer(empty(self.spark, TREND), self.table).save(mode="ignore")
         return self.spark.read.jdbc(self.url, self.table, properties=dict(self.properties))
 
     def _writer(self, rows: DataFrame, table: str) -> DataFrameWriter:
@@ -82,6 +96,10 @@ class JdbcTrendTable:
     def _transaction(self) -> Iterator:
         """A JDBC statement whose updates are committed together or not at all."""
         java = self.spark._jvm.java
+        if "driver" in self.properties:
+            # A class that came with --jars is known to Java's connection manager only once Spark has registered it.
+            jdbc = self.spark._jvm.org.apache.spark.sql.execution.datasources.jdbc
+            jdbc.DriverRegistry.register(self.properties["driver"])
         settings = java.util.Properties()
         for name, value in self.properties.items():
             settings.setProperty(name, value)

@@ -11,10 +11,10 @@ _HADOOP_DEFAULTS = {
     # The default commit renames every file once more, one after the other, at the end of the job. On an object store,
     # where a rename is a copy, that takes longer than the job itself.
     "mapreduce.fileoutputcommitter.algorithm.version": "2",
-    # On a mounted folder Hadoop would put a checksum file beside every file. Parquet pages carry their own.
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
 }
+# Hadoop would put a checksum file beside every local file, although Parquet pages carry their own. Only a session on
+# one machine turns that off by itself; a cluster's file systems are left to its deployment.
+_ONE_MACHINE = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
 
 def write_parquet(rows: DataFrame, path: str, partitions: Sequence[str] = (), mode: str = "error") -> None:
@@ -23,6 +23,7 @@ def write_parquet(rows: DataFrame, path: str, partitions: Sequence[str] = (), mo
     A failed job leaves some of its files behind, so every caller either ignores unfinished output or completes it.
     """
     spark = rows.sparkSession
-    options = {name: spark.conf.get(f"spark.hadoop.{name}", value) for name, value in _HADOOP_DEFAULTS.items()}
+    wanted = _HADOOP_DEFAULTS | (_ONE_MACHINE if spark.sparkContext.master.startswith("local") else {})
+    options = {name: spark.conf.get(f"spark.hadoop.{name}", value) for name, value in wanted.items()}
     with defaults(spark, WIDE_ROWS):
         rows.write.options(**options).partitionBy(*partitions).parquet(path, mode)

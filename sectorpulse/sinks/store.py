@@ -48,26 +48,40 @@ class Store:
     def read(self, month: dt.date | None = None) -> DataFrame:
         """All rows or one month's, each with the ``data_file`` that holds it. Other months are not even listed."""
         if month is None:
-            return self._read([()])
-        rows = self._read([(month.year, month.month)])
+            return self.read_partitions([()])
+        rows = self.read_partitions([(month.year, month.month)])
         return rows.where((F.col("year") == month.year) & (F.col("month") == month.month))
 
     def read_since(self, month: dt.date) -> DataFrame:
         """The rows of a month and of all later ones. Earlier years are not even listed."""
         names = filesystem.list_names(self.spark, self.path)
         years = [int(name.removeprefix("year=")) for name in names if name.startswith("year=")]
-        later = self._read([(year,) for year in years if year >= month.year])
+        later = self.read_partitions([(year,) for year in years if year >= month.year])
         return later.where((F.col("year") > month.year) | (F.col("month") >= month.month))
 
-    def add(self, rows: DataFrame, counts: DataFrame | None = None) -> None:
+    def read_partitions(self, prefixes: Iterable[tuple]) -> DataFrame:
+        """Scan the folders that the given leading partition values name."""
+        folders = [f"{self.path}/{self.partition_name(prefix)}" for prefix in prefixes]
+        present = [folder for folder in folders if filesystem.exists(self.spark, folder)]
+        if not present:
+            return empty(self.spark, {**self.schema, "data_file": "string"})
+        scan = self.spark.read.schema(ddl(self.schema)).option("basePath", self.path).parquet(*present)
+        return scan.selectExpr(*self.schema, "_metadata.file_path AS data_file")
+
+    def partition_name(self, prefix: tuple) -> str:
+        """The folder, relative to the store, that some leading partition values name."""
+        return "/".join(map("{}={}".format, self.partitions, prefix))
+
+    def add(self, rows: DataFrame, counts: DataFrame | None = None) -> list[Row]:
         """Append those of ``rows`` whose file and line the store doesn't hold yet.
 
         The write is planned from the rows' ``count`` by ``file_path`` and partition. Where the rows are costly to
-        compute, pass the ``counts`` of a cheaper superset of them.
+        compute, pass the ``counts`` of a cheaper superset of them. Returns each ``year`` and ``month`` that they
+        reach, with the ``low`` and ``high`` end of its file paths.
         """
         months = self._census(rows.groupBy("file_path", *self.partitions).count() if counts is None else counts)
         if not months:
-            return
+            return months
         stored = self._lines_like(months)
         missing = rows if stored.isEmpty() else rows.join(stored, list(LINE_ID), "left_anti")
         # Rebalancing gives a quiet partition one file, and cuts any that is large in bytes into even pieces.
@@ -75,6 +89,7 @@ class Store:
         balanced = salted.hint("rebalance", *self.partitions, "salt").drop("salt")
         with defaults(rows.sparkSession, WRITE_SETTINGS):
             write_parquet(balanced, self.path, self.partitions, mode="append")
+        return months
 
     def _census(self, counts: DataFrame) -> list[Row]:
         """One row per calendar month of a load: its ``records``, its range of files and its ``busiest`` partitions."""
@@ -93,7 +108,7 @@ class Store:
     def _lines_like(self, months: list[Row]) -> DataFrame:
         """The stored lines that a load could repeat: those in its months and in its range of file names."""
         in_range = F.col("file_path").between(min(row.low for row in months), max(row.high for row in months))
-        return self._read((row.year, row.month) for row in months).where(in_range).select(*LINE_ID)
+        return self.read_partitions((row.year, row.month) for row in months).where(in_range).select(*LINE_ID)
 
     def _salt(self, months: list[Row]) -> Column:
         """Split the partitions that dominate a load. Repeated records compress too well for their bytes to show it."""
@@ -106,15 +121,6 @@ class Store:
                 parts = F.when(is_this, math.ceil(records / fair_share)).otherwise(parts)
         return F.pmod(F.hash(*LINE_ID), parts)
 
-    def _read(self, prefixes: Iterable[tuple]) -> DataFrame:
-        """Scan the folders that the given leading partition values name."""
-        folders = ["/".join([self.path, *map("{}={}".format, self.partitions, prefix)]) for prefix in prefixes]
-        present = [folder for folder in folders if filesystem.exists(self.spark, folder)]
-        if not present:
-            return empty(self.spark, {**self.schema, "data_file": "string"})
-        scan = self.spark.read.schema(ddl(self.schema)).option("basePath", self.path).parquet(*present)
-        return scan.selectExpr(*self.schema, "_metadata.file_path AS data_file")
-
 
 def record_store(spark: SparkSession, path: str, kind: FileKind, partitions: Sequence[str]) -> Store:
     """A store for all fields of ``kind``, partitioned by the records' own date."""

@@ -62,6 +62,10 @@ class CatalogTrendTable:
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({ddl(TREND)}) USING parquet LOCATION {location}")
         self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {location}")
 
+    def exists(self) -> bool:
+        """Whether anything has been published yet."""
+        return bool(self._copies().folders())
+
     def _copies(self) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.path}/{self.table}", TREND)
 
@@ -75,6 +79,13 @@ def months_of(cells: DataFrame) -> list[dt.date]:
     return [row.monthyear for row in cells.select("monthyear").distinct().collect()]
 
 
+def overlay(preferred: DataFrame, others: DataFrame) -> DataFrame:
+    """The ``preferred`` trend rows, and the ``others`` of the states, months and sectors that those lack."""
+    cell = F.struct(F.rtrim("state").alias("state"), "monthyear", "actor1type1code")
+    taken = preferred.select(cell.alias("cell"))
+    return preferred.unionByName(others.withColumn("cell", cell).join(taken, "cell", "left_anti").drop("cell"))
+
+
 def in_months(months: Collection[dt.date]) -> Column:
     """Whether a trend row belongs to one of the months; false if it has no month."""
     return F.col("monthyear").isin(*map(date_literal, months)).eqNullSafe(True)

@@ -59,11 +59,11 @@ def select_files(manifest: DataFrame, start: dt.date) -> DataFrame:
     )
 
 
-def listed_archives(manifest: DataFrame, month: dt.date) -> DataFrame:
-    """``file_name`` of each archive of a month whose name the manifest spells out in full."""
+def listed_archives(manifest: DataFrame, month: dt.date | None = None) -> DataFrame:
+    """``file_name`` of each archive, or of each of one month, whose name the manifest spells out in full."""
     names = F.regexp_extract_all("line_text", F.lit(rf"(?<![^/\s])[^/\s]+?{_ARCHIVE_SUFFIX}"), 0)
     listed = manifest.select(F.explode(names).alias("file_name"))
-    return listed.where(F.col("file_name").startswith(month_prefix(month))).distinct()
+    return listed.where(F.col("file_name").startswith(month_prefix(month) if month else "")).distinct()
 
 
 def checksums(manifest: DataFrame) -> DataFrame:

@@ -6,7 +6,11 @@ packed into line tables.
 
 import datetime as dt
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +19,7 @@ from sectorpulse import filesystem
 from sectorpulse.functions.dates import month_prefix, parse_month
 from sectorpulse.operators.frames import empty
 from sectorpulse.scratch import materialize
-from sectorpulse.sources.records import EVENTS, MENTIONS, FileKind
+from sectorpulse.sources.records import EVENTS, KINDS, MENTIONS, FileKind, judge_lines
 from sectorpulse.sources.tables import file_stream_options, read_table
 from sectorpulse.sources.text_files import number_lines, scan_text, with_read_order
 
@@ -38,11 +42,12 @@ def historical(lines: DataFrame, kind: FileKind) -> DataFrame:
     return under(lines, f"{HISTORY}{kind.folder}/").where(F.col("file_path").endswith(f".{kind.marker}.csv"))
 
 
-def published_in(lines: DataFrame, month: dt.date) -> DataFrame:
-    """The lines of the files whose name starts with the month."""
-    prefix = month_prefix(month)
-    # The first test is implied by the second, but reaches the scan and lets it skip other months' row groups.
-    return lines.where(F.col("file_path").contains(prefix) & _file_name().startswith(prefix))
+def published_in(lines: DataFrame, *months: dt.date) -> DataFrame:
+    """The lines of the files whose name starts with one of the months."""
+    prefixes = [month_prefix(month) for month in months]
+    # This is implied by the test of the name, but costs less and rules out most lines of other months.
+    named = reduce(or_, (F.col("file_path").contains(prefix) for prefix in prefixes), F.lit(False))
+    return lines.where(named & F.substring(_file_name(), 1, 6).isin(prefixes))
 
 
 def published_by(lines: DataFrame, month: dt.date) -> DataFrame:
@@ -59,6 +64,22 @@ def _file_name() -> Column:
     return F.substring_index("file_path", "/", -1)
 
 
+class Coverage(NamedTuple):
+    """How many ``files`` a month has, and a ``signature`` that names the month and changes with any of them."""
+
+    files: int
+    signature: str
+
+
+def coverage_by_month(files: DataFrame) -> dict[dt.date, Coverage]:
+    """Sum up distinct values of ``file_path`` by the month of their publication, oldest first."""
+    months = files.groupBy(publication_month().alias("month")).agg(F.count("*"), F.bit_xor(F.xxhash64("file_path")))
+    return {
+        month: Coverage(count, f"{month_prefix(month)}-{count}-{digest % 2**64:016x}")
+        for month, count, digest in sorted(months.where("month IS NOT NULL").collect())
+    }
+
+
 class RawFeed(ABC):
     """A place from which jobs read raw lines."""
 
@@ -75,8 +96,16 @@ class RawFeed(ABC):
         """The numbered lines of the recent files that were published in a month."""
 
     @abstractmethod
-    def recent_files(self, kind: FileKind) -> DataFrame:
-        """``file_path`` of each recent file."""
+    def recent_files(self, kind: FileKind, month: dt.date | None = None) -> DataFrame:
+        """``file_path`` of each recent file, or of those of one month."""
+
+    @abstractmethod
+    def history_files(self, kind: FileKind) -> DataFrame:
+        """``file_path`` of each historical file."""
+
+    @abstractmethod
+    def judged(self, kind: FileKind, months: Sequence[dt.date]) -> DataFrame:
+        """The numbered lines of the recent files of some months, read and judged once into a scratch table."""
 
     def everything(self, kind: FileKind) -> DataFrame:
         """``line_text`` of historical and recent files. A line that both hold is there twice."""
@@ -84,9 +113,16 @@ class RawFeed(ABC):
 
     def published_months(self) -> list[dt.date]:
         """The months in which recent files were published, oldest first."""
-        files = self.recent_files(EVENTS).union(self.recent_files(MENTIONS))
-        months = files.select(publication_month().alias("month")).dropna().distinct()
-        return sorted(row.month for row in months.collect())
+        return list(self.coverage())
+
+    def coverage(self, month: dt.date | None = None) -> dict[dt.date, Coverage]:
+        """Which recent files each month has, or only one month."""
+        return coverage_by_month(self.recent_files(EVENTS, month).union(self.recent_files(MENTIONS, month)))
+
+    def months_with_files(self) -> list[dt.date]:
+        """The months in which historical or recent files were published."""
+        listings = (files(kind) for files in (self.history_files, self.recent_files) for kind in KINDS)
+        return list(coverage_by_month(reduce(DataFrame.union, listings)))
 
 
 @dataclass(frozen=True)
@@ -106,13 +142,15 @@ class LandedFiles(RawFeed):
         scanned = self._scan(recent_folder(kind), f"{month_prefix(month)}*")
         return number_lines(materialize(with_read_order(scanned), "raw-lines"))
 
-    def recent_files(self, kind: FileKind) -> DataFrame:
-        path = f"{self.root}/{recent_folder(kind)}"
-        if not filesystem.exists(self.spark, path):
-            return empty(self.spark, {"file_path": "string"})
-        # Without its content column, a binary scan is a distributed listing and opens no file.
-        files = self.spark.read.format("binaryFile").load(path)
-        return files.select(F.concat(F.lit(recent_folder(kind)), "_metadata.file_name").alias("file_path"))
+    def recent_files(self, kind: FileKind, month: dt.date | None = None) -> DataFrame:
+        return self._list(recent_folder(kind), f"{month_prefix(month)}*" if month else "*")
+
+    def history_files(self, kind: FileKind) -> DataFrame:
+        return self._list(f"{HISTORY}{kind.folder}/", f"*.{kind.marker}.csv")
+
+    def judged(self, kind: FileKind, months: Sequence[dt.date]) -> DataFrame:
+        scanned = self._scan(recent_folder(kind), "{" + ",".join(f"{month_prefix(month)}*" for month in months) + "}")
+        return number_lines(materialize(judge_lines(with_read_order(scanned), kind), "judged-lines"))
 
     def stream(self, kind: FileKind) -> DataFrame:
         """Follow the recent files of a kind as they land. The lines are still to be numbered, batch by batch."""
@@ -120,6 +158,14 @@ class LandedFiles(RawFeed):
         folder_glob = f"{self.root}/{RECENT}{{{kind.folder}}}"
         return scan_text(self.spark.readStream.options(**file_stream_options()), folder_glob, recent_folder(kind))
 
+    def _list(self, folder: str, name_glob: str) -> DataFrame:
+        path = f"{self.root}/{folder}"
+        if not filesystem.exists(self.spark, path):
+            return empty(self.spark, {"file_path": "string"})
+        # Without its content column, a binary scan is a distributed listing and opens no file.
+        files = self.spark.read.format("binaryFile").option("pathGlobFilter", name_glob).load(path)
+        return files.select(F.concat(F.lit(folder), "_metadata.file_name").alias("file_path"))
+
     def _scan(self, folder: str, name_glob: str) -> DataFrame:
         path = f"{self.root}/{folder}"
         if not filesystem.exists(self.spark, path):
@@ -152,5 +198,12 @@ class LineTables(RawFeed):
     def month(self, kind: FileKind, month: dt.date) -> DataFrame:
         return published_in(under(self.lines(kind), RECENT), month)
 
-    def recent_files(self, kind: FileKind) -> DataFrame:
-        return under(self.lines(kind), RECENT).select("file_path").distinct()
+    def recent_files(self, kind: FileKind, month: dt.date | None = None) -> DataFrame:
+        lines = self.month(kind, month) if month else under(self.lines(kind), RECENT)
+        return lines.select("file_path").distinct()
+
+    def history_files(self, kind: FileKind) -> DataFrame:
+        return historical(self.lines(kind), kind).select("file_path").distinct()
+
+    def judged(self, kind: FileKind, months: Sequence[dt.date]) -> DataFrame:
+        return materialize(judge_lines(published_in(under(self.lines(kind), RECENT), *months), kind), "judged-lines")

@@ -65,32 +65,45 @@ KINDS = (EVENTS, MENTIONS)
 def parse_lines(lines: DataFrame, kind: FileKind) -> DataFrame:
     """Replace ``line_text`` by the typed fields of ``kind``, dropping malformed lines. Empty fields become null."""
     carried = [name for name in lines.columns if name != "line_text"]
-    raw = {name: _field_sql(kind, name) for name in kind.schema}
-    typed = [f"try_cast(if({text} = '', NULL, {text}) AS {kind.schema[name]}) AS {name}" for name, text in raw.items()]
-    return _split(lines).where(_malformation(kind).isNull()).selectExpr(*carried, *typed)
+    return _split(lines).where(_malformation(kind).isNull()).selectExpr(*carried, *_typed_fields(kind))
 
 
-def rejected_lines(lines: DataFrame, kind: FileKind) -> DataFrame:
-    """The lines that cannot enter a store, each with the first reason that applies.
+def judge_lines(lines: DataFrame, kind: FileKind) -> DataFrame:
+    """Split and check each line once, for everything that a load needs to know about it.
 
-    The reasons are ``blank``, ``field_count``, ``bad_number`` and, for a well-formed line without a partition to go
-    to, ``bad_date``.
+    A line that can enter a store gets its ``fields`` and its date field. Any other keeps its ``line_text`` and gets
+    the first ``reason`` that applies: ``blank``, ``field_count``, ``bad_number`` or, for a well-formed line without a
+    partition to go to, ``bad_date``.
     """
-    undated = kind.date_parser(F.expr(_field_sql(kind, kind.date_field))).isNull()
-    judged = _split(lines).withColumns({
-        "kind": F.lit(kind.folder),
-        "reason": _malformation(kind).when(undated, "bad_date"),
+    date = F.expr(_field_sql(kind, kind.date_field))
+    reason = _malformation(kind).when(kind.date_parser(date).isNull(), "bad_date")
+    accepted = F.col("reason").isNull()
+    return with_column_once(_split(lines), "reason", reason).withColumns({
         "field_count": F.size("fields"),
+        kind.date_field: F.when(accepted, date),
+        "fields": F.when(accepted, F.col("fields")),
+        "line_text": F.when(~accepted, F.col("line_text")),
     })
-    return judged.where(F.col("reason").isNotNull()).select(*REJECTED_LINE)
 
 
-def lines_per_date(lines: DataFrame, kind: FileKind) -> DataFrame:
-    """The ``count`` of lines by ``file_path`` and raw date field, without splitting or checking the rest of a line."""
-    leading_fields = F.substring_index("line_text", "\t", list(kind.schema).index(kind.date_field) + 1)
-    counts = lines.groupBy("file_path", F.substring_index(leading_fields, "\t", -1).alias("date")).count()
-    # Spark would otherwise move a later test of the date below the count, and so repeat it for every line.
-    return with_column_once(counts, kind.date_field, F.col("date")).drop("date")
+def accepted_records(judged: DataFrame, kind: FileKind) -> DataFrame:
+    """The typed fields of the judged lines that can enter a store."""
+    return judged.where(F.col("reason").isNull()).selectExpr(*LINE_ID, *_typed_fields(kind))
+
+
+def rejections(judged: DataFrame, kind: FileKind) -> DataFrame:
+    """The judged lines that cannot enter a store."""
+    return judged.where(F.col("reason").isNotNull()).withColumn("kind", F.lit(kind.folder)).select(*REJECTED_LINE)
+
+
+def rejected_lines(lines: DataFrame, kind: FileKind) -> DataFrame:
+    """The lines that cannot enter a store, each with the first reason that applies."""
+    return rejections(judge_lines(lines, kind), kind)
+
+
+def _typed_fields(kind: FileKind) -> list[str]:
+    raw = {name: _field_sql(kind, name) for name in kind.schema}
+    return [f"try_cast(if({text} = '', NULL, {text}) AS {kind.schema[name]}) AS {name}" for name, text in raw.items()]
 
 
 def _split(lines: DataFrame) -> DataFrame:

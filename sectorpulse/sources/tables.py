@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sectorpulse import schemas
+from sectorpulse.session import tune
 
 TABLES = {
     "news_events": schemas.EVENT,
     "news_mentions": schemas.MENTION,
     "event_lines": schemas.LINE,
     "mention_lines": schemas.LINE,
+    "stored_events": schemas.STORED_LINE,
+    "stored_mentions": schemas.STORED_LINE,
     "feed_manifest": schemas.MANIFEST,
     "feed_archives": schemas.ARCHIVE,
     "published_trends": {**schemas.TREND, "event_counts": "int"},
@@ -22,6 +25,7 @@ BYTES_PER_TRIGGER = 64 * 2**30
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan one table with its declared schema."""
+    tune(spark)
     return spark.read.schema(schemas.ddl(TABLES[name])).parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -49,6 +53,7 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, bytes_per_trigger: int = BYTES_PER_TRIGGER
 ) -> DataFrame:
     """Follow one table as a stream of the files it holds now and gains later."""
+    tune(spark)
     # The file source refuses the path of a single file but accepts a glob, which serves files and folders alike.
     return (
         spark.readStream.schema(schemas.ddl(TABLES[name]))

@@ -39,6 +39,5 @@ def number_lines(ordered: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("lines"), F.max("read_order").alias("last_read"))
         .select(*_SPLIT, (F.sum("lines").over(earlier) - F.col("last_read")).alias("shift"))
     )
-    return ordered.join(materialize(shifts, "splits"), _SPLIT).select(
-        "file_path", (F.col("read_order") + F.col("shift")).alias("line_no"), "line_text"
-    )
+    numbered = ordered.join(materialize(shifts, "splits"), _SPLIT).withColumn("line_no", F.expr("read_order + shift"))
+    return numbered.drop("split_start", "read_order", "shift")

@@ -15,8 +15,8 @@ from sectorpulse.streaming.trends import running_trends
 def follow_feed(archives: DataFrame, warehouse: Warehouse, table: TrendTable, every: str | None = None) -> DataFrame:
     """Land arriving archives, add their lines to the stores and publish every month they change; return the table.
 
-    The trends cover the landed files only. A late event replaces its whole month in ``table``, so that should not be
-    a table which a backfill filled from other files. Without ``every``, the streams catch up and end.
+    The trends cover the landed files only. A cell that they reach replaces that cell of ``table``, so that should not
+    be a table which a backfill filled from other files. Without ``every``, the streams catch up and end.
     """
     runner = partial(StreamRunner.within, warehouse, every=every)
     landing = feed.land(archives, warehouse, runner("landing"))

@@ -59,7 +59,10 @@ def stream_event_confidence(spark: SparkSession, data_dir: str, folder: str | No
 def stream_sector_trends(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Keep the trend table current with every drop of events and mentions."""
     events, mentions = _events(spark, data_dir), _mentions(spark, data_dir)
-    return trends.running_trends(events, mentions, _runner(spark, folder, "trends")).result()
+    warehouse = Warehouse(spark, work_folder(spark, folder))
+    table = warehouse.own_trend_table()
+    await_all([trends.running_trends(events, mentions, StreamRunner.within(warehouse, "trends"), table)])
+    return table.read()
 
 
 def stream_mention_volume(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

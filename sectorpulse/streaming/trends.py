@@ -9,7 +9,7 @@ from sectorpulse.operators.mentions import event_confidence
 from sectorpulse.operators.trends import as_trend_rows, trend_facts
 from sectorpulse.plans.incremental import IncrementalTrends
 from sectorpulse.schemas import EVENT_ID, TREND_CELL
-from sectorpulse.sinks.trend_table import TrendTable, in_months, months_of
+from sectorpulse.sinks.trend_table import TrendTable, in_months, months_of, overlay
 from sectorpulse.streaming.runner import RunningStream, StreamRunner
 
 
@@ -18,7 +18,7 @@ def running_trends(
 ) -> RunningStream:
     """Maintain the trend table. After every batch it equals a batch computation over all that has arrived.
 
-    The months in which a batch changed a cell, however old, are also published to ``serving`` if that is given.
+    The cells that a batch changes, however old, are also merged into ``serving`` if that is given. Its others stay.
     """
     trends = IncrementalTrends(runner.spark, runner.folder, TREND_CELL)
 
@@ -28,7 +28,7 @@ def running_trends(
     def apply(batch: DataFrame, label: str) -> None:
         changed = trends.apply(batch, label)
         if serving is not None and (months := months_of(changed)):
-            serving.publish(read().where(in_months(months)), months)
+            serving.publish(overlay(read(), serving.read()).where(in_months(months)), months)
 
     return runner.each_batch(trends.arrivals(trend_facts(events), mentions), apply, read)
 

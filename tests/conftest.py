@@ -13,7 +13,7 @@ from sectorpulse.plans.warehouse import Warehouse
 from sectorpulse.session import defaults
 from sectorpulse.sinks.trend_table import CatalogTrendTable
 from tests.builders import AS_IF_LARGE, write_dataset
-from tests.messy_feed import messy_tables
+from tests.messy_feed import badly_stored, messy_tables
 
 # The tests run many tiny jobs, for which the JVM's optimizing compiler costs more than it saves.
 _QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
@@ -46,18 +46,20 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def sample_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _dataset("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def training_data() -> str:
     """A dataset with enough rows for the models to learn from."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return _dataset("sf0.1")
 
 
 @pytest.fixture(scope="session")
 def messy_data(tmp_path_factory) -> str:
-    return write_dataset(tmp_path_factory.mktemp("messy"), **messy_tables(seed=7))
+    tables = messy_tables(seed=7)
+    stores = {f"stored_{kind}s": badly_stored(tables[f"{kind}_lines"]) for kind in ("event", "mention")}
+    return write_dataset(tmp_path_factory.mktemp("messy"), **tables, **stores)
 
 
 @pytest.fixture(scope="session")
@@ -91,3 +93,9 @@ def settings(spark) -> Iterator[Callable[[Mapping[str, str]], None]]:
 @pytest.fixture
 def as_if_large(settings) -> None:
     settings(AS_IF_LARGE)
+
+
+def _dataset(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)

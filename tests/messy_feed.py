@@ -156,3 +156,13 @@ class _Draw(random.Random):
             monthyear=self.spoil(month, [None]),
             actor1type1code=self.spoil(self.choice(["BUS", "GOV"]), [None, "BUS "]),
         )
+
+
+def badly_stored(lines: list[dict]) -> list[dict]:
+    """What failed loads might leave of some lines: lost, doubled, cut and misplaced rows, and some of other files."""
+    draw, rows = random.Random(1), []
+    for line in lines:
+        days = [field[:8] for field in line["line_text"].split("\t")[1:3] if field.isascii() and field.isdigit()]
+        damage = draw.choice([{}, {}, {}, {"line_text": "cut"}, {"file_path": "recent/gone"}, {"place": "20200101"}])
+        rows += [{**line, "place": days[-1] if days else "quarantine", **damage}] * draw.choice([0, 1, 1, 2])
+    return rows

@@ -32,9 +32,10 @@ def run(spark, tmp_path, settings):
     return run_command
 
 
-def test_a_month_goes_from_downloads_to_the_panel(run, tmp_path):
+def test_a_month_goes_from_downloads_to_the_panel(run, tmp_path, monkeypatch):
     write_downloads(tmp_path / "downloads", archives())
-    assert_rows(run("run-month 2020-07-01 {manifest} {archives} {table}"), [AS_LOADED[JULY]])
+    monkeypatch.setattr("sectorpulse.cli._today", lambda: AUGUST.replace(day=20))
+    assert_rows(run("run-month {manifest} {archives} {table}"), [AS_LOADED[JULY]])
     panel = run("panel per-event --state CA --sector BUS --start 2020-01-01 --end 2020-12-31 {table}")
     assert_rows(panel, [{"time": JULY, "impact": 50.0, "confidence": 70.0, "metric": "CA"}])
     assert column_of(run("compact-mentions --month 2020-07-01 {warehouse}"), "row_count") == [4]
@@ -47,7 +48,8 @@ def test_months_are_caught_up_audited_and_revised(run, tmp_path):
     assert_rows(run("load-month 2020-08-01 {table} " + files), [AS_LOADED[AUGUST]])
     assert column_of(run("audit-month 2020-07-01 {warehouse} " + files), "lost") == [3, 4]
     assert_rows(run("catch-up {table} " + files), AS_LOADED.values())
-    assert_rows(run("revise-month 2020-06-01 {table} --daily-mentions"), IN_HINDSIGHT.values())
+    assert_rows(run("revise-month 2020-06-01 {table}"), IN_HINDSIGHT.values())
+    assert column_of(run("merge-trends --since 2020-07-01 {table}"), "action") == ["kept", "updated", "updated"]
     assert column_of(run("repair-trends {table}"), "copies") == [1, 1, 1]
 
 

@@ -16,8 +16,8 @@ from tests.compare import assert_same_rows, rows_of, run_sql
 
 DEFINED = [name for name, query in QUERIES.items() if sql_definition(query)]
 
-# These list every rule or column, whether or not there are rows.
-ROWS_WITHOUT_INPUT = {"event_filter_funnel": 7, "feed_column_profile": 74}
+# These list every rule, column or month, whether or not there are rows.
+ROWS_WITHOUT_INPUT = {"event_filter_funnel": 7, "feed_column_profile": 74, "month_end_close": 9}
 
 # One small query leaves most cores idle.
 CONCURRENT_QUERIES = 6
@@ -65,6 +65,11 @@ def test_every_job_can_be_repeated_in_its_folder(spark, messy_data, tmp_path):
         session, folder = spark.newSession(), str(tmp_path / name)
         first, second = (rows_of(QUERIES[name](session, messy_data, folder=folder)) for _ in range(2))
         assert first, name
+        if name == "trend_table_upsert":
+            first = [{**row, "action": row["action"].replace("inserted", "updated")} for row in first]
+        if name == "store_repair":
+            sound = {"rows_removed": 0, "rows_added": 0}
+            first = [{**row, "rows_before": row["rows_after"], **sound} for row in first if row["rows_after"]]
         assert_same_rows(second, first)
 
     jobs = [name for name, query in QUERIES.items() if query.__module__ == "sectorpulse.plans.queries"]
@@ -73,7 +78,8 @@ def test_every_job_can_be_repeated_in_its_folder(spark, messy_data, tmp_path):
 
 
 def test_every_definition_belongs_to_a_query():
-    assert sorted(path.stem for path in files("sectorpulse").glob("*/sql/*.sql")) == sorted(DEFINED)
+    packages = {query.__module__.rpartition(".")[0] for query in QUERIES.values()}
+    assert sorted(path.stem for package in packages for path in files(package).glob("sql/*.sql")) == sorted(DEFINED)
 
 
 def test_every_query_is_documented():

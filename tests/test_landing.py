@@ -6,11 +6,14 @@ import zipfile
 import zlib
 from pathlib import Path
 
-from sectorpulse import schemas
+import pytest
+
+from sectorpulse import filesystem, schemas
 from sectorpulse.definitions import sql_definition
 from sectorpulse.plans.ingest import ingest
 from sectorpulse.plans.queries import feed_ingest, monthly_trend_load, scheduled_month_run
 from sectorpulse.sinks.landing import land_archives
+from sectorpulse.sinks.task_folder import MARKER, TaskFolder
 from sectorpulse.sources.queries import manifest_file_selection
 from sectorpulse.streaming.queries import stream_archive_ingest
 from tests.builders import JULY, archive, frame, listing, numbered, write_dataset, zipped
@@ -33,7 +36,8 @@ def unzipped(data: str) -> dict[str, bytes | None]:
 
 
 def files_below(root: str) -> dict[str, bytes]:
-    return {str(path.relative_to(root)): path.read_bytes() for path in Path(root).rglob("*") if path.is_file()}
+    landed = (path for path in Path(root).rglob("*") if path.is_file() and MARKER not in path.name)
+    return {str(path.relative_to(root)): path.read_bytes() for path in landed}
 
 
 def test_ingest_reports_every_selected_file(spark, data):
@@ -112,3 +116,20 @@ def test_a_rerun_completes_what_a_stop_left(spark, warehouse):
     ingest(manifest, frame(spark, archives, schemas.ARCHIVE), warehouse, JULY)
     assert sorted(files_below(root).values()) == [b"a\nb\n", b"c\n"]
     assert [row["status"] for row in rows_of(warehouse.landing_report().read())] == ["landed", "landed"]
+
+
+def test_a_task_refuses_a_folder_that_only_its_own_machine_has(tmp_path):
+    with pytest.raises(FileNotFoundError, match="not shared"):
+        TaskFolder(f"file:{tmp_path}").open()
+
+
+def test_tasks_get_the_object_store_settings_of_the_session(spark, settings):
+    # The addresses and the key are made up for the test.
+    settings({
+        "fs.s3a.endpoint": "all.example",
+        "fs.s3a.bucket.feed.endpoint": "feed.example",
+        "fs.s3a.access.key": "made-up",
+    })
+    expected = {"endpoint_override": "feed.example", "access_key": "made-up", "scheme": "https"}
+    assert filesystem.s3_options(spark, "feed") == expected
+    assert filesystem.s3_options(spark, "other")["endpoint_override"] == "all.example"

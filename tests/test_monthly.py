@@ -1,6 +1,7 @@
 """The backfill and the monthly jobs on real text files, with stops and retries."""
 
 import datetime as dt
+import re
 from pathlib import Path
 
 import pytest
@@ -9,10 +10,11 @@ from sectorpulse import schemas
 from sectorpulse.plans import monthly
 from sectorpulse.plans.backfill import backfill
 from sectorpulse.plans.loading import load_month_files, reconcile_month
+from sectorpulse.sources import raw_feed
 from sectorpulse.sources.raw_feed import LandedFiles
 from sectorpulse.sources.records import EVENTS
-from tests.builders import AUGUST, JULY, JUNE, frame, listing, mention_line, numbered, trend, write_file
-from tests.compare import assert_rows, column_of, rows_of
+from tests.builders import AUGUST, JULY, JUNE, event_line, frame, listing, mention_line, numbered, trend, write_file
+from tests.compare import assert_rows, column_of, plan_of, rows_of
 from tests.faults import Stop, fail_on_call
 from tests.small_feed import AS_LOADED, IN_HINDSIGHT, archives, write_landed_files
 
@@ -41,6 +43,41 @@ def test_the_backfill_counts_late_rows_and_doubles_nothing(spark, feed, table):
         assert_rows(backfill(feed, table), [trend(MAY), *IN_HINDSIGHT.values()])
 
 
+def test_late_events_leave_the_published_cells_of_a_month_without_files(spark, feed, table):
+    late = [event_line("may", "20200501"), event_line("may", "20200501", actor1type1code="GOV")]
+    write_file(Path(feed.root, "recent/events/20200801000000.export.CSV"), late)
+    write_file(Path(feed.root, "recent/mentions/20200801000000.mentions.CSV"), [mention_line("may")])
+    published = [trend(MAY, events=200, state="CA  "), trend(MAY, state="NY")]
+    table.publish(frame(spark, published, schemas.TREND))
+    for _ in range(2):
+        assert_rows(backfill(feed, table), [*published, trend(MAY, actor1type1code="GOV"), *IN_HINDSIGHT.values()])
+
+
+def test_a_month_without_input_keeps_its_rows_and_stays_unfinished(spark, feed, warehouse, table, run_july):
+    published = [trend(MAY), trend(JULY)]
+    table.publish(frame(spark, published, schemas.TREND))
+    assert_rows(monthly.load_month(feed, warehouse, table, MAY), published)
+    assert_rows(monthly.revise_month(warehouse, table, MAY), published)
+    assert_rows(run_july([]), published)
+    assert not warehouse.finished("published_months")
+
+
+def test_a_late_file_reopens_the_months_that_it_bears_on(feed, warehouse, table, monkeypatch):
+    scans = fail_on_call(monkeypatch, raw_feed, "scan_text")
+    monthly.catch_up(feed, warehouse, table)
+    assert len(scans) == 2
+    late = [mention_line("july", confidence=10), mention_line("august", "20200801000000", confidence=10)]
+    write_file(Path(feed.root, "recent/mentions/20200731234500.mentions.CSV"), late)
+    expected = [AS_LOADED[JUNE], trend(JULY, confidence=40.0), trend(AUGUST, score=100.0, confidence=30.0)]
+    assert_rows(monthly.catch_up(feed, warehouse, table), expected)
+
+
+def test_nothing_after_the_judging_of_lines_reads_or_splits_them_again(feed):
+    judged = feed.judged(EVENTS, [JUNE, JULY])
+    assert not any(path.endswith(".CSV") for path in judged.inputFiles())
+    assert "split(" not in plan_of(judged)
+
+
 def test_a_repeated_month_keeps_other_months_and_doubles_nothing(spark, feed, warehouse, table):
     table.publish(frame(spark, [trend(MAY)], schemas.TREND))
     for day in (1, 31):
@@ -65,6 +102,12 @@ def test_the_audit_finds_a_lost_line_behind_a_doubled_one(feed, warehouse):
     assert [tuple(row.values()) for row in rows_of(audit)] == [("events", 3, 2, 1, 1, 1), ("mentions", 4, 4, 0, 0, 0)]
 
 
+def test_the_audit_opens_only_the_days_of_its_lines(feed, warehouse):
+    load_month_files(feed, warehouse, JUNE, JULY, AUGUST)
+    opened = " ".join(reconcile_month(feed, warehouse, JULY).inputFiles())
+    assert set(re.findall(r"month=\d+/day=\d+", opened)) == {"month=6/day=30", "month=7/day=15"}
+
+
 def test_catch_up_resumes_at_the_unfinished_month(feed, warehouse, table, monkeypatch):
     publications = fail_on_call(monkeypatch, monthly, "publish_month", 2)
     with pytest.raises(Stop):

@@ -1,16 +1,21 @@
 """The serving table, in Spark's catalog and behind JDBC. The database is Derby, embedded in the test's own process."""
 
 import datetime as dt
+import re
 import uuid
+from dataclasses import replace
 
 import pytest
 from py4j.protocol import Py4JJavaError
 
 from sectorpulse.plans.maintenance import repair_trends, upsert_trends
+from sectorpulse.plans.queries import trend_table_upsert
+from sectorpulse.reports.dashboard import panel_statement, per_event_panel, serve_panel, share_panel
 from sectorpulse.schemas import TREND
 from sectorpulse.sinks.jdbc import JdbcTrendTable
-from tests.builders import AUGUST, JULY, JUNE, frame, trend
-from tests.compare import assert_rows, column_of
+from sectorpulse.sources.tables import read_table
+from tests.builders import AUGUST, JULY, JUNE, event, frame, mention, trend, write_dataset
+from tests.compare import assert_rows, assert_same_rows, column_of, rows_of, run_sql
 
 
 @pytest.fixture
@@ -62,6 +67,32 @@ def test_merging_again_changes_no_stored_value(table, cells):
     assert_rows(table.read(), expected)
 
 
+def test_merges_from_different_months_on_keep_the_cells_of_both(spark, tmp_path):
+    events, mentions = [event("1"), event("2", "20200801")], [mention("1"), mention("2")]
+    data = write_dataset(tmp_path, news_events=events, news_mentions=mentions, published_trends=[trend(JUNE)])
+    for since in (JULY, AUGUST):
+        merged = trend_table_upsert(spark, data, since, str(tmp_path / "job"))
+        assert_rows(merged.drop("action"), [trend(JUNE), trend(JULY), trend(AUGUST)])
+
+
+@pytest.mark.parametrize(("panel", "function"), [("share", share_panel), ("per_event", per_event_panel)])
+def test_the_panel_statements_run_in_two_engines_and_match_the_functions(spark, table, data, panel, function):
+    published, year = read_table(spark, data, "published_trends"), (dt.date(2018, 1, 1), dt.date(2018, 12, 31))
+    table.publish(published)
+    served = rows_of(serve_panel(table, panel, "NY", "GOV", *year))
+    assert served and served == sorted(served, key=lambda row: row["time"])
+    assert_rows(function(published, "NY", "GOV", *year), served)
+    literals = {"state": "'NY'", "sector": "'GOV'", "first_day": f"DATE '{year[0]}'", "last_day": f"DATE '{year[1]}'"}
+    filled_in = re.sub(r":(\w+)", lambda name: literals[name[1]], panel_statement(panel, "published_trends"))
+    assert_same_rows(run_sql(data, filled_in), served)
+
+
+def test_reading_creates_no_table(spark, jdbc_table):
+    named = replace(jdbc_table, properties={"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"})
+    assert named.read().isEmpty()
+    assert spark.read.jdbc(jdbc_table.url, "sys.systables").where("tabletype = 'T'").isEmpty()
+
+
 def test_a_state_that_the_feed_ends_with_a_space_is_merged_once(table, cells):
     fresh = cells(trend(state="C "))
     for _ in range(2):
