@@ -27,7 +27,7 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     links = materialize(links.select("a", "b").where("a != b"), "links")
     if links.count() <= int(links.sparkSession.conf.get(MAX_TASK_LINKS, str(_DEFAULT_TASK_LINKS))):
         return materialize(map_batches(links.coalesce(1), _connect_batches, _LABEL), "components")
-    members = materialize(connected_components(links), "members")
+    members = connected_components(links)
     names = members.groupBy("component").agg(F.min("node").alias("smallest"))
     named = salted_join(members, names, "component").selectExpr("node", "smallest AS component")
     return materialize(named, "components")
