@@ -1,6 +1,7 @@
 """Turn batches of texts into token ids with a tokenizer file of the ``tokenizers`` library."""
 
 import os
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from pathlib import Path
@@ -9,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from sectorpulse.llm.batches import as_lists, blocks, list_bounds, stretches
 
@@ -17,7 +19,7 @@ _SHARED_BYTES, _STRETCH_BYTES = 2**26, 2**22
 _BLOCK_WORDS, _WORDS_PER_LINE = 2**14, 128
 
 # Words whose ids would change with their neighbours or their case if a tokenizer looked at either.
-_PROBE = ("The", "the", "e\u0301", "\u0301x", "it's", "'s", "12", "3", "A.", ".", "b,", ",.", "ΟΔΟΣ", "語", "end.")
+_PROBE = ("The", "the", "e\u0301", "\u0301x", "it's", "'s", "12", "3", "A.", ".", "b,", ",.", "ΟΔΟΣ", "語", "end.?)")
 
 
 @dataclass(frozen=True)
@@ -47,6 +49,9 @@ class Encoder:
         self._tokenizer = tokenizer = Tokenizer.from_str(spec.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        # Words of the letters a to z need none of the steps before the model, which cost more than the model itself.
+        self._model_only = Tokenizer(tokenizer.model)
+        self._model_only.pre_tokenizer = WhitespaceSplit()
         vocabulary = tokenizer.get_vocab()
         self.id_limit = max(spec.end_id, *vocabulary.values()) + 1
         suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
@@ -57,7 +62,7 @@ class Encoder:
         probes = pa.array([gap.join(_PROBE) for gap in (" ", "\n", " \t\r\n")])
         self.by_words = (
             bool(suffix)
-            and all(len(token.split()) == 1 and not token.rstrip(".,").isalpha() for token in added)
+            and all(len(token.split()) == 1 and not token.rstrip(string.punctuation).isalpha() for token in added)
             and next(self._word_by_word([probes])).equals(self._whole(probes.to_pylist()))
         )
 
@@ -72,8 +77,8 @@ class Encoder:
                 ids = np.insert(lists.flatten().to_numpy().astype("<u4", copy=False), bounds[1:], self._end_id)
                 yield part["doc_id"], ids, bounds + np.arange(len(bounds))
 
-    def _whole(self, texts: list[str]) -> pa.ListArray:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    def _whole(self, texts: list[str], tokenizer: Tokenizer | None = None) -> pa.ListArray:
+        encodings = (tokenizer or self._tokenizer).encode_batch_fast(texts, add_special_tokens=False)
         return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32()))
 
     def _word_by_word(self, parts: list[pa.Array]) -> Iterator[pa.ListArray]:
@@ -90,25 +95,28 @@ class Encoder:
             yield as_lists(ids.values, ids.offsets.to_numpy()[bounds])
 
     def _spell(self, words: pa.Array) -> pa.ListArray:
-        """The ids of distinct words. Most are letters and at most one mark, and share their letters with others."""
-        stems = pc.ascii_rtrim(words, ".,")
-        marks = pc.subtract(pc.binary_length(words), pc.binary_length(stems))
-        is_plain = pc.and_(pc.utf8_is_alpha(stems), pc.less_equal(marks, 1))
-        mark = pc.if_else(pc.equal(marks, 1), pc.utf8_slice_codeunits(words, -1), "")
+        """The ids of distinct words. Most are letters and some punctuation, and share each half with other words."""
+        stems = pc.ascii_rtrim(words, string.punctuation)
+        is_plain = pc.utf8_is_alpha(stems)
+        punctuated = pc.if_else(pc.and_(is_plain, pc.not_equal(words, stems)), words, None)
+        marks = pc.replace_substring_regex(punctuated, "^[^[:punct:]]+", "").fill_null("")
         letters = pc.if_else(is_plain, pc.ascii_lower(stems), None).dictionary_encode()
-        rest = pc.if_else(is_plain, mark, words).dictionary_encode()
+        rest = pc.if_else(is_plain, marks, words).dictionary_encode()
 
         spelt = [self._whole([""])]
         spelt += [self._whole(rest.dictionary[some].to_pylist()) for some in blocks(len(rest.dictionary), _BLOCK_WORDS)]
-        for some in blocks(len(letters.dictionary), _BLOCK_WORDS):
-            spelt.append(self._spell_letters(letters.dictionary[some].to_pylist()))
-        first = pc.add(letters.indices, 1 + len(rest.dictionary)).fill_null(0).to_numpy()
+        order = pc.sort_indices(pc.string_is_ascii(letters.dictionary))
+        for some in blocks(len(order), _BLOCK_WORDS):
+            spelt.append(self._spell_letters(letters.dictionary.take(order[some])))
+        places = pa.array(1 + len(rest.dictionary) + np.argsort(order.to_numpy(), kind="stable"))
+        first = places.take(letters.indices).fill_null(0).to_numpy()
         halves = pa.concat_arrays(spelt).take(np.column_stack([first, 1 + rest.indices.to_numpy()]).ravel())
         return as_lists(halves.values, halves.offsets.to_numpy()[::2])
 
-    def _spell_letters(self, words: list[str]) -> pa.ListArray:
+    def _spell_letters(self, words: pa.Array) -> pa.ListArray:
         """Encode words as lines, which costs less than one by one, and tell them apart by their marked ends."""
-        lines = [" ".join(words[some]) for some in blocks(len(words), _WORDS_PER_LINE)]
-        ids = self._whole(lines).flatten().to_numpy()
+        lines = pc.binary_join(as_lists(words, np.append(np.arange(0, len(words), _WORDS_PER_LINE), len(words))), " ")
+        is_ascii = pc.all(pc.string_is_ascii(lines)).as_py()
+        ids = self._whole(lines.to_pylist(), self._model_only if is_ascii else None).flatten().to_numpy()
         ends = np.flatnonzero(self._ends_word[ids]) + 1
-        return as_lists(ids, np.append(0, ends)) if len(ends) == len(words) else self._whole(words)
+        return as_lists(ids, np.append(0, ends)) if len(ends) == len(words) else self._whole(words.to_pylist())

@@ -21,7 +21,7 @@ from sectorpulse.llm.tokenization import Encoder, TokenizerSpec
 from tests.compare import rows_of
 from tests.llm.builders import documents, prose, table_rows, tokenizer_file, unpacked, with_clashes
 
-FRAGMENTS = [*" \n\t\x0b\x1c\x85\xa0\u2003.,'aAsZ1ßİΣé\u0301語🦩\x00", "'ll", "The", "<|endoftext|>", "<|ENDOFTEXT|>"]
+FRAGMENTS = [*" \n\t\x0b\x1c\x85\xa0\u2003.,'%_aAsZ1ßİΣé\u0301語🦩\x00", "'ll", "The", "<|endoftext|>", "<|ENDOFTEXT|>"]
 ODD_ROWS = [(None, "no id"), (1, None), (2, ""), (3, "twice"), (3, "twice"), (4, prose(20_000, 0)), (5, "a " * 63)]
 
 
