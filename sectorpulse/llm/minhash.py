@@ -36,7 +36,7 @@ from sectorpulse.scratch import materialize
 _STRETCH_BYTES = 2**22
 _TILE_ROWS = 2048
 _PIVOTS = 2
-_FIRST_PARTNERS, _PARTNER_GROWTH = 4, 8
+_FIRST_PARTNERS, _PARTNER_GROWTH = 4, 32
 
 _SKETCH = pa.schema([
     ("doc_id", pa.int64()),
@@ -155,7 +155,10 @@ def _connect(halves: DataFrame, nodes: DataFrame, texts: DataFrame, similarity:
             labels = smallest_reachable(labels.toDF("a", "b").union(confirmed(pairs)))
         if (most or 0) < partners:
             return labels
-        members, partners = _unsettled(members, labels), partners * _PARTNER_GROWTH
+        # An outsider that has tried all its partners is finished, and leaves its buckets.
+        unfinished = pairs.where(F.col("position") == partners).selectExpr("a AS node", "true AS unfinished")
+        remaining = members.join(unfinished, "node", "left").where("component = largest OR unfinished")
+        members, partners = _unsettled(remaining, labels), partners * _PARTNER_GROWTH
 
 
 def _unsettled(members: DataFrame, labels: DataFrame) -> DataFrame:
