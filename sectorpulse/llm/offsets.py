@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_RUNS_PER_PARTITION = 16
+_RUNS_PER_PARTITION = 2
 
 
 def with_offsets(
