@@ -24,7 +24,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from sectorpulse.functions.numbers import sums
 from sectorpulse.llm.batches import document_texts, map_batches, stretches, text_or_empty
 from sectorpulse.llm.components import smallest_reachable
 from sectorpulse.llm.shingles import Similarity, TensoredBands, folded, parity, parity_words

@@ -97,7 +97,9 @@ class Encoder:
     def _spell(self, words: pa.Array) -> pa.ListArray:
         """The ids of distinct words. Most are letters and some punctuation, and share each half with other words."""
         stems = pc.ascii_rtrim(words, string.punctuation)
-        is_plain = pc.utf8_is_alpha(stems)
+        # Beyond Latin-1, a last letter may be normalised to one with a combining mark, which joins the punctuation.
+        ends_cleanly = pc.or_(pc.equal(words, stems), pc.less(pc.utf8_slice_codeunits(stems, -1), "\u0100"))
+        is_plain = pc.and_(pc.utf8_is_alpha(stems), ends_cleanly)
         punctuated = pc.if_else(pc.and_(is_plain, pc.not_equal(words, stems)), words, None)
         marks = pc.replace_substring_regex(punctuated, "^[^[:punct:]]+", "").fill_null("")
         letters = pc.if_else(is_plain, pc.ascii_lower(stems), None).dictionary_encode()

@@ -56,6 +56,7 @@ def test_the_encoder_equals_the_library(name, by_words):
     texts = strategies.lists(strategies.sampled_from(FRAGMENTS)).map("".join) | strategies.text()
 
     @hypothesis.settings(max_examples=300, deadline=None, database=None)
+    @hypothesis.example(["İ.", "\u0958!", "é, É."])
     @given(strategies.lists(texts, min_size=1))
     def agrees(some: list[str]) -> None:
         ((_, ids, bounds),) = encoder.encode(pa.record_batch({"doc_id": range(len(some)), "text": some}))
