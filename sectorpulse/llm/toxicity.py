@@ -36,7 +36,8 @@ _STEM_LENGTHS = range(4, 11)
 _MIN_ODDS_RATIO, _MIN_EVIDENCE = 4.0, 7.5
 # Repeating a cue within one example adds evidence up to this many times, so that no single example can prove it.
 _MAX_REPEATS = 3
-_LASSO, _RIDGE, _FITTING_STEPS = 0.1, 0.1, 600
+# A beginning costs more than a whole word, so it gets weight only where several inflections speak for it.
+_WORD_LASSO, _STEM_LASSO, _RIDGE, _FITTING_STEPS = 0.1, 0.5, 0.05, 600
 
 _ASCII_PUNCTUATION = bytes(value for value in range(128) if not chr(value).isalnum())
 _TO_SPACES = bytes.maketrans(_ASCII_PUNCTUATION, b" " * len(_ASCII_PUNCTUATION))
@@ -82,7 +83,8 @@ def train_toxicity(
     examples = materialize(distinct.withColumn("text", spelling.restored(F.col("text"))), "examples")
     cues = _select_cues(examples, max_cues)
     described = map_batches(examples, partial(_describe, cues), _EXAMPLE).toArrow()
-    return ToxicityModel(spelling, cues, *_fit(described, len(cues), clean_weight))
+    lasso = np.where(pc.ends_with(cues, " "), _WORD_LASSO, _STEM_LASSO)
+    return ToxicityModel(spelling, cues, *_fit(described, lasso, clean_weight))
 
 
 def _sample_labels(labels: DataFrame, per_class: int) -> tuple[DataFrame, float]:
@@ -139,17 +141,17 @@ def _count_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
             row, word, words = _words(batch["text"][rows])
             for form in _forms(words):
                 names = form.unique().drop_null()
-                example, cue, peak = _occurrences(row, word, form, names)
+                example, cue, peak = _occurrences(row, np.arange(len(row)), word, form, names)
                 repeats, toxic = np.minimum(peak, _MAX_REPEATS), is_toxic[example]
                 yield [names, *(np.bincount(cue, repeats * own).astype(np.int64) for own in (toxic, ~toxic))]
 
 
-def _occurrences(row: np.ndarray, word: np.ndarray, form: pa.Array, cues: pa.Array) -> tuple[np.ndarray, ...]:
+def _occurrences(row: np.ndarray, place: np.ndarray, word: np.ndarray, form: pa.Array, cues: pa.Array) -> tuple:
     """Each row and cue that occur together, and how often they do in the passage where the cue is densest."""
     cue = pc.index_in(form, cues).fill_null(-1).to_numpy()[word]
     found = np.flatnonzero(cue >= 0)
     pairs, pair, counts = np.unique(row[found] << 32 | cue[found], return_inverse=True, return_counts=True)
-    places = np.sort(pair << 32 | found)
+    places = np.sort(pair << 32 | place[found])
     in_passage = np.searchsorted(places, places + _PASSAGE_WORDS) - np.arange(len(places))
     return pairs >> 32, pairs.astype(np.int32), np.maximum.reduceat(in_passage, bounds_of(counts)[:-1])
 
@@ -161,7 +163,7 @@ def _cue_values(texts: pa.Array, cues: pa.Array) -> tuple[np.ndarray, ...]:
     near = np.asarray(pc.is_in(*(pc.utf8_slice_codeunits(some, 0, _STEM_LENGTHS[0]) for some in (words, cues))))
     kept = np.flatnonzero(near[word])
     row, word = row[kept], (np.cumsum(near) - 1)[word[kept]]
-    found = [_occurrences(row, word, form, cues) for form in _forms(words.filter(near))]
+    found = [_occurrences(row, kept, word, form, cues) for form in _forms(words.filter(near))]
     row, cue, count = map(np.concatenate, zip(*found, strict=True))
     order = np.argsort(row, kind="stable")
     return row[order], cue[order], count[order].astype(np.float32)
@@ -175,9 +177,9 @@ def _describe(cues: pa.Array, batches: Iterator[pa.RecordBatch]) -> Iterator[lis
             yield [batch["toxic"][rows], as_lists(cue, bounds), as_lists(value, bounds)]
 
 
-def _fit(examples: pa.Table, cues: int, clean_weight: float) -> tuple[np.ndarray, float]:
+def _fit(examples: pa.Table, lasso: np.ndarray, clean_weight: float) -> tuple[np.ndarray, float]:
     """Non-negative logistic regression with an elastic net, by projected gradient steps of adaptive size."""
-    toxic = examples["toxic"].to_numpy(zero_copy_only=False)
+    toxic, cues = examples["toxic"].to_numpy(zero_copy_only=False), len(lasso)
     if not toxic.any():
         return np.zeros(cues), -np.inf
     row, _ = expand(0, pc.list_value_length(examples["cues"]).to_numpy())
@@ -186,7 +188,7 @@ def _fit(examples: pa.Table, cues: int, clean_weight: float) -> tuple[np.ndarray
     weights, squares = np.zeros(cues + 1), np.zeros(cues + 1)
     for step in range(_FITTING_STEPS):
         error = importance * (_sigmoid(weights[-1] + np.bincount(row, weights[cue] * value, len(toxic))) - toxic)
-        slope = np.append(np.bincount(cue, error[row] * value, cues) + _LASSO + _RIDGE * weights[:-1], error.sum())
+        slope = np.append(np.bincount(cue, error[row] * value, cues) + lasso + _RIDGE * weights[:-1], error.sum())
         squares = 0.9 * squares + 0.1 * slope**2
         weights -= 0.1 * (1 - step / _FITTING_STEPS) * slope / (np.sqrt(squares) + 1e-3)
         weights[:-1] = np.maximum(weights[:-1], 0)
