@@ -160,7 +160,8 @@ def _cue_values(texts: pa.Array, cues: pa.Array) -> tuple[np.ndarray, ...]:
     """A sparse matrix of texts by cues, as rows, columns and values."""
     row, word, words = _words(texts)
     # Only the few words that begin like some cue are looked at more closely.
-    near = np.asarray(pc.is_in(*(pc.utf8_slice_codeunits(some, 0, _STEM_LENGTHS[0]) for some in (words, cues))))
+    beginnings = (pc.utf8_slice_codeunits(some, 0, _STEM_LENGTHS[0]) for some in (words, pc.ascii_rtrim(cues, " ")))
+    near = np.asarray(pc.is_in(*beginnings))
     kept = np.flatnonzero(near[word])
     row, word = row[kept], (np.cumsum(near) - 1)[word[kept]]
     found = [_occurrences(row, kept, word, form, cues) for form in _forms(words.filter(near))]

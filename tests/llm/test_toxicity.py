@@ -74,6 +74,13 @@ def test_disguised_and_buried_insults_are_caught_and_odd_rows_are_clean(spark, m
     assert all(0 <= score < 0.3 for score in scores[len(toxic) :])
 
 
+def test_a_short_insult_counts_as_a_whole_word_only(spark):
+    docs = documents(spark, [(n, f"{prose(40, n)} {'' if n % 5 else 'pig'}") for n in range(200)])
+    labels = spark.createDataFrame([(n, int(n % 5 == 0)) for n in range(200)], "doc_id long, toxic int")
+    scores = train_toxicity(docs, labels).score_batch(pa.array(["You pig!", "you p1g", "a pigeon", "pi"]))
+    assert (scores >= 0.3).tolist() == [True, True, False, False]
+
+
 @pytest.mark.parametrize("texts", [[], ["some idiot", None]])
 def test_without_labels_nothing_is_toxic(spark, texts):
     docs = documents(spark, enumerate(texts))
