@@ -4,13 +4,15 @@ Each stage takes a session, the documents that the stage before it kept, and the
 return the columns that they were given.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sectorpulse.llm.minhash import drop_near_duplicates
 from sectorpulse.llm.queries import TOXICITY_THRESHOLD, packing_layout, read_table, toxicity_model
 from sectorpulse.llm.secret_scan import BlobLedger
-from sectorpulse.scratch import materialize, work_folder
+from sectorpulse.scratch import keep_only, work_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,8 +45,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a dataset's documents, writing each result as Parquet for the next stage to read."""
+    """Apply the stages to a dataset's documents, writing each result as Parquet for the next stage to read.
+
+    The tables that a stage wrote on the way are removed as soon as its result is complete.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        docs = keep_only(partial(stage, spark, docs, sf_dir), name)
     return docs
