@@ -2,10 +2,10 @@
 
 import datetime as dt
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from sectorpulse.functions.dates import month_prefix, parse_time
@@ -13,8 +13,8 @@ from sectorpulse.functions.numbers import sums
 from sectorpulse.plans.warehouse import Warehouse
 from sectorpulse.schemas import EVENT_ID, LINE_ID
 from sectorpulse.scratch import materialize, scratch_scope
-from sectorpulse.session import defaults, side_by_side
-from sectorpulse.sinks.store import BY_DAY, WRITE_SETTINGS, Store, with_partitions
+from sectorpulse.session import side_by_side
+from sectorpulse.sinks.store import BY_DAY, Store, with_partitions
 from sectorpulse.sources.raw_feed import RawFeed, publication_month, published_in
 from sectorpulse.sources.records import (
     KINDS,
@@ -82,7 +82,7 @@ def _load_judged(judged: DataFrame, kind: FileKind, warehouse: Warehouse) -> lis
     records = with_partitions(accepted_records(judged, kind), kind, store.partitions)
     counts = with_partitions(judged.groupBy("file_path", kind.date_field).count(), kind, store.partitions)
     set_aside = partial(warehouse.quarantine(kind).add, with_file_month(rejections(judged, kind)))
-    _write_together(judged.sparkSession, [lambda: reached.extend(store.add(records, counts)), set_aside])
+    side_by_side(judged.sparkSession, [lambda: reached.extend(store.add(records, counts)), set_aside])
     return reached
 
 
@@ -91,13 +91,7 @@ def _for_both_kinds(warehouse: Warehouse, load: Callable[[FileKind], None]) -> N
         with scratch_scope():
             load(kind)
 
-    _write_together(warehouse.spark, [partial(tidily, kind) for kind in KINDS])
-
-
-def _write_together(spark: SparkSession, writes: Sequence[Callable[[], None]]) -> None:
-    # Applied around all writes, so that the first to end doesn't take the settings from the others.
-    with defaults(spark, WRITE_SETTINGS):
-        side_by_side(spark, writes)
+    side_by_side(warehouse.spark, [partial(tidily, kind) for kind in KINDS])
 
 
 def reconcile_month(feed: RawFeed, warehouse: Warehouse, month: dt.date) -> DataFrame:

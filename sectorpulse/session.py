@@ -8,17 +8,15 @@ from contextvars import copy_context
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Whole-stage code for a row of 61 fields is one method, too long for the JVM to compile. Beyond this limit Spark
-# generates short methods instead, which parse event lines more than twice as fast.
-WIDE_ROWS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
-
 # Settings that change how fast the feed's tables are processed, and no result.
 TUNING = {
     # Join by hashing instead of sorting wherever every partition of one side has been measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # List the days of a month in tasks. By default their thousands of minute folders would be listed one by one.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "24",
-    **WIDE_ROWS,
+    # Whole-stage code for a row of 61 fields is one method, too long for the JVM to compile. Beyond this limit Spark
+    # generates short methods instead, which parse event lines more than twice as fast.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 DEFAULTS = {"spark.sql.session.timeZone": "UTC", "spark.sql.parquet.compression.codec": "zstd", **TUNING}
 
@@ -35,9 +33,9 @@ def build_session(app_name: str) -> SparkSession:
     return spark
 
 
-def tune(spark: SparkSession) -> None:
+def tune(spark: SparkSession, settings: Mapping[str, str] = TUNING) -> None:
     """Give a session that was started elsewhere the tuning on which it has no opinion of its own."""
-    _fill_in(spark, TUNING)
+    _fill_in(spark, settings)
 
 
 def limit(spark: SparkSession, name: str) -> int:

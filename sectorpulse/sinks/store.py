@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from sectorpulse import filesystem
 from sectorpulse.operators.frames import conform, empty
 from sectorpulse.schemas import LINE_ID, Schema, ddl
-from sectorpulse.session import HOT_KEY_ROWS, WIDE_ROWS, defaults, limit
+from sectorpulse.session import HOT_KEY_ROWS, limit
 from sectorpulse.sinks.parquet import write_parquet
 from sectorpulse.sources.records import REJECTED_LINE, FileKind
 
@@ -24,9 +24,6 @@ BY_MONTH = ("year", "month")
 BY_DAY = (*BY_MONTH, "day")
 BY_MINUTE = (*BY_DAY, "hour", "minute")
 
-# Opening a file costs the same however few rows go into it, so even a small load that touches many partitions should
-# keep all cores busy.
-WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k", **WIDE_ROWS}
 _MIN_WRITE_TASKS = 32
 
 # Start and length of each time part within yyyyMMddHHmmss.
@@ -84,13 +81,18 @@ class Store:
             return months
         stored = self._lines_like(months)
         missing = rows if stored.isEmpty() else rows.join(stored, list(LINE_ID), "left_anti")
-        # Rebalancing gives a quiet partition one file, and cuts any that is large in bytes into even pieces.
-        salted = conform(missing, self.schema).withColumn("salt", self._salt(months))
-        balanced = salted.hint("rebalance", *self.partitions, "salt").drop("salt")
-        with defaults(rows.sparkSession, WRITE_SETTINGS):
-            write_parquet(balanced, self.path, self.partitions, mode="append")
+        write_parquet(self._dealt_out(conform(missing, self.schema), months), self.path, self.partitions, mode="append")
         return months
 
+    def _dealt_out(self, rows: DataFrame, months: list[Row]) -> DataFrame:
+        """Give a quiet partition one file, and cut any that is large into even pieces."""
+        salted, key = rows.withColumn("salt", self._salt(months)), (*self.partitions, "salt")
+        tasks = min(self.spark.sparkContext.defaultParallelism, _MIN_WRITE_TASKS)
+        # Opening a file costs the same however few rows go into it, so a small load must not be merged into one task.
+        if sum(row.records for row in months) <= tasks * limit(self.spark, HOT_KEY_ROWS):
+            return salted.repartition(tasks, *key).drop("salt")
+        return salted.hint("rebalance", *key).drop("salt")
+
     def _census(self, counts: DataFrame) -> list[Row]:
         """One row per calendar month of a load: its ``records``, its range of files and its ``busiest`` partitions."""
         per_partition = counts.groupBy(*self.partitions).agg(
