@@ -3,15 +3,17 @@
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sectorpulse import filesystem
 from sectorpulse.functions.dates import month_prefix
 from sectorpulse.operators.joins import broadcast_if_small
 from sectorpulse.plans.warehouse import Warehouse
 from sectorpulse.scratch import materialize
-from sectorpulse.sinks.landing import land_archives
+from sectorpulse.sinks.landing import OUTCOME, land_archives
 from sectorpulse.sources.manifest import listed_archives, select_files
+from sectorpulse.sources.raw_feed import RECENT
 
 log = logging.getLogger(__name__)
 
@@ -20,13 +22,12 @@ def ingest(manifest: DataFrame, archives: DataFrame, warehouse: Warehouse, start
     """Land every event and mention file announced for the month of ``start`` or later.
 
     Returns one row per file, under its unzipped name. A ``missing`` or ``unreadable`` archive is reported and doesn't
-    stop the others.
+    stop the others. A rerun unzips only the files that are absent, incomplete or older than their download.
     """
     archive_name = F.concat_ws(".", "file_id", "kind", F.lit("CSV.zip"))
     wanted = select_files(manifest, start).select(archive_name.alias("file_name"))
     report = _land(wanted, archives.where(F.col("file_name") >= month_prefix(start)), warehouse)
-    member_name = F.regexp_replace("file_name", r"\.zip\z", "")
-    return report.select(member_name.alias("file_name"), "folder", "status", "byte_count", "content_md5")
+    return report.select(_member_name().alias("file_name"), "folder", "status", "byte_count", "content_md5")
 
 
 def land_month(manifest: DataFrame, archives: DataFrame, warehouse: Warehouse, month: dt.date) -> DataFrame:
@@ -45,11 +46,33 @@ def land_new(
         return warehouse.landing_report().read().where(in_range & (F.col("status") == "landed")).select("file_name")
 
     wanted = materialize(listed_archives(manifest).where(in_range).join(landed(), "file_name", "left_anti"), "wanted")
-    _land(wanted, archives.where(in_range).join(broadcast_if_small(wanted), "file_name", "left_semi"), warehouse)
+    _unzip(wanted, archives.where(in_range).join(broadcast_if_small(wanted), "file_name", "left_semi"), warehouse)
     return landed()
 
 
 def _land(wanted: DataFrame, archives: DataFrame, warehouse: Warehouse) -> DataFrame:
+    if not filesystem.exists(warehouse.spark, warehouse.landing_report().path):
+        return _unzip(wanted, archives, warehouse)
+    known = materialize(wanted.join(_in_place(archives, warehouse), "file_name", "left"), "landings")
+    due = known.where("status IS NULL").select("file_name")
+    outcomes = _unzip(due, archives.join(broadcast_if_small(due), "file_name", "left_semi"), warehouse)
+    return outcomes.unionByName(known.where("status IS NOT NULL").select(*OUTCOME))
+
+
+def _in_place(archives: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The earlier outcomes whose file still has its full size and is newer than the archive's last download."""
+    reported = warehouse.landing_report().read().where(F.col("status") == "landed")
+    located = reported.withColumn("file_path", F.concat(F.lit(RECENT), "folder", F.lit("/"), _member_name()))
+    downloads = archives.groupBy("file_name").agg(F.max("fetched_at").alias("fetched_at"))
+    present = located.join(warehouse.landing().inventory(), ["file_path", "byte_count"])
+    return present.join(downloads, "file_name").where("landed_at > fetched_at").select(*OUTCOME)
+
+
+def _member_name() -> Column:
+    return F.regexp_replace("file_name", r"\.zip\z", "")
+
+
+def _unzip(wanted: DataFrame, archives: DataFrame, warehouse: Warehouse) -> DataFrame:
     outcomes = land_archives(wanted.join(archives, "file_name", "left"), warehouse.landing().root)
     report = warehouse.landing_report().merge(outcomes)
     for status, archive_count in report.where(F.col("status") != "landed").groupBy("status").count().collect():

@@ -143,10 +143,10 @@ class LandedFiles(RawFeed):
         return number_lines(materialize(with_read_order(scanned), "raw-lines"))
 
     def recent_files(self, kind: FileKind, month: dt.date | None = None) -> DataFrame:
-        return self._list(recent_folder(kind), f"{month_prefix(month)}*" if month else "*")
+        return self._list(recent_folder(kind), f"{month_prefix(month)}*" if month else "*").select("file_path")
 
     def history_files(self, kind: FileKind) -> DataFrame:
-        return self._list(f"{HISTORY}{kind.folder}/", f"*.{kind.marker}.csv")
+        return self._list(f"{HISTORY}{kind.folder}/", f"*.{kind.marker}.csv").select("file_path")
 
     def judged(self, kind: FileKind, months: Sequence[dt.date]) -> DataFrame:
         scanned = self._scan(recent_folder(kind), "{" + ",".join(f"{month_prefix(month)}*" for month in months) + "}")
@@ -158,13 +158,18 @@ class LandedFiles(RawFeed):
         folder_glob = f"{self.root}/{RECENT}{{{kind.folder}}}"
         return scan_text(self.spark.readStream.options(**file_stream_options()), folder_glob, recent_folder(kind))
 
+    def inventory(self) -> DataFrame:
+        """The ``file_path``, ``byte_count`` and time (``landed_at``) of every recent file."""
+        return reduce(DataFrame.union, (self._list(recent_folder(kind), "*") for kind in KINDS))
+
     def _list(self, folder: str, name_glob: str) -> DataFrame:
         path = f"{self.root}/{folder}"
         if not filesystem.exists(self.spark, path):
-            return empty(self.spark, {"file_path": "string"})
+            return empty(self.spark, {"file_path": "string", "byte_count": "bigint", "landed_at": "timestamp"})
         # Without its content column, a binary scan is a distributed listing and opens no file.
         files = self.spark.read.format("binaryFile").option("pathGlobFilter", name_glob).load(path)
-        return files.select(F.concat(F.lit(folder), "_metadata.file_name").alias("file_path"))
+        listed = files.select(F.concat(F.lit(folder), "_metadata.file_name"), "length", "modificationTime")
+        return listed.toDF("file_path", "byte_count", "landed_at")
 
     def _scan(self, folder: str, name_glob: str) -> DataFrame:
         path = f"{self.root}/{folder}"

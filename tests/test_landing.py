@@ -2,6 +2,7 @@
 
 import hashlib
 import io
+import os
 import zipfile
 import zlib
 from pathlib import Path
@@ -118,6 +119,22 @@ def test_a_rerun_completes_what_a_stop_left(spark, warehouse):
     assert [row["status"] for row in rows_of(warehouse.landing_report().read())] == ["landed", "landed"]
 
 
+def test_a_rerun_unzips_only_what_is_not_in_place(spark, warehouse):
+    names = [f"2020070{day}000000.export.CSV" for day in (1, 2, 3)]
+    archives = [archive(name, ["a"]) for name in names]
+    tables = frame(spark, numbered(map(listing, archives)), schemas.MANIFEST), frame(spark, archives, schemas.ARCHIVE)
+    first = rows_of(ingest(*tables, warehouse, JULY))
+    sound, outdated, cut = (Path(warehouse.landing().root, "recent/events", name) for name in names)
+    untouched = sound.stat().st_mtime_ns
+    outdated.write_bytes(b"b\n")
+    os.utime(outdated, (1, 1))
+    cut.write_bytes(b"")
+
+    assert_rows(ingest(*tables, warehouse, JULY), first)
+    assert sound.stat().st_mtime_ns == untouched
+    assert outdated.read_bytes() == cut.read_bytes() == b"a\n"
+
+
 def test_a_task_refuses_a_folder_that_only_its_own_machine_has(tmp_path):
     with pytest.raises(FileNotFoundError, match="not shared"):
         TaskFolder(f"file:{tmp_path}").open()
