@@ -128,9 +128,7 @@ def _places(plan: Iterator[tuple[Counter, int]]) -> Iterator[tuple[int, ...]]:
 
 
 def _cut_batches(tokenizer: TokenizerSpec, capacity: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-    encoder = Encoder(tokenizer)
-    for batch in batches:
-        for doc_ids, ids, bounds in encoder.encode(batch):
-            doc, piece = expand(0, -(-np.diff(bounds) // capacity))
-            cuts = np.append(bounds[doc] + piece * capacity, len(ids))
-            yield [doc_ids.take(doc), piece, piece * capacity, np.diff(cuts), as_binaries(ids, cuts)]
+    for doc_ids, ids, bounds in Encoder(tokenizer).encode(batches):
+        doc, piece = expand(0, -(-np.diff(bounds) // capacity))
+        cuts = np.append(bounds[doc] + piece * capacity, len(ids))
+        yield [doc_ids.take(doc), piece, piece * capacity, np.diff(cuts), as_binaries(ids, cuts)]

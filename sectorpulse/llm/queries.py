@@ -18,11 +18,15 @@ from sectorpulse.llm.secret_scan import BASE_RULES, BlobLedger
 from sectorpulse.llm.tokenization import TokenizerSpec
 from sectorpulse.llm.toxicity import ToxicityModel, train_toxicity
 from sectorpulse.scratch import materialize, work_folder
+from sectorpulse.session import tune
 
 WORD_TOKENIZER, PIECE_MODEL = "word_bpe_49k.json", "piece_bpe_32k.model"
 SEQUENCE_LENGTH = 2048
 TOXICITY_THRESHOLD = 0.3
 
+# Each task holds a batch of texts several times over, outside the executor's heap.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
+
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the 20 vectors with the largest inner product for every vector whose id is divisible by 20."""
@@ -113,6 +117,7 @@ def secret_findings(spark: SparkSession, data_dir: str, folder: str | None = Non
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan one table of a dataset, with whatever columns it has."""
+    tune(spark, SMALL_BATCHES)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

@@ -119,7 +119,7 @@ def _sequence_batches(
     """Regroup the ids of documents into batches that are all full but the last."""
     id_type = np.uint16 if encoder.id_limit <= 2**16 else np.uint32
     ids, doc_ids, ends = np.zeros(0, id_type), pa.array([], pa.int64()), np.zeros(0, np.int64)
-    for more_docs, more_ids, bounds in chain.from_iterable(map(encoder.encode, batches)):
+    for more_docs, more_ids, bounds in encoder.encode(batches):
         doc_ids, ends = pa.concat_arrays([doc_ids, more_docs]), np.append(ends, len(ids) + bounds[1:])
         ids = np.append(ids, more_ids.astype(id_type))
         while len(ids) >= batch_tokens:

@@ -2,8 +2,9 @@
 
 import os
 import string
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -15,7 +16,7 @@ from tokenizers.pre_tokenizers import WhitespaceSplit
 from sectorpulse.llm.batches import as_lists, blocks, list_bounds, stretches
 
 # Each distinct word of this much text is encoded once. Ids are handed on in smaller stretches.
-_SHARED_BYTES, _STRETCH_BYTES = 2**26, 2**22
+_SHARED_BYTES, _STRETCH_BYTES = 2**25, 2**22
 _BLOCK_WORDS, _WORDS_PER_LINE = 2**14, 128
 
 # Words whose ids would change with their neighbours or their case if a tokenizer looked at either.
@@ -38,8 +39,8 @@ class TokenizerSpec:
 class Encoder:
     """Encodes exactly as the library does without adding special tokens, and never truncates or pads.
 
-    If the tokenizer marks the ends of words and ignores case and white space, each distinct word of a batch is encoded
-    only once, which is several times faster. Any other tokenizer gets the whole texts.
+    If the tokenizer marks the ends of words and ignores case and white space, each distinct word of many texts is
+    encoded only once, which is several times faster. Any other tokenizer gets the whole texts.
     """
 
     def __init__(self, spec: TokenizerSpec) -> None:
@@ -59,40 +60,48 @@ class Encoder:
         self._ends_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
 
         added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
-        probes = pa.array([gap.join(_PROBE) for gap in (" ", "\n", " \t\r\n")])
+        texts = [gap.join(_PROBE) for gap in (" ", "\n", " \t\r\n")]
+        probes = pa.record_batch({"doc_id": range(len(texts)), "text": texts})
         self.by_words = (
             bool(suffix)
             and all(len(token.split()) == 1 and not token.rstrip(string.punctuation).isalpha() for token in added)
-            and next(self._word_by_word([probes])).equals(self._whole(probes.to_pylist()))
+            and next(self._word_by_word([probes]))[1].equals(self._whole(texts))
         )
 
-    def encode(self, batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-        """For stretches of a batch: each ``doc_id``, the ids of each ``text`` and its end, and the bounds of those."""
-        for shared in stretches(batch["text"], _SHARED_BYTES):
-            parts = [batch[shared][rows] for rows in stretches(batch["text"][shared], _STRETCH_BYTES)]
-            texts = [part["text"] for part in parts]
-            encoded = self._word_by_word(texts) if self.by_words else (self._whole(some.to_pylist()) for some in texts)
-            for part, lists in zip(parts, encoded, strict=True):
+    def encode(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+        """For stretches of rows: each ``doc_id``, the ids of each ``text`` and its end, and the bounds of those."""
+        parts = (batch[rows] for batch in batches for rows in stretches(batch["text"], _STRETCH_BYTES))
+        for part in parts:
+            if self.by_words:
+                encoded = self._word_by_word(chain([part], parts))
+            else:
+                encoded = [(part["doc_id"], self._whole(part["text"].to_pylist()))]
+            for doc_ids, lists in encoded:
                 bounds = list_bounds(lists)
                 ids = np.insert(lists.flatten().to_numpy().astype("<u4", copy=False), bounds[1:], self._end_id)
-                yield part["doc_id"], ids, bounds + np.arange(len(bounds))
+                yield doc_ids, ids, bounds + np.arange(len(bounds))
 
     def _whole(self, texts: list[str], tokenizer: Tokenizer | None = None) -> pa.ListArray:
         encodings = (tokenizer or self._tokenizer).encode_batch_fast(texts, add_special_tokens=False)
         return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32()))
 
-    def _word_by_word(self, parts: list[pa.Array]) -> Iterator[pa.ListArray]:
-        word_bounds, numbered = [], []
-        for split in map(pc.ascii_split_whitespace, parts):
-            word_bounds.append(list_bounds(split))
+    def _word_by_word(self, parts: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.ListArray]]:
+        """Encode the next ``parts``, as many as share their words. Only numbered words are held, not the texts."""
+        documents, numbered, size = [], [], 0
+        for part in parts:
+            split = pc.ascii_split_whitespace(part["text"])
+            # The ids are copied, because a view of them would keep their whole batch in memory.
+            documents.append((part["doc_id"].take(np.arange(len(part))), list_bounds(split)))
             numbered.append(split.flatten().dictionary_encode())
+            if (size := size + part.nbytes) >= _SHARED_BYTES:
+                break
         numbered = pa.chunked_array(numbered).unify_dictionaries().chunks
         pa.default_memory_pool().release_unused()
         spellings = self._spell(numbered[0].dictionary)
         pa.default_memory_pool().release_unused()
-        for bounds, words in zip(word_bounds, numbered, strict=True):
+        for (doc_ids, bounds), words in zip(documents, numbered, strict=True):
             ids = spellings.take(words.indices)
-            yield as_lists(ids.values, ids.offsets.to_numpy()[bounds])
+            yield doc_ids, as_lists(ids.values, ids.offsets.to_numpy()[bounds])
 
     def _spell(self, words: pa.Array) -> pa.ListArray:
         """The ids of distinct words. Most are letters and some punctuation, and share each half with other words."""

@@ -14,6 +14,7 @@ from hypothesis import given, strategies
 from tokenizers import Tokenizer
 
 from sectorpulse import filesystem
+from sectorpulse.llm import tokenization
 from sectorpulse.llm.packing import assemble, cut_pieces, fullest, pack, plan_bins
 from sectorpulse.llm.queries import WORD_TOKENIZER, packed_pieces, token_file_contents
 from sectorpulse.llm.token_files import SequenceFile, read_documents, read_manifest, write_token_files
@@ -59,13 +60,26 @@ def test_the_encoder_equals_the_library(name, by_words):
     @hypothesis.example(["İ.", "\u0958!", "é, É."])
     @given(strategies.lists(texts, min_size=1))
     def agrees(some: list[str]) -> None:
-        ((_, ids, bounds),) = encoder.encode(pa.record_batch({"doc_id": range(len(some)), "text": some}))
+        ((_, ids, bounds),) = encoder.encode([pa.record_batch({"doc_id": range(len(some)), "text": some})])
         expected = [[*library.encode(text, add_special_tokens=False).ids, 7] for text in some]
         assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
 
     agrees()
 
 
+@pytest.mark.parametrize("shared_bytes", [1, 3000, 10**6])
+def test_words_are_shared_across_batches_without_mixing_up_documents(spec, ids_of, monkeypatch, shared_bytes):
+    monkeypatch.setattr(tokenization, "_SHARED_BYTES", shared_bytes)
+    texts = [prose(number % 40, number) for number in range(100)]
+    batches = pa.table({"doc_id": range(100), "text": texts}).to_batches(max_chunksize=7)
+    encoded = [
+        (doc_id, own.tolist())
+        for doc_ids, ids, bounds in Encoder(spec).encode(batches)
+        for doc_id, own in zip(doc_ids.to_pylist(), np.split(ids, bounds[1:-1]), strict=True)
+    ]
+    assert encoded == list(enumerate(map(ids_of, texts)))
+
+
 def test_the_fullest_combination_is_that_of_brute_force():
     draw = random.Random(0)
     for _ in range(200):
