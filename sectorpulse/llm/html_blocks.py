@@ -1,8 +1,8 @@
-"""Read a page as blocks of text, each under its path of block-level tags from the root."""
+"""Read a page as blocks of text, each in its place in the tree of block-level elements."""
 
 import re
 from collections import Counter
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -42,44 +42,48 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
 @dataclass(eq=False, slots=True)
-class TagPath:
-    """A step below its ``parent``. ``article`` is the innermost path, this one included, that is marked as content."""
+class Box:
+    """A block-level element, which holds the blocks from ``start`` up to ``end``.
 
-    parent: "TagPath | None"
-    tag: str
-    article: "TagPath | None" = None
-    children: dict = field(default_factory=dict)
-
-
-@dataclass(eq=False, slots=True)
-class _Suspect:
-    """An element that is named like furniture, unless it turns out to wrap the page: its title and most of its text."""
+    One that ``is_furniture`` by its name is cleared if it turns out to wrap the page: its title and most of its text.
+    """
 
-    outer: "_Suspect | None"
-    characters: int = 0
+    parent: "Box | None"
+    tag: str
+    classes: str = ""
+    identifier: str = ""
+    marks_article: bool = False
+    in_article: bool = False
+    is_furniture: bool = False
     has_title: bool = False
-    is_furniture: bool = True
+    characters: int = 0
+    start: int = 0
+    end: int = 0
 
 
 class Block(NamedTuple):
     """The text between two block boundaries, and how many of its characters are in links."""
 
-    path: TagPath
+    box: Box
     text: str
     linked: int
 
+    @property
+    def is_link(self) -> bool:
+        """Whether it is mostly links, and neither a paragraph nor a heading."""
+        return 2 * self.linked > len(self.text) and self.box.tag != "p" and self.box.tag not in HEADINGS
+
 
 class _Element(NamedTuple):
     tag: str
-    path: TagPath
+    box: Box
     block_depth: int
     unread: bool
     in_link: bool
-    suspect: _Suspect | None
 
 
-def read_blocks(html: str) -> tuple[list[Block], list[TagPath]]:
-    """The blocks in page order, and all paths with parents first.
+def read_blocks(html: str) -> tuple[list[Block], list[Box]]:
+    """The blocks in page order, and the page itself and all boxes that hold a block, with parents first.
 
     What the page doesn't show as text, or itself marks as furniture, is left out.
     """
@@ -87,24 +91,32 @@ def read_blocks(html: str) -> tuple[list[Block], list[TagPath]]:
     reader.feed(html)
     reader.close()
     reader.end_block()
-    total = sum(len(block.text) for block, _ in reader.blocks)
-    for suspect in reversed(reader.suspects):
-        if suspect.outer:
-            suspect.outer.characters += suspect.characters
-            suspect.outer.has_title |= suspect.has_title
-    for suspect in reader.suspects:
-        wraps_page = suspect.has_title and 2 * suspect.characters > total
-        suspect.is_furniture = not wraps_page or bool(suspect.outer and suspect.outer.is_furniture)
-    return [block for block, suspect in reader.blocks if not (suspect and suspect.is_furniture)], reader.paths
+    page, *boxes = reader.boxes
+    for box in reversed(boxes):
+        box.parent.characters += box.characters
+        box.parent.has_title |= box.has_title or box.tag in ("h1", "main")
+    for box in boxes:
+        wraps_page = box.has_title and 2 * box.characters > page.characters
+        box.is_furniture = box.parent.is_furniture or (box.is_furniture and not wraps_page)
+
+    blocks = [block for block in reader.blocks if not block.box.is_furniture]
+    for place, block in enumerate(blocks):
+        box = block.box
+        while box and not box.end:
+            box.start, box.end = place, place + 1
+            box = box.parent
+        block.box.end = place + 1
+    for box in reversed(boxes):
+        box.parent.end = max(box.parent.end, box.end)
+    return blocks, [page, *(box for box in boxes if box.end)]
 
 
 class _Reader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
-        self.paths = [TagPath(None, "")]
-        self.blocks: list[tuple[Block, _Suspect | None]] = []
-        self.suspects: list[_Suspect] = []
-        self._open = [_Element("", self.paths[0], 0, False, False, None)]
+        self.boxes = [Box(None, "")]
+        self.blocks: list[Block] = []
+        self._open = [_Element("", self.boxes[0], 0, False, False)]
         self._open_tags: Counter[str] = Counter()
         self._text: list[str] = []
         self._linked = 0
@@ -145,44 +157,30 @@ class _Reader(HTMLParser):
         """Turn the text since the last boundary into a block."""
         if not self._text:
             return
-        element = self._open[-1]
         if text := " ".join("".join(self._text).split()):
-            is_link = 2 * self._linked > len(text) and element.path.tag != "p" and element.path.tag not in HEADINGS
-            path = self._step(element.path, "a", ()) if is_link else element.path
-            self.blocks.append((Block(path, text, min(self._linked, len(text))), element.suspect))
-            if element.suspect:
-                element.suspect.characters += len(text)
+            box = self._open[-1].box
+            box.characters += len(text)
+            self.blocks.append(Block(box, text, min(self._linked, len(text))))
         self._text, self._linked = [], 0
 
     def _element(self, tag: str, attributes: dict[str, str]) -> _Element:
-        _, path, block_depth, unread, in_link, suspect = self._open[-1]
-        classes, role, is_suspect = (), None, tag == "form"
+        _, outer, block_depth, unread, in_link = self._open[-1]
+        classes, identifier, role = attributes.get("class", ""), attributes.get("id", ""), attributes.get("role")
+        is_suspect = tag == "form"
         if attributes:
-            classes, role = tuple(_NAME_WORDS.findall(attributes.get("class", ""))), attributes.get("role")
-            names = {word.lower() for word in (*classes, *_NAME_WORDS.findall(attributes.get("id", "")))}
-            is_suspect |= not names.isdisjoint(_FURNITURE_NAMES) or ("header" in names and not path.article)
+            names = {word.lower() for word in _NAME_WORDS.findall(f"{classes} {identifier}")}
+            is_suspect |= not names.isdisjoint(_FURNITURE_NAMES) or ("header" in names and not outer.in_article)
             # A heading's id repeats its words, and highlighted code has classes such as `comment`.
-            is_suspect &= not (tag in HEADINGS and not classes) and path.tag != "pre"
+            is_suspect &= not (tag in HEADINGS and not classes) and outer.tag != "pre"
             unread |= "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style", "")))
         unread |= tag in _UNREAD or tag in _FURNITURE or role in _FURNITURE_ROLES
         if tag not in _BLOCKS:
-            return _Element(tag, path, block_depth, unread or is_suspect, in_link or "href" in attributes, suspect)
-
-        unread |= tag == "header" and not path.article
-        path = self._step(path, tag, classes)
-        if tag in ("article", "main") or role in ("article", "main"):
-            path.article = path
-        if suspect and tag in ("h1", "main"):
-            suspect.has_title = True
-        if is_suspect:
-            self.suspects.append(suspect := _Suspect(suspect))
-        return _Element(tag, path, len(self._open), unread, in_link, suspect)
-
-    def _step(self, parent: TagPath, tag: str, classes: tuple[str, ...]) -> TagPath:
-        if (tag, classes) not in parent.children:
-            parent.children[tag, classes] = TagPath(parent, tag, parent.article)
-            self.paths.append(parent.children[tag, classes])
-        return parent.children[tag, classes]
+            return _Element(tag, outer, block_depth, unread or is_suspect, in_link or "href" in attributes)
+
+        unread |= tag == "header" and not outer.in_article
+        marked = tag in ("article", "main") or role in ("article", "main")
+        self.boxes.append(Box(outer, tag, classes, identifier, marked, marked or outer.in_article, is_suspect))
+        return _Element(tag, self.boxes[-1], len(self._open), unread, in_link)
 
     def _close_from(self, depth: int) -> None:
         if self._open[-1].block_depth >= depth:

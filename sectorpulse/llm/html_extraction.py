@@ -15,13 +15,16 @@ import pyarrow as pa
 from pyspark.sql import Column
 
 from sectorpulse.llm.batches import map_texts
-from sectorpulse.llm.html_blocks import HEADINGS, PROSE, Block, TagPath, read_blocks
+from sectorpulse.llm.html_blocks import HEADINGS, PROSE, Block, read_blocks
+from sectorpulse.llm.tag_paths import TagPath, tag_paths
 
 _STRETCH_BYTES = 2**22
 _PUNCTUATION = re.compile("[.,;:!?。、，；：！？،؟।]")
 
 # On a page that marks its article, a path outside it needs this many characters to count at all, and weighs this much.
 _RIVAL_CHARACTERS, _RIVAL_WEIGHT = 1000, 0.02
+# What a path weighs in a thread, and outside the element in which the story begins.
+_THREAD_WEIGHT, _OUTSIDE_WEIGHT = 0.2, 0.5
 # What is left of a score after a step down into a paragraph, list or table, after any other step down, and at a path
 # that is not beside or below the best one.
 _INTO_PROSE, _INTO_OTHER, _ELSEWHERE = 0.95, 0.15, 0.4
@@ -44,31 +47,48 @@ def main_text(html: Column, threshold: float = 0.25) -> Column:
 
 def extract(html: str, threshold: float = 0.25) -> str:
     """The article of one page."""
-    blocks, paths = read_blocks(html)
-    scores = _fused_ratios(blocks)
+    blocks, boxes = read_blocks(html)
+    path_at, paths = tag_paths(blocks, boxes)
+    scores = _fused_ratios(blocks, path_at)
     cutoff = threshold * max(scores.values(), default=0)
     if not cutoff:
         return ""
     smoothed = _smoothed(scores, paths)
-    kept = [smoothed[block.path] >= cutoff for block in blocks]
-    for place in reversed(range(len(blocks))):
-        if not kept[place] and blocks[place].path.tag in HEADINGS:
-            following = range(place + 1, min(place + 1 + _HEADING_BLOCKS, len(blocks)))
-            kept[place] = any(kept[later] and _heads(blocks[place].path, blocks[later].path) for later in following)
+    kept = _in_context([smoothed[path] >= cutoff for path in path_at], path_at, max(scores, key=scores.get))
     return "\n".join(block.text for block, is_kept in zip(blocks, kept, strict=True) if is_kept)
 
 
-def _fused_ratios(blocks: list[Block]) -> dict[TagPath, float]:
-    """Each path's unlinked text and its punctuation, both as the geometric mean of total and ratio per block."""
+def _in_context(passed: list[bool], path_at: list[TagPath], best: TagPath) -> list[bool]:
+    """Keep a thread after which the article goes on, and let headings share the fate of what they introduce."""
+    kept, goes_on = list(passed), False
+    for place in reversed(range(len(path_at))):
+        path, following = path_at[place], range(place + 1, min(place + 1 + _HEADING_BLOCKS, len(path_at)))
+        goes_on |= path is best
+        if path.in_thread:
+            kept[place] |= goes_on and path.tag != "a"
+        elif path.tag in HEADINGS and following:
+            if path.tag != "h1" and path_at[place + 1].in_thread:
+                kept[place] = False
+            kept[place] |= any(kept[later] and _heads(path, path_at[later]) for later in following)
+    return kept
+
+
+def _fused_ratios(blocks: list[Block], path_at: list[TagPath]) -> dict[TagPath, float]:
+    """Each path's unlinked text and its punctuation, both as the geometric mean of total and ratio per block.
+
+    In a thread or outside the story, totals are those of one element, so that no number of comments beats the article.
+    """
     by_path = defaultdict(list)
-    for block in blocks:
-        by_path[block.path].append(block)
-    has_article = any(block.path.article and block.linked < len(block.text) for block in blocks)
+    for block, path in zip(blocks, path_at, strict=True):
+        by_path[path].append(block)
+    has_article = any(block.linked < len(block.text) for path in by_path if path.article for block in by_path[path])
     scores = {}
     for path, own in by_path.items():
         characters = sum(len(block.text) - block.linked for block in own)
         marks = sum(len(_PUNCTUATION.findall(block.text)) for block in own)
-        scores[path] = characters / math.sqrt(len(own)) * math.sqrt(1 + marks / math.sqrt(len(own)))
+        weight = _THREAD_WEIGHT if path.in_thread else 1 if path.in_story else _OUTSIDE_WEIGHT
+        spread = math.sqrt(len(own) * (min(path.parent.elements, len(own)) if weight < 1 and path.parent else 1))
+        scores[path] = weight * characters / spread * math.sqrt(1 + marks / spread)
         if has_article and not path.article:
             scores[path] *= _RIVAL_WEIGHT if characters >= _RIVAL_CHARACTERS else 0
     return scores
@@ -91,14 +111,14 @@ def _smoothed(scores: dict[TagPath, float], paths: list[TagPath]) -> dict[TagPat
         for holder in (path, containers[path], path.article or path):
             smoothed[holder] = max(smoothed[holder], score * (1 if path in near_best else _ELSEWHERE))
     for path in paths[1:]:
-        share = _INTO_OTHER if containers[path] is path else _INTO_PROSE
+        share = _INTO_OTHER if containers[path] is path or (path.in_thread and not path.in_story) else _INTO_PROSE
         smoothed[path] = max(smoothed[path], share * smoothed[path.parent])
     return smoothed
 
 
 def _is_layout_cell(path: TagPath) -> bool:
     """Whether a table cell holds paragraphs of its own, as on pages that are laid out with tables."""
-    return path.tag == "td" and any(tag == "p" for tag, _ in path.children)
+    return path.tag == "td" and any(child.tag == "p" for child in path.children.values())
 
 
 def _heads(heading: TagPath, content: TagPath) -> bool:

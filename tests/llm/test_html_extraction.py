@@ -29,6 +29,13 @@ LAYOUTS = {
         f'<div class="c"><div><p>{prose(12, 7)}.</div><div><p>Nice, thanks!</div></div><p class="z">© Nobody, 2020.'
     ),
     "unnamed comments beside an article": f"<article><h1>Title</h1>{BODY}</article><div>{COMMENTS}</div>",
+    "long unnamed thread": f"<div><h1>Title</h1><div>{BODY}</div></div><div><h3>Views</h3>{COMMENTS * 20}</div>",
+    "thread inside the article": f"<article><h1>Title</h1>{BODY}<section><h3>Views</h3>{COMMENTS}</section></article>",
+    "comments marked as articles": f"<div><h1>Title</h1>{BODY}</div><div>{COMMENTS.replace('div', 'article')}</div>",
+    "comments in a list": f"<main><div><h1>Title</h1>{BODY}</div><ol>{COMMENTS.replace('div', 'li')}</ol></main>",
+    "unsigned comments": f"<div><h1>Title</h1>{BODY}</div><div>{f'<div><p>{THIRD}</div>' * 50}</div>",
+    "no names at all": f"<div><p>We use biscuits.</div><div><h1>Title</h1>{BODY}</div><div><p>{THIRD}</div>",
+    "numbered columns": f'<div><h1>Title</h1><div class="c-8">{BODY}</div><div class="c-4"><p>{THIRD}</div></div>',
     "table": f'<table><tr><td class="l">{MENU}<td class="m"><h1>Title</h1>{BODY}<tr><td>Small print.</table>',
     "in a form": f'<form><div class="with-sidebar"><h1>Title</h1>{BODY}<div class="sidebar">{THIRD}</div></form>',
 }
@@ -40,6 +47,22 @@ def test_only_the_article_remains(layout):
     assert extract(f"<!DOCTYPE html><html>{head}<body><!-- <p>no</p> -->{LAYOUTS[layout]}</body></html>") == ARTICLE
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f'<div class="s"><h1>Title</h1><p>{FIRST}<p>{SECOND}</div><div class="s"><p>The end.</div>',
+        f"<div><h1>Title</h1><p>{FIRST}<p>{SECOND}</div><div><h2>More</h2><p>The end.</div>",
+        f"<div><h1>Title</h1>{''.join(f'<div class=p{n}>{prose(9**n, n)}.</div>' for n in range(3))}</div>",
+        f"<div><h1>Title</h1>{f'<div><p>{FIRST}</div>' * 5}</div>",
+        f"<article><h1>Title</h1><p>{FIRST}{f'<div><b>Question</b><p>{THIRD}</div>' * 3}<p>{SECOND}</article>",
+        f"<article><h1>Title</h1><p>{FIRST}<h2>Steps</h2><ol>{f'<li><b>Step</b><p>{THIRD}' * 3}</ol></article>",
+    ],
+    ids=["named parts", "headed parts", "numbered paragraphs", "wrapped paragraphs", "interview", "instructions"],
+)
+def test_repeated_parts_of_an_article_all_stay(page):
+    assert extract(page).split("\n") == [text for text in re.split("<.*?>", page) if text]
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
