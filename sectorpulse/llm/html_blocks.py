@@ -3,9 +3,12 @@
 import re
 from collections import Counter
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from functools import lru_cache
+from itertools import takewhile
 from typing import NamedTuple
 
+from sectorpulse.llm.html_markup import END, START, read_attributes, read_markup
+
 # HTML elements by their role in a page.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PROSE = HEADINGS | frozenset(
@@ -28,6 +31,8 @@ _FURNITURE_NAMES = frozenset(
     "masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply share "
     "sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+# What follows one of these in a name says what an element has or is about, and not what it is.
+_QUALIFIERS = frozenset("category has no tag with without".split())
 
 # The open elements that a start tag ends, besides a paragraph.
 _IMPLIED_ENDS = {
@@ -88,9 +93,7 @@ def read_blocks(html: str) -> tuple[list[Block], list[Box]]:
     What the page doesn't show as text, or itself marks as furniture, is left out.
     """
     reader = _Reader()
-    reader.feed(html)
-    reader.close()
-    reader.end_block()
+    reader.read(html)
     page, *boxes = reader.boxes
     for box in reversed(boxes):
         box.parent.characters += box.characters
@@ -111,9 +114,15 @@ def read_blocks(html: str) -> tuple[list[Block], list[Box]]:
     return blocks, [page, *(box for box in boxes if box.end)]
 
 
-class _Reader(HTMLParser):
+@lru_cache(maxsize=1024)
+def _naming_words(names: str) -> frozenset[str]:
+    """The words by which classes and ids say what their element is."""
+    split = (map(str.lower, _NAME_WORDS.findall(name)) for name in names.split())
+    return frozenset(word for words in split for word in takewhile(lambda word: word not in _QUALIFIERS, words))
+
+
+class _Reader:
     def __init__(self) -> None:
-        super().__init__()
         self.boxes = [Box(None, "")]
         self.blocks: list[Block] = []
         self._open = [_Element("", self.boxes[0], 0, False, False)]
@@ -122,38 +131,49 @@ class _Reader(HTMLParser):
         self._linked = 0
         self._after_break = False
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def read(self, html: str) -> None:
+        """Add the boxes and blocks of a page."""
+        for kind, content, attributes in read_markup(html):
+            if kind == START:
+                self._start_tag(content, read_attributes(attributes) if attributes else {})
+            elif kind == END:
+                self._end_tag(content)
+            else:
+                self._add_text(content)
+        self._end_block()
+
+    def _start_tag(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in _BLOCKS:
-            self.end_block()
+            self._end_block()
             ended = ("p", *_IMPLIED_ENDS.get(tag, ()))
             while self._open[depth := self._open[-1].block_depth].tag in ended:
                 self._close_from(depth)
         elif tag == "br":
             if self._after_break:
-                self.end_block()
+                self._end_block()
             self._text.append(" ")
             self._after_break = True
         if tag not in _VOID and tag not in ("html", "head", "body"):
-            self._open.append(self._element(tag, {name: value or "" for name, value in attrs}))
+            self._open.append(self._element(tag, attributes))
             self._open_tags[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end_tag(self, tag: str) -> None:
         if self._open_tags[tag]:
             depth = len(self._open) - 1
             while self._open[depth].tag != tag:
                 depth -= 1
             self._close_from(depth)
         elif tag == "p":
-            self.end_block()
+            self._end_block()
 
-    def handle_data(self, data: str) -> None:
+    def _add_text(self, data: str) -> None:
         element = self._open[-1]
         if not element.unread:
             self._text.append(data)
             self._linked += len(data.strip()) if element.in_link else 0
             self._after_break &= data.isspace()
 
-    def end_block(self) -> None:
+    def _end_block(self) -> None:
         """Turn the text since the last boundary into a block."""
         if not self._text:
             return
@@ -168,11 +188,12 @@ class _Reader(HTMLParser):
         classes, identifier, role = attributes.get("class", ""), attributes.get("id", ""), attributes.get("role")
         is_suspect = tag == "form"
         if attributes:
-            names = {word.lower() for word in _NAME_WORDS.findall(f"{classes} {identifier}")}
+            names = _naming_words(f"{classes} {identifier}")
             is_suspect |= not names.isdisjoint(_FURNITURE_NAMES) or ("header" in names and not outer.in_article)
             # A heading's id repeats its words, and highlighted code has classes such as `comment`.
             is_suspect &= not (tag in HEADINGS and not classes) and outer.tag != "pre"
-            unread |= "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style", "")))
+            unread |= "hidden" in attributes or attributes.get("aria-hidden") == "true"
+            unread |= bool(_INVISIBLE.search(attributes.get("style", "")))
         unread |= tag in _UNREAD or tag in _FURNITURE or role in _FURNITURE_ROLES
         if tag not in _BLOCKS:
             return _Element(tag, outer, block_depth, unread or is_suspect, in_link or "href" in attributes)
@@ -184,6 +205,6 @@ class _Reader(HTMLParser):
 
     def _close_from(self, depth: int) -> None:
         if self._open[-1].block_depth >= depth:
-            self.end_block()
+            self._end_block()
         while len(self._open) > depth:
             self._open_tags[self._open.pop().tag] -= 1

@@ -35,8 +35,9 @@ _HEADING_BLOCKS, _HEADING_STEPS = 3, 2
 def main_text(html: Column, threshold: float = 0.25) -> Column:
     """The article of each whole page: its blocks in page order, one per line, with single spaces inside.
 
-    Character references are decoded. A page that is null or has no content gives the empty string, and broken markup
-    is read as far as it goes. Paths whose smoothed score reaches ``threshold`` times the best are kept, ties included.
+    Character references are decoded. A page that is null or has no content gives the empty string. Broken markup
+    is read as far as it goes, and a tag or comment that is cut off is dropped. Paths whose smoothed score reaches
+    ``threshold`` times the best are kept, ties included.
     """
 
     def work(pages: pa.Array) -> list[str]:

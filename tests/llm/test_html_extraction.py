@@ -81,6 +81,32 @@ def test_text_rules(page, text):
     assert extract(page) == text
 
 
+# This markup is deliberately corrupted.
+BROKEN = {
+    "unknown section": ("<p>One.<![odd[ x ]]><![endif]><![CDATA[ a > b ]]><?pi?><p>Two.", "One.\nTwo."),
+    "endless numbers": (f"<p>a&#{'9' * 5000};b&#{'0' * 5000}33;", "a\ufffdb!"),
+    "cut in a tag": ('<p>One.<a href="/cu', "One."),
+    "cut in a script": ("<p>One.<SCRIPT>if (a<b) '<p>no'", "One."),
+    "unclosed tags": ("<p>One." + "<a " * 500_000, "One."),
+    "unclosed comments": ("<p>One." + "<!-- " * 500_000, "One."),
+    "empty comments": ("<p>O<!-->n<!--->e.", "One."),
+    "stray quote": ("<p title=it's>One, it's so.<p class='x>Two.", "One, it's so.\nTwo."),
+    "closed by itself": ('<script src="x"/><svg/><p>1 < 2.', "1 < 2."),
+}
+
+
+@pytest.mark.parametrize("fault", BROKEN)
+def test_broken_markup_neither_fails_nor_leaks(fault):
+    page, text = BROKEN[fault]
+    assert extract(page) == text
+
+
+@pytest.mark.parametrize("names", ["post tag-social category-ads", "entry hasComments", "content-with-sidebar"])
+def test_a_name_that_only_mentions_furniture_keeps_the_article(names):
+    extras = f'<p aria-hidden="true">{THIRD}</p></div><div class="comments-with-votes">{COMMENTS}</div>'
+    assert extract(f'<div class="{names}"><h1>Title</h1>{BODY}{extras}') == ARTICLE
+
+
 def test_odd_pages(spark):
     pages = [None, "", "<", "<!bad>", "<div>" * 50_000 + "Deep.", f"<p>{FIRST}" * 10_000]
     found = documents(spark, enumerate(pages)).select("doc_id", main_text(F.col("text"))).collect()
