@@ -64,7 +64,7 @@ RULES = (
     *BASE_RULES,
     Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[^-]*(?:-[^-]+)*-----END [A-Z ]*PRIVATE KEY-----"),
     Rule("service_token", r"gh[opsru]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9-]{20,}|[rs]k_live_[A-Za-z0-9]{20,}"),
-    Rule("web_token", r"\beyJ[\w-]{10,}\.eyJ[\w-]{10,}\.[\w-]{10,}"),
+    Rule("web_token", r"(?:^|[^\w-])(eyJ[\w-]{10,}\.eyJ[\w-]{10,}\.[\w-]{10,})", 1),
     Rule("url_password", r"://[^\s:/@]+:([^\s:/@<>]+)@", 1, 6),
 )
 

@@ -55,6 +55,13 @@ def test_spans_of_odd_rows(spark, ledger):
     assert [row.findings for row in found] == [[("hex", 0, 16)], *cases.values(), *[[("hex", 0, 16)]] * 2]
 
 
+@pytest.mark.parametrize("bait", ["eyJ-", "://a", "token ", "-----BEGIN "])
+def test_very_many_false_starts_cost_no_more_than_one_pass(bait):
+    token = ".".join(["eyJ" + "x" * 10] * 3)
+    text = f"{bait * 300_000} {token}"
+    assert [span for rule in RULES for span in rule.spans(text)] == [(len(text) - len(token), len(text))]
+
+
 def test_only_unseen_pairs_of_blob_and_rule_are_scanned(spark, tmp_path):
     def scan(rules, *versions):
         ledger = BlobLedger(spark, str(tmp_path), rules)
