@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame
 from sectorpulse.functions.numbers import sums
 from sectorpulse.llm.batches import (
     as_lists,
-    blocks,
     bounds_of,
     code_points,
     document_texts,
@@ -31,7 +30,8 @@ from sectorpulse.llm.batches import (
 
 STRETCH_BYTES = 2**23
 _COUNTING_BYTES = 2**20
-_BLOCK_SPANS = 2**14
+# The decoder remembers every state at every character, so it takes spans by their total length.
+_DECODING_BYTES = 2**16
 
 # The letters that leetspeak, masking stars and Cyrillic look-alikes may stand for.
 _LOOKALIKES = {
@@ -100,7 +100,7 @@ class SpellingModel:
         parted = [span.split(text) for text in strings.filter(chosen).to_pylist()]
         spans = [found for found in {found for parts in parted for found in parts[1::2]} if _is_disguisable(found)]
         readings = {}
-        for some in blocks(len(spans), _BLOCK_SPANS):
+        for some in stretches(pa.array(spans), _DECODING_BYTES) if spans else ():
             readings.update(zip(spans[some], self._decode(spans[some]), strict=True))
         rewritten = ["".join([readings.get(part, part) for part in parts]) for parts in parted]
         return pc.replace_with_mask(strings, chosen, pa.array(rewritten, strings.type))

@@ -48,6 +48,12 @@ def test_plain_text_stays_as_it_is(spelling):
     assert restore(spelling, *texts) == texts
 
 
+def test_readings_do_not_depend_on_which_spans_are_decoded_together(spelling, monkeypatch):
+    together = restore(spelling, *DISGUISES)
+    monkeypatch.setattr(deobfuscation, "_DECODING_BYTES", 1)
+    assert restore(spelling, *DISGUISES) == together
+
+
 def test_viterbi_finds_the_cheapest_of_all_readings(spelling):
     draw = random.Random(0)
     spans = ["".join(draw.choices("idot10.$", k=draw.randint(2, 7))) for _ in range(60)]
