@@ -38,6 +38,8 @@ _MIN_ODDS_RATIO, _MIN_EVIDENCE = 4.0, 7.5
 _MAX_REPEATS = 3
 # A beginning costs more than a whole word, so it gets weight only where several inflections speak for it.
 _WORD_LASSO, _STEM_LASSO, _RIDGE, _FITTING_STEPS = 0.1, 0.5, 0.05, 600
+# Labels often come from reports and are far more toxic than the corpus. That must not condemn a text without any cue.
+_MAX_ODDS_WITHOUT_CUE = 0.25
 
 _ASCII_PUNCTUATION = bytes(value for value in range(128) if not chr(value).isalnum())
 _TO_SPACES = bytes.maketrans(_ASCII_PUNCTUATION, b" " * len(_ASCII_PUNCTUATION))
@@ -74,7 +76,7 @@ def train_toxicity(
     ``labels`` holds ``doc_id`` and ``toxic``, 0 or 1. The classifier is fitted on a repeatable sample of at most
     ``examples_per_class`` ids of each label, and has at most ``max_cues`` weights. Null ids and labels teach
     nothing. A repeated text is one example, and toxic if any of its labels says so. With no toxic example, every
-    text scores 0.
+    text scores 0. A text without a cue scores 0.2 at most, even if all examples are toxic.
     """
     spelling = train_spelling(docs)
     chosen, clean_weight = _sample_labels(labels, examples_per_class)
@@ -193,7 +195,7 @@ def _fit(examples: pa.Table, lasso: np.ndarray, clean_weight: float) -> tuple[np
         squares = 0.9 * squares + 0.1 * slope**2
         weights -= 0.1 * (1 - step / _FITTING_STEPS) * slope / (np.sqrt(squares) + 1e-3)
         weights[:-1] = np.maximum(weights[:-1], 0)
-    return weights[:-1], weights[-1]
+    return weights[:-1], min(weights[-1], np.log(_MAX_ODDS_WITHOUT_CUE))
 
 
 def _sigmoid(logit: np.ndarray) -> np.ndarray:

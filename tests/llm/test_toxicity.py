@@ -94,6 +94,13 @@ def test_without_labels_nothing_is_toxic(spark, texts):
     assert docs.select(untaught.score(F.col("text"))).collect() == [(0,)] * len(texts)
 
 
+@pytest.mark.parametrize("labels", [[1, 1, 1], [1, 0, 1]])
+def test_mostly_toxic_labels_do_not_condemn_texts_without_a_cue(spark, labels):
+    docs = documents(spark, [(number, prose(40, number)) for number in range(3)])
+    lopsided = train_toxicity(docs, spark.createDataFrame(list(enumerate(labels)), "doc_id long, toxic int"))
+    assert lopsided.score_batch(pa.array(["", prose(40, 9)])) == pytest.approx([0.2, 0.2])
+
+
 def test_held_out_accuracy(spark, training_data):
     labels = {row["doc_id"]: row["toxic"] for row in table_rows(training_data, "labels")}
     scored = rows_of(toxicity_scores(spark, training_data))
