@@ -73,8 +73,8 @@ def near_duplicate_vectors(
     Returns one row per id: its direct ``n_links``, the smallest id that it reaches as ``component_id``, whether it is
     that one (``kept``), and the ``audited_recall`` of the whole run, which is null if the audit met no link.
 
-    A vector that is null or zero or has a null or non-finite component links with nothing. Rows that repeat an id
-    count once, with the greatest of their vectors; rows without an id are left out.
+    A vector that is null or zero or has a null or non-finite component or length links with nothing. Rows that repeat
+    an id count once, with the greatest of their vectors; rows without an id are left out.
     """
     identified = embeddings.where(F.col("vec_id").isNotNull()).groupBy(F.col("vec_id").cast("bigint").alias("vec_id"))
     rows = materialize(identified.agg(F.max(usable_vector()).alias("vector")), "vectors")

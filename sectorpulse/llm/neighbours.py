@@ -57,8 +57,8 @@ def nearest_neighbours(
     ``score``; ties go to the smaller id. Each true neighbour is found with a probability of at least ``confidence``.
     Only the top of the tree is fitted on a sample, of ``sample_rows`` at most; every candidate is indexed.
 
-    Rows without an id, and vectors that are null or zero or have a null or non-finite component, take no part. A
-    repeated row counts once.
+    Rows without an id, and vectors that are null or zero or have a null or non-finite component or length, take no
+    part. A repeated row counts once.
     """
     # Of equal vectors, only the smallest ids can ever win a tie. One more is needed in case it is the query itself.
     points = materialize(top_per_group(_usable(candidates), ["vector"], ["vec_id"], count + 1), "points")
@@ -181,7 +181,7 @@ class _Results:
 
 def _usable(rows: DataFrame) -> DataFrame:
     vectors = rows.select(F.col("vec_id").cast("bigint"), usable_vector().alias("vector"))
-    return vectors.dropna().distinct().withColumn("norm", norm())
+    return vectors.dropna().distinct().withColumn("norm", norm()).where(F.col("norm") < math.inf)
 
 
 def _route(space: Projection, top: KdTree, at_home: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:

@@ -54,11 +54,12 @@ def test_a_failed_audit_brings_more_effort(spark, caplog):
 def test_odd_rows(spark):
     unusable = [(1, None), (2, []), (3, [0, 0]), (4, [0, 0]), (5, [1, None]), (6, [math.nan, 1]), (7, [math.inf, 1])]
     alike = [(10, [1, 0]), (10, [1, 0]), (11, [1, 0]), (12, [1e200]), (13, [1e-200, 0, 1e-202]), (None, [1, 0])]
-    found = near_duplicate_vectors(embeddings(spark, [*unusable, *alike, (14, [-1, 0])])).collect()
+    found = near_duplicate_vectors(embeddings(spark, [*unusable, *alike, (14, [-1, 0]), (15, [1e308] * 4)])).collect()
     assert sorted(row[:4] for row in found) == [
         *((number, 0, number, True) for number in range(1, 8)),
         *((number, 3, 10, number == 10) for number in range(10, 14)),
         (14, 0, 14, True),
+        (15, 0, 15, True),
     ]
 
 

@@ -77,6 +77,11 @@ def test_odd_rows_ties_and_copies(spark):
     ]
 
 
+def test_a_length_beyond_the_range_of_doubles_spoils_no_other_result(spark):
+    rows = embeddings(spark, enumerate([[1, 0], [2, 0], [1.7e308, 1.7e308]]))
+    assert sorted(map(tuple, nearest_neighbours(rows, rows).collect())) == [(0, 1, 1, 2), (1, 1, 0, 2)]
+
+
 @pytest.mark.parametrize(("vectors", "expected"), [([], []), ([[1, 0], [-2, 0]], [(0, 1, 1, -2), (1, 1, 0, -2)])])
 def test_fewer_candidates_than_wanted(spark, vectors, expected):
     rows = embeddings(spark, enumerate(vectors))
