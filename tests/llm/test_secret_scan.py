@@ -22,7 +22,7 @@ def ledger(spark, tmp_path) -> BlobLedger:
 def base_digest(text: str) -> tuple:
     assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     spans = [
-        [match.span(2) for match in re.finditer(assign, text, re.ASCII | re.IGNORECASE) if len(match[2]) >= 12],
+        [match.span() for match in re.finditer(assign, text, re.ASCII | re.IGNORECASE) if len(match[2]) >= 12],
         [match.span() for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 18],
         [match.span() for match in re.finditer("[0-9a-f]+", text) if len(match[0]) >= 16],
     ]
@@ -37,12 +37,25 @@ def test_the_sample_matches_a_plain_scan(spark, training_data):
     assert sorted(row[:5] for row in secret_findings(spark, training_data).collect()) == sorted(expected)
 
 
+def test_an_assignment_is_reported_from_its_name_on(spark, tmp_path):
+    cases = {
+        "password=twelve-chars": (1, 0, 0, "assign:0:21"),
+        "password=eleven-char": (0, 0, 0, ""),
+        f'🦩 "ApiKey" : "{ACCESS}"': (1, 1, 0, "assign:3:32,access:14:32"),
+        f"{HEX}api_key={HEX}": (1, 0, 2, "hex:0:17,assign:16:40,hex:24:40"),
+    }
+    documents(spark, enumerate(cases)).write.parquet(str(tmp_path / "documents.parquet"))
+    found = secret_findings(spark, str(tmp_path)).sort("doc_id").collect()
+    expected = [(*counts, hashlib.sha256(spans.encode()).hexdigest(), spans) for *counts, spans in cases.values()]
+    assert [row[1:] for row in found] == expected
+
+
 def test_spans_of_odd_rows(spark, ledger):
     long = prose(200_000, 0)
     cases = {
         None: [],
         "": [],
-        f"🦩 TOKEN = '{HEX}'": [("assign", 11, 27), ("hex", 11, 27)],
+        f"🦩 TOKEN = '{HEX}'": [("assign", 2, 27), ("hex", 11, 27)],
         f"{HEX[1:]} {ACCESS[:-1]} token=secret: long-enough-value to\u212aen=long-enough-value": [],
         f"{long} {ACCESS}": [("access", len(long) + 1, len(long) + 19)],
         "db://user:made-up@host": [("url_password", 10, 17)],
@@ -96,5 +109,14 @@ def test_redaction_leaves_no_secret_and_changes_nothing_else(spark, ledger, as_i
     assert not any(rule.spans(texts[-1]) for rule in RULES)
 
 
+def test_one_scan_reports_a_name_and_redacts_it_only_inside_another_secret(spark, ledger):
+    docs = documents(spark, enumerate(["token=not-a-real-one", "db://u:token=not-a-real-one@h"]))
+    findings = [row.findings for row in ledger.scan(docs).sort("doc_id").collect()]
+    assert findings == [[("assign", 0, 20)], [("assign", 7, 27), ("url_password", 7, 27)]]
+    texts = [row.text for row in ledger.redact(docs).sort("doc_id").collect()]
+    assert texts == [f"token={PLACEHOLDER}", f"db://u:{PLACEHOLDER}@h"]
+    assert ledger.entries().count() == 2
+
+
 def test_empty_table(spark, ledger):
     assert ledger.scan(documents(spark, [])).collect() == []
