Halve the shuffle of large loads into the event store

Symptom: month_sector_events shuffled 135 MB for 22 MB of input.
Evidence: 134 MB of it was the exchange that groups rows by day for the store; Spark adds an eight-byte slot and padding to each of 60 mostly short text columns.
Fix: Large loads send a narrow row through that exchange and its sort (text fields as one tab-separated line, paths without their shared start) and restore it before writing; rows with tabs, NUL or invalid UTF-8 travel unjoined, so the stored rows are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 592 -> 636 s, shuffle 1.33 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 22 -> 32 s, peak JVM execution memory of a task 206 -> 176 MB; at 6 GB of input CPU 1622 -> 1656 s, shuffle 7.93 -> 3.58 GB, spill 0.00 -> 0.00 GB, read 1.39 -> 1.38 GB, longest task 37 -> 29 s, peak JVM execution memory of a task 243 -> 218 MB; with hot keys, at 1 GB of input CPU 677 -> 509 s, shuffle 1.35 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 24 -> 24 s, peak JVM execution memory of a task 206 -> 176 MB.

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from sectorpulse.schemas import Schema
 
+_SEPARATOR, _NULL_FIELD = "\t", "\0"
+
 
 def conform(rows: DataFrame, schema: Schema) -> DataFrame:
     """Exactly the columns and types of ``schema``; a column that ``rows`` lacks is null."""
@@ -28,6 +30,34 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def join_fields(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Replace some string columns by one tab-separated ``line``, which is much smaller to shuffle and to sort.
+
+    Spark spends eight bytes on every column and pads every string to eight, more than a short field holds. A row that
+    a line could not give back exactly keeps its values in the array ``verbatim`` instead.
+    """
+    text = F.concat_ws(" ", "fields")
+    is_odd = text.contains(_SEPARATOR) | text.contains(_NULL_FIELD) | ~F.is_valid_utf8(text)
+    return (
+        rows.withColumn("fields", F.array(*names))
+        .withColumn("verbatim", F.when(is_odd, F.col("fields")))
+        .withColumn("line", F.when(F.col("verbatim").isNull(), F.array_join("fields", _SEPARATOR, _NULL_FIELD)))
+        .drop("fields", *names)
+    )
+
+
+def split_fields(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Restore the columns that :func:`join_fields` replaced."""
+    split = rows.withColumn("fields", F.coalesce("verbatim", F.split("line", _SEPARATOR)))
+
+    def field(position: int) -> Column:
+        value = F.get("fields", position)
+        return F.when((value != _NULL_FIELD) | F.col("verbatim").isNotNull(), value)
+
+    restored = split.withColumns({name: field(position) for position, name in enumerate(names)})
+    return restored.drop("line", "verbatim", "fields")
+
+
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
     """The first ``count`` rows of each group, with their ``position`` from 1.
 

@@ -9,16 +9,17 @@ import datetime as dt
 import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from os.path import commonprefix
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from sectorpulse import filesystem
-from sectorpulse.operators.frames import conform, empty
+from sectorpulse.operators.frames import conform, empty, join_fields, split_fields
 from sectorpulse.schemas import LINE_ID, Schema, ddl
 from sectorpulse.session import HOT_KEY_ROWS, limit
 from sectorpulse.sinks.parquet import write_parquet
-from sectorpulse.sources.records import REJECTED_LINE, FileKind
+from sectorpulse.sources.records import EVENTS, REJECTED_LINE, FileKind
 
 BY_MONTH = ("year", "month")
 BY_DAY = (*BY_MONTH, "day")
@@ -35,12 +36,16 @@ _STORED_NAMES = {"year": "reported_year"}
 
 @dataclass(frozen=True)
 class Store:
-    """A Parquet folder with a fixed schema, partitioned :data:`BY_MONTH`, :data:`BY_DAY` or :data:`BY_MINUTE`."""
+    """A Parquet folder with a fixed schema, partitioned :data:`BY_MONTH`, :data:`BY_DAY` or :data:`BY_MINUTE`.
+
+    A large load moves the ``text_fields`` of a row as one line. They are stored as columns all the same.
+    """
 
     spark: SparkSession
     path: str
     schema: Schema
     partitions: Sequence[str]
+    text_fields: Sequence[str] = ()
 
     def read(self, month: dt.date | None = None) -> DataFrame:
         """All rows or one month's, each with the ``data_file`` that holds it. Other months are not even listed."""
@@ -91,7 +96,19 @@ class Store:
         # Opening a file costs the same however few rows go into it, so a small load must not be merged into one task.
         if sum(row.records for row in months) <= tasks * limit(self.spark, HOT_KEY_ROWS):
             return salted.repartition(tasks, *key).drop("salt")
-        return salted.hint("rebalance", *key).drop("salt")
+        return self._rebalanced(salted, key, months).select(*self.schema)
+
+    def _rebalanced(self, rows: DataFrame, key: Sequence[str], months: list[Row]) -> DataFrame:
+        """Shuffle the salted rows of a large load into as many tasks as its size calls for."""
+        if not self.text_fields:
+            return rows.hint("rebalance", *key)
+        # Tasks are sized by compressed bytes. The start that all paths share adds none, but would fill their memory.
+        shared = commonprefix([path or "" for row in months for path in (row.low, row.high)])
+        rest = F.substr("file_path", F.lit(len(shared) + 1))
+        narrow = join_fields(rows.withColumn("file_path", rest), self.text_fields)
+        # The writer needs this order. Left to itself, it would sort the rows after they have become wide again.
+        ordered = narrow.hint("rebalance", *key).drop("salt").sortWithinPartitions(*self.partitions)
+        return split_fields(ordered, self.text_fields).withColumn("file_path", F.concat(F.lit(shared), "file_path"))
 
     def _census(self, counts: DataFrame) -> list[Row]:
         """One row per calendar month of a load: its ``records``, its range of files and its ``busiest`` partitions."""
@@ -127,7 +144,8 @@ class Store:
 def record_store(spark: SparkSession, path: str, kind: FileKind, partitions: Sequence[str]) -> Store:
     """A store for all fields of ``kind``, partitioned by the records' own date."""
     fields = {_STORED_NAMES.get(name, name): sql_type for name, sql_type in kind.schema.items()}
-    return Store(spark, path, {**LINE_ID, **fields, **dict.fromkeys(partitions, "int")}, partitions)
+    texts = [name for name, sql_type in fields.items() if sql_type == "string"] if kind is EVENTS else []
+    return Store(spark, path, {**LINE_ID, **fields, **dict.fromkeys(partitions, "int")}, partitions, texts)
 
 
 def quarantine_store(spark: SparkSession, path: str) -> Store:

@@ -1,14 +1,22 @@
 """The partitioned stores hold every line once, whatever happens to the loads."""
 
+import re
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from sectorpulse import schemas
 from sectorpulse.plans.loading import CompactionMismatch, compact_mentions, load_lines
+from sectorpulse.sinks import store as store_module
+from sectorpulse.sinks.store import with_partitions
 from sectorpulse.sources.records import EVENTS, MENTIONS, parse_lines
-from tests.builders import JULY, JUNE, event_line, frame, mention_line, numbered
+from tests.builders import JULY, JUNE, event, event_line, frame, mention_line, numbered
 from tests.compare import assert_rows, column_of, plan_of, rows_of
+from tests.faults import fail_on_call
+
+# With `as_if_large`, this many rows are a large load on any number of cores.
+LARGE_LOAD = 400
 
 
 @pytest.fixture
@@ -84,6 +92,56 @@ def test_a_dominant_partition_is_written_by_several_tasks(load, warehouse, setti
     assert warehouse.store(EVENTS).read().count() == 205
 
 
+def as_records(spark, kind, store, records: list[dict]):
+    rows = [{"file_path": "recent/file", "line_no": number, **record} for number, record in enumerate(records, 1)]
+    return with_partitions(frame(spark, rows, {**schemas.LINE_ID, **kind.schema}), kind, store.partitions)
+
+
+@pytest.mark.parametrize(("kind", "line"), [(EVENTS, event_line())], ids=["events"])
+@pytest.mark.usefixtures("as_if_large")
+def test_a_large_load_shuffles_and_sorts_narrow_rows(load, monkeypatch, kind, line):
+    writes = fail_on_call(monkeypatch, store_module, "write_parquet")
+    load(kind, "20200715120000", [line] * LARGE_LOAD)
+    ((written, *_),) = writes
+    steps = re.findall(r"\) (Exchange|Sort)\nInput \[(\d+)\]", plan_of(written))
+    assert [step for step, _ in steps] == ["Exchange", "Sort"]
+    assert all(int(columns) < 12 for _, columns in steps)
+
+
+@pytest.mark.parametrize(("kind", "record"), [(EVENTS, event())], ids=["events"])
+@pytest.mark.usefixtures("as_if_large")
+def test_a_large_load_stores_odd_fields_as_they_are(spark, warehouse, kind, record):
+    # Damaged text, made up for the test.
+    texts = [None, "", " 1 ", "\t", "a\tb", "\0", "a\0", "\\N", '"', "a\r\nb", "null", "é😀"]
+    first, *_, last = names = [name for name in kind.schema if name not in (kind.date_field, kind.number_field)]
+    records = [{**record, first: start, last: end} for start in texts for end in texts]
+    records += [{**record, kind.number_field: None, **dict.fromkeys(names, text)} for text in texts]
+    store = warehouse.store(kind)
+    rows = as_records(spark, kind, store, records * 2 + [record] * LARGE_LOAD)
+    for _ in range(2):
+        store.add(rows)
+    assert_rows(store.read().select(rows.columns), rows_of(rows))
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_large_load_keeps_bytes_that_are_not_utf8(spark, warehouse):
+    store = warehouse.store(EVENTS)
+    # Made up for the test: the two bytes of one letter, torn apart between adjoining fields.
+    torn = {"actor1code": F.expr("CAST(X'C3' AS string)"), "actor1name": F.expr("CAST(X'A9' AS string)")}
+    store.add(as_records(spark, EVENTS, store, [event()] * LARGE_LOAD).withColumns(torn))
+    assert store.read().select(*map(F.hex, torn)).collect() == [("C3", "A9")] * LARGE_LOAD
+
+
+@pytest.mark.parametrize("paths", [["é😀/a", "é😀/a1", "é😀/b", None], ["", "recent/a"]], ids=["alike", "unlike"])
+@pytest.mark.usefixtures("as_if_large")
+def test_a_large_load_keeps_the_file_of_every_line(spark, warehouse, paths):
+    store = warehouse.store(EVENTS)
+    records = [event(file_path=path) for path in paths] + [event(day="20200615", file_path=paths[1])] * LARGE_LOAD
+    rows = as_records(spark, EVENTS, store, records)
+    store.add(rows)
+    assert_rows(store.read().select(*schemas.LINE_ID), rows_of(rows.select(*schemas.LINE_ID)))
+
+
 @pytest.fixture
 def minute_store(load, warehouse):
     times = ["20200630235959", "20200701000000", "20200701000000", "20200701000059", "20200701234500"]
