@@ -7,7 +7,7 @@ trigger can aggregate before it shuffles, and rewrites only the events that the
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sectorpulse.functions.dates import parse_time
@@ -17,6 +17,7 @@ from sectorpulse.operators.events import sector_facts
 from sectorpulse.operators.frames import top_per_group, with_column_once
 from sectorpulse.operators.joins import broadcast_if_small, many_to_many_join
 from sectorpulse.schemas import EVENT_ID, Schema
+from sectorpulse.scratch import materialize
 from sectorpulse.sinks.versioned import VersionedTable
 from sectorpulse.streaming.runner import RunningStream, StreamRunner
 
@@ -32,6 +33,9 @@ EARLY_MENTION: Schema = {
     "confidence": "int",
 }
 
+# How often an event's first sources may repeat themselves before its mentions must be read again. No result changes.
+_SPARE_MENTIONS = 100
+
 
 def waves(mentions: DataFrame, runner: StreamRunner, quiet: dt.timedelta = dt.timedelta(hours=6)) -> RunningStream:
     """Split each event's mentions into waves that pauses longer than ``quiet`` separate. A late one may join two."""
@@ -58,18 +62,10 @@ def breakout_alerts(mentions: DataFrame, runner: StreamRunner, sources: int = 5)
     earliest = runner.table("earliest_sources", dict(sightings.dtypes), [EVENT_ID])
     alerts = runner.table("alerts", ALERT, [EVENT_ID])
 
-    def first_per_source(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(EVENT_ID, "source").agg(F.min("seen_at").alias("seen_at"))
-
     def update(batch: DataFrame, label: str) -> None:
-        per_source = first_per_source(earliest.with_stored(first_per_source(batch), costly=True))
-        leaders = earliest.merge(top_per_group(per_source, [EVENT_ID], ["seen_at", "source"], sources), label)
-        spans = leaders.groupBy(EVENT_ID).agg(
-            F.min("seen_at").alias("first_mention"),
-            F.max("seen_at").alias("breakout_at"),
-            F.count("*").alias("sources"),
-        )
-        alerts.merge(spans.where(F.col("sources") == sources), label)
+        leaders = _earliest_sources(earliest.with_stored(batch, costly=True), sources)
+        earliest.merge(leaders, label)
+        alerts.merge(leaders.where(F.col("position") == sources).withColumnRenamed("seen_at", "breakout_at"), label)
 
     return runner.each_batch(sightings, update, alerts.read)
 
@@ -101,6 +97,32 @@ def _timed(mentions: DataFrame) -> DataFrame:
     return with_column_once(mentions, "seen_at", parse_time("mentiontimedate")).dropna(subset=[EVENT_ID, "seen_at"])
 
 
+def _earliest_sources(sightings: DataFrame, count: int) -> DataFrame:
+    """Each event's first ``count`` sources, with their ``position`` and the event's ``first_mention``.
+
+    Sources are ranked among an event's opening mentions. That takes one shuffle, to which a task sends few rows even
+    of a hot event. An event whose opening is filled by too few sources is ranked again, over all of its mentions.
+    """
+    order, depth = ["seen_at", "source"], count + _SPARE_MENTIONS
+    event = Window.partitionBy(EVENT_ID)
+
+    def first_per_source(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(EVENT_ID, "source").agg(F.min("seen_at").alias("seen_at"), F.count("*").alias("mentions"))
+
+    def ranked(per_source: DataFrame, *extra: Column) -> DataFrame:
+        columns = [EVENT_ID, *order, "position", F.min("seen_at").over(event).alias("first_mention"), *extra]
+        return materialize(top_per_group(per_source, [EVENT_ID], order, count).select(columns), "earliest-sources")
+
+    opening = top_per_group(sightings, [EVENT_ID], order, depth)
+    is_undecided = (F.sum("mentions").over(event) == depth) & (F.count("*").over(event) < count)
+    leaders = ranked(first_per_source(opening), is_undecided.alias("undecided"))
+    decided = leaders.where("NOT undecided").drop("undecided")
+    undecided = leaders.where("undecided AND position = 1").select(EVENT_ID)
+    if undecided.isEmpty():
+        return decided
+    return decided.union(ranked(first_per_source(sightings).join(broadcast_if_small(undecided), EVENT_ID, "left_semi")))
+
+
 def _join_pieces(pieces: DataFrame, pause: int) -> DataFrame:
     in_order = Window.partitionBy(EVENT_ID).orderBy("wave_start")
     reached = F.max("wave_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
