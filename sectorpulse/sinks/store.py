@@ -19,7 +19,7 @@ from sectorpulse.operators.frames import conform, empty, join_fields, split_fiel
 from sectorpulse.schemas import LINE_ID, Schema, ddl
 from sectorpulse.session import HOT_KEY_ROWS, limit
 from sectorpulse.sinks.parquet import write_parquet
-from sectorpulse.sources.records import EVENTS, REJECTED_LINE, FileKind
+from sectorpulse.sources.records import REJECTED_LINE, FileKind
 
 BY_MONTH = ("year", "month")
 BY_DAY = (*BY_MONTH, "day")
@@ -144,7 +144,7 @@ class Store:
 def record_store(spark: SparkSession, path: str, kind: FileKind, partitions: Sequence[str]) -> Store:
     """A store for all fields of ``kind``, partitioned by the records' own date."""
     fields = {_STORED_NAMES.get(name, name): sql_type for name, sql_type in kind.schema.items()}
-    texts = [name for name, sql_type in fields.items() if sql_type == "string"] if kind is EVENTS else []
+    texts = [name for name, sql_type in fields.items() if sql_type == "string"]
     return Store(spark, path, {**LINE_ID, **fields, **dict.fromkeys(partitions, "int")}, partitions, texts)
 
 

@@ -11,7 +11,7 @@ from sectorpulse.plans.loading import CompactionMismatch, compact_mentions, load
 from sectorpulse.sinks import store as store_module
 from sectorpulse.sinks.store import with_partitions
 from sectorpulse.sources.records import EVENTS, MENTIONS, parse_lines
-from tests.builders import JULY, JUNE, event, event_line, frame, mention_line, numbered
+from tests.builders import JULY, JUNE, event, event_line, frame, mention, mention_line, numbered
 from tests.compare import assert_rows, column_of, plan_of, rows_of
 from tests.faults import fail_on_call
 
@@ -97,18 +97,18 @@ def as_records(spark, kind, store, records: list[dict]):
     return with_partitions(frame(spark, rows, {**schemas.LINE_ID, **kind.schema}), kind, store.partitions)
 
 
-@pytest.mark.parametrize(("kind", "line"), [(EVENTS, event_line())], ids=["events"])
+@pytest.mark.parametrize(("kind", "line"), [(EVENTS, event_line), (MENTIONS, mention_line)])
 @pytest.mark.usefixtures("as_if_large")
 def test_a_large_load_shuffles_and_sorts_narrow_rows(load, monkeypatch, kind, line):
     writes = fail_on_call(monkeypatch, store_module, "write_parquet")
-    load(kind, "20200715120000", [line] * LARGE_LOAD)
+    load(kind, "20200715120000", [line()] * LARGE_LOAD)
     ((written, *_),) = writes
     steps = re.findall(r"\) (Exchange|Sort)\nInput \[(\d+)\]", plan_of(written))
     assert [step for step, _ in steps] == ["Exchange", "Sort"]
     assert all(int(columns) < 12 for _, columns in steps)
 
 
-@pytest.mark.parametrize(("kind", "record"), [(EVENTS, event())], ids=["events"])
+@pytest.mark.parametrize(("kind", "record"), [(EVENTS, event()), (MENTIONS, mention())])
 @pytest.mark.usefixtures("as_if_large")
 def test_a_large_load_stores_odd_fields_as_they_are(spark, warehouse, kind, record):
     # Damaged text, made up for the test.
